@@ -1,0 +1,88 @@
+"""K-means whose result doesn't depend on how the rows are partitioned.
+
+MLlib seeds its centres from per-partition samples, so a change of file layout changes the clusters, and
+every restart costs dozens of passes. Here one pass condenses the points to a fixed grid, restarts are
+tried on that summary, and Lloyd's algorithm then refines the best of them on all points.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Cells are a quarter of a standard deviation wide, and all beyond five share the outermost cell.
+_CELLS_PER_UNIT = 4
+_OUTERMOST_CELL = 20
+_RESTARTS = 12
+_MOST_PASSES = 50
+_SETTLED_WITHIN = 0.005
+# Sums differ in their last bits from run to run; rounding keeps that from reaching the result.
+_DECIMALS = 8
+
+
+class Clusters(NamedTuple):
+    """Points belong to the nearest of `centres`; `means` are the means of the clusters so formed."""
+
+    centres: np.ndarray
+    means: np.ndarray
+
+
+def fit_clusters(points: DataFrame, features: Sequence[str], count: int, seed: int = 0) -> Clusters:
+    """Up to `count` clusters over two or three standardised features."""
+    cells = [
+        F.least(F.greatest(F.floor(F.col(name) * _CELLS_PER_UNIT), F.lit(-_OUTERMOST_CELL)), F.lit(_OUTERMOST_CELL))
+        for name in features
+    ]
+    grid, sizes = _group_means(points, features, F.array(*cells))
+    if len(grid) == 0:
+        return Clusters(grid, grid)
+    random = np.random.default_rng(seed)
+    attempts = [_cluster_summary(grid, sizes, min(count, len(grid)), random) for _ in range(_RESTARTS)]
+    means = min(attempts, key=lambda centres: sizes @ _squared_distances(grid, centres).min(axis=1))
+    for _ in range(_MOST_PASSES):
+        centres = means
+        means, _ = _group_means(points, features, nearest_centre(features, centres))
+        if means.shape == centres.shape and np.abs(means - centres).max() < _SETTLED_WITHIN:
+            break
+    return Clusters(centres, means)
+
+
+def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
+    """The number, from 1, of the centre nearest to the row."""
+    squares = [
+        " + ".join(f"pow({name} - {value:.17e}, 2)" for name, value in zip(features, centre, strict=True))
+        for centre in centres
+    ]
+    distances = F.expr(f"CAST(array({', '.join(squares)}) AS array<double>)")
+    return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
+def _group_means(points: DataFrame, features: Sequence[str], group: Column) -> tuple[np.ndarray, np.ndarray]:
+    means = [F.round(F.avg(name), _DECIMALS) for name in features]
+    rows = sorted(points.groupBy(group.alias("group")).agg(F.count("*"), *means).collect())
+    table = np.array([row[1:] for row in rows], dtype=float).reshape(-1, len(features) + 1)
+    return table[:, 1:], table[:, 0]
+
+
+def _cluster_summary(grid: np.ndarray, sizes: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Weighted k-means++ on the grid."""
+    centres = random.choice(grid, 1, p=sizes / sizes.sum())
+    while len(centres) < count:
+        pull = sizes * _squared_distances(grid, centres).min(axis=1)
+        centres = np.vstack([centres, random.choice(grid, 1, p=pull / pull.sum())])
+    nearest = None
+    for _ in range(_MOST_PASSES):
+        previous, nearest = nearest, _squared_distances(grid, centres).argmin(axis=1)
+        if np.array_equal(previous, nearest):
+            break
+        for cluster in np.unique(nearest):
+            centres[cluster] = np.average(grid[nearest == cluster], axis=0, weights=sizes[nearest == cluster])
+    return centres
+
+
+def _squared_distances(grid: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((grid[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)

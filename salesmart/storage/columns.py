@@ -1,0 +1,57 @@
+"""Comparing the columns that arrive with those expected. Order and nullability never matter."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql.types import StructType
+
+
+class Drift(NamedTuple):
+    """One difference: `problem` is 'missing', 'type' or 'added'. Nested columns are dotted."""
+
+    problem: str
+    column: str
+    expected_type: str | None
+    actual_type: str | None
+
+
+class SchemaDriftError(ValueError):
+    """Rows were refused because their columns aren't the expected ones."""
+
+    def __init__(self, subject: str, drifts: list[Drift]):
+        details = "; ".join(
+            f"{drift.column} is {drift.actual_type or 'absent'}, expected {drift.expected_type or 'absent'}"
+            for drift in drifts
+        )
+        super().__init__(f"{subject}: {details}")
+        self.drifts = drifts
+
+
+def leaf_types(schema: StructType, prefix: str = "") -> dict[str, str]:
+    """Type names by column, with each struct replaced by its fields."""
+    types = {}
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            types |= leaf_types(field.dataType, f"{prefix}{field.name}.")
+        else:
+            types[prefix + field.name] = field.dataType.simpleString()
+    return types
+
+
+def find_drift(expected: StructType, actual: StructType) -> list[Drift]:
+    """Every column that is missing, of another type, or not expected."""
+    wanted, found = leaf_types(expected), leaf_types(actual)
+    drifts = []
+    for column in wanted | found:
+        if wanted.get(column) != found.get(column):
+            problem = "missing" if column not in found else "type" if column in wanted else "added"
+            drifts.append(Drift(problem, column, wanted.get(column), found.get(column)))
+    return drifts
+
+
+def require_columns(expected: StructType, actual: StructType, subject: str) -> None:
+    """Raise `SchemaDriftError` unless names and types are the same. No data is read."""
+    drifts = find_drift(expected, actual)
+    if drifts:
+        raise SchemaDriftError(subject, drifts)
