@@ -5,17 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.similarity import similar_pairs
+from salesmart.operators.joins import lookup
+from salesmart.operators.similarity import join_similar
 from salesmart.operators.versions import latest_per_key
 from salesmart.sources.feeds import Feeds
+from salesmart.storage.scratch import materialize
 
 
 def near_duplicates(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """List the pairs of direct customers with one postal code and full names at most two edits apart."""
-    customers = (
+    """List the pairs of direct customers with one postal code and full names at most two edits apart.
+
+    Distinct names are compared, not customers, and a crowded postal code is split by parts of the names.
+    """
+    customers = materialize(
         latest_per_key(Feeds(spark, feed_dir)["direct_customers"], ["customer_id"])
         .where("first_name != '' AND last_name != '' AND postal_code != ''")
-        .withColumn("full_name", F.lower(F.concat_ws(" ", "first_name", "last_name")))
+        .select("customer_id", "postal_code", F.lower(F.concat_ws(" ", "first_name", "last_name")).alias("name")),
+        "customer-names",
+    )
+    names = customers.groupBy("postal_code", "name").agg(F.count("*").alias("bearers"))
+    other_names = names.selectExpr("postal_code", "name AS other_name")
+    close_names = join_similar(names, other_names, "name", "other_name", block=["postal_code"]).where(
+        "name < other_name OR name = other_name AND bearers > 1"
+    )
+
+    others = customers.withColumnsRenamed({"customer_id": "other_id", "name": "other_name"})
+    pairs = lookup(customers, close_names, ["postal_code", "name"], "inner")
+    pairs = lookup(pairs, others, ["postal_code", "other_name"], "inner")
+    return pairs.where("distance > 0 OR customer_id < other_id").select(
+        F.least("customer_id", "other_id").alias("customer_a"),
+        F.greatest("customer_id", "other_id").alias("customer_b"),
+        "postal_code",
+        "distance",
     )
-    pairs = similar_pairs(customers, "customer_id", "full_name", ["postal_code"])
-    return pairs.withColumnsRenamed({"key_a": "customer_a", "key_b": "customer_b"})

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.days import CALENDAR_FIRST_DAY, in_calendar, month_key
 from salesmart.functions.values import MONEY_TOTAL, ratio, total_money
 from salesmart.operators.ordered import running_totals
-from salesmart.plans import sales as plan
-from salesmart.plans.sales import BUYER, BUYER_ID_FIRST
+from salesmart.plans.matching import with_channel
+from salesmart.plans.sales import BUYER, BUYER_KEY, current_sales, has_identified_buyer, route, sale_totals
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize
 
@@ -26,9 +26,9 @@ def lifetime_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     brings no more than the days on which the shop was open.
     """
     feeds = Feeds(spark, feed_dir)
-    sales = plan.with_channel(plan.current_sales(feeds).where(plan.has_identified_buyer()), feeds)
-    buyers = sales.groupBy(*BUYER_ID_FIRST).agg(
-        *plan.sale_totals(),
+    sales = with_channel(current_sales(feeds).where(has_identified_buyer()), feeds)
+    buyers = sales.groupBy(*BUYER_KEY).agg(
+        *sale_totals(),
         F.sort_array(F.collect_set("bought_date")).alias("days"),
         F.mode("channel_name", deterministic=True).alias("main_channel"),
     )
@@ -56,24 +56,24 @@ def rfm_scores(spark: SparkSession, feed_dir: str, as_of: date = SCORING_DAY) ->
 def cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Follow the buyers who first bought in the same month, per route, through each month since."""
     months = (
-        plan.current_sales(Feeds(spark, feed_dir))
-        .where(plan.has_identified_buyer() & in_calendar(F.col("bought_date")))
-        .groupBy(*BUYER_ID_FIRST, F.trunc("bought_date", "month").alias("month"))
+        current_sales(Feeds(spark, feed_dir))
+        .where(has_identified_buyer() & in_calendar("bought_date"))
+        .groupBy(*BUYER_KEY, F.trunc("bought_date", "month").alias("month"))
         .agg(F.sum("amount").alias("revenue"))
-        .withColumn("first_month", F.min("month").over(Window.partitionBy(*BUYER_ID_FIRST)))
+        .withColumn("first_month", F.min("month").over(Window.partitionBy(*BUYER_KEY)))
     )
-    cells = months.groupBy(plan.route().alias("route"), "first_month", "month").agg(
+    cells = months.groupBy(route().alias("route"), "first_month", "month").agg(
         F.count("*").alias("active_buyers"), total_money("revenue").alias("revenue")
     )
     # Every buyer is active in their first month, so no month has more.
     cohort_size = F.max("active_buyers").over(Window.partitionBy("route", "first_month"))
     return cells.select(
         "route",
-        month_key(F.col("first_month")).alias("cohort_month"),
+        month_key("first_month").alias("cohort_month"),
         F.months_between("month", "first_month").cast("int").alias("months_since"),
         "active_buyers",
         cohort_size.alias("cohort_size"),
-        ratio(F.col("active_buyers"), cohort_size).alias("retention"),
+        ratio("active_buyers", cohort_size).alias("retention"),
         "revenue",
     )
 
@@ -82,8 +82,8 @@ def buyer_measures(feeds: Feeds, as_of: date) -> DataFrame:
     """Per identified buyer, from sales before `as_of`: days since the last, days with one, and revenue."""
     in_period = F.col("bought_date").between(CALENDAR_FIRST_DAY, as_of - timedelta(days=1))
     return (
-        plan.current_sales(feeds)
-        .where(plan.has_identified_buyer() & in_period)
+        current_sales(feeds)
+        .where(has_identified_buyer() & in_period)
         .groupBy(*BUYER)
         .agg(
             F.datediff(F.lit(as_of), F.max("bought_date")).alias("recency_days"),

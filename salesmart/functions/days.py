@@ -7,6 +7,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import ColumnOrName, as_column
+
 # First and last day of the date dimension.
 CALENDAR_FIRST_DAY = date(2015, 1, 1)
 CALENDAR_LAST_DAY = date(2030, 12, 30)
@@ -21,46 +23,46 @@ def utc(moment: str | datetime) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
-def in_calendar(day: Column) -> Column:
+def in_calendar(day: ColumnOrName) -> Column:
     """Whether the date dimension has this day; null for a null day."""
-    return day.between(CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY)
+    return as_column(day).between(CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY)
 
 
-def date_key(day: Column) -> Column:
+def date_key(day: ColumnOrName) -> Column:
     """The day as the number yyyyMMdd."""
     return month_key(day) * 100 + F.dayofmonth(day)
 
 
-def month_key(day: Column) -> Column:
+def month_key(day: ColumnOrName) -> Column:
     """The day's month as the number yyyyMM."""
     return F.year(day) * 100 + F.month(day)
 
 
-def quarter_key(day: Column) -> Column:
+def quarter_key(day: ColumnOrName) -> Column:
     """The day's year followed by its quarter, such as 20243."""
     return F.year(day) * 10 + F.quarter(day)
 
 
-def week_key(day: Column) -> Column:
+def week_key(day: ColumnOrName) -> Column:
     """The day's ISO year followed by its ISO week: 2021-01-01 gives 202053."""
     return (F.extract(F.lit("YEAROFWEEK"), day) * 100 + F.weekofyear(day)).cast("long")
 
 
-def utc_day(moment: Column) -> Column:
+def utc_day(moment: ColumnOrName) -> Column:
     """The UTC day on which a timestamp falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
 
 
-def utc_midnight(day: Column) -> Column:
+def utc_midnight(day: ColumnOrName) -> Column:
     """The timestamp at which a UTC day begins."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)
 
 
-def hours_later(moment: Column, hours: int) -> Column:
+def hours_later(moment: ColumnOrName, hours: int) -> Column:
     """A timestamp moved by elapsed hours, whatever the clocks did in between."""
     return F.timestamp_micros(F.unix_micros(moment) + hours * _MICROS_PER_HOUR)
 
 
-def whole_hours(start: Column, end: Column) -> Column:
+def whole_hours(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The full hours from `start` to a later `end`."""
     return F.call_function("div", F.unix_micros(end) - F.unix_micros(start), F.lit(_MICROS_PER_HOUR))

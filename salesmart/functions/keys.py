@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import ColumnOrName, as_column
+
 # How a null field is spelt and how fields are separated inside a key. Stored keys depend on both.
 NULL_FIELD = "_dbt_utils_surrogate_key_null_"
 FIELD_SEPARATOR = "-"
 
 
-def surrogate_key(*fields: Column) -> Column:
+def surrogate_key(*fields: ColumnOrName) -> Column:
     """Lower-case hex MD5 of the fields as text. Null and empty text give different keys."""
-    spelt = [F.coalesce(field.cast("string"), F.lit(NULL_FIELD)) for field in fields]
-    return F.md5(F.concat_ws(FIELD_SEPARATOR, *spelt))
+    texts = [F.coalesce(as_column(field).cast("string"), F.lit(NULL_FIELD)) for field in fields]
+    return F.md5(F.concat_ws(FIELD_SEPARATOR, *texts))

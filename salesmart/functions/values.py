@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import ColumnOrName, as_column
+
 MONEY = "decimal(18,3)"
 MONEY_TOTAL = "decimal(38,3)"
 
@@ -14,49 +16,51 @@ _TOO_LARGE = 1e15
 _WRITTEN_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def readable_date(text: Column) -> Column:
+def readable_date(text: ColumnOrName) -> Column:
     """The day, if the text is a real one written exactly yyyy-MM-dd. A bare cast accepts far more."""
+    text = as_column(text)
     return F.when(text.rlike(_WRITTEN_DAY), text.try_cast("date"))
 
 
-def readable_qty(qty: Column) -> Column:
+def readable_qty(qty: ColumnOrName) -> Column:
     """The quantity, if it fits 32 bits. Larger ones are bar codes scanned into the wrong field."""
-    return qty.try_cast("int")
+    return as_column(qty).try_cast("int")
 
 
-def readable_number(number: Column) -> Column:
+def readable_number(number: ColumnOrName) -> Column:
     """An amount, price or rate, unless it is NaN or too large to be money."""
+    number = as_column(number)
     return F.when(F.abs(number) < _TOO_LARGE, number)
 
 
-def money(number: Column) -> Column:
+def money(number: ColumnOrName) -> Column:
     """A readable number at three decimals, halves away from zero, so that sums are exact."""
     return readable_number(number).cast(MONEY)
 
 
-def money_or_zero(total: Column) -> Column:
+def money_or_zero(total: ColumnOrName) -> Column:
     """A sum of money in the type all reports use, 0 where there was nothing to add."""
     return F.coalesce(total, F.lit(0)).cast(MONEY_TOTAL)
 
 
-def total_money(amount: Column | str) -> Column:
+def total_money(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum of money, 0 if every amount is null."""
     return money_or_zero(F.sum(amount))
 
 
-def count_or_zero(count: Column) -> Column:
+def count_or_zero(count: ColumnOrName) -> Column:
     """A whole number, 0 where there was nothing to count."""
     return F.coalesce(count, F.lit(0)).cast("long")
 
 
-def total_count(count: Column | str) -> Column:
+def total_count(count: ColumnOrName) -> Column:
     """Aggregate: the sum of whole numbers, 0 if every one is null."""
     return count_or_zero(F.sum(count))
 
 
-def ratio(part: Column, whole: Column) -> Column:
+def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part` over `whole` as a double, null if `whole` is null or 0."""
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+    return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

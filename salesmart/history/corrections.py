@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.days import month_key, utc, utc_midnight
 from salesmart.functions.values import MONEY_TOTAL, names_where, total_money
-from salesmart.plans.sales import SALE, SALE_ID_FIRST, sale_versions
+from salesmart.plans.sales import SALE, SALE_KEY, sale_versions
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.table import publish
 
@@ -33,7 +33,7 @@ def sales_change_feed(
     version = F.struct(*[F.col(column).alias(field) for field, column in _COMPARED.items()])
     sales = (
         sale_versions(Feeds(spark, feed_dir))
-        .groupBy(*SALE_ID_FIRST)
+        .groupBy(*SALE_KEY)
         .agg(
             F.max_by(version, F.when(is_old, F.col("delivered_at"))).alias("old"),
             F.max_by(version, "delivered_at").alias("new"),
@@ -63,9 +63,9 @@ def revenue_restatement(spark: SparkSession, feed_dir: str, closing_day: int = 6
     replaced_at = F.col("replaced_at")
     versions = (
         sale_versions(Feeds(spark, feed_dir))
-        .select(*SALE_ID_FIRST, "delivered_at", "bought_date", "amount")
+        .select(*SALE_KEY, "delivered_at", "bought_date", "amount")
         .distinct()
-        .withColumn("replaced_at", F.lead("delivered_at").over(Window.partitionBy(*SALE_ID_FIRST).orderBy("delivered_at")))
+        .withColumn("replaced_at", F.lead("delivered_at").over(Window.partitionBy(*SALE_KEY).orderBy("delivered_at")))
         .withColumns(
             {
                 "is_current": replaced_at.isNull(),
@@ -75,7 +75,7 @@ def revenue_restatement(spark: SparkSession, feed_dir: str, closing_day: int = 6
     )
     months = (
         versions.where(F.col("bought_date").isNotNull() & (F.col("is_current") | F.col("was_reported")))
-        .groupBy("feed", month_key(F.col("bought_date")).alias("bought_month"))
+        .groupBy("feed", month_key("bought_date").alias("bought_month"))
         .agg(
             F.count_if("was_reported").alias("reported_sales"),
             F.count_if("is_current").alias("current_sales"),

@@ -6,26 +6,35 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.days import month_key, utc_day
-from salesmart.functions.values import MONEY_TOTAL, money, readable_number, total_count, total_money
-from salesmart.operators.as_of import daily_periods, lookup_as_of
-from salesmart.operators.joins import broadcast_if_small, lookup
-from salesmart.plans.dimensions import PRODUCT_VALUES, RESELLER_VALUES, current_products, current_resellers
-from salesmart.plans.sales import SALE, dated_sales, sale_totals, with_product
-from salesmart.plans.staging import RESELLER_FEEDS
+from salesmart.functions.values import MONEY_TOTAL, money, total_count, total_money
+from salesmart.operators.as_of import daily_periods, period_holds
+from salesmart.operators.joins import lookup
+from salesmart.plans.dimensions import (
+    PRODUCT_VALUES,
+    RESELLER_VALUES,
+    current_products,
+    current_resellers,
+    readable_products,
+    readable_resellers,
+)
+from salesmart.plans.matching import match_mentions, product_mentions, with_product
+from salesmart.plans.sales import RESELLER_FEEDS, SALE, dated_sales, sale_totals
 from salesmart.sources.feeds import Feeds
 
 
 def sales_at_list_price(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Give each sale the list price of its day beside today's, and the discount the buyer got on it."""
     feeds = Feeds(spark, feed_dir)
-    prices = daily_periods(feeds["products"], "product_id", "price", PRODUCT_VALUES)
-    prices = prices.withColumn("list_price", money(F.col("price"))).drop("price")
-    sales = lookup_as_of(with_product(dated_sales(feeds), feeds, "inner"), prices, "product_id", "bought_date")
+    periods = daily_periods(readable_products(feeds["products"]), "product_id", "price", PRODUCT_VALUES)
+    periods = periods.withColumn("list_price", money("price")).drop("price")
+    # Products meet their periods first, so that the sales are joined only once.
+    priced = product_mentions(feeds).join(periods, "product_id")
+    sales = match_mentions(dated_sales(feeds), priced, "product", "inner", period_holds("bought_date"))
     return sales.select(
         *SALE,
         "product_id",
         "list_price",
-        money(F.col("price")).alias("current_price"),
+        money("price").alias("current_price"),
         (F.col("qty") * F.col("list_price") - F.col("amount")).cast(MONEY_TOTAL).alias("discount"),
     )
 
@@ -33,19 +42,18 @@ def sales_at_list_price(spark: SparkSession, feed_dir: str) -> DataFrame:
 def commission_restatement(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Compare each listed reseller's monthly commission at today's rate with that at each day's own rate."""
     feeds = Feeds(spark, feed_dir)
-    rates = daily_periods(feeds["resellers"], "reseller_id", "commission_pct", RESELLER_VALUES)
-    rates = rates.withColumn("rate_in_force", readable_number(F.col("commission_pct"))).drop("commission_pct")
+    periods = daily_periods(readable_resellers(feeds["resellers"]), "reseller_id", "commission_pct", RESELLER_VALUES)
     today = current_resellers(feeds["resellers"]).selectExpr("reseller_id", "commission_pct AS rate_today")
+    rates = periods.withColumnRenamed("commission_pct", "rate_in_force").join(today, "reseller_id")
 
     sales = dated_sales(feeds, RESELLER_FEEDS)
     days = sales.groupBy(F.col("agent_id").alias("reseller_id"), "bought_date").agg(*sale_totals())
-    days = lookup(days, broadcast_if_small(today), ["reseller_id"], "inner")
-    days = lookup_as_of(days, broadcast_if_small(rates), "reseller_id", "bought_date")
+    days = lookup(days, rates, ["reseller_id"], "inner", period_holds("bought_date"))
 
     def commission(rate: str) -> Column:
         return F.coalesce(F.sum(F.col(rate) * F.col("revenue").cast("double")), F.lit(0.0))
 
-    return days.groupBy("reseller_id", month_key(F.col("bought_date")).alias("bought_month")).agg(
+    return days.groupBy("reseller_id", month_key("bought_date").alias("bought_month")).agg(
         total_count("sale_count").alias("sale_count"),
         total_count(F.when(F.col("rate_in_force").isNull(), F.col("sale_count"))).alias("unrated_sales"),
         commission("rate_today").alias("commission_current"),
@@ -63,11 +71,11 @@ def price_change_effect(spark: SparkSession, feed_dir: str, days: int = 28) -> D
     in_time = Window.partitionBy("product_id").orderBy("changed_at")
     changes = (
         current_products(feeds["products"], per_delivery=True)
-        .select("product_id", F.col("delivered_at").alias("changed_at"), money(F.col("price")).alias("new_price"))
+        .select("product_id", F.col("delivered_at").alias("changed_at"), money("price").alias("new_price"))
         .withColumn("old_price", F.lag("new_price").over(in_time))
         .where(F.col("old_price") != F.col("new_price"))
     )
-    change_day = utc_day(F.col("changed_at"))
+    change_day = utc_day("changed_at")
     own_block = F.floor(F.unix_date(change_day) / days)
     blocks = changes.withColumn("block", F.explode(F.array(own_block - 1, own_block, own_block + 1)))
 

@@ -64,7 +64,7 @@ def forecast_sales(
         .select(
             "agent_id",
             "date_value",
-            count_or_zero(F.col("sales")).alias("actual"),
+            count_or_zero("sales").alias("actual"),
             "baseline",
             (F.col("level") * pattern).alias("forecast"),
         )

@@ -30,7 +30,8 @@ class LinearModel:
         return F.expr(" + ".join([f"{self.intercept:.17e}", *terms]))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return small_frame(spark, [(_INTERCEPT, self.intercept), *self.weights.items()], "feature string, weight double")
+        rows = [(_INTERCEPT, self.intercept), *self.weights.items()]
+        return small_frame(spark, rows, "feature string, weight double")
 
     @classmethod
     def from_frame(cls, saved: DataFrame) -> LinearModel:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.joins import keep_matching, lookup, union_all
 from salesmart.operators.ordered import running_totals
 from salesmart.operators.versions import top_per_key
-from salesmart.plans.sales import current_sales
-from salesmart.plans.staging import DIRECT
+from salesmart.plans.sales import DIRECT, current_sales
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize
 from salesmart.storage.table import publish

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.concurrency import run_concurrently
 from salesmart.customers.value import SCORING_DAY, buyer_measures
-from salesmart.learning.kmeans import fit_clusters, nearest_centre
+from salesmart.plans.sales import BUYER_KEY
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize, small_frame
 from salesmart.storage.table import publish
 
-MEASURES = ("recency_days", "frequency", "revenue")
+# Each feature with the measure whose logarithm it is.
+FEATURES = {"log_recency": "recency_days", "log_frequency": "frequency", "log_revenue": "revenue"}
+
+# K-means can end in a poor local optimum, so it is started once from each of these seeds.
+_SEEDS = (1, 2, 3)
+_BUYERS_PER_TASK = 500_000
+# Sums differ in their last bits from run to run; rounding keeps that from reaching the result.
+_DECIMALS = 8
 
 
 def segment_buyers(
@@ -25,21 +37,49 @@ def segment_buyers(
     `segment_model` gets the scaling and the centres, which is all it takes to place a new buyer.
     """
     buyers = materialize(buyer_measures(Feeds(spark, feed_dir), as_of), "buyers")
-    logs = {f"log_{name}": F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES}
-    moments = [F.array(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)).alias(name) for name, log in logs.items()]
-    scaling = buyers.agg(*moments).collect()[0].asDict()
+    logs = {name: F.log1p(F.greatest(F.col(measure).cast("double"), F.lit(0.0))) for name, measure in FEATURES.items()}
+    moments = [F.array(F.round(F.avg(log), _DECIMALS), F.round(F.stddev_pop(log), _DECIMALS)) for log in logs.values()]
+    buyer_count, *measured = buyers.agg(F.count("*"), *moments).collect()[0]
+    scaling = dict(zip(FEATURES, measured, strict=True))
     points = buyers.withColumns(
         {name: (logs[name] - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scaling.items()}
     )
-    features = list(logs)
-    clusters = fit_clusters(points, features, segments)
-    centres = clusters.centres[clusters.means[:, features.index("log_revenue")].argsort(kind="stable")]
+    centres = _by_mean_revenue(points, _fit_centres(points, buyer_count, segments)) if buyer_count else []
 
     model = [
-        (segment, name, *scaling[name], float(value))
+        (segment, name, *scaling[name], value)
         for segment, centre in enumerate(centres, start=1)
-        for name, value in zip(features, centre, strict=True)
+        for name, value in zip(FEATURES, centre, strict=True)
     ]
     columns = "segment int, feature string, mean double, standard_deviation double, centre double"
     publish(small_frame(spark, model, columns), output_dir, "segment_model")
-    return points.select(*buyers.columns, nearest_centre(features, centres).alias("segment"))
+    return points.select(*buyers.columns, nearest_centre(centres).alias("segment"))
+
+
+def nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
+    """The number, from 1, of the centre nearest to the row's scaled features."""
+    squares = [
+        " + ".join(f"pow({name} - {value:.17e}, 2)" for name, value in zip(FEATURES, centre, strict=True))
+        for centre in centres
+    ]
+    distances = F.expr(f"CAST(array({', '.join(squares)}) AS array<double>)")
+    return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
+def _fit_centres(points: DataFrame, point_count: int, segments: int) -> list[list[float]]:
+    """MLlib draws its first centres per partition, so the points get a layout that only their values decide."""
+    laid_out = points.repartition(point_count // _BUYERS_PER_TASK + 1, *BUYER_KEY).sortWithinPartitions(*BUYER_KEY)
+    vectors = laid_out.select(array_to_vector(F.array(*FEATURES)).alias("features")).persist()
+    try:
+        attempts = [partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit, vectors) for seed in _SEEDS]
+        models = run_concurrently(points.sparkSession, attempts)
+    finally:
+        vectors.unpersist()
+    best = min(models, key=lambda model: round(model.summary.trainingCost / point_count, _DECIMALS))
+    return [centre.round(_DECIMALS).tolist() for centre in best.clusterCenters()]
+
+
+def _by_mean_revenue(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    means = points.groupBy(nearest_centre(centres).alias("centre")).agg(F.avg("log_revenue").alias("revenue"))
+    ranked = sorted((round(mean.revenue, _DECIMALS), mean.centre) for mean in means.collect())
+    return [centres[number - 1] for _, number in ranked]

@@ -1,31 +1,35 @@
-"""Looking up the value that was in force on a given day."""
+"""The value that was in force on a given day."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.days import utc_day
-from salesmart.operators.joins import lookup
 from salesmart.operators.versions import latest_per_key
 
 
 def daily_periods(deliveries: DataFrame, key: str, value: str, ties: Sequence[str] = ()) -> DataFrame:
-    """The days on which each key had each value: `from_day` up to, but without, `to_day` (null: still).
+    """The days on which each key had each value: from `from_day` up to, but without, `to_day`.
 
-    A day has the value of its last delivery, or of the last before it. Resends start no period, so a key
-    has no more periods than days on which its value really changed.
+    A day has the value of its last delivery, or of the last before it. A key's periods cover all time:
+    the first has no start and a null value, and the last has no end. So a join on `period_holds` finds
+    exactly one. Resends start no period, which bounds them by the days on which the value really changed.
     """
-    days = latest_per_key(deliveries.withColumn("from_day", utc_day(F.col("delivered_at"))), [key, "from_day"], ties)
-    in_time = Window.partitionBy(key).orderBy("from_day")
+    days = latest_per_key(deliveries.withColumn("day", utc_day("delivered_at")), [key, "day"], ties)
+    in_time = Window.partitionBy(key).orderBy("day")
     state = F.struct(value)
-    starts = days.withColumn("_repeats", state.eqNullSafe(F.lag(state).over(in_time))).where(~F.col("_repeats"))
-    return starts.select(key, value, "from_day", F.lead("from_day").over(in_time).alias("to_day"))
-
-
-def lookup_as_of(rows: DataFrame, periods: DataFrame, key: str, day: str) -> DataFrame:
-    """Add the columns of the one period that holds each row's `day`; nulls before the key's first."""
-    holds = (F.col(day) >= F.col("from_day")) & (F.col("to_day").isNull() | (F.col(day) < F.col("to_day")))
-    return lookup(rows, periods, [key], where=holds).drop("from_day", "to_day")
+    changes = days.withColumn("previous", F.lag(state).over(in_time)).where(~state.eqNullSafe(F.col("previous")))
+    periods = changes.withColumn("next_day", F.lead("day").over(in_time)).selectExpr(
+        key,
+        "previous IS NULL AS is_first",
+        f"stack(2, {value}, day, next_day, NULL, NULL, day) AS ({value}, from_day, to_day)",
+    )
+    return periods.where("from_day IS NOT NULL OR is_first").drop("is_first")
+
+
+def period_holds(day: str) -> Column:
+    """Whether a period of `daily_periods` contains the day."""
+    return F.expr(f"(from_day IS NULL OR from_day <= {day}) AND (to_day IS NULL OR {day} < to_day)")

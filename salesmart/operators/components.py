@@ -8,8 +8,6 @@ components drop out. After Bögeholz, Brand and Todor, "In-database connected co
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,34 +18,36 @@ from salesmart.storage.scratch import materialize
 def connected_components(holdings: DataFrame) -> DataFrame:
     """From rows of `node` and `link`, each node's `component` (its smallest node) and `component_size`.
 
-    Nodes that share no link with another are left out. Null links connect nothing.
+    Nodes that share no link with another are left out. Null links connect nothing. The number of passes
+    grows with the logarithm of the longest chain, and each pass is stored, so none is ever recomputed.
     """
     merges = []
-    for number in count():
-        merged = materialize(_merge_once(holdings, number), "components")
-        merges.append(merged.select("node", "parent").distinct())
-        holdings = merged.select(F.col("parent").alias("node"), "link").distinct()
-        if _shared_links(holdings, number).isEmpty():
+    shared = _shared_holdings(holdings, seed=0)
+    while True:
+        parents = shared.groupBy("node").agg(F.min("elected")["node"].alias("parent"))
+        merges.append(parents)
+        contracted = lookup(shared, parents, ["node"], "inner").selectExpr("parent AS node", "link").distinct()
+        shared = _shared_holdings(contracted, seed=len(merges))
+        if shared.isEmpty():
             break
 
-    roots = merges.pop()
-    for earlier in reversed(merges):
-        later = roots.selectExpr("node AS parent", "parent AS root")
-        roots = lookup(earlier, later, ["parent"]).select("node", F.coalesce("root", "parent").alias("parent"))
-    roots = materialize(roots, "components")
+    roots = materialize(_follow_to_roots(merges), "components")
     components = roots.groupBy("parent").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return lookup(roots, components, ["parent"], "inner").drop("parent")
 
 
-def _shared_links(holdings: DataFrame, seed: int) -> DataFrame:
-    """The links that several nodes hold, each with the node it elects."""
+def _shared_holdings(holdings: DataFrame, seed: int) -> DataFrame:
+    """The holdings of links that several nodes hold, each with the node that its link elects."""
     ticket = F.struct(F.xxhash64("node", F.lit(seed)).alias("draw"), "node")
     links = holdings.groupBy("link").agg(F.min(ticket).alias("elected"), F.max(ticket).alias("last"))
-    return links.where(F.col("elected") != F.col("last")).drop("last")
+    shared_links = links.where("elected != last").drop("last")
+    return materialize(lookup(holdings, shared_links, ["link"], "inner"), "components")
 
 
-def _merge_once(holdings: DataFrame, seed: int) -> DataFrame:
-    """The holdings of shared links, each with the `parent` that its node merges into."""
-    shared = lookup(holdings, _shared_links(holdings, seed), ["link"], "inner")
-    parents = shared.groupBy("node").agg(F.min("elected")["node"].alias("parent"))
-    return lookup(shared, parents, ["node"], "inner").select("node", "link", "parent")
+def _follow_to_roots(merges: list[DataFrame]) -> DataFrame:
+    """Each node of the first pass with its last `parent`. Going backwards joins the small passes first."""
+    roots = merges[-1]
+    for earlier in reversed(merges[:-1]):
+        later = roots.selectExpr("node AS parent", "parent AS root")
+        roots = lookup(earlier, later, ["parent"]).selectExpr("node", "coalesce(root, parent) AS parent")
+    return roots

@@ -16,21 +16,24 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to the `members` with equal `keys` for which `where` holds. Null matches nothing.
 
-    Spark broadcasts the members if it measures them as small, and otherwise splits hot keys over
-    several tasks. It can only split a join that has a shuffle of its own on both sides and whose
-    partitioning nothing relies on afterwards, which isn't so when the members were just grouped by
-    the key. Restating the keys before and after the join keeps that option open.
+    Spark broadcasts the members if it measures them as small. Otherwise both sides are shuffled, and
+    adaptive execution splits a hot key of `rows` over many tasks. It only does so for a join that shares
+    its shuffle with no aggregation or window before or after it, and members have usually just been
+    grouped by the key. Joining on a hash of the keys as well gives the join a shuffle of its own, and
+    a number to sort by instead of long texts.
     """
-    theirs = {key: f"_member_{key}" for key in keys}
-    attributes = [name for name in members.columns if name not in theirs]
-    members = members.select(*[_restated(key).alias(name) for key, name in theirs.items()], *attributes)
-    conditions = [F.col(key) == F.col(name) for key, name in theirs.items()]
-    joined = rows.join(members, conditions if where is None else [*conditions, where], how)
-    return joined.drop(*theirs.values()).withColumns({key: _restated(key) for key in keys})
+    _require_same_types(rows, members, keys)
+    renamed = {key: f"_member_{key}" for key in keys}
+    ours, theirs = ([f"`{name}`" for name in names] for names in (keys, renamed.values()))
+    same_hash = f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})"
+    same_keys = [f"{left} = {right}" for left, right in zip(ours, theirs, strict=True)]
+    matches = F.expr(" AND ".join([same_hash, *same_keys]))
+    joined = rows.join(members.withColumnsRenamed(renamed), matches if where is None else matches & where, how)
+    return joined.drop(*renamed.values())
 
 
 def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`."""
+    """The rows whose key occurs in `others`. A key may be hot on either side."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
@@ -53,6 +56,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _restated(key: str) -> Column:
-    """The same value, as an expression whose partitioning the planner doesn't know."""
-    return F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END")
+def _require_same_types(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> None:
+    """Equal numbers of different types hash differently, and would silently fail to match."""
+    for key in keys:
+        ours, theirs = (side.schema[key].dataType.simpleString() for side in (rows, members))
+        if ours != theirs:
+            raise TypeError(f"Key {key} is {ours} in the rows but {theirs} in the members")

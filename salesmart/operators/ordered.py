@@ -1,7 +1,8 @@
 """Running totals and previous rows over orders too long for one window partition.
 
 The rows are cut into slices of about equal size by a range shuffle. Each slice is processed on its own,
-and one summary row per slice carries the result across the cuts.
+and one summary row per slice carries the result across the cuts. There are at most
+`spark.sql.shuffle.partitions` slices, so the summaries can be collected and broadcast.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import ColumnOrName
 from salesmart.storage.scratch import materialize, small_frame
 
 
@@ -21,7 +23,7 @@ class RunningTotals(NamedTuple):
     grand_totals: dict[str, Any]
 
 
-def running_totals(rows: DataFrame, order: Sequence[Column | str], sums: Mapping[str, Column]) -> RunningTotals:
+def running_totals(rows: DataFrame, order: Sequence[ColumnOrName], sums: Mapping[str, Column]) -> RunningTotals:
     """Add each of `sums`, taken over all rows up to and including this one, and tell their final values.
 
     `order` must tell all rows apart, and the summed values must not be null. Summing 1 ranks the rows.
@@ -47,25 +49,17 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     """
     sliced = _slice(rows, [*keys, *order])
     key = F.struct(*keys)
-    last_row = F.max(F.struct(key.alias("key"), F.struct(*order), F.col(column).alias("value")))
-    tails = sliced.groupBy("_slice").agg(last_row["key"].alias("_tail_key"), last_row["value"].alias("_tail_value"))
-    slices = sorted(row["_slice"] for row in sliced.select("_slice").distinct().collect())
-    cuts = small_frame(rows.sparkSession, pairwise(slices), "_slice int, _next int")
-    handed_on = tails.join(F.broadcast(cuts), "_slice").drop("_slice").withColumnRenamed("_next", "_slice")
-
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    across = F.when(key == F.col("_tail_key"), F.col("_tail_value"))
-    lagged = sliced.withColumns({name: F.lag(column).over(within), "_opens": F.row_number().over(within) == 1})
-    return (
-        lagged.join(F.broadcast(handed_on), "_slice", "left")
-        .withColumn(name, F.when(F.col("_opens"), across).otherwise(F.col(name)))
-        .select(*rows.columns, name)
-    )
-
-
-def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number the slices, of which there are at most `spark.sql.shuffle.partitions`.
-
-    The cuts come from a sample and would differ in a second evaluation, so the result is stored.
-    """
+    this_row = F.struct(key.alias("key"), F.col(column).alias("value"))
+    last_rows = sliced.groupBy("_slice").agg(F.max_by(this_row, F.struct(*keys, *order)).alias("_before_slice"))
+    handed_on = [(next_slice, last_row) for (_, last_row), (next_slice, _) in pairwise(sorted(last_rows.collect()))]
+    started = sliced.join(F.broadcast(small_frame(rows.sparkSession, handed_on, last_rows.schema)), "_slice", "left")
+
+    within_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    across_cut = F.when(key == F.col("_before_slice.key"), F.col("_before_slice.value"))
+    previous = F.when(F.row_number().over(within_slice) == 1, across_cut).otherwise(F.lag(column).over(within_slice))
+    return started.select(*rows.columns, previous.alias(name))
+
+
+def _slice(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Number the slices. The cuts come from a sample and would differ next time, so the result is stored."""
     return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()), "slices")

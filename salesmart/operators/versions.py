@@ -8,21 +8,23 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import ColumnOrName
 from salesmart.operators.joins import keep_matching, lookup
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first `count` rows of each key, numbered in `rank`.
 
-    Each task keeps only its own best rows before the shuffle, so a hot key costs nothing extra.
+    Spark applies the limit in each task before the shuffle too (for a `count` up to 1000), so a hot key
+    sends `count` rows per task to its window, not all its rows.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The one row of each key that comes first in `order`."""
     return top_per_key(rows, keys, order, 1).drop("rank")
 
@@ -95,6 +97,6 @@ def high_water_mark(rows: DataFrame, column: str) -> datetime | None:
     return None if micros is None else _EPOCH + timedelta(microseconds=micros)
 
 
-def newer_than(rows: DataFrame, column: str, mark: datetime | None) -> DataFrame:
-    """The rows strictly later than the mark. Without a mark, nothing was loaded yet and all are new."""
-    return rows if mark is None else rows.where(F.col(column) > mark)
+def is_after(column: str, mark: datetime | None) -> Column:
+    """Whether a row is strictly later than the mark. Without a mark, nothing was loaded yet and all are."""
+    return F.lit(True) if mark is None else F.col(column) > mark

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from salesmart.storage.drift import require_columns
+
 
 @dataclass(frozen=True)
 class DeclaredTable:
-    """A table's promise to its readers."""
+    """A table's name, primary key, and columns with their types."""
 
     name: str
     key: str
@@ -23,6 +26,12 @@ class DeclaredTable:
     def columns(self) -> list[str]:
         return self.schema.names
 
+    def select_from(self, rows: DataFrame) -> DataFrame:
+        """The declared columns of `rows`, or a `SchemaDriftError` if one has another type."""
+        selected = rows.select(*self.columns)
+        require_columns(self.schema, selected.schema, self.name)
+        return selected
+
 
 DIM_CHANNEL = DeclaredTable(
     "dim_channel", "channel_key", "channel_key bigint, original_channel_id bigint, channel_name string"
@@ -70,4 +79,5 @@ FACT_SALES = DeclaredTable(
     total_amount double, qty int, commissionpct double, commissionpaid double, product_price double""",
 )
 
-CORE_TABLES = (DIM_CHANNEL, DIM_GEOGRAPHY, DIM_PRODUCT, DIM_SALES_AGENT, DIM_CUSTOMER, DIM_DATE, FACT_SALES)
+DIMENSION_TABLES = (DIM_CHANNEL, DIM_GEOGRAPHY, DIM_PRODUCT, DIM_SALES_AGENT, DIM_CUSTOMER, DIM_DATE)
+CORE_TABLES = (*DIMENSION_TABLES, FACT_SALES)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from salesmart.functions.days import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY, date_key, quarter_key, week_key
 
 
-def calendar_days(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
+def calendar_days(
+    spark: SparkSession, first_day: date = CALENDAR_FIRST_DAY, last_day: date = CALENDAR_LAST_DAY
+) -> DataFrame:
     """One `date_value` per day, both ends included."""
     offsets = spark.range((last_day - first_day).days + 1, numPartitions=1)
     return offsets.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("date_value"))
@@ -20,12 +22,15 @@ def date_dimension(
     spark: SparkSession, first_day: date = CALENDAR_FIRST_DAY, last_day: date = CALENDAR_LAST_DAY
 ) -> DataFrame:
     """Each day with its place in the ISO week, the month, the quarter and the year."""
-    attributes = date_attributes(F.col("date_value"))
-    days = calendar_days(spark, first_day, last_day)
-    return days.select(*[value.alias(name) for name, value in attributes.items()])
+    return describe_days(calendar_days(spark, first_day, last_day))
+
+
+def describe_days(days: DataFrame) -> DataFrame:
+    """The dimension's row for each `date_value`."""
+    return days.select(*[value.alias(name) for name, value in _date_attributes(F.col("date_value")).items()])
 
 
-def date_attributes(day: Column) -> dict[str, Column]:
+def _date_attributes(day: Column) -> dict[str, Column]:
     """The dimension's columns, each from the day alone. `day_of_week` counts from Sunday as 0."""
     week, month, quarter, year = (F.trunc(day, unit) for unit in ("week", "month", "quarter", "year"))
     return {

@@ -32,16 +32,25 @@ CUSTOMER_DETAILS = {
 MERGED_DETAILS = tuple(detail for detail in CUSTOMER_DETAILS if detail != "customer_email")
 
 
+def readable_products(products: DataFrame) -> DataFrame:
+    """All delivered product rows, with null for an unreadable price."""
+    return products.withColumn("price", readable_number("price"))
+
+
+def readable_resellers(resellers: DataFrame) -> DataFrame:
+    """All delivered reseller rows, with null for an unreadable rate."""
+    return resellers.withColumn("commission_pct", readable_number("commission_pct"))
+
+
 def current_products(products: DataFrame, per_delivery: bool = False) -> DataFrame:
     """The row that counts for each product, or for each of its deliveries, with a readable price."""
     keys = ["product_id", "delivered_at"] if per_delivery else ["product_id"]
-    return latest_per_key(products, keys, PRODUCT_VALUES).withColumn("price", readable_number(F.col("price")))
+    return latest_per_key(readable_products(products), keys, PRODUCT_VALUES)
 
 
 def current_resellers(resellers: DataFrame) -> DataFrame:
     """The row that counts for each reseller, with a readable rate."""
-    current = latest_per_key(resellers, ["reseller_id"], RESELLER_VALUES)
-    return current.withColumn("commission_pct", readable_number(F.col("commission_pct")))
+    return latest_per_key(readable_resellers(resellers), ["reseller_id"], RESELLER_VALUES)
 
 
 def channel_dimension(channels: DataFrame) -> DataFrame:
@@ -63,7 +72,7 @@ def product_dimension(products: DataFrame, cities: DataFrame) -> DataFrame:
     """Each product as it is now, with the key of the city it pictures (the smallest, of namesakes)."""
     city_keys = cities.groupBy(F.col("cityname").alias("city")).agg(F.min("id").alias("geography_key"))
     return lookup(current_products(products), broadcast_if_small(city_keys), ["city"]).select(
-        surrogate_key(F.col("product_id")).alias("product_key"),
+        surrogate_key("product_id").alias("product_key"),
         F.col("product_id").alias("original_product_id"),
         F.col("name").alias("product_name"),
         "geography_key",
@@ -88,7 +97,7 @@ def agent_dimension(resellers: DataFrame) -> DataFrame:
 def customer_dimension(customers: DataFrame, reseller_sales: DataFrame, resellers: DataFrame) -> DataFrame:
     """Direct customers and the resellers' buyers in one table. A person has one row per agent."""
     direct = latest_per_key(customers, ["customer_id"]).select(
-        surrogate_key(F.lit(DIRECT_AGENT), F.col("customer_id")).alias("customer_key"),
+        surrogate_key(F.lit(DIRECT_AGENT), "customer_id").alias("customer_key"),
         F.col("customer_id").alias("original_customer_id"),
         *[F.col(delivered).alias(detail) for detail, delivered in CUSTOMER_DETAILS.items()],
         F.lit(DIRECT_AGENT).cast("long").alias("sales_agent_key"),
@@ -110,7 +119,7 @@ def reseller_customers(reseller_sales: DataFrame, resellers: DataFrame) -> DataF
     )
     listed = resellers.selectExpr("reseller_id", "reseller_id AS sales_agent_key").distinct()
     return lookup(buyers, broadcast_if_small(listed), ["reseller_id"]).select(
-        surrogate_key(F.col("reseller_id"), F.col("customer_email")).alias("customer_key"),
+        surrogate_key("reseller_id", "customer_email").alias("customer_key"),
         *CUSTOMER_DETAILS,
         "sales_agent_key",
         "first_seen",

@@ -1,35 +1,55 @@
-"""The sales fact."""
+"""The sales fact: staged rows under the key of their agent and transaction."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import ColumnOrName
 from salesmart.functions.keys import surrogate_key
-from salesmart.operators.joins import broadcast_if_small, lookup
-from salesmart.plans.raw import raw_rows
-from salesmart.plans.staging import SALES_FEEDS, Lookups, combine_staged, stage_sales
+from salesmart.operators.joins import broadcast_if_small, keep_matching, lookup
+from salesmart.plans.matching import Lookups
+from salesmart.plans.sales import is_direct, sale_versions
+from salesmart.plans.staging import match_sales, with_staging_columns
 from salesmart.sources.feeds import Feeds
 
 
-def sales_key(agent_key: Column) -> Column:
+def sales_key(agent_key: ColumnOrName = "sales_agent_key") -> Column:
     """The fact's key: a hash of the agent's key, null while it is unlisted, and `transaction_id`."""
-    return surrogate_key(agent_key, F.col("transaction_id"))
+    return surrogate_key(agent_key, "transaction_id")
 
 
-def with_sales_key(staged: DataFrame, agents: DataFrame) -> DataFrame:
-    """Add `sales_agent_key` and `sales_key`, which turns combined staged rows into fact rows."""
-    agent_keys = agents.selectExpr("original_reseller_id AS reseller_id", "sales_agent_key")
-    keyed = lookup(staged, broadcast_if_small(agent_keys), ["reseller_id"])
-    return keyed.withColumn("sales_key", sales_key(F.col("sales_agent_key")))
+def matched_feed_sales(feeds: Feeds) -> DataFrame:
+    """The latest rows of all three sales feeds, matched with dimensions built straight from the feeds."""
+    return match_sales(sale_versions(feeds), Lookups.from_feeds(feeds))
 
 
-def staged_rows(feeds: Feeds, lookups: Lookups) -> DataFrame:
-    """The combined staging table, straight from the feeds."""
-    return combine_staged({feed: stage_sales(feed, raw_rows(feeds, feed.source), lookups) for feed in SALES_FEEDS})
+def with_fact_columns(matched: DataFrame) -> DataFrame:
+    """Add all columns of the fact table to matched sales."""
+    return with_staging_columns(matched).withColumn("sales_key", sales_key())
 
 
 def fact_rows(feeds: Feeds) -> DataFrame:
-    """What a first load would put in the fact table, with each row's `feed` and `reseller_id` besides."""
-    lookups = Lookups.from_feeds(feeds)
-    return with_sales_key(staged_rows(feeds, lookups), lookups.agents)
+    """What a first load would put in the fact table, beside the columns it was computed from."""
+    return with_fact_columns(matched_feed_sales(feeds))
+
+
+def key_staged_rows(staged: DataFrame, agents: DataFrame) -> DataFrame:
+    """Turn combined staging rows into fact rows, with the keys that today's agents give them."""
+    agent_keys = agents.selectExpr("original_reseller_id AS reseller_id", "sales_agent_key")
+    return lookup(staged, broadcast_if_small(agent_keys), ["reseller_id"]).withColumn("sales_key", sales_key())
+
+
+def changed_fact_rows(rows: DataFrame, is_new: Column, agents_before: DataFrame, agents: DataFrame) -> DataFrame:
+    """The part of `key_staged_rows` whose upsert has the same effect as that of all of it.
+
+    A direct sale has its key to itself, so only its new rows matter, and `is_new` reaches the scan.
+    Reseller sales can share a key: across the two formats, and among unlisted resellers. All rows of
+    a key are taken if one of them is new, or if a reseller that was listed or dropped joined or left it.
+    """
+    resold = rows.where(~is_direct())
+    listings = agents_before.unionByName(agents).groupBy(F.col("original_reseller_id").alias("reseller_id")).count()
+    relisted = lookup(resold, broadcast_if_small(listings.where("count = 1")), ["reseller_id"], "left_semi")
+    listed_and_unlisted_key = F.explode(F.array(sales_key("reseller_id"), sales_key(F.lit(None))))
+    changed_keys = resold.where(is_new).select("sales_key").union(relisted.select(listed_and_unlisted_key))
+    return rows.where(is_direct() & is_new).unionByName(keep_matching(resold, changed_keys, ["sales_key"]))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.values import readable_qty
-from salesmart.sources.feeds import Feeds
+from salesmart.sources.feeds import Feeds, has_deliveries
 
 # The flat reseller format's name for each field of the nested format's customer record.
 _CUSTOMER_FIELDS = {
@@ -25,21 +25,19 @@ _CUSTOMER_FIELDS = {
 
 def raw_rows(feeds: Feeds, name: str, load_time: datetime | None = None) -> DataFrame:
     """A feed in its raw shape. `loaded_timestamp` is `load_time` if given, else the delivery time."""
-    rows = feeds[name]
+    rows = flat_rows(feeds, name)
     if name == "direct_sales":
-        rows = rows.withColumn("qty", readable_qty(F.col("qty")))
-    elif name == "reseller_type2_sales":
-        rows = flatten_nested_sales(rows)
+        rows = rows.withColumn("qty", readable_qty("qty"))
     if load_time:
-        stamp = F.lit(load_time)
-    else:
-        stamp = F.col("delivered_at") if "delivered_at" in rows.columns else F.current_timestamp()
-    return rows.withColumn("loaded_timestamp", stamp)
+        return rows.withColumn("loaded_timestamp", F.lit(load_time))
+    return rows.withColumn("loaded_timestamp", F.col("delivered_at") if has_deliveries(name) else F.current_timestamp())
 
 
-def flatten_nested_sales(rows: DataFrame) -> DataFrame:
-    """Nested reseller rows in the flat format's columns, so that later steps know one format only."""
-    return rows.selectExpr(
+def flat_rows(feeds: Feeds, name: str) -> DataFrame:
+    """A feed as delivered, except that the nested reseller format takes the columns of the flat one."""
+    if name != "reseller_type2_sales":
+        return feeds[name]
+    return feeds[name].selectExpr(
         "transaction_id",
         "reseller_id",
         "product_name",
@@ -55,4 +53,4 @@ def flatten_nested_sales(rows: DataFrame) -> DataFrame:
 
 def reseller_rows(feeds: Feeds) -> DataFrame:
     """All rows of both reseller feeds, in the flat format."""
-    return feeds["reseller_type1_sales"].unionByName(flatten_nested_sales(feeds["reseller_type2_sales"]))
+    return flat_rows(feeds, "reseller_type1_sales").unionByName(flat_rows(feeds, "reseller_type2_sales"))

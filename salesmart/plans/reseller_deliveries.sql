@@ -1,5 +1,3 @@
 -- The row that counts for each reseller and delivery.
-SELECT reseller_id, reseller_name, delivered_at,
-    CASE WHEN abs(r.commission_pct) < 1e15 THEN r.commission_pct END AS commission_pct
-FROM resellers r
-QUALIFY row_number() OVER (PARTITION BY reseller_id, delivered_at ORDER BY reseller_name, r.commission_pct) = 1
+FROM (SELECT * REPLACE (CASE WHEN abs(commission_pct) < 1e15 THEN commission_pct END AS commission_pct) FROM resellers)
+QUALIFY row_number() OVER (PARTITION BY reseller_id, delivered_at ORDER BY reseller_name, commission_pct) = 1

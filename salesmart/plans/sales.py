@@ -1,4 +1,4 @@
-"""The three sales feeds in one vocabulary, one row per sale: what reports and models start from.
+"""The three sales feeds in one vocabulary: what staging, reports and models all start from.
 
 A sale is a `feed`, an `agent_id` (0 for direct sales) and a `transaction_id`. `buyer`, `product` and
 `channel` are text: an id from the direct feed, an email or a name from a reseller.
@@ -7,97 +7,109 @@ A sale is a `feed`, an `agent_id` (0 for direct sales) and a `transaction_id`. `
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.keys import surrogate_key
 from salesmart.functions.values import money, readable_date, readable_qty, total_count, total_money
-from salesmart.operators.joins import broadcast_if_small, lookup, union_all
-from salesmart.operators.versions import first_per_key, latest_per_key
-from salesmart.plans.dimensions import DIRECT_AGENT, agent_dimension, current_products, geography_dimension
-from salesmart.plans.staging import DIRECT, SALES_FEEDS, TYPE1, TYPE2, SalesFeed
+from salesmart.operators.joins import union_all
+from salesmart.operators.versions import latest_per_key
+from salesmart.plans.dimensions import DIRECT_AGENT
+from salesmart.plans.raw import flat_rows
 from salesmart.sources.feeds import Feeds
 
-SALE = ("feed", "agent_id", "transaction_id")
-BUYER = ("agent_id", "buyer")
 
-# The same keys for windows and joins: sorting is much faster when the first column tells rows apart.
-SALE_ID_FIRST = SALE[::-1]
-BUYER_ID_FIRST = BUYER[::-1]
-
-_SHARED_COLUMNS = ("agent_id", "transaction_id", "buyer", "product", "channel", "qty", "amount", "date_text")
-_OWN_COLUMNS = {
-    DIRECT: {
-        "agent_id": f"CAST({DIRECT_AGENT} AS bigint)",
-        "buyer": "CAST(customer_id AS string)",
-        "product": "product_id",
-        "channel": "CAST(channel_id AS string)",
-        "date_text": "bought_date",
-    },
-    TYPE1: {
-        "agent_id": "reseller_id",
-        "buyer": "customer_email",
-        "product": "product_name",
-        "channel": "sales_channel",
-        "qty": "quantity",
-        "amount": "total_amount",
-        "date_text": "created_date",
-    },
-    TYPE2: {
-        "agent_id": "reseller_id",
-        "buyer": "customer.email",
-        "product": "product_name",
-        "channel": "sales_channel",
-        "amount": "total_amount",
-        "date_text": "created_date",
-    },
-}
+@dataclass(frozen=True)
+class SalesFeed:
+    """One of the three sales feeds. Resellers number their own sales, so their key has two parts."""
 
+    label: str
+    source: str
+    keys: tuple[str, ...]
 
-def delivered_sales(feeds: Feeds, sources: Sequence[SalesFeed] = SALES_FEEDS) -> DataFrame:
-    """Every delivered row under the shared names, with its values as delivered."""
-    return union_all(
-        feeds[feed.source].selectExpr(
-            f"'{feed.label}' AS feed",
-            *[f"{_OWN_COLUMNS[feed].get(name, name)} AS {name}" for name in _SHARED_COLUMNS],
-            "delivered_at",
-        )
-        for feed in sources
-    )
 
+DIRECT = SalesFeed("direct", "direct_sales", ("transaction_id",))
+TYPE1 = SalesFeed("type1", "reseller_type1_sales", ("transaction_id", "reseller_id"))
+TYPE2 = SalesFeed("type2", "reseller_type2_sales", ("transaction_id", "reseller_id"))
+SALES_FEEDS = (DIRECT, TYPE1, TYPE2)
+RESELLER_FEEDS = (TYPE1, TYPE2)
 
-def sale_versions(feeds: Feeds, sources: Sequence[SalesFeed] = SALES_FEEDS) -> DataFrame:
-    """Every delivered row with a readable `bought_date` and `qty`, and its `amount` as money.
+# What identifies a sale and a buyer, in the order in which results show it.
+SALE = ("feed", "agent_id", "transaction_id")
+BUYER = ("agent_id", "buyer")
+
+# The same for shuffles: sorting is much faster when the first column tells most rows apart.
+SALE_KEY = ("transaction_id", "agent_id", "feed")
+BUYER_KEY = ("buyer", "agent_id")
+
+_DIRECT_COLUMNS = (
+    f"CAST({DIRECT_AGENT} AS bigint) AS agent_id",
+    "transaction_id",
+    "CAST(customer_id AS string) AS buyer",
+    "product_id AS product",
+    "CAST(channel_id AS string) AS channel",
+    "qty",
+    "amount",
+    "bought_date AS date_text",
+)
+_RESELLER_COLUMNS = (
+    "reseller_id AS agent_id",
+    "transaction_id",
+    "customer_email AS buyer",
+    "product_name AS product",
+    "sales_channel AS channel",
+    "quantity AS qty",
+    "total_amount AS amount",
+    "created_date AS date_text",
+)
+
+
+def conform(feed: SalesFeed, rows: DataFrame, *further_columns: str) -> DataFrame:
+    """Flat rows of one sales feed under the shared names, with their values as delivered."""
+    columns = _DIRECT_COLUMNS if feed == DIRECT else _RESELLER_COLUMNS
+    return rows.selectExpr(f"'{feed.label}' AS feed", *columns, "delivered_at", *further_columns)
+
+
+def with_readable_values(delivered: DataFrame) -> DataFrame:
+    """Give conformed rows a readable `bought_date` and `qty`, and their `amount` as money.
 
     The values as delivered remain in `date_text`, `delivered_qty` and `delivered_amount`.
     """
-    return delivered_sales(feeds, sources).select(
-        *SALE,
-        "buyer",
-        "product",
-        "channel",
-        "date_text",
-        F.col("qty").alias("delivered_qty"),
-        F.col("amount").alias("delivered_amount"),
-        readable_date(F.col("date_text")).alias("bought_date"),
-        readable_qty(F.col("qty")).alias("qty"),
-        money(F.col("amount")).alias("amount"),
-        "delivered_at",
+    return delivered.withColumnsRenamed({"qty": "delivered_qty", "amount": "delivered_amount"}).withColumns(
+        {
+            "bought_date": readable_date("date_text"),
+            "qty": readable_qty("delivered_qty"),
+            "amount": money("delivered_amount"),
+        }
     )
 
 
+def delivered_sales(feeds: Feeds, sources: Sequence[SalesFeed] = SALES_FEEDS) -> DataFrame:
+    """Every delivered row of the sales feeds, conformed."""
+    return union_all(conform(feed, flat_rows(feeds, feed.source)) for feed in sources)
+
+
+def sale_versions(feeds: Feeds, sources: Sequence[SalesFeed] = SALES_FEEDS) -> DataFrame:
+    """Every delivered row of the sales feeds, conformed and with readable values."""
+    return with_readable_values(delivered_sales(feeds, sources))
+
+
 def current_sales(feeds: Feeds, sources: Sequence[SalesFeed] = SALES_FEEDS) -> DataFrame:
-    """Each sale once, in its latest version. One shuffle, of only the columns the caller goes on to use."""
-    return latest_per_key(sale_versions(feeds, sources), SALE_ID_FIRST)
+    """Each sale once, in its latest version.
+
+    This takes one shuffle, of only the columns that the caller goes on to use. Copies don't reach it.
+    """
+    return latest_per_key(sale_versions(feeds, sources), SALE_KEY)
 
 
 def dated_sales(feeds: Feeds, sources: Sequence[SalesFeed] = SALES_FEEDS) -> DataFrame:
     """The current sales whose date is readable."""
-    return current_sales(feeds, sources).where(F.col("bought_date").isNotNull())
+    return current_sales(feeds, sources).where("bought_date IS NOT NULL")
 
 
 def is_direct() -> Column:
+    """Whether a row comes from the direct feed."""
     return F.col("feed") == DIRECT.label
 
 
@@ -127,59 +139,3 @@ def merged_totals() -> list[Column]:
         total_count("units").alias("units"),
         total_money("revenue").alias("revenue"),
     ]
-
-
-def with_product(sales: DataFrame, feeds: Feeds, how: str = "left") -> DataFrame:
-    """Add the current product to rows that have a `feed` and a `product`. No row is multiplied.
-
-    The new columns are `product_id`, `product_key`, `product_name`, `city`, `price` and `product_matches`.
-    """
-    products = current_products(feeds["products"]).select(
-        "product_id",
-        surrogate_key(F.col("product_id")).alias("product_key"),
-        F.col("name").alias("product_name"),
-        "city",
-        "price",
-    )
-    return _find(sales, _by_id_and_name(products, "product"), "product", how)
-
-
-def with_city(rows: DataFrame, feeds: Feeds) -> DataFrame:
-    """Add the geography dimension's columns to rows with a `city`; of namesakes, the smallest key's."""
-    cities = first_per_key(geography_dimension(feeds["geo_cities"]), ["city_name"], ["geography_key"])
-    return lookup(rows, broadcast_if_small(cities.withColumn("city", F.col("city_name"))), ["city"])
-
-
-def with_channel(sales: DataFrame, feeds: Feeds) -> DataFrame:
-    """Add `channel_id`, `channel_name` and `channel_matches` to rows with a `feed` and a `channel`."""
-    return _find(sales, broadcast_if_small(_by_id_and_name(feeds["channels"], "channel")), "channel", "left")
-
-
-def with_agent(rows: DataFrame, feeds: Feeds) -> DataFrame:
-    """Add `sales_agent_key`, `reseller_name` and `commission_pct` by `agent_id`; null if unlisted."""
-    agents = agent_dimension(feeds["resellers"]).withColumnRenamed("original_reseller_id", "agent_id")
-    return lookup(rows, broadcast_if_small(agents), ["agent_id"])
-
-
-def commission() -> Column:
-    """What the agent earns on a sale, once `with_agent` has added the rate."""
-    return F.col("commission_pct") * F.col("amount").cast("double")
-
-
-def _by_id_and_name(members: DataFrame, kind: str) -> DataFrame:
-    """List each member under its id and under its name, so that one join serves all three feeds.
-
-    Of several members with one name, the one with the smallest id counts.
-    """
-    member_id = f"{kind}_id"
-    listed = members.selectExpr(
-        f"stack(2, true, CAST({member_id} AS string), false, {kind}_name) AS (_by_id, {kind})", "*"
-    )
-    return listed.groupBy(kind, "_by_id").agg(
-        *[F.min_by(name, member_id).alias(name) for name in members.columns],
-        F.count("*").alias(f"{kind}_matches"),
-    )
-
-
-def _find(sales: DataFrame, members: DataFrame, kind: str, how: str) -> DataFrame:
-    return lookup(sales.withColumn("_by_id", is_direct()), members, [kind, "_by_id"], how).drop("_by_id")

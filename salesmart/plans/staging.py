@@ -1,4 +1,4 @@
-"""Staged sales: raw rows of each sale's latest delivery, with their dimension keys and commission.
+"""Staged sales: the rows of each sale's latest delivery, with their dimension keys and commission.
 
 Staging hides nothing. Copies stay, a name shared by two members gives two rows, and a failed lookup
 or an unreadable value gives null; the data tests and the quarantine report them.
@@ -7,19 +7,17 @@ or an unreadable value gives null; the data tests and the quarantine report them
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.days import date_key
 from salesmart.functions.keys import surrogate_key
-from salesmart.functions.values import MONEY, money, readable_date, readable_number, readable_qty
-from salesmart.operators.joins import broadcast_if_small, lookup, union_all
+from salesmart.functions.values import MONEY, readable_number
+from salesmart.operators.joins import union_all
 from salesmart.operators.versions import latest_deliveries
-from salesmart.plans.dimensions import DIRECT_AGENT, agent_dimension, channel_dimension, product_dimension
-from salesmart.sources.feeds import Feeds
+from salesmart.plans.matching import Lookups, with_every_match
+from salesmart.plans.sales import DIRECT, SALE_KEY, TYPE2, SalesFeed, is_direct
 
 COMBINED_COLUMNS = (
     "customer_key",
@@ -36,102 +34,59 @@ COMBINED_COLUMNS = (
     "commissionpct",
     "loaded_timestamp",
 )
-_MEASURES = ("total_amount", "product_price", "commissionpaid", "commissionpct")
-
-
-class Lookups(NamedTuple):
-    """The dimensions a sale is looked up in. Customers need no lookup: their key is a hash."""
-
-    products: DataFrame
-    channels: DataFrame
-    agents: DataFrame
-
-    @classmethod
-    def from_feeds(cls, feeds: Feeds) -> Lookups:
-        return cls(
-            product_dimension(feeds["products"], feeds["geo_cities"]),
-            channel_dimension(feeds["channels"]),
-            agent_dimension(feeds["resellers"]),
-        )
-
-
-@dataclass(frozen=True)
-class SalesFeed:
-    """One of the three sales feeds. Resellers number their own sales, so their key has two parts."""
-
-    label: str
-    source: str
-    keys: tuple[str, ...]
-
-
-DIRECT = SalesFeed("direct", "direct_sales", ("transaction_id",))
-TYPE1 = SalesFeed("type1", "reseller_type1_sales", ("transaction_id", "reseller_id"))
-TYPE2 = SalesFeed("type2", "reseller_type2_sales", ("transaction_id", "reseller_id"))
-SALES_FEEDS = (DIRECT, TYPE1, TYPE2)
-RESELLER_FEEDS = (TYPE1, TYPE2)
+_AMOUNTS = ("total_amount", "product_price")
+_COMMISSION = ("commissionpaid", "commissionpct")
+
+
+def match_sales(versions: DataFrame, lookups: Lookups) -> DataFrame:
+    """From `sale_versions`, the rows of each sale's latest delivery, once per product and channel matched."""
+    return with_every_match(latest_deliveries(versions, SALE_KEY), lookups)
+
+
+def with_staging_columns(matched: DataFrame) -> DataFrame:
+    """Add the keys and measures that the warehouse stores about a matched sale.
+
+    Hash keys are long and don't compress, so this step is best taken after the last shuffle.
+    """
+    total_amount = _rounded_for_resellers(readable_number("delivered_amount"))
+    return matched.withColumns(
+        {
+            "customer_key": surrogate_key("agent_id", "buyer"),
+            "reseller_id": F.col("agent_id"),
+            "bought_date_key": date_key("bought_date"),
+            "total_amount": total_amount,
+            "product_price": _rounded_for_resellers(F.col("price")),
+            "commissionpaid": F.col("commission_pct") * total_amount,
+            "commissionpct": F.col("commission_pct"),
+        }
+    )
 
 
-def stage_sales(feed: SalesFeed, raw: DataFrame, lookups: Lookups) -> DataFrame:
-    """Raw rows of a sales feed in the columns of its staging table."""
-    latest = latest_deliveries(raw, feed.keys)
+def staging_rows(feed: SalesFeed, matched: DataFrame) -> DataFrame:
+    """Matched sales of one feed in the names and types of that feed's staging table."""
+    staged = with_staging_columns(matched)
     if feed == DIRECT:
-        return _stage_direct(latest, lookups)
-    staged = _stage_reseller(latest, lookups)
-    return staged if feed == TYPE2 else staged.drop("product_name", "created_date")
+        return staged.selectExpr(*_columns_with(_COMMISSION, MONEY))
+    columns = _columns_with(_AMOUNTS, MONEY)
+    if feed == TYPE2:
+        columns.insert(COMBINED_COLUMNS.index("product_key"), "product AS product_name")
+        columns.append("date_text AS created_date")
+    return staged.selectExpr(*columns).withColumnRenamed("qty", "quantity")
 
 
 def combine_staged(staged: Mapping[SalesFeed, DataFrame]) -> DataFrame:
     """The staging tables as one, with measures as doubles and each row's `feed`."""
-    columns = [F.col(name).cast("double") if name in _MEASURES else name for name in COMBINED_COLUMNS]
+    columns = _columns_with(_AMOUNTS + _COMMISSION, "double")
     return union_all(
-        rows.withColumnRenamed("quantity", "qty").select(*columns, F.lit(feed.label).alias("feed"))
+        rows.withColumnRenamed("quantity", "qty").selectExpr(*columns, f"'{feed.label}' AS feed")
         for feed, rows in staged.items()
     )
 
 
-def _stage_direct(sales: DataFrame, lookups: Lookups) -> DataFrame:
-    products = lookups.products.withColumnRenamed("original_product_id", "product_id")
-    channels = lookups.channels.selectExpr("original_channel_id AS channel_id", "channel_key")
-    sales = lookup(sales, products, ["product_id"])
-    sales = lookup(sales, broadcast_if_small(channels), ["channel_id"])
-    return sales.select(
-        surrogate_key(F.lit(DIRECT_AGENT), F.col("customer_id")).alias("customer_key"),
-        "transaction_id",
-        "product_key",
-        "channel_key",
-        F.lit(DIRECT_AGENT).cast("long").alias("reseller_id"),
-        date_key(readable_date(F.col("bought_date"))).alias("bought_date_key"),
-        readable_number(F.col("amount")).alias("total_amount"),
-        "qty",
-        "product_price",
-        "geography_key",
-        F.lit(None).cast(MONEY).alias("commissionpaid"),
-        F.lit(None).cast(MONEY).alias("commissionpct"),
-        "loaded_timestamp",
-    )
+def _rounded_for_resellers(number: Column) -> Column:
+    """Resellers settle in money; the shop's own figures are stored as they come."""
+    return F.when(is_direct(), number).otherwise(number.cast(MONEY).cast("double"))
 
 
-def _stage_reseller(sales: DataFrame, lookups: Lookups) -> DataFrame:
-    channels = lookups.channels.selectExpr("channel_name AS sales_channel", "channel_key")
-    rates = lookups.agents.selectExpr("original_reseller_id AS reseller_id", "commission_pct")
-    sales = lookup(sales, lookups.products, ["product_name"])
-    sales = lookup(sales, broadcast_if_small(channels), ["sales_channel"])
-    sales = lookup(sales, broadcast_if_small(rates), ["reseller_id"])
-    amount = money(F.col("total_amount"))
-    return sales.select(
-        surrogate_key(F.col("reseller_id"), F.col("customer_email")).alias("customer_key"),
-        "transaction_id",
-        "product_name",
-        "product_key",
-        "channel_key",
-        "reseller_id",
-        date_key(readable_date(F.col("created_date"))).alias("bought_date_key"),
-        amount.alias("total_amount"),
-        readable_qty(F.col("quantity")).alias("quantity"),
-        money(F.col("product_price")).alias("product_price"),
-        "geography_key",
-        (F.col("commission_pct") * amount.cast("double")).alias("commissionpaid"),
-        F.col("commission_pct").alias("commissionpct"),
-        "loaded_timestamp",
-        "created_date",
-    )
+def _columns_with(measures: tuple[str, ...], data_type: str) -> list[str]:
+    return [f"CAST({name} AS {data_type}) AS {name}" if name in measures else name for name in COMBINED_COLUMNS]

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.days import utc_day, whole_hours
 from salesmart.functions.values import money, total_count, total_money
-from salesmart.operators.joins import lookup, union_all
+from salesmart.operators.joins import union_all
 from salesmart.operators.versions import first_per_key
-from salesmart.plans.sales import SALE_ID_FIRST, current_sales, sale_versions, with_channel, with_product
-from salesmart.plans.staging import RESELLER_FEEDS, SALES_FEEDS, SalesFeed
+from salesmart.plans.matching import with_channel, with_product
+from salesmart.plans.sales import RESELLER_FEEDS, SALE_KEY, SALES_FEEDS, SalesFeed, current_sales, sale_versions
 from salesmart.sources.feeds import Feeds
+from salesmart.storage.drift import leaf_types
 
 LATE_AFTER_DAYS = 7
 
@@ -20,7 +21,7 @@ _AGENT_IN_FEED = ["feed", "agent_id"]
 
 def days_late() -> Column:
     """Days from a sale's date to the UTC day of its delivery."""
-    return F.datediff(utc_day(F.col("delivered_at")), "bought_date")
+    return F.datediff(utc_day("delivered_at"), "bought_date")
 
 
 def delivery_change_log(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -56,42 +57,48 @@ def reconcile_feeds_with_fact(spark: SparkSession, feed_dir: str) -> DataFrame:
     A row is superseded, a copy, or a sale. Copies and names shared by several products or channels
     give the fact table more rows, and more revenue, than there are sales.
     """
-    feeds = Feeds(spark, feed_dir)
-    versions = (
-        sale_versions(feeds)
-        .groupBy(*SALE_ID_FIRST, "delivered_at", "product", "channel", "amount")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("is_latest", F.col("delivered_at") == F.max("delivered_at").over(Window.partitionBy(*SALE_ID_FIRST)))
-    )
-    matches = F.coalesce("product_matches", F.lit(1)) * F.coalesce("channel_matches", F.lit(1))
-    rows = F.col("rows")
-
-    def of_latest(value: Column) -> Column:
-        return F.when(F.col("is_latest"), value)
-
+    copies, fact_rows = F.col("copies"), F.col("fact_rows")
     return (
-        with_channel(with_product(versions, feeds), feeds)
+        counted_sales(Feeds(spark, feed_dir))
         .groupBy(*_AGENT_IN_FEED)
         .agg(
-            total_count(rows).alias("delivered_rows"),
-            total_count(F.when(~F.col("is_latest"), rows)).alias("superseded_rows"),
-            total_count(of_latest(rows - 1)).alias("copy_rows"),
-            F.count_if("is_latest").alias("sale_count"),
-            total_count(of_latest(rows * (matches - 1))).alias("fanout_rows"),
-            total_count(of_latest(rows * matches)).alias("fact_rows"),
-            total_money(of_latest(F.col("amount"))).alias("sale_revenue"),
-            total_money(of_latest(F.col("amount") * (rows * matches))).alias("fact_revenue"),
+            F.sum("delivered_rows").alias("delivered_rows"),
+            F.sum(F.col("delivered_rows") - copies).alias("superseded_rows"),
+            F.sum(copies - 1).alias("copy_rows"),
+            F.count("*").alias("sale_count"),
+            F.sum(fact_rows - copies).alias("fanout_rows"),
+            F.sum(fact_rows).alias("fact_rows"),
+            total_money("amount").alias("sale_revenue"),
+            total_money(F.col("amount") * fact_rows).alias("fact_revenue"),
         )
     )
 
 
+def counted_sales(feeds: Feeds) -> DataFrame:
+    """Each current sale with its `delivered_rows`, the `copies` in its latest delivery, and its `fact_rows`.
+
+    Copies are counted before the shuffle, so a sale's window has one row per delivery.
+    """
+    newest_first = Window.partitionBy(*SALE_KEY).orderBy(F.desc("delivered_at"))
+    whole_sale = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sales = (
+        sale_versions(feeds)
+        .groupBy(*SALE_KEY, "delivered_at", "product", "channel", "amount")
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"delivered_rows": F.sum("copies").over(whole_sale), "age": F.row_number().over(newest_first)})
+        .where("age = 1")
+    )
+    matches = F.coalesce("product_matches", F.lit(1)) * F.coalesce("channel_matches", F.lit(1))
+    return with_channel(with_product(sales, feeds), feeds).withColumn("fact_rows", F.col("copies") * matches)
+
+
 def fact_control_totals(fact: DataFrame) -> DataFrame:
     """Rows, distinct keys and revenue of a fact table per agent and month, for comparing two loads."""
     month = F.expr("CAST(bought_date_key div 100 AS int)").alias("bought_month")
     return fact.groupBy("sales_agent_key", month).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("sales_key").alias("key_count"),
-        total_money(money(F.col("total_amount"))).alias("revenue"),
+        total_money(money("total_amount")).alias("revenue"),
     )
 
 
@@ -103,7 +110,7 @@ def delivery_lags(spark: SparkSession, feed_dir: str) -> DataFrame:
     versions = sale_versions(Feeds(spark, feed_dir))
     agent = Window.partitionBy(*_AGENT_IN_FEED)
     histogram = (
-        first_per_key(versions, SALE_ID_FIRST, ["delivered_at"])
+        first_per_key(versions, SALE_KEY, ["delivered_at"])
         .groupBy(*_AGENT_IN_FEED, days_late().alias("lag"))
         .agg(F.count("*").alias("sales"), F.count("bought_date").alias("dated"))
         .withColumns({"up_to": F.sum("dated").over(agent.orderBy("lag")), "all": F.sum("dated").over(agent)})
@@ -122,7 +129,7 @@ def delivery_lags(spark: SparkSession, feed_dir: str) -> DataFrame:
     rhythm = (
         versions.select(*_AGENT_IN_FEED, "delivered_at")
         .distinct()
-        .withColumn("gap", whole_hours(previous, F.col("delivered_at")))
+        .withColumn("gap", whole_hours(previous, "delivered_at"))
         .groupBy(*_AGENT_IN_FEED)
         .agg(F.max("delivered_at").alias("last_delivery"), F.max("gap").alias("longest_gap_hours"))
     )
@@ -130,9 +137,11 @@ def delivery_lags(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def _change_log(feed: SalesFeed, rows: DataFrame) -> DataFrame:
-    values = F.struct(*[name for name in rows.columns if name not in (*feed.keys, "delivered_at")])
-    previous = F.lag(values).over(Window.partitionBy(*feed.keys).orderBy("delivered_at"))
-    versions = rows.groupBy(*rows.columns).count().withColumn("same_as_before", values == previous)
+    # Nested fields are compared one by one, so a missing record equals one of nothing but nulls.
+    flat = rows.select(*[F.col(name).alias(name.replace(".", "_")) for name in leaf_types(rows.schema)])
+    content = F.struct(*[name for name in flat.columns if name not in (*feed.keys, "delivered_at")])
+    previous = F.lag(content).over(Window.partitionBy(*feed.keys).orderBy("delivered_at"))
+    versions = flat.groupBy(*flat.columns).count().withColumn("same_as_before", content == previous)
     return versions.groupBy(F.lit(feed.label).alias("feed"), "delivered_at").agg(
         F.sum("count").alias("row_count"),
         F.sum(F.col("count") - 1).alias("copy_rows"),

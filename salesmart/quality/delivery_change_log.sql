@@ -7,7 +7,7 @@ WITH delivered AS (
     FROM reseller_type1_sales s
     UNION ALL
     SELECT 'type2', reseller_id, transaction_id, delivered_at, to_json(struct_update(s, delivered_at := NULL))::VARCHAR
-    FROM reseller_type2_sales s
+    FROM (SELECT * EXCLUDE (customer), unnest(nested.customer) FROM reseller_type2_sales nested) s
 ), versions AS (
     SELECT *, lag(content) OVER (PARTITION BY feed, agent_id, transaction_id ORDER BY delivered_at) AS previous
     FROM (SELECT *, count(*) AS copies FROM delivered GROUP BY ALL)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.days import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY, date_key
@@ -11,10 +11,11 @@ from salesmart.operators.joins import lookup, union_all
 from salesmart.plans import dimensions
 from salesmart.plans.core_tables import CORE_TABLES, FACT_SALES
 from salesmart.plans.fact import fact_rows, sales_key
+from salesmart.plans.matching import Lookups, with_agent
 from salesmart.plans.raw import reseller_rows
-from salesmart.plans.sales import current_sales
-from salesmart.plans.staging import RESELLER_FEEDS, Lookups
+from salesmart.plans.sales import RESELLER_FEEDS, current_sales
 from salesmart.quality import suite
+from salesmart.quality.deliveries import counted_sales
 from salesmart.sources.feeds import Feeds
 
 
@@ -22,29 +23,29 @@ def grain_violations(spark: SparkSession, feed_dir: str) -> DataFrame:
     """List each fact key with more than one row, and tell why.
 
     Several sales mean colliding ids, several products or channels a shared name, and neither, copies.
+    The fact rows are counted without being built, so the check stays cheap however badly they multiply.
     """
-    # Rows are first reduced to one per key and cause, so that no key's causes are gathered in a list.
-    causes = fact_rows(Feeds(spark, feed_dir)).selectExpr(
-        "transaction_id",
-        "sales_agent_key",
-        """stack(3,
-            'sale', concat(feed, reseller_id), 'product', product_key, 'channel', CAST(channel_key AS string)
-        ) AS (kind, cause)""",
-    )
-    per_cause = causes.groupBy(*causes.columns).count()
-    per_key = per_cause.groupBy("transaction_id", "sales_agent_key").agg(
-        F.sum(F.when(F.col("kind") == "sale", F.col("count"))).alias("row_count"),
-        *[
-            F.count(F.when(F.col("kind") == kind, F.col("cause"))).alias(f"{kind}_count")
-            for kind in ("sale", "product", "channel")
-        ],
+    key = ["transaction_id", "sales_agent_key"]
+    feeds = Feeds(spark, feed_dir)
+
+    def members_of(kind: str) -> Column:
+        """Different names stand for different members, so each name's matches count once per key."""
+        previous = F.lag(kind).over(Window.partitionBy(*key).orderBy(kind))  # At most two sales per reseller.
+        return F.when(~F.col(kind).eqNullSafe(previous), F.col(f"{kind}_matches"))
+
+    per_key = (
+        with_agent(counted_sales(feeds), feeds)
+        .withColumns({"products": members_of("product"), "channels": members_of("channel")})
+        .groupBy(*key)
+        .agg(
+            F.sum("fact_rows").alias("row_count"),
+            F.count("*").alias("sale_count"),
+            total_count("products").alias("product_count"),
+            total_count("channels").alias("channel_count"),
+        )
     )
-    return per_key.where(F.col("row_count") > 1).select(
-        sales_key(F.col("sales_agent_key")).alias("sales_key"),
-        "row_count",
-        "sale_count",
-        "product_count",
-        "channel_count",
+    return per_key.where("row_count > 1").select(
+        sales_key().alias("sales_key"), "row_count", "sale_count", "product_count", "channel_count"
     )
 
 
@@ -92,10 +93,10 @@ def broken_relationships(spark: SparkSession, feed_dir: str) -> DataFrame:
     """List the customers, dates and resellers that fact rows name but no dimension has, with their revenue."""
     feeds = Feeds(spark, feed_dir)
     day = F.col("bought_date_key")
-    in_calendar = day.between(date_key(F.lit(CALENDAR_FIRST_DAY)), date_key(F.lit(CALENDAR_LAST_DAY)))
+    is_known_day = day.between(date_key(F.lit(CALENDAR_FIRST_DAY)), date_key(F.lit(CALENDAR_LAST_DAY)))
     suspects = {
         "customer": F.col("customer_key"),
-        "date": F.when(~in_calendar, day),
+        "date": F.when(~is_known_day, day),
         "agent": F.when(F.col("sales_agent_key").isNull(), F.col("reseller_id")),
     }
     pointers = [
@@ -104,7 +105,7 @@ def broken_relationships(spark: SparkSession, feed_dir: str) -> DataFrame:
     ]
     named = (
         fact_rows(feeds)
-        .withColumn("amount", money(F.col("total_amount")))
+        .withColumn("amount", money("total_amount"))
         .select(F.inline(F.array(*pointers)), "amount")
         .where(F.col("missing_value").isNotNull())
         .groupBy("missing_value", "relation")
@@ -137,6 +138,34 @@ def ambiguous_names(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
+def delivery_conflicts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """List the products and resellers that a single delivery describes in more than one way.
+
+    The dimensions settle such a tie by taking the smallest row, which is repeatable but only a guess.
+    `lowest` and `highest` are the prices or rates in doubt; `is_current` says that the guess is in use.
+    """
+    feeds = Feeds(spark, feed_dir)
+    member = ["member_id", "member_kind"]
+    products = dimensions.readable_products(feeds["products"]).selectExpr(
+        "'product' AS member_kind", "product_id AS member_id", "delivered_at", "name", "city", "price AS number"
+    )
+    resellers = dimensions.readable_resellers(feeds["resellers"]).selectExpr(
+        "'reseller' AS member_kind",
+        "CAST(reseller_id AS string) AS member_id",
+        "delivered_at",
+        "reseller_name AS name",
+        "commission_pct AS number",
+    )
+    deliveries = (
+        products.unionByName(resellers, allowMissingColumns=True)
+        .distinct()
+        .groupBy("member_kind", "member_id", "delivered_at")
+        .agg(F.count("*").alias("variants"), F.min("number").alias("lowest"), F.max("number").alias("highest"))
+    )
+    is_current = F.col("delivered_at") == F.max("delivered_at").over(Window.partitionBy(*member))
+    return deliveries.withColumn("is_current", is_current).where("variants > 1")
+
+
 def _customers(feeds: Feeds) -> DataFrame:
     return dimensions.customer_dimension(feeds["direct_customers"], reseller_rows(feeds), feeds["resellers"])
 

@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import comparable_text
-from salesmart.operators.joins import lookup, remove_matching
+from salesmart.operators.joins import lookup, remove_matching, union_all
 from salesmart.operators.similarity import join_similar
-from salesmart.operators.versions import first_per_key
+from salesmart.operators.versions import first_per_key, latest_per_key
 from salesmart.plans.dimensions import current_products
-from salesmart.plans.sales import current_sales
-from salesmart.plans.staging import RESELLER_FEEDS
+from salesmart.plans.raw import flat_rows
+from salesmart.plans.sales import RESELLER_FEEDS, SALE_KEY, conform, current_sales, sale_totals, with_readable_values
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize
 
-# Product names are long and share most of their words, so they need long remainders to be told apart.
-_NAME_PIECES = 8
-
 
 def repair_product_names(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Propose a product for each name in the reseller sales that no current product has.
@@ -26,17 +23,49 @@ def repair_product_names(spark: SparkSession, feed_dir: str) -> DataFrame:
     near ones that with the smallest id; it is null if there is none.
     """
     feeds = Feeds(spark, feed_dir)
-    products = current_products(feeds["products"]).where(F.col("name").isNotNull())
+    products = current_products(feeds["products"]).where("name IS NOT NULL")
     names = (
         current_sales(feeds, RESELLER_FEEDS)
-        .where(F.col("product").isNotNull())
+        .where("product IS NOT NULL")
         .groupBy(F.col("product").alias("name"))
         .agg(F.count("*").alias("sale_count"))
     )
-    comparable = comparable_text(F.col("name"))
+    comparable = comparable_text("name")
     unmatched = materialize(remove_matching(names, products, ["name"]).withColumn("typed", comparable), "unmatched")
     known = products.groupBy(comparable.alias("meant")).agg(F.min("product_id").alias("product_id"))
 
-    close = join_similar(unmatched.select("typed").distinct(), known, "typed", "meant", _NAME_PIECES)
+    close = join_similar(unmatched.select("typed").distinct(), known, "typed", "meant")
     nearest = first_per_key(close, ["typed"], ["distance", "product_id"])
-    return lookup(unmatched, nearest, ["typed"]).selectExpr("name AS delivered_name", "sale_count", "product_id", "distance")
+    proposals = lookup(unmatched, nearest, ["typed"])
+    return proposals.selectExpr("name AS delivered_name", "sale_count", "product_id", "distance")
+
+
+def series_city_mismatches(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """List the product names whose reseller sales picture another city than the product found for them.
+
+    Resellers send the pictured city beside the name, and the lookup by name ignores it. Where the two
+    disagree, the revenue is probably booked on the wrong product and city. `better_product_id` is the
+    product of that name which does picture the city, if there is one.
+    """
+    feeds = Feeds(spark, feed_dir)
+    delivered = union_all(conform(feed, flat_rows(feeds, feed.source), "series_city") for feed in RESELLER_FEEDS)
+    sold = (
+        latest_per_key(with_readable_values(delivered), SALE_KEY)
+        .groupBy(F.col("product").alias("name"), "series_city")
+        .agg(*sale_totals())
+    )
+    products = current_products(feeds["products"])
+    by_name = first_per_key(products, ["name"], ["product_id"])
+    by_name_and_city = products.groupBy("name", F.col("city").alias("series_city")).agg(
+        F.min("product_id").alias("better_product_id")
+    )
+    mismatched = lookup(sold, by_name, ["name"], "inner").where("series_city != city")
+    return mismatched.join(by_name_and_city, ["name", "series_city"], "left").selectExpr(
+        "name AS product_name",
+        "series_city",
+        "product_id",
+        "city AS product_city",
+        "better_product_id",
+        "sale_count",
+        "revenue",
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.values import count_or_zero
 from salesmart.operators.joins import union_all
 from salesmart.sources.feeds import Feeds
-from salesmart.storage.columns import leaf_types
+from salesmart.storage.drift import leaf_types
 from salesmart.storage.scratch import small_frame
 
 LARGE_FEEDS = ("direct_sales", "reseller_type1_sales", "reseller_type2_sales", "direct_customers", "products")

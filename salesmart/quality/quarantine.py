@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.days import date_key, in_calendar
-from salesmart.functions.keys import surrogate_key
-from salesmart.functions.values import money, names_where
-from salesmart.operators.joins import lookup
-from salesmart.plans import sales as plan
-from salesmart.plans.fact import sales_key
-from salesmart.plans.staging import RESELLER_FEEDS
+from salesmart.functions.days import in_calendar
+from salesmart.functions.values import names_where
+from salesmart.plans.core_tables import FACT_SALES
+from salesmart.plans.fact import with_fact_columns
+from salesmart.plans.matching import with_first_matches
+from salesmart.plans.sales import DIRECT, RESELLER_FEEDS, SALE, current_sales, is_direct
 from salesmart.quality.suite import FACT_TESTS, require_passed, run_tests
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize
 from salesmart.storage.table import output_table, publish
-from salesmart.warehouse.mart import BY_MONTH_OF_DATE_KEY, declared_fact
+from salesmart.warehouse.partitions import BY_MONTH_OF_DATE, BY_MONTH_OF_DATE_KEY
 
 
 def quarantine_sales(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the sales that break a rule to `sales_quarantine`, as delivered, and list them with all reasons."""
     held = _hold_back(judge_sales(Feeds(spark, feed_dir)), output_dir)
-    return held.select(*plan.SALE, "reasons", "date_text", "delivered_at")
+    return held.select(*SALE, "reasons", "date_text", "delivered_at")
 
 
 def publish_validated_fact(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,52 +31,36 @@ def publish_validated_fact(spark: SparkSession, feed_dir: str, output_dir: str |
     """
     judged = materialize(judge_sales(Feeds(spark, feed_dir)), "judged-sales")
     _hold_back(judged, output_dir)
-    fact = judged.where(F.col("reasons") == "").withColumns(
-        {
-            "sales_key": sales_key(F.col("sales_agent_key")),
-            "customer_key": surrogate_key(F.col("agent_id"), F.col("buyer")),
-            "channel_key": F.col("channel_id"),
-            "bought_date_key": date_key(F.col("bought_date")),
-            "total_amount": _rounded_for_resellers(F.col("delivered_amount")),
-            "product_price": _rounded_for_resellers(F.col("price")),
-            "commissionpct": F.col("commission_pct"),
-            "commissionpaid": plan.commission(),
-        }
-    )
+    sound = with_fact_columns(BY_MONTH_OF_DATE.cluster(judged.where("reasons = ''")))
     table = output_table(spark, output_dir, "fact_sales_validated", BY_MONTH_OF_DATE_KEY)
-    table.replace(declared_fact(fact), audit=lambda rows: require_passed(run_tests({"fact_sales": rows}, FACT_TESTS)))
+    table.replace(FACT_SALES.select_from(sound), audit=_require_sound_fact, clustered=True)
     return table.read()
 
 
 def judge_sales(feeds: Feeds) -> DataFrame:
     """The current sales with their lookups and `reasons`: the rules each breaks, or empty text."""
-    sales = plan.with_city(plan.with_product(plan.current_sales(feeds), feeds), feeds)
-    sales = plan.with_agent(plan.with_channel(sales, feeds), feeds)
-    sales = lookup(sales, _ids_in_both_feeds(feeds), ["transaction_id", "agent_id"])
+    # A reseller that uses one id in both formats gives two sales the same fact key.
+    same_id = Window.partitionBy("transaction_id", "agent_id")
+    resold = current_sales(feeds, RESELLER_FEEDS).withColumn("in_both_feeds", F.count("*").over(same_id) > 1)
+    sales = with_first_matches(current_sales(feeds, [DIRECT]).unionByName(resold, allowMissingColumns=True), feeds)
     one_product = F.col("product_matches").eqNullSafe(1)
     broken = {
-        "date": F.col("bought_date").isNull() | ~in_calendar(F.col("bought_date")),
+        "date": F.col("bought_date").isNull() | ~in_calendar("bought_date"),
         "qty": F.col("qty").isNull(),
         "amount": F.col("amount").isNull() | (F.col("amount") <= 0),
         "product": ~one_product,
         "city": one_product & F.col("geography_key").isNull(),
         "channel": ~F.col("channel_matches").eqNullSafe(1),
-        "agent": ~plan.is_direct() & F.col("commission_pct").isNull(),
+        "agent": ~is_direct() & F.col("commission_pct").isNull(),
         "key": F.col("in_both_feeds"),
     }
     descriptions = ["product_name", "city", "city_name", "country_name", "region_name", "reseller_name"]
     return sales.withColumn("reasons", names_where(broken)).drop(*descriptions)
 
 
-def _ids_in_both_feeds(feeds: Feeds) -> DataFrame:
-    """Ids that a reseller used in both formats. The two sales would share one fact key."""
-    flat, nested = (plan.delivered_sales(feeds, [feed]).select("transaction_id", "agent_id") for feed in RESELLER_FEEDS)
-    return flat.distinct().join(nested.distinct(), flat.columns).withColumn("in_both_feeds", F.lit(True))
-
-
 def _hold_back(judged: DataFrame, output_dir: str | None) -> DataFrame:
     held = judged.where(F.col("reasons") != "").selectExpr(
-        *plan.SALE,
+        *SALE,
         "reasons",
         "buyer",
         "product",
@@ -90,5 +73,5 @@ def _hold_back(judged: DataFrame, output_dir: str | None) -> DataFrame:
     return publish(held, output_dir, "sales_quarantine")
 
 
-def _rounded_for_resellers(number: Column) -> Column:
-    return F.when(plan.is_direct(), number).otherwise(money(number).cast("double"))
+def _require_sound_fact(written: DataFrame) -> None:
+    require_passed(run_tests({FACT_SALES.name: written}, FACT_TESTS))

@@ -18,10 +18,10 @@ def audit_sample(spark: SparkSession, feed_dir: str, per_stratum: int = 25) -> D
 
     The draw is a hash of the sale's ids, so anyone can repeat it and no row order can change it.
     """
-    stratum = F.struct("agent_id", quarter_key(F.col("bought_date")).alias("quarter_key")).alias("stratum")
+    stratum = F.struct("agent_id", quarter_key("bought_date").alias("quarter_key")).alias("stratum")
     sales = materialize(current_sales(Feeds(spark, feed_dir)).select(*SALE, stratum, "amount"), "strata")
     sizes = sales.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
-    draws = sales.withColumn("draw", surrogate_key(*map(F.col, SALE)))
+    draws = sales.withColumn("draw", surrogate_key(*SALE))
     drawn = top_per_key(draws, ["stratum"], ["draw", "feed", "transaction_id"], per_stratum)
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
     return drawn.join(sizes, "stratum").select(

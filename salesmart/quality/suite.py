@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import union_all
-from salesmart.plans.core_tables import CORE_TABLES
+from salesmart.plans.core_tables import DIMENSION_TABLES
 from salesmart.plans.dimensions import DIRECT_AGENT
 from salesmart.sources.feeds import Feeds
 from salesmart.warehouse.mart import Warehouse
@@ -95,7 +95,7 @@ FACT_TESTS = (
     COMMISSION_NULL_ONLY_DIRECT,
 )
 DIMENSION_TESTS = (
-    *[test(table.name, table.key) for table in CORE_TABLES if table.name != "fact_sales" for test in (unique, not_null)],
+    *[test(table.name, table.key) for table in DIMENSION_TABLES for test in (unique, not_null)],
     unique("dim_date", "date_value"),
     not_null("dim_date", "date_value"),
     *CHANNEL_NAME_TESTS,
@@ -123,16 +123,25 @@ def require_passed(results: DataFrame) -> None:
         raise DataTestError(f"{len(failed)} data tests failed: {', '.join(names)}")
 
 
+def check_warehouse(warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Run all data tests on the published core tables, and keep the results in `audit/test_results`.
+
+    With `strict`, a `DataTestError` follows if any test failed, once all have run and been stored.
+    """
+    table = warehouse.table("audit", "test_results")
+    table.replace(run_tests(warehouse.core_tables()))
+    if strict:
+        require_passed(table.read())
+    return table.read()
+
+
 def load_and_check_mart(
     spark: SparkSession, feed_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the warehouse and run all data tests on what it published. `strict` raises if any fails."""
     warehouse = Warehouse(spark, output_dir)
     warehouse.load(Feeds(spark, feed_dir))
-    results = run_tests(warehouse.core_tables())
-    if strict:
-        require_passed(results)
-    return results
+    return check_warehouse(warehouse, strict)
 
 
 def _run_together(rows: DataFrame, value_column: str | None, tests: Sequence[DataTest]) -> DataFrame:

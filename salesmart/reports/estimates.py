@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.days import month_key
-from salesmart.plans import sales as plan
+from salesmart.plans.sales import BUYER, dated_sales, delivered_sales, has_identified_buyer, route
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.table import publish
 
@@ -23,12 +23,12 @@ _TRACKED_VALUES = 6000
 def estimate_distinct_buyers(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of the buyers per route and month in `buyer_sketches`, and count buyers from those."""
     sketches = (
-        plan.dated_sales(Feeds(spark, feed_dir))
-        .where(plan.has_identified_buyer())
-        .groupBy(plan.route().alias("route"), month_key(F.col("bought_date")).alias("bought_month"))
+        dated_sales(Feeds(spark, feed_dir))
+        .where(has_identified_buyer())
+        .groupBy(route().alias("route"), month_key("bought_date").alias("bought_month"))
         .agg(
             F.count("*").alias("sale_count"),
-            F.hll_sketch_agg(F.concat_ws("-", *plan.BUYER), _HLL_REGISTER_BITS).alias("sketch"),
+            F.hll_sketch_agg(F.concat_ws("-", *BUYER), _HLL_REGISTER_BITS).alias("sketch"),
         )
     )
     return buyers_by_period(publish(sketches, output_dir, "buyer_sketches"))
@@ -52,7 +52,7 @@ def estimate_amount_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("amount", list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
-        plan.dated_sales(Feeds(spark, feed_dir))
+        dated_sales(Feeds(spark, feed_dir))
         .where(F.col("amount").isNotNull())
         .groupBy("agent_id", F.year("bought_date").alias("year_key"))
         .agg(
@@ -73,7 +73,7 @@ def estimate_heavy_keys(spark: SparkSession, feed_dir: str, share: float = 0.01)
     places = math.ceil(1 / listed_from)
     kinds = ", ".join(f"'{kind}', approx_top_k({kind}, {places}, {_TRACKED_VALUES})" for kind in ("buyer", "product"))
     return (
-        plan.delivered_sales(Feeds(spark, feed_dir))
+        delivered_sales(Feeds(spark, feed_dir))
         .groupBy("feed")
         .agg(F.count("*").alias("feed_rows"), F.expr(f"map({kinds})").alias("kinds"))
         .selectExpr("feed", "explode(kinds) AS (key_kind, frequent)", "feed_rows")

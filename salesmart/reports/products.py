@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.values import MONEY_TOTAL, count_or_zero, money_or_zero, ratio
 from salesmart.operators.ordered import running_totals, with_previous
 from salesmart.operators.versions import top_per_key
-from salesmart.plans import sales as plan
+from salesmart.plans.matching import with_city, with_product
+from salesmart.plans.sales import current_sales, dated_sales, has_identified_buyer, merged_totals, sale_totals
 from salesmart.sources.feeds import Feeds
 
 
@@ -16,12 +17,12 @@ def top_products_per_country(spark: SparkSession, feed_dir: str, count: int = 10
     """Rank the products with the most revenue in each year, by the country they picture."""
     feeds = Feeds(spark, feed_dir)
     year = F.year("bought_date").alias("year_key")
-    sold = plan.dated_sales(feeds).groupBy(year, "feed", "product").agg(*plan.sale_totals())
+    sold = dated_sales(feeds).groupBy(year, "feed", "product").agg(*sale_totals())
     products = (
-        plan.with_city(plan.with_product(sold, feeds, "inner"), feeds)
+        with_city(with_product(sold, feeds, "inner"), feeds)
         .where(F.col("country_name").isNotNull())
         .groupBy("year_key", "country_name", "product_id", "product_name")
-        .agg(*plan.merged_totals())
+        .agg(*merged_totals())
     )
     best = top_per_key(products, ["year_key", "country_name"], [F.desc("revenue"), "product_id"], count)
     return best.select("year_key", "country_name", "rank", "product_id", "product_name", "revenue", "units")
@@ -30,8 +31,8 @@ def top_products_per_country(spark: SparkSession, feed_dir: str, count: int = 10
 def abc_classes(spark: SparkSession, feed_dir: str, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Class products by revenue: A makes the first 80%, B the next 15%, C the rest, and D earns nothing."""
     feeds = Feeds(spark, feed_dir)
-    sold = plan.current_sales(feeds).groupBy("feed", "product").agg(*plan.sale_totals())
-    sold = plan.with_product(sold, feeds, "inner").groupBy("product_id").agg(*plan.merged_totals())
+    sold = current_sales(feeds).groupBy("feed", "product").agg(*sale_totals())
+    sold = with_product(sold, feeds, "inner").groupBy("product_id").agg(*merged_totals())
     products = (
         feeds["products"]
         .select("product_id")
@@ -39,8 +40,8 @@ def abc_classes(spark: SparkSession, feed_dir: str, a_percent: int = 80, b_perce
         .join(sold, "product_id", "left")
         .select(
             "product_id",
-            count_or_zero(F.col("sale_count")).alias("sale_count"),
-            money_or_zero(F.col("revenue")).alias("revenue"),
+            count_or_zero("sale_count").alias("sale_count"),
+            money_or_zero("revenue").alias("revenue"),
         )
     )
     revenue = F.col("revenue")
@@ -59,7 +60,7 @@ def abc_classes(spark: SparkSession, feed_dir: str, a_percent: int = 80, b_perce
     return ranked.select(
         *products.columns,
         F.when(earns, F.col("rank")).alias("rank"),
-        F.when(earns, ratio(F.col("earned"), total)).alias("cumulative_share"),
+        F.when(earns, ratio("earned", total)).alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )
 
@@ -68,7 +69,7 @@ def products_bought_next(spark: SparkSession, feed_dir: str, count: int = 3) ->
     """Rank for each product the other products that the most buyers bought directly after it."""
     feeds = Feeds(spark, feed_dir)
     buyer, in_time = ["buyer", "agent_id"], ["bought_date", "feed", "transaction_id"]
-    sales = plan.with_product(plan.dated_sales(feeds).where(plan.has_identified_buyer()), feeds, "inner")
+    sales = with_product(dated_sales(feeds).where(has_identified_buyer()), feeds, "inner")
     sales = sales.select(*buyer, *in_time, F.col("product_id").alias("next_product_id"))
     steps = (
         with_previous(sales, buyer, in_time, "next_product_id", "product_id")

@@ -9,11 +9,20 @@ from salesmart.functions.days import month_key, quarter_key
 from salesmart.functions.keys import surrogate_key
 from salesmart.functions.values import ratio, total_count, total_money
 from salesmart.operators.joins import broadcast_if_small, lookup
-from salesmart.plans import sales as plan
 from salesmart.plans.dates import date_dimension
 from salesmart.plans.dimensions import customer_dimension
+from salesmart.plans.matching import with_agent, with_channel, with_city, with_first_matches, with_product
 from salesmart.plans.raw import reseller_rows
-from salesmart.plans.staging import RESELLER_FEEDS
+from salesmart.plans.sales import (
+    BUYER,
+    RESELLER_FEEDS,
+    SALE,
+    current_sales,
+    dated_sales,
+    has_identified_buyer,
+    merged_totals,
+    sale_totals,
+)
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.table import Partitioning, publish
 
@@ -28,23 +37,23 @@ def sales_cube(spark: SparkSession, feed_dir: str) -> DataFrame:
     one agent, so buyer counts add up over agents: only four of the eight groupings look at buyers.
     """
     feeds = Feeds(spark, feed_dir)
-    sales = plan.with_channel(plan.current_sales(feeds), feeds).withColumns(
+    sales = with_channel(current_sales(feeds), feeds).withColumns(
         {
-            "quarter_key": quarter_key(F.col("bought_date")),
-            "buyer": F.when(plan.has_identified_buyer(), F.col("buyer")),
+            "quarter_key": quarter_key("bought_date"),
+            "buyer": F.when(has_identified_buyer(), F.col("buyer")),
         }
     )
     cuts = [["quarter_key", "channel_name"], ["quarter_key"], ["channel_name"], []]
     level = (F.grouping("quarter_key") * 4 + F.grouping("channel_name")).alias("level")
-    per_buyer = sales.groupingSets([[*plan.BUYER, *cut] for cut in cuts], *plan.BUYER, *cuts[0]).agg(
-        level, *plan.sale_totals()
+    per_buyer = sales.groupingSets([[*BUYER, *cut] for cut in cuts], *BUYER, *cuts[0]).agg(
+        level, *sale_totals()
     )
     cell = ["level", "quarter_key", "agent_id", "channel_name"]
-    per_agent = per_buyer.groupBy(*cell).agg(*plan.merged_totals(), F.count("buyer").alias("buyers"))
+    per_agent = per_buyer.groupBy(*cell).agg(*merged_totals(), F.count("buyer").alias("buyers"))
     twice = per_agent.selectExpr(
         "stack(2, level, agent_id, level + 2, NULL) AS (level, agent_id)", "* EXCEPT (level, agent_id)"
     )
-    return twice.groupBy(*cell).agg(*plan.merged_totals(), total_count("buyers").alias("buyers"))
+    return twice.groupBy(*cell).agg(*merged_totals(), total_count("buyers").alias("buyers"))
 
 
 def geography_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -53,12 +62,12 @@ def geography_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
     Sales are totalled per delivered product before any join, so best sellers don't skew it.
     """
     feeds = Feeds(spark, feed_dir)
-    sold = plan.current_sales(feeds).groupBy("feed", "product").agg(*plan.sale_totals())
+    sold = current_sales(feeds).groupBy("feed", "product").agg(*sale_totals())
     depth = len(_PLACES) - sum(F.grouping(place) for place in _PLACES)
     places = (
-        plan.with_city(plan.with_product(sold, feeds), feeds)
+        with_city(with_product(sold, feeds), feeds)
         .rollup(*_PLACES)
-        .agg(depth.alias("level"), *plan.merged_totals())
+        .agg(depth.alias("level"), *merged_totals())
     )
 
     # Each place appears twice: among its siblings, and as the parent of its own children.
@@ -67,7 +76,7 @@ def geography_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
     is_parent = F.col("parent_level") == F.col("level")
     parent_revenue = F.max(F.when(is_parent, F.col("revenue"))).over(Window.partitionBy("parent_level", *path))
     return (
-        families.withColumn("share_of_parent", ratio(F.col("revenue"), parent_revenue))
+        families.withColumn("share_of_parent", ratio("revenue", parent_revenue))
         .where(~is_parent)
         .select("level", *_PLACES, "sale_count", "units", "revenue", "share_of_parent")
     )
@@ -76,13 +85,13 @@ def geography_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
 def channel_mix(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Show each feed's monthly revenue with a column per channel, and the share that was sold online."""
     feeds = Feeds(spark, feed_dir)
-    month = month_key(F.col("bought_date")).alias("bought_month")
-    sold = plan.dated_sales(feeds).groupBy("feed", month, "channel").agg(F.sum("amount").alias("revenue"))
+    month = month_key("bought_date").alias("bought_month")
+    sold = dated_sales(feeds).groupBy("feed", month, "channel").agg(F.sum("amount").alias("revenue"))
     name = F.col("channel_name")
     columns = {column: name == channel for column, channel in _CHANNEL_COLUMNS.items()}
     columns["other"] = name.isNull() | ~name.isin(*_CHANNEL_COLUMNS.values())
     mix = (
-        plan.with_channel(sold, feeds)
+        with_channel(sold, feeds)
         .groupBy("feed", "bought_month")
         .agg(*[total_money(F.when(belongs, F.col("revenue"))).alias(column) for column, belongs in columns.items()])
     )
@@ -95,8 +104,8 @@ def commission_statements(spark: SparkSession, feed_dir: str, output_dir: str |
     feeds = Feeds(spark, feed_dir)
     amount, rate = F.col("amount"), F.col("commission_pct")
     months = (
-        plan.dated_sales(feeds, RESELLER_FEEDS)
-        .groupBy("agent_id", month_key(F.col("bought_date")).alias("bought_month"))
+        dated_sales(feeds, RESELLER_FEEDS)
+        .groupBy("agent_id", month_key("bought_date").alias("bought_month"))
         .agg(
             F.count("*").alias("sale_count"),
             total_money(F.when(amount > 0, amount)).alias("gross"),
@@ -105,7 +114,7 @@ def commission_statements(spark: SparkSession, feed_dir: str, output_dir: str |
         )
     )
     year_to_date = Window.partitionBy("agent_id", F.expr("bought_month div 100")).orderBy("bought_month")
-    statements = plan.with_agent(months, feeds).select(
+    statements = with_agent(months, feeds).select(
         F.col("agent_id").alias("reseller_id"),
         "bought_month",
         "reseller_name",
@@ -127,12 +136,10 @@ def export_wide_sales(spark: SparkSession, feed_dir: str, output_dir: str | None
     days = date_dimension(spark).selectExpr("date_value AS bought_date", "date_value", "week_key", "day_name")
 
     # The two growing dimensions come first, while the rows that may have to be shuffled are still narrow.
-    sales = plan.current_sales(feeds).withColumn("customer_key", surrogate_key(F.col("agent_id"), F.col("buyer")))
+    sales = current_sales(feeds).withColumn("customer_key", surrogate_key("agent_id", "buyer"))
     sales = lookup(sales, customers.select("customer_key", "customer_last_name", "customer_country"), ["customer_key"])
-    sales = plan.with_city(plan.with_product(sales, feeds), feeds)
-    sales = plan.with_agent(plan.with_channel(sales, feeds), feeds)
-    wide = lookup(sales, broadcast_if_small(days), ["bought_date"]).select(
-        *plan.SALE,
+    wide = lookup(with_first_matches(sales, feeds), broadcast_if_small(days), ["bought_date"]).select(
+        *SALE,
         "reseller_name",
         "channel_name",
         "product_name",

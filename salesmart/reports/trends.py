@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.days import in_calendar, quarter_key, week_key
 from salesmart.functions.values import count_or_zero, money_or_zero, ratio
-from salesmart.plans import sales as plan
+from salesmart.plans.matching import with_channel
+from salesmart.plans.sales import current_sales, merged_totals, sale_totals
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize
 
@@ -17,19 +18,19 @@ _BASELINE_WEEKS = 8
 def daily_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Give all agents the same gapless run of days, with trailing-week and quarter-to-date revenue."""
     sold = materialize(
-        _calendar_sales(Feeds(spark, feed_dir)).groupBy("agent_id", "date_value").agg(*plan.sale_totals()), "daily"
+        _calendar_sales(Feeds(spark, feed_dir)).groupBy("agent_id", "date_value").agg(*sale_totals()), "daily"
     )
     first_day, last_day = sold.agg(F.min("date_value"), F.max("date_value")).collect()[0]
     every_day = F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
     days = sold.select("agent_id").distinct().withColumn("date_value", every_day)
 
     week = Window.partitionBy("agent_id").orderBy("date_value").rowsBetween(-6, Window.currentRow)
-    quarter = Window.partitionBy("agent_id", quarter_key(F.col("date_value"))).orderBy("date_value")
+    quarter = Window.partitionBy("agent_id", quarter_key("date_value")).orderBy("date_value")
     return days.join(sold, ["agent_id", "date_value"], "left").select(
         "agent_id",
         "date_value",
-        count_or_zero(F.col("sale_count")).alias("sale_count"),
-        money_or_zero(F.col("revenue")).alias("revenue"),
+        count_or_zero("sale_count").alias("sale_count"),
+        money_or_zero("revenue").alias("revenue"),
         money_or_zero(F.sum("revenue").over(week)).alias("revenue_7d"),
         money_or_zero(F.sum("revenue").over(quarter)).alias("revenue_qtd"),
     )
@@ -39,16 +40,16 @@ def weekly_year_over_year(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Set each channel's weekly revenue against that of the ISO week with the same number a year before."""
     feeds = Feeds(spark, feed_dir)
     monday = F.trunc("date_value", "week").alias("first_day_of_week")
-    sold = _calendar_sales(feeds).groupBy(monday, "feed", "channel").agg(*plan.sale_totals())
+    sold = _calendar_sales(feeds).groupBy(monday, "feed", "channel").agg(*sale_totals())
     weeks = (
-        plan.with_channel(sold, feeds)
-        .groupBy(week_key(F.col("first_day_of_week")).alias("week_key"), "channel_name", "first_day_of_week")
-        .agg(*plan.merged_totals())
+        with_channel(sold, feeds)
+        .groupBy(week_key("first_day_of_week").alias("week_key"), "channel_name", "first_day_of_week")
+        .agg(*merged_totals())
         .drop("units")
     )
     year_before = Window.partitionBy("channel_name").orderBy("week_key").rangeBetween(-100, -100)
     compared = weeks.withColumn("prior_revenue", F.max("revenue").over(year_before))
-    return compared.withColumn("ratio", ratio(F.col("revenue"), F.col("prior_revenue")))
+    return compared.withColumn("ratio", ratio("revenue", "prior_revenue"))
 
 
 def daily_anomalies(spark: SparkSession, feed_dir: str, factor: int = 2, margin: int = 10) -> DataFrame:
@@ -78,5 +79,5 @@ def daily_anomalies(spark: SparkSession, feed_dir: str, factor: int = 2, margin:
 
 
 def _calendar_sales(feeds: Feeds) -> DataFrame:
-    sales = plan.current_sales(feeds).where(in_calendar(F.col("bought_date")))
+    sales = current_sales(feeds).where(in_calendar("bought_date"))
     return sales.withColumnRenamed("bought_date", "date_value")

@@ -1,23 +1,20 @@
-"""The Spark session the command line uses, and a way to keep a cluster busy with small jobs."""
+"""The Spark session that the command line uses. Library functions take whichever session they are given."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 # No result depends on these settings; they make the jobs faster and their output easier to read.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution splits hot join keys and oversized output partitions. Both are on by default.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A dimension too large to broadcast is hashed per partition, if measured to fit, so sales aren't sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this encoding has statistics, so a high-water mark skips old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One warehouse load generates several hundred classes, and the next load needs the same ones.
@@ -30,14 +27,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("salesmart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit `job` for all items at once, wait for every one, and return the results in order.
-
-    The first failure is raised only after the other jobs have ended, so none is left running.
-    """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in running]

@@ -6,15 +6,15 @@ A feed is `<folder>/<name>.parquet`, a file or a folder of files. It holds every
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from salesmart.functions.days import utc
 from salesmart.sources.city_list import CITY_COLUMNS, read_city_list
-from salesmart.storage.columns import SchemaDriftError, find_drift
+from salesmart.storage.drift import SchemaDriftError, find_drift
 
 FEED_COLUMNS = {
     "channels": "channel_id bigint, channel_name string",
@@ -47,6 +47,11 @@ def feed_schema(name: str) -> StructType:
     return StructType.fromDDL(FEED_COLUMNS[name])
 
 
+def has_deliveries(name: str) -> bool:
+    """Whether a feed grows delivery by delivery. The others, channels and cities, always come whole."""
+    return "delivered_at" in FEED_COLUMNS[name]
+
+
 class Feeds:
     """The feeds in one folder: `feeds["products"]` is a DataFrame with the declared columns.
 
@@ -70,9 +75,7 @@ class Feeds:
         if self._is_csv(name):
             return read_city_list(self.spark, self.city_list)
         rows = self._read(name)
-        if self.before and "delivered_at" in rows.columns:
-            return rows.where(F.col("delivered_at") < self.before)
-        return rows
+        return rows.where(F.col("delivered_at") < self.before) if self.before and has_deliveries(name) else rows
 
     def verify(self, name: str) -> None:
         """Fail if a declared column is missing or has another type; a plain read would fill in nulls.
@@ -85,8 +88,7 @@ class Feeds:
         drifts = [
             drift
             for drift in find_drift(self._schema(name), stored)
-            if drift.problem != "added"
-            and (drift.expected_type, drift.actual_type) != ("timestamp", "timestamp_ntz")
+            if drift.problem != "added" and (drift.expected_type, drift.actual_type) != ("timestamp", "timestamp_ntz")
         ]
         if drifts:
             raise SchemaDriftError(f"Feed {self._path(name)}", drifts)
@@ -115,70 +117,3 @@ class FeedStreams(Feeds):
         # A stream's path must be a folder or a pattern; as a pattern, it serves a single file too.
         reader = self.spark.readStream.schema(self._schema(name)).options(**self.options)
         return reader.parquet(self._path("{" + name + "}"))
-
-
-# File and column names in the source systems' own exports, where they differ from the declared ones.
-EXPORT_FILES = {
-    "direct_customers": "customers",
-    "direct_sales": "main",
-    "reseller_type1_sales": "resellers_type1",
-    "reseller_type2_sales": "resellers_type2",
-}
-EXPORT_COLUMNS = {
-    "reseller_type1_sales": {
-        "transaction_id": "Transaction ID",
-        "reseller_id": "Reseller ID",
-        "product_name": "Product name",
-        "quantity": "Quantity",
-        "total_amount": "Total amount",
-        "sales_channel": "Sales Channel",
-        "customer_first_name": "Customer First Name",
-        "customer_last_name": "Customer Last Name",
-        "customer_email": "Customer Email",
-        "customer_phone": "Customer Phone",
-        "customer_address": "Customer Address",
-        "customer_city": "Customer City",
-        "customer_country": "Customer Country",
-        "customer_postal_code": "Customer Postal Code",
-        "series_city": "Series City",
-        "created_date": "Created Date",
-    },
-    "reseller_type2_sales": {
-        "transaction_id": "transactionID",
-        "reseller_id": "reseller-id",
-        "product_name": "productName",
-        "total_amount": "totalAmount",
-        "sales_channel": "salesChannel",
-        "series_city": "seriesCity",
-        "created_date": "Created Date",
-        "short_date": "date",
-        "date_created": "dateCreated",
-    },
-}
-
-
-class ExportedFeeds(Feeds):
-    """A full export in the source systems' own spelling. It has no delivery times: it is one delivery."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        city_list: str | None = None,
-        delivered_at: str | datetime | None = None,
-    ):
-        super().__init__(spark, folder, city_list=city_list)
-        self.delivered_at = utc(delivered_at) if delivered_at else datetime.now(timezone.utc)
-
-    def _path(self, name: str) -> str:
-        return super()._path(EXPORT_FILES.get(name, name))
-
-    def _schema(self, name: str) -> StructType:
-        spelt = EXPORT_COLUMNS.get(name, {})
-        fields = [field for field in feed_schema(name) if field.name != "delivered_at"]
-        return StructType([StructField(spelt.get(field.name, field.name), field.dataType) for field in fields])
-
-    def _read(self, name: str) -> DataFrame:
-        declared = {spelt: column for column, spelt in EXPORT_COLUMNS.get(name, {}).items()}
-        rows = super()._read(name).withColumnsRenamed(declared)
-        return rows.withColumn("delivered_at", F.lit(self.delivered_at)).select(*feed_schema(name).names)

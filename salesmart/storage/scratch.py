@@ -16,8 +16,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that no other run uses."""
-    return f"{_shared_folder(spark).rstrip('/')}/salesmart/{purpose}-{uuid4().hex}"
+    """A new path under the shared folder. Those of one application lie together, so they can expire together."""
+    shared, application = _shared_folder(spark).rstrip("/"), spark.sparkContext.applicationId
+    return f"{shared}/salesmart-{application}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

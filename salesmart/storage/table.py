@@ -1,8 +1,8 @@
 """A Parquet table that changes in one visible step.
 
 Overwriting a folder while reading it loses the data, and dynamic partition overwrite is neither
-atomic nor able to empty a partition. So every write goes to a new folder, and only then does a small
-version file name the folders that make up the table:
+atomic nor able to empty a partition. So Spark writes every change to a new folder, and only then does
+a small version file name the folders that make up the table:
 
     <table>/data/write=<id>[/<partition>=<value>]/*.parquet
     <table>/versions/<number>.json
@@ -21,11 +21,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from salesmart.operators.joins import keep_matching, remove_matching
 from salesmart.storage import files
-from salesmart.storage.columns import require_columns
+from salesmart.storage.drift import require_columns
 from salesmart.storage.scratch import small_frame, work_folder
 
 Finding = TypeVar("Finding")
@@ -41,9 +41,16 @@ class Partitioning:
     name: str
     expression: str
 
-    def folder(self, value: int | str | None) -> str:
+    def folder(self, value: int | None) -> str:
         return f"{self.name}={_NULL_PARTITION if value is None else value}"
 
+    def add_column(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.name, F.expr(self.expression))
+
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each partition gets few files, while a large one still has many tasks."""
+        return self.add_column(rows).hint("rebalance", self.name)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -59,7 +66,11 @@ _UNPUBLISHED = Version(0, StructType(), [], {})
 
 
 class Table:
-    """A stored table that can be replaced, appended to or upserted."""
+    """A stored table that can be replaced, appended to, upserted or merged into.
+
+    Writes take `notes` to add to those of the previous version. They shuffle the rows of a partitioned
+    table by partition first, unless the caller says that they are `clustered` already.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.spark = spark
@@ -67,13 +78,11 @@ class Table:
         self.partitioning = partitioning
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._newest_number() > 0
 
     def version(self, number: int | None = None) -> Version:
         """The given version or the newest; number 0 stands for a table not published yet."""
-        if number is None:
-            names = files.list_names(self.spark, f"{self.path}/versions")
-            number = max((int(name.split(".")[0]) for name in names if name.endswith(".json")), default=0)
+        number = self._newest_number() if number is None else number
         if number == 0:
             return _UNPUBLISHED
         saved = json.loads(files.read_text(self.spark, self._version_file(number)))
@@ -81,22 +90,33 @@ class Table:
 
     def read(self, version: int | None = None, partitions: Iterable[int | None] | None = None) -> DataFrame:
         """The rows of a version, or of some of its partitions. Later writes don't change the result."""
-        state = self.version(version)
-        if state.number == 0:
-            raise FileNotFoundError(f"No table is published at {self.path}")
+        state = self._published(version)
         folders = state.folders
         if partitions is not None:
             wanted = {self.partitioning.folder(value) for value in partitions}
             folders = [folder for folder in folders if folder.split("/")[-1] in wanted]
         return self._scan(state.schema, folders)
 
+    def read_with_partition(self) -> DataFrame:
+        """The rows with the partition as a column, so that a filter on it skips whole folders."""
+        return self._scan_with_folders(self._published()).drop(_WRITE)
+
+    def read_appended(self, since_version: int) -> DataFrame:
+        """The rows that an append-only table has gained after a version."""
+        state, earlier = self._published(), set(self.version(since_version).folders)
+        return self._scan(state.schema, [folder for folder in state.folders if folder not in earlier])
+
     def create(self, schema: StructType) -> None:
         """Publish an empty table with these columns, unless the table exists."""
         if not self.exists():
-            self._publish(_UNPUBLISHED, schema, [], None)
+            self._publish(_UNPUBLISHED, schema, [])
 
     def replace(
-        self, rows: DataFrame, audit: Callable[[DataFrame], Finding] | None = None, notes: Mapping | None = None
+        self,
+        rows: DataFrame,
+        audit: Callable[[DataFrame], Finding] | None = None,
+        notes: Mapping | None = None,
+        clustered: bool = False,
     ) -> Finding | None:
         """Make `rows` the table.
 
@@ -104,57 +124,77 @@ class Table:
         otherwise its finding is returned.
         """
         base = self.version()
-        written = self._write(rows)
+        written = self._write(rows, clustered)
         finding = audit(self._scan(rows.schema, written)) if audit else None
-        self._publish(base, rows.schema, written, notes)
+        self._publish(base, rows.schema, written, dropped=base.folders, notes=notes)
         return finding
 
     def append(self, batch: DataFrame, notes: Mapping | None = None) -> None:
         """Add a batch that has the table's columns and types. The first batch creates the table."""
         base = self.version()
         schema = self._schema_for(base, batch)
-        self._publish(base, schema, base.folders + self._write(batch), notes)
+        self._publish(base, schema, self._write(batch), notes=notes)
 
-    def upsert(self, batch: DataFrame, keys: Sequence[str], notes: Mapping | None = None) -> None:
+    def upsert(
+        self, batch: DataFrame, keys: Sequence[str], notes: Mapping | None = None, clustered: bool = False
+    ) -> None:
         """Remove the stored rows whose key occurs in the batch, then add the whole batch.
 
-        Keys repeated in the batch stay repeated, and a key with a null matches nothing. Only folders
-        that lose a row are rewritten, whichever partition the row moves to.
+        Keys repeated in the batch stay repeated, and a key with a null matches nothing. The batch is
+        computed once. Only folders that lose a row are rewritten, whichever partition the row moves to.
         """
         base = self.version()
         schema = self._schema_for(base, batch)
-        written = self._write(batch)
-        untouched = base.folders
+        written, touched = self._write(batch, clustered), []
         if written and base.folders:
             incoming = self._scan(schema, written)
             touched = self._folders_holding(base, incoming, keys)
             if touched:
                 written += self._write(remove_matching(self._scan(schema, touched), incoming, keys))
-                untouched = sorted(set(base.folders) - set(touched))
-        self._publish(base, schema, untouched + written, notes)
+        self._publish(base, schema, written, dropped=touched, notes=notes)
+
+    def merge(self, batch: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert into a table with one row per key, where the stored row has a say too.
+
+        `combine` reduces rows to one per key. It gets the batch together with the folders that hold its keys.
+        """
+        base = self.version()
+        schema = self._schema_for(base, batch)
+        touched = self._folders_holding(base, batch, keys)
+        merged = combine(self._scan(schema, touched).unionByName(batch))
+        require_columns(schema, merged.schema, f"Merged rows for {self.path}")
+        self._publish(base, schema, self._write(merged), dropped=touched)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Data folders that the newest versions don't need, for a retention job run between loads."""
-        newest = self.version().number
+        newest = self._newest_number()
         kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
         used = {folder for number in kept for folder in self.version(number).folders}
         writes = files.list_names(self.spark, f"{self.path}/data")
         stored = [folder for write in writes for folder in self._folders_of(write) or [write]]
         return [self._data_path(folder) for folder in stored if folder not in used]
 
+    def _newest_number(self) -> int:
+        names = files.list_names(self.spark, f"{self.path}/versions")
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+
+    def _published(self, number: int | None = None) -> Version:
+        state = self.version(number)
+        if state.number == 0:
+            raise FileNotFoundError(f"No table is published at {self.path}")
+        return state
+
     def _schema_for(self, base: Version, batch: DataFrame) -> StructType:
         if base.number == 0:
             return batch.schema
         require_columns(base.schema, batch.schema, f"Batch for {self.path}")
         return base.schema
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, clustered: bool = False) -> list[str]:
         write = f"{_WRITE}={uuid4().hex[:16]}"
         if self.partitioning:
-            # Rebalancing gives few files per partition, yet spreads a large one over many tasks.
-            name = self.partitioning.name
-            placed = rows.withColumn(name, F.expr(self.partitioning.expression)).hint("rebalance", name)
-            placed.write.partitionBy(name).parquet(self._data_path(write))
+            placed = self.partitioning.add_column(rows) if clustered else self.partitioning.cluster(rows)
+            placed.write.partitionBy(self.partitioning.name).parquet(self._data_path(write))
         else:
             rows.write.parquet(self._data_path(write))
         return self._folders_of(write)
@@ -165,27 +205,40 @@ class Table:
         names = files.list_names(self.spark, self._data_path(write))
         return [f"{write}/{name}" for name in names if name.startswith(f"{self.partitioning.name}=")]
 
-    def _folders_holding(self, base: Version, incoming: DataFrame, keys: Sequence[str]) -> list[str]:
+    def _folders_holding(self, base: Version, batch: DataFrame, keys: Sequence[str]) -> list[str]:
         """Scan the key columns alone. The answer has at most one row per folder of the version."""
-        if len(base.folders) == 1:
-            return base.folders
-        levels = [_WRITE, self.partitioning.name] if self.partitioning else [_WRITE]
-        schema = StructType(base.schema.fields + [StructField(level, StringType()) for level in levels])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        stored = reader.parquet(*map(self._data_path, base.folders))
-        places = keep_matching(stored, incoming, keys).select(*levels).distinct().collect()
+        if not base.folders:
+            return []
+        places = keep_matching(self._scan_with_folders(base), batch, keys).drop(*base.schema.names).distinct()
         return [
             "/".join([f"{_WRITE}={write}", *(self.partitioning.folder(value) for value in partition)])
-            for write, *partition in places
+            for write, *partition in places.collect()
         ]
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, schema: StructType, folders: Sequence[str], **options: str) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._data_path, folders))
+        return self.spark.read.schema(schema).options(**options).parquet(*map(self._data_path, folders))
 
-    def _publish(self, base: Version, schema: StructType, folders: list[str], notes: Mapping | None) -> None:
-        saved = {"schema": schema.jsonValue(), "folders": folders, "notes": {**base.notes, **(notes or {})}}
+    def _scan_with_folders(self, state: Version) -> DataFrame:
+        schema = StructType(list(state.schema)).add(_WRITE, StringType())
+        if self.partitioning:
+            schema.add(self.partitioning.name, LongType())
+        return self._scan(schema, state.folders, basePath=f"{self.path}/data")
+
+    def _publish(
+        self,
+        base: Version,
+        schema: StructType,
+        written: Sequence[str],
+        dropped: Sequence[str] = (),
+        notes: Mapping | None = None,
+    ) -> None:
+        saved = {
+            "schema": schema.toNullable().jsonValue(),
+            "folders": sorted({*base.folders, *written} - set(dropped)),
+            "notes": {**base.notes, **(notes or {})},
+        }
         files.create_text(self.spark, self._version_file(base.number + 1), json.dumps(saved))
 
     def _data_path(self, folder: str) -> str:
@@ -202,9 +255,7 @@ def output_table(
     return Table(spark, f"{output_dir}/{name}" if output_dir else work_folder(spark, name), partitioning)
 
 
-def publish(
-    rows: DataFrame, output_dir: str | None, name: str, partitioning: Partitioning | None = None
-) -> DataFrame:
+def publish(rows: DataFrame, output_dir: str | None, name: str, partitioning: Partitioning | None = None) -> DataFrame:
     """Replace a job's output table with `rows` and return them as written."""
     table = output_table(rows.sparkSession, output_dir, name, partitioning)
     table.replace(rows)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.functions.days import hours_later
-from salesmart.operators.joins import keep_matching, lookup
+from salesmart.operators.joins import lookup
 from salesmart.operators.versions import high_water_mark
 from salesmart.plans.dimensions import reseller_customers
 from salesmart.plans.raw import reseller_rows
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.table import Table, output_table
-from salesmart.streaming.runner import CATCH_UP, Pace
+from salesmart.streaming.runner import AVAILABLE_NOW, Trigger
 
 _HELD_SALES = "transaction_id bigint, delivered_at timestamp, customer_id bigint, status string, known_at timestamp"
 
@@ -22,7 +24,7 @@ def maintain_reseller_customers(
     spark: SparkSession,
     feed_dir: str,
     output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    trigger: Trigger = AVAILABLE_NOW,
     dimension_dir: str | None = None,
 ) -> DataFrame:
     """Keep `reseller_customers` as a full rebuild would give them, with when each was first and last seen.
@@ -30,10 +32,10 @@ def maintain_reseller_customers(
     The list of resellers is read from `dimension_dir`, by default the feed folder.
     """
     table = output_table(spark, output_dir, "reseller_customers")
-    resellers = Feeds(spark, dimension_dir or feed_dir)["resellers"]
-    rows = reseller_rows(pace.streams(spark, feed_dir))
-    table.create(reseller_customers(rows, resellers).schema)
-    pace.run(rows.writeStream.foreachBatch(lambda batch, _: merge_customers(table, batch, resellers)), table.path)
+    members = Feeds(spark, dimension_dir or feed_dir)
+    rows = reseller_rows(trigger.streams(spark, feed_dir))
+    table.create(reseller_customers(rows, members["resellers"]).schema)
+    trigger.run_batches(rows, partial(merge_customers, table, members), table.path)
     return table.read()
 
 
@@ -41,7 +43,7 @@ def await_customers(
     spark: SparkSession,
     feed_dir: str,
     output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    trigger: Trigger = AVAILABLE_NOW,
     patience_hours: int = 168,
     streams_ended: bool = False,
 ) -> DataFrame:
@@ -54,39 +56,45 @@ def await_customers(
     held = output_table(spark, output_dir, "held_sales")
     arrivals = Table(spark, f"{held.path}/customer_arrivals")
     held.create(StructType.fromDDL(_HELD_SALES))
-    streams = pace.streams(spark, feed_dir)
+    streams = trigger.streams(spark, feed_dir)
     sales = streams["direct_sales"].select("transaction_id", "delivered_at", "customer_id").dropna()
-    events = sales.unionByName(streams["direct_customers"].select("delivered_at", "customer_id"), True)
-    pace.run(events.writeStream.foreachBatch(lambda batch, _: hold_sales(held, arrivals, batch, patience_hours)), held.path)
+    customers = streams["direct_customers"].select("delivered_at", "customer_id")
+    events = sales.unionByName(customers, allowMissingColumns=True)
+    trigger.run_batches(events, partial(hold_sales, held, arrivals, patience_hours), held.path)
     if streams_ended:
         held.replace(held.read().replace("waiting", "timed_out", "status"))
     return held.read()
 
 
-def merge_customers(table: Table, batch: DataFrame, resellers: DataFrame) -> None:
+def merge_customers(table: Table, members: Feeds, batch: DataFrame) -> None:
     """Merge a batch of flat reseller rows into the stored customers it names.
 
     Every column is a minimum or a maximum, so neither order nor repetition can change the outcome.
     """
-    seen = reseller_customers(batch, resellers)
-    both = seen.unionByName(keep_matching(table.read(), seen, ["customer_key"]))
+    seen = reseller_customers(batch, members["resellers"])
     smallest = [F.min(name).alias(name) for name in seen.columns if name not in ("customer_key", "last_seen")]
-    table.upsert(both.groupBy("customer_key").agg(*smallest, F.max("last_seen").alias("last_seen")), ["customer_key"])
+    extremes = [*smallest, F.max("last_seen").alias("last_seen")]
+    table.merge(seen, ["customer_key"], lambda rows: rows.groupBy("customer_key").agg(*extremes))
 
 
-def hold_sales(held: Table, arrivals: Table, events: DataFrame, patience_hours: int) -> None:
+def hold_sales(held: Table, arrivals: Table, patience_hours: int, events: DataFrame) -> None:
     """Note the batch's customers (rows without a transaction), then judge its sales and the held ones.
 
     A customer can only turn out to be known earlier. So a sale that needn't wait is settled for good
-    and is never stored; only the few held sales are looked at again.
+    and is never stored; only the held sales are looked at again.
     """
     is_sale = F.col("transaction_id").isNotNull()
     arrivals.append(events.where(~is_sale).drop("transaction_id"))
-    known = arrivals.read().groupBy("customer_id").agg(F.min("delivered_at").alias("known_at"))
-    clock = F.lit(high_water_mark(arrivals.read(), "delivered_at"))
+    customers = arrivals.read()
+    known = customers.groupBy("customer_id").agg(F.min("delivered_at").alias("known_at"))
+    clock = F.lit(high_water_mark(customers, "delivered_at"))
 
     sales = lookup(held.read().select(*events.columns).unionByName(events.where(is_sale)), known, ["customer_id"])
-    known_at, deadline = F.col("known_at"), hours_later(F.col("delivered_at"), patience_hours)
-    status = F.when(known_at <= deadline, "arrived").when(clock > deadline, "timed_out").otherwise("waiting")
-    early = sales.where(known_at.isNull() | (known_at > F.col("delivered_at"))).distinct()
-    held.replace(early.select(*events.columns, status.alias("status"), F.when(known_at <= deadline, known_at).alias("known_at")))
+    deadline = hours_later("delivered_at", patience_hours)
+    in_time = F.col("known_at") <= deadline
+    judged = sales.where("known_at IS NULL OR known_at > delivered_at").select(
+        *events.columns,
+        F.when(in_time, "arrived").when(clock > deadline, "timed_out").otherwise("waiting").alias("status"),
+        F.when(in_time, F.col("known_at")).alias("known_at"),
+    )
+    held.replace(judged.distinct())

@@ -10,7 +10,7 @@ from salesmart.functions.values import readable_number
 from salesmart.plans.sales import sale_versions
 from salesmart.quality.deliveries import LATE_AFTER_DAYS, days_late
 from salesmart.storage.table import output_table
-from salesmart.streaming.runner import CATCH_UP, Pace
+from salesmart.streaming.runner import AVAILABLE_NOW, Trigger
 
 _PERIOD_DAYS = 7
 
@@ -19,7 +19,7 @@ def monitor_deliveries(
     spark: SparkSession,
     feed_dir: str,
     output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    trigger: Trigger = AVAILABLE_NOW,
     alert_percent: float = 1.0,
 ) -> DataFrame:
     """Keep `delivery_quality`: each feed's bad and late rows over a week that slides by the day.
@@ -27,7 +27,7 @@ def monitor_deliveries(
     A period has an `alert` if more than `alert_percent` of its rows have a bad date or amount. The
     stream's state is one row of counters per feed and day, so it needs no watermark and loses no row.
     """
-    amount = readable_number(F.col("delivered_amount"))
+    amount = readable_number("delivered_amount")
     bad_date, bad_amount = F.col("bought_date").isNull(), amount.isNull() | (amount <= 0)
     counters = {
         "row_count": F.count("*"),
@@ -37,21 +37,20 @@ def monitor_deliveries(
         "late_rows": F.count_if(days_late() > LATE_AFTER_DAYS),
     }
     days = (
-        sale_versions(pace.streams(spark, feed_dir))
-        .groupBy("feed", utc_day(F.col("delivered_at")).alias("day"))
+        sale_versions(trigger.streams(spark, feed_dir))
+        .groupBy("feed", utc_day("delivered_at").alias("day"))
         .agg(*[counter.alias(name) for name, counter in counters.items()])
     )
 
     def periods(daily: DataFrame) -> DataFrame:
         return (
             daily.withColumn("start", F.explode(F.sequence(F.date_sub("day", _PERIOD_DAYS - 1), "day")))
-            .groupBy("feed", utc_midnight(F.col("start")).alias("period_start"))
+            .groupBy("feed", utc_midnight("start").alias("period_start"))
             .agg(*[F.sum(name).alias(name) for name in counters])
             .withColumn("alert", F.col("bad_rows") * 100 > F.col("row_count") * alert_percent)
         )
 
     table = output_table(spark, output_dir, "delivery_quality")
     table.create(periods(days).schema)
-    writer = days.writeStream.outputMode("complete").foreachBatch(lambda daily, _: table.replace(periods(daily)))
-    pace.run(writer, table.path)
+    trigger.run_batches(days, lambda daily: table.replace(periods(daily)), table.path, output_mode="complete")
     return table.read()

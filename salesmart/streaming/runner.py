@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.sources.feeds import FeedStreams
 
 
 @dataclass(frozen=True)
-class Pace:
+class Trigger:
     """How a streaming job takes in files.
 
     By default it works off the files that have arrived and ends; started again with the same output
@@ -26,12 +27,19 @@ class Pace:
         return FeedStreams(spark, feed_dir, self.files_per_batch)
 
     def run(self, writer: DataStreamWriter, output_path: str) -> None:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{output_path}/progress").trigger(**trigger).start()
+        """Start the stream with its checkpoint in `<output_path>/progress`, and wait for it to end."""
+        when = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        query = writer.option("checkpointLocation", f"{output_path}/progress").trigger(**when).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def run_batches(
+        self, stream: DataFrame, apply: Callable[[DataFrame], object], output_path: str, output_mode: str = "append"
+    ) -> None:
+        """Hand each batch to `apply`. After a crash it gets the last batch again, which must be harmless."""
+        self.run(stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: apply(batch)), output_path)
 
-CATCH_UP = Pace()
+
+AVAILABLE_NOW = Trigger()

@@ -7,32 +7,43 @@ with that table, which also makes it harmless to apply a batch twice after a cra
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmart.functions.days import date_key
-from salesmart.operators.joins import lookup
-from salesmart.operators.versions import changed_versions, latest_per_key
-from salesmart.plans import sales as plan
-from salesmart.plans.sales import SALE, SALE_ID_FIRST
+from salesmart.operators.joins import keep_matching
+from salesmart.operators.versions import changed_versions, first_per_key, latest_per_key
+from salesmart.plans.matching import with_first_matches
+from salesmart.plans.sales import SALE, SALE_KEY, delivered_sales, merged_totals, sale_totals, sale_versions
 from salesmart.sources.feeds import Feeds
-from salesmart.storage.scratch import materialize, work_folder
+from salesmart.storage.files import list_names
+from salesmart.storage.scratch import small_frame, work_folder
 from salesmart.storage.table import Table, output_table
-from salesmart.streaming.runner import CATCH_UP, Pace
-from salesmart.warehouse.mart import BY_MONTH_OF_DATE_KEY
-from salesmart.warehouse.upkeep import BY_MONTH_OF_DATE, STORED_SALE
+from salesmart.streaming.runner import AVAILABLE_NOW, Trigger
+from salesmart.warehouse.partitions import BY_MONTH_OF_DATE_KEY
 
+_LIVE_FACT = """feed string, agent_id bigint, transaction_id bigint, product_key string, geography_key bigint,
+    channel_key bigint, bought_date_key int, qty int, amount decimal(18,3), commissionpaid double,
+    loaded_timestamp timestamp"""
 _COUNTED = ("bought_date", "qty", "amount", "delivered_at")
 _DIRECT_VALUES = ("customer_id", "product_id", "amount", "qty", "channel_id", "bought_date")
 
 
 def ingest_raw_sales(
-    spark: SparkSession, feed_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, feed_dir: str, output_dir: str | None = None, trigger: Trigger = AVAILABLE_NOW
 ) -> DataFrame:
-    """Append every arriving row of the three sales feeds to `raw_sales`, exactly once and as delivered."""
+    """Append every arriving row of the three sales feeds to `raw_sales`, exactly once and as delivered.
+
+    Spark's file sink logs the files of each finished batch, so readers never see those of a failed one.
+    """
     path = f"{output_dir}/raw_sales" if output_dir else work_folder(spark, "raw_sales")
-    rows = plan.delivered_sales(pace.streams(spark, feed_dir)).withColumnRenamed("delivered_at", "loaded_timestamp")
-    pace.run(rows.writeStream.format("parquet").option("path", f"{path}/data"), path)
+    rows = delivered_sales(trigger.streams(spark, feed_dir)).withColumnRenamed("delivered_at", "loaded_timestamp")
+    trigger.run(rows.writeStream.format("parquet").option("path", f"{path}/data"), path)
+    if not list_names(spark, f"{path}/data"):
+        return small_frame(spark, [], rows.schema)
     return spark.read.schema(rows.schema).parquet(f"{path}/data")
 
 
@@ -40,7 +51,7 @@ def maintain_live_fact(
     spark: SparkSession,
     feed_dir: str,
     output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    trigger: Trigger = AVAILABLE_NOW,
     dimension_dir: str | None = None,
 ) -> DataFrame:
     """Keep `live_fact` at one row per sale, in its newest version, with dimension keys and commission.
@@ -48,69 +59,77 @@ def maintain_live_fact(
     Products, channels, cities and resellers are read from `dimension_dir`, by default the feed folder.
     """
     table = output_table(spark, output_dir, "live_fact", BY_MONTH_OF_DATE_KEY)
-    dimensions = Feeds(spark, dimension_dir or feed_dir)
-    versions = plan.sale_versions(pace.streams(spark, feed_dir)).select(*STORED_SALE)
-    table.create(_live_fact_rows(versions, dimensions).schema)
-    pace.run(versions.writeStream.foreachBatch(lambda batch, _: upsert_live_fact(table, batch, dimensions)), table.path)
+    members = Feeds(spark, dimension_dir or feed_dir)
+    versions = sale_versions(trigger.streams(spark, feed_dir)).select(*SALE, "product", "channel", *_COUNTED)
+    table.create(StructType.fromDDL(_LIVE_FACT))
+    trigger.run_batches(versions, partial(upsert_live_fact, table, members), table.path)
     return table.read()
 
 
 def maintain_daily_revenue(
-    spark: SparkSession, feed_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, feed_dir: str, output_dir: str | None = None, trigger: Trigger = AVAILABLE_NOW
 ) -> DataFrame:
     """Keep `daily_revenue` per agent and day. A correction takes its sale out of the day it was counted in."""
     totals = output_table(spark, output_dir, "daily_revenue")
-    counted = Table(spark, f"{totals.path}/counted_sales", BY_MONTH_OF_DATE)
-    versions = plan.sale_versions(pace.streams(spark, feed_dir)).select(*SALE, *_COUNTED)
-    counted.create(versions.schema)
-    totals.create(versions.groupBy("agent_id", "bought_date").agg(*plan.sale_totals()).schema)
-    pace.run(versions.writeStream.foreachBatch(lambda batch, _: add_to_totals(totals, counted, batch)), totals.path)
+    ledger = Table(spark, f"{totals.path}/ledger")
+    versions = sale_versions(trigger.streams(spark, feed_dir)).select(*SALE, *_COUNTED)
+    ledger.create(versions.withColumn("replaces", F.struct(*_COUNTED)).schema)
+    totals.create(versions.groupBy("agent_id", "bought_date").agg(*sale_totals()).schema)
+    trigger.run_batches(versions, partial(add_to_totals, totals, ledger), totals.path)
     return totals.read()
 
 
 def pass_on_changed_sales(
-    spark: SparkSession, feed_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, feed_dir: str, output_dir: str | None = None, trigger: Trigger = AVAILABLE_NOW
 ) -> DataFrame:
     """Append a direct sale to `sale_versions` when it is new or differs from its last version there.
 
     Copies and unchanged resends are suppressed however late they come. Deliveries must arrive in order.
     """
     table = output_table(spark, output_dir, "sale_versions")
-    sales = pace.streams(spark, feed_dir)["direct_sales"]
+    sales = trigger.streams(spark, feed_dir)["direct_sales"]
     table.create(sales.select("transaction_id", F.lit(1).alias("version"), *_DIRECT_VALUES, "delivered_at").schema)
-    pace.run(sales.writeStream.foreachBatch(lambda batch, _: append_changed_sales(table, batch)), table.path)
+    trigger.run_batches(sales, partial(append_changed_sales, table), table.path)
     return table.read()
 
 
-def upsert_live_fact(table: Table, batch: DataFrame, dimensions: Feeds) -> None:
-    """Store the batch's sales that are newer than their stored version, or have none."""
-    stored = table.read().select(*SALE, "loaded_timestamp")
-    is_stale = F.col("delivered_at") <= F.col("loaded_timestamp")
-    newer = lookup(latest_per_key(batch, SALE_ID_FIRST), stored, SALE_ID_FIRST, "left_anti", is_stale)
-    table.upsert(_live_fact_rows(newer, dimensions), SALE_ID_FIRST)
+def upsert_live_fact(table: Table, members: Feeds, batch: DataFrame) -> None:
+    """Enrich the batch's sales and merge them in. Of a stored and an arriving version, the later delivery stays."""
+    enriched = with_first_matches(batch, members).select(
+        *SALE,
+        "product_key",
+        "geography_key",
+        "channel_key",
+        date_key("bought_date").alias("bought_date_key"),
+        "qty",
+        "amount",
+        (F.col("commission_pct") * F.col("amount").cast("double")).alias("commissionpaid"),
+        F.col("delivered_at").alias("loaded_timestamp"),
+    )
+    table.merge(enriched, SALE_KEY, lambda rows: first_per_key(rows, SALE_KEY, [F.desc("loaded_timestamp")]))
 
 
-def add_to_totals(totals: Table, counted: Table, batch: DataFrame) -> None:
-    """Add the batch's newer sales to the totals, take out the versions they replace, and remember them.
+def add_to_totals(totals: Table, ledger: Table, batch: DataFrame) -> None:
+    """Enter the batch's newer sales in the ledger, each with the version it replaces, and post the entries.
 
-    The totals are published first and note which version of the counted sales they anticipate. After a
-    crash between the two steps, the replayed batch sees that note and only does the second.
+    The totals note how far they have read the ledger. After a crash between the two steps, the replayed
+    batch finds nothing newer to enter, and the entries that were left over are posted.
     """
-    next_version = counted.version().number + 1
-    stored = counted.read().select(*SALE, F.struct(*_COUNTED).alias("old"))
-    compared = lookup(latest_per_key(batch, SALE_ID_FIRST), stored, SALE_ID_FIRST)
-    newer = materialize(compared.where("old IS NULL OR delivered_at > old.delivered_at"), "newer-sales")
-    if totals.version().notes.get("counted_version") != next_version:
-        movements = newer.selectExpr(
-            "agent_id",
-            """stack(2,
-                bought_date, 1, CAST(qty AS bigint), amount,
-                old.bought_date, IF(old IS NULL, 0, -1), -CAST(old.qty AS bigint), -old.amount
-            ) AS (bought_date, sale_count, units, revenue)""",
-        )
-        days = totals.read().unionByName(movements).groupBy("agent_id", "bought_date").agg(*plan.merged_totals())
-        totals.replace(days.where(F.col("sale_count") > 0), notes={"counted_version": next_version})
-    counted.upsert(newer.drop("old"), SALE_ID_FIRST)
+    counted = latest_per_key(keep_matching(ledger.read(), batch, SALE_KEY), SALE_KEY)
+    entries = latest_per_key(batch, SALE_KEY).join(
+        counted.select(*SALE, F.struct(*_COUNTED).alias("replaces")), list(SALE_KEY), "left"
+    )
+    ledger.append(entries.where("replaces IS NULL OR delivered_at > replaces.delivered_at"))
+
+    movements = ledger.read_appended(totals.version().notes.get("ledger_version", 0)).selectExpr(
+        "agent_id",
+        """stack(2,
+            bought_date, 1, CAST(qty AS bigint), amount,
+            replaces.bought_date, IF(replaces IS NULL, 0, -1), -CAST(replaces.qty AS bigint), -replaces.amount
+        ) AS (bought_date, sale_count, units, revenue)""",
+    )
+    days = totals.read().unionByName(movements).groupBy("agent_id", "bought_date").agg(*merged_totals())
+    totals.replace(days.where("sale_count > 0"), notes={"ledger_version": ledger.version().number})
 
 
 def append_changed_sales(table: Table, batch: DataFrame) -> None:
@@ -118,18 +137,3 @@ def append_changed_sales(table: Table, batch: DataFrame) -> None:
     known = table.read()
     versions = changed_versions(batch, ["transaction_id"], _DIRECT_VALUES, known)
     table.append(versions.where("is_new").select(*known.columns))
-
-
-def _live_fact_rows(sales: DataFrame, dimensions: Feeds) -> DataFrame:
-    sales = plan.with_city(plan.with_product(sales, dimensions), dimensions)
-    return plan.with_agent(plan.with_channel(sales, dimensions), dimensions).select(
-        *SALE,
-        "product_key",
-        "geography_key",
-        F.col("channel_id").alias("channel_key"),
-        date_key(F.col("bought_date")).alias("bought_date_key"),
-        "qty",
-        "amount",
-        plan.commission().alias("commissionpaid"),
-        F.col("delivered_at").alias("loaded_timestamp"),
-    )

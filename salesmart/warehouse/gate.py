@@ -1,17 +1,24 @@
-"""Write, audit, publish: a dimension reaches its readers only if it keeps its declared promise."""
+"""Write, audit, publish: rows reach their readers only with the right columns and a sound key."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.values import total_count
+from salesmart.functions.values import money, total_count, total_money
 from salesmart.plans.core_tables import DeclaredTable
-from salesmart.storage.columns import require_columns
+from salesmart.storage.drift import SchemaDriftError, require_columns
+from salesmart.storage.scratch import small_frame
 from salesmart.storage.table import Table
 
+_CANDIDATE_LOG = """attempt int, candidate string, row_count bigint, null_keys bigint, repeated_keys bigint,
+    schema_ok boolean, published boolean, rows_visible bigint"""
+_BATCH_LOG = """attempt int, variant string, accepted boolean, problem string, column_name string,
+    rows_stored bigint, revenue decimal(38,3)"""
+
 
 class KeyAudit(NamedTuple):
     """All rows, those without a key, and the distinct keys that occur more than once."""
@@ -58,3 +65,36 @@ def publish_checked(table: Table, declared: DeclaredTable, candidate: DataFrame)
         return audit
 
     return table.replace(candidate.select(*declared.columns), audit=require_key)
+
+
+def offer_candidates(table: Table, declared: DeclaredTable, candidates: Mapping[str, DataFrame]) -> DataFrame:
+    """Try to publish each named candidate in turn, and log its audit and what readers see afterwards."""
+    table.create(declared.schema)
+    entries = []
+    for attempt, (name, candidate) in enumerate(candidates.items(), start=1):
+        try:
+            audit, schema_ok, published = publish_checked(table, declared, candidate), True, True
+        except PrimaryKeyError as refusal:
+            audit, schema_ok, published = refusal.audit, True, False
+        except SchemaDriftError:
+            keyed = candidate if declared.key in candidate.columns else candidate.withColumn(declared.key, F.lit(None))
+            audit, schema_ok, published = audit_key(keyed, declared.key), False, False
+        entries.append((attempt, name, *audit, schema_ok, published, table.read().count()))
+    return small_frame(table.spark, entries, _CANDIDATE_LOG)
+
+
+def offer_sales_batches(table: Table, batches: Mapping[str, DataFrame]) -> DataFrame:
+    """Append each named batch whose columns match the table's. One that is refused doesn't stop the others.
+
+    The log names the first offending column and, as control totals, the rows and revenue then stored.
+    """
+    entries = []
+    for attempt, (name, batch) in enumerate(batches.items(), start=1):
+        try:
+            table.append(batch)
+            outcome = (True, None, None)
+        except SchemaDriftError as refusal:
+            outcome = (False, refusal.drifts[0].problem, refusal.drifts[0].column)
+        totals = table.read().agg(F.count("*"), total_money(money("amount"))).collect()[0]
+        entries.append((attempt, name, *outcome, *totals))
+    return small_frame(table.spark, entries, _BATCH_LOG)

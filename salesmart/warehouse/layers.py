@@ -6,17 +6,21 @@ Each takes the feed folder and, optionally, the warehouse folder. Running one ag
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.concurrency import run_concurrently
 from salesmart.plans import core_tables as core
 from salesmart.plans.core_tables import DeclaredTable
-from salesmart.plans.fact import fact_rows, staged_rows
+from salesmart.plans.fact import matched_feed_sales, with_fact_columns
+from salesmart.plans.matching import Lookups
 from salesmart.plans.raw import raw_rows
-from salesmart.plans.staging import DIRECT, TYPE1, TYPE2, Lookups, SalesFeed
-from salesmart.session import side_by_side
+from salesmart.plans.sales import DIRECT, TYPE1, TYPE2, SalesFeed
+from salesmart.plans.staging import COMBINED_COLUMNS, with_staging_columns
 from salesmart.sources.feeds import Feeds
-from salesmart.warehouse.mart import DIMENSIONS, Warehouse, declared_fact
+from salesmart.warehouse.mart import DIMENSIONS, Warehouse
+from salesmart.warehouse.partitions import BY_MONTH_OF_DATE
 
 # The staging jobs load the deliveries before each of these moments in turn, and then the rest.
 STAGING_CUTOFFS = ("2024-07-01",)
@@ -95,16 +99,17 @@ def stage_all_sales(spark: SparkSession, feed_dir: str, output_dir: str | None =
 
     The warehouse load doesn't need this copy; it reads the three staging tables as one.
     """
-    feeds = Feeds(spark, feed_dir)
+    staged = with_staging_columns(matched_feed_sales(Feeds(spark, feed_dir)))
     table = Warehouse(spark, output_dir).table("staging", "all_sales")
-    table.replace(staged_rows(feeds, Lookups.from_feeds(feeds)).drop("feed"))
+    table.replace(staged.withColumnRenamed("delivered_at", "loaded_timestamp").select(*COMBINED_COLUMNS))
     return table.read()
 
 
 def load_fact_sales(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the fact table by `sales_key` straight from the feeds, storing no layer in between."""
+    """Create the fact table, or upsert it by `sales_key`, straight from the feeds with no layer in between."""
+    rows = with_fact_columns(BY_MONTH_OF_DATE.cluster(matched_feed_sales(Feeds(spark, feed_dir))))
     table = Warehouse(spark, output_dir).core(core.FACT_SALES)
-    table.upsert(declared_fact(fact_rows(Feeds(spark, feed_dir))), [core.FACT_SALES.key])
+    table.upsert(core.FACT_SALES.select_from(rows), [core.FACT_SALES.key], clustered=True)
     return table.read()
 
 
@@ -117,7 +122,8 @@ def _load_raw(feeds: Feeds, output_dir: str | None, name: str) -> DataFrame:
 
 def _load_dimension(feeds: Feeds, output_dir: str | None, declared: DeclaredTable) -> DataFrame:
     warehouse = Warehouse(feeds.spark, output_dir)
-    side_by_side(feeds.spark, lambda name: warehouse.replace_raw(feeds, name), DIMENSIONS[declared].sources)
+    sources = DIMENSIONS[declared].sources
+    run_concurrently(feeds.spark, [partial(warehouse.replace_raw, feeds, name) for name in sources])
     warehouse.load_dimension(declared)
     return warehouse.core(declared).read()
 

@@ -6,31 +6,34 @@ anywhere and simply be started again.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.concurrency import run_concurrently
 from salesmart.functions.days import utc
-from salesmart.operators.joins import keep_matching
-from salesmart.operators.versions import high_water_mark, newer_than
+from salesmart.operators.versions import high_water_mark, is_after
 from salesmart.plans import core_tables as core
 from salesmart.plans import dimensions
 from salesmart.plans.core_tables import DeclaredTable
 from salesmart.plans.dates import date_dimension
-from salesmart.plans.fact import sales_key, with_sales_key
+from salesmart.plans.fact import changed_fact_rows, key_staged_rows
+from salesmart.plans.matching import Lookups
 from salesmart.plans.raw import raw_rows
-from salesmart.plans.staging import SALES_FEEDS, Lookups, SalesFeed, combine_staged, stage_sales
-from salesmart.session import side_by_side
-from salesmart.sources.feeds import FEED_COLUMNS, Feeds
-from salesmart.storage.columns import require_columns
+from salesmart.plans.sales import SALES_FEEDS, SalesFeed, conform, with_readable_values
+from salesmart.plans.staging import combine_staged, match_sales, staging_rows
+from salesmart.sources.feeds import FEED_COLUMNS, Feeds, has_deliveries
 from salesmart.storage.scratch import work_folder
 from salesmart.storage.table import Partitioning, Table
 from salesmart.warehouse.gate import publish_checked
+from salesmart.warehouse.partitions import BY_MONTH_OF_DATE, BY_MONTH_OF_DATE_KEY
 
-BY_MONTH_OF_DATE_KEY = Partitioning("bought_month", "bought_date_key div 100")
+log = logging.getLogger(__name__)
 
 
 class Dimension(NamedTuple):
@@ -51,12 +54,14 @@ DIMENSIONS = {
     core.DIM_PRODUCT: Dimension(("products", "geo_cities"), dimensions.product_dimension, "products"),
     core.DIM_SALES_AGENT: Dimension(("resellers",), dimensions.agent_dimension, "resellers"),
     core.DIM_CUSTOMER: Dimension(
-        ("direct_customers", "reseller_type1_sales", "reseller_type2_sales", "resellers"),
-        _customers,
-        "customers",
+        ("direct_customers", "reseller_type1_sales", "reseller_type2_sales", "resellers"), _customers, "customers"
     ),
 }
 
+# Staging waits for the first three, in the order of `Lookups`; the others are built while it runs.
+_LOOKED_UP = (core.DIM_PRODUCT, core.DIM_CHANNEL, core.DIM_SALES_AGENT)
+_NOT_LOOKED_UP = (core.DIM_CUSTOMER, core.DIM_GEOGRAPHY, core.DIM_DATE)
+
 
 class Warehouse:
     """The tables under `<root>/raw`, `<root>/staging` and `<root>/core`, and the steps that load them.
@@ -81,6 +86,11 @@ class Warehouse:
         """The published star schema, by table name."""
         return {declared.name: self.core(declared).read() for declared in core.CORE_TABLES}
 
+    def create_views(self) -> None:
+        """Offer the star schema, as published now, to `spark.sql`. `fact_sales` also has `bought_month`."""
+        for declared in core.CORE_TABLES:
+            self.core(declared).read_with_partition().createOrReplaceTempView(declared.name)
+
     def load(self, feeds: Feeds, snapshot: bool = False, full_refresh: bool = False) -> None:
         """Bring the warehouse up to date. The same call serves the first run, later runs and restarts.
 
@@ -90,27 +100,19 @@ class Warehouse:
         `snapshot` is for feeds that are replaced whole: all rows get the time of this run, so every
         sale is looked up again. `full_refresh` discards the stored sales and rebuilds them.
         """
-        load_time = datetime.now(timezone.utc) if snapshot else None
-        appended = set() if snapshot or full_refresh else {feed.source for feed in SALES_FEEDS}
-
-        def load_raw(name: str) -> None:
-            if name in appended:
-                self.append_raw(feeds, name)
-            else:
-                self.replace_raw(feeds, name, load_time)
-
-        side_by_side(self.spark, load_raw, FEED_COLUMNS)
-        side_by_side(self.spark, self.load_dimension, [*DIMENSIONS, core.DIM_DATE])
-        lookups = Lookups(
-            products=self.core(core.DIM_PRODUCT).read(),
-            channels=self.core(core.DIM_CHANNEL).read(),
-            agents=self.core(core.DIM_SALES_AGENT).read(),
-        )
+        load_raw = self.append_raw
+        if snapshot or full_refresh:
+            load_raw = partial(self.replace_raw, load_time=datetime.now(timezone.utc) if snapshot else None)
+        run_concurrently(self.spark, [partial(load_raw, feeds, name) for name in FEED_COLUMNS])
+        run_concurrently(self.spark, [partial(self.load_dimension, declared) for declared in _LOOKED_UP])
+        lookups = Lookups(*[self.core(declared).read() for declared in _LOOKED_UP])
 
         def stage(feed: SalesFeed) -> None:
             self.load_staging(feed, self.table("raw", feed.source).read(), lookups, rebuild=full_refresh)
 
-        side_by_side(self.spark, stage, SALES_FEEDS)
+        staging_steps = [partial(stage, feed) for feed in SALES_FEEDS]
+        dimension_steps = [partial(self.load_dimension, declared) for declared in _NOT_LOOKED_UP]
+        run_concurrently(self.spark, staging_steps + dimension_steps)
         self.load_fact()
 
     def replace_raw(self, feeds: Feeds, name: str, load_time: datetime | None = None) -> None:
@@ -119,97 +121,90 @@ class Warehouse:
         self.table("raw", name).replace(raw_rows(feeds, name, load_time))
 
     def append_raw(self, feeds: Feeds, name: str) -> None:
-        """Add the deliveries that a raw table doesn't have yet, after checking the feed's columns."""
-        feeds.verify(name)
-        append_new_rows(self.table("raw", name), raw_rows(feeds, name))
+        """Add the deliveries that a raw table doesn't have yet. Feeds without deliveries replace theirs."""
+        if has_deliveries(name):
+            feeds.verify(name)
+            append_new_rows(self.table("raw", name), raw_rows(feeds, name))
+        else:
+            self.replace_raw(feeds, name)
 
     def load_dimension(self, declared: DeclaredTable) -> None:
         """Rebuild a dimension from the raw layer and publish it if its columns and key are right."""
-        if declared == core.DIM_DATE:
-            rows = date_dimension(self.spark)
-        else:
-            dimension = DIMENSIONS[declared]
-            rows = dimension.build(*[self.table("raw", source).read() for source in dimension.sources])
-            if dimension.staging_table:
-                staging = self.table("staging", dimension.staging_table)
-                staging.replace(rows)
-                rows = staging.read()
-        publish_checked(self.core(declared), declared, rows)
+        rows = date_dimension(self.spark) if declared == core.DIM_DATE else self._stage_dimension(DIMENSIONS[declared])
+        audit = publish_checked(self.core(declared), declared, rows)
+        log.info("Published %s with %d rows", declared.name, audit.row_count)
 
     def load_staging(self, feed: SalesFeed, raw: DataFrame, lookups: Lookups, rebuild: bool = False) -> None:
-        """Stage the raw rows loaded after the table's high-water mark, replacing their sales' older rows."""
+        """Stage the raw rows loaded after the table's high-water mark, replacing their sales' older rows.
+
+        For `load_fact`, each version notes the mark it was loaded from and the last version built afresh.
+        """
         table = self.staged(feed)
-        version = table.version().number
-        if rebuild or version == 0:
-            table.replace(stage_sales(feed, raw, lookups), notes={"built_in": version + 1})
+
+        def stage(rows: DataFrame) -> DataFrame:
+            matched = match_sales(with_readable_values(conform(feed, rows, "loaded_timestamp")), lookups)
+            return staging_rows(feed, BY_MONTH_OF_DATE.cluster(matched))
+
+        if rebuild or not table.exists():
+            notes = {"built_in": table.version().number + 1, "loaded_after": None}
+            table.replace(stage(raw), notes=notes, clustered=True)
+            log.info("Staged all of %s", feed.source)
             return
-        new_rows = newer_than(raw, "loaded_timestamp", high_water_mark(table.read(), "loaded_timestamp"))
-        table.upsert(stage_sales(feed, new_rows, lookups), feed.keys)
+        mark = high_water_mark(table.read(), "loaded_timestamp")
+        new_rows = raw.where(is_after("loaded_timestamp", mark))
+        if not new_rows.isEmpty():
+            table.upsert(stage(new_rows), feed.keys, notes={"loaded_after": mark and mark.isoformat()}, clustered=True)
+            log.info("Staged the rows of %s loaded after %s", feed.source, mark)
 
     def load_fact(self) -> None:
         """Make the fact table hold every staged row, under the keys that today's agents give it.
 
         The outcome is that of upserting all of staging by `sales_key`, but only keys whose rows can
-        have changed are written. The fact table notes what it was last loaded from, so it catches up
-        even if the run that staged those rows was stopped.
+        have changed are written. The fact table notes the versions it was loaded from, so it catches up
+        even if the run that staged those rows was stopped. Rebuilt staging tables rebuild it too.
         """
-        fact, agents = self.core(core.FACT_SALES), self.core(core.DIM_SALES_AGENT)
-        staged = dict(zip(SALES_FEEDS, side_by_side(self.spark, self._staged_state, SALES_FEEDS), strict=True))
-        progress = {
-            "built_in": {feed.label: state.built_in for feed, state in staged.items()},
-            "marks": {feed.label: state.mark and state.mark.isoformat() for feed, state in staged.items()},
-            "agents_version": agents.version().number,
+        fact, agent_table = self.core(core.FACT_SALES), self.core(core.DIM_SALES_AGENT)
+        versions = {feed.label: self.staged(feed).version() for feed in SALES_FEEDS}
+        sources = {
+            "staging_versions": {label: version.number for label, version in versions.items()},
+            "staging_built_in": {label: version.notes["built_in"] for label, version in versions.items()},
+            "agents_version": agent_table.version().number,
         }
-        staged_rows = {feed: state.rows for feed, state in staged.items()}
-        rows = with_sales_key(combine_staged(staged_rows), agents.read())
-        loaded = fact.version().notes
-        if loaded.get("built_in") != progress["built_in"]:
-            fact.replace(declared_fact(rows), notes=progress)
-            return
-        changed = _changed_keys(staged_rows, loaded["marks"], agents.read(loaded["agents_version"]), agents.read())
-        fact.upsert(declared_fact(keep_matching(rows, changed, ["sales_key"])), ["sales_key"], notes=progress)
+        agents = agent_table.read()
+        staged = run_concurrently(self.spark, [self.staged(feed).read for feed in SALES_FEEDS])
+        rows = key_staged_rows(combine_staged(dict(zip(SALES_FEEDS, staged, strict=True))), agents)
 
-    def _staged_state(self, feed: SalesFeed) -> _StagedState:
-        table = self.staged(feed)
-        rows = table.read()
-        return _StagedState(rows, high_water_mark(rows, "loaded_timestamp"), table.version().notes["built_in"])
-
-
-class _StagedState(NamedTuple):
-    rows: DataFrame
-    mark: datetime | None
-    built_in: int
+        loaded = fact.version().notes
+        if loaded.get("staging_built_in") != sources["staging_built_in"]:
+            # Staging is partitioned like the fact table, so a rebuild needs no shuffle.
+            fact.replace(core.FACT_SALES.select_from(rows), notes=sources, clustered=True)
+        else:
+            is_new = self._staged_since(loaded["staging_versions"])
+            batch = changed_fact_rows(rows, is_new, agent_table.read(loaded["agents_version"]), agents)
+            fact.upsert(core.FACT_SALES.select_from(batch), [core.FACT_SALES.key], notes=sources)
+        log.info("Published %s from staging versions %s", core.FACT_SALES.name, sources["staging_versions"])
+
+    def _stage_dimension(self, dimension: Dimension) -> DataFrame:
+        rows = dimension.build(*[self.table("raw", source).read() for source in dimension.sources])
+        if dimension.staging_table is None:
+            return rows
+        staging = self.table("staging", dimension.staging_table)
+        staging.replace(rows)
+        return staging.read()
+
+    def _staged_since(self, versions: dict[str, int]) -> Column:
+        """Whether a combined staging row came after the given version of its feed's table."""
+        is_new = F.lit(False)
+        for feed in SALES_FEEDS:
+            table, seen = self.staged(feed), versions[feed.label]
+            if table.version().number > seen:
+                mark = table.version(seen + 1).notes["loaded_after"]
+                is_new |= (F.col("feed") == feed.label) & is_after("loaded_timestamp", mark and utc(mark))
+        return is_new
 
 
 def append_new_rows(table: Table, rows: DataFrame) -> datetime | None:
     """Append the rows delivered after all that the table holds, and return the mark that was applied."""
     mark = high_water_mark(table.read(), "delivered_at") if table.exists() else None
-    table.append(newer_than(rows, "delivered_at", mark))
+    table.append(rows.where(is_after("delivered_at", mark)))
     return mark
-
-
-def declared_fact(rows: DataFrame) -> DataFrame:
-    """The fact table's columns, or a `SchemaDriftError` if one has another type than declared."""
-    fact = rows.select(*core.FACT_SALES.columns)
-    require_columns(core.FACT_SALES.schema, fact.schema, core.FACT_SALES.name)
-    return fact
-
-
-def _changed_keys(
-    staged: dict[SalesFeed, DataFrame], marks: dict[str, str | None], agents_then: DataFrame, agents: DataFrame
-) -> DataFrame:
-    """The `sales_key` of rows staged since the marks, and of sales whose reseller was listed or dropped.
-
-    Such a sale has two keys, with and without its agent. It may have shared the second with a sale of
-    another unlisted reseller, who now has that key alone.
-    """
-    fresh = {
-        feed: newer_than(rows, "loaded_timestamp", marks[feed.label] and utc(marks[feed.label]))
-        for feed, rows in staged.items()
-    }
-    listings = agents_then.unionByName(agents).groupBy(F.col("original_reseller_id").alias("reseller_id"))
-    relisted = listings.count().where(F.col("count") == 1)
-    reseller_sales = combine_staged(staged).where(F.col("feed") != "direct")
-    both_keys = F.array(sales_key(F.col("reseller_id")), sales_key(F.lit(None)))
-    moved = keep_matching(reseller_sales, relisted, ["reseller_id"]).select(F.explode(both_keys).alias("sales_key"))
-    return with_sales_key(combine_staged(fresh), agents).select("sales_key").unionByName(moved)

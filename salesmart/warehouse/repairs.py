@@ -9,14 +9,16 @@ from salesmart.functions.days import whole_hours
 from salesmart.functions.keys import surrogate_key
 from salesmart.functions.values import total_money
 from salesmart.operators.joins import broadcast_if_small, lookup
-from salesmart.plans.core_tables import DIM_CUSTOMER
+from salesmart.plans.core_tables import DIM_CUSTOMER, DIM_DATE
+from salesmart.plans.dates import calendar_days, describe_days
 from salesmart.plans.dimensions import DIRECT_AGENT
-from salesmart.plans.fact import sales_key
-from salesmart.plans.sales import SALE, commission, current_sales, is_direct, with_agent, with_product
-from salesmart.plans.staging import DIRECT
+from salesmart.plans.fact import sales_key, with_fact_columns
+from salesmart.plans.matching import match_mentions, product_mentions, with_agent
+from salesmart.plans.sales import DIRECT, SALE, current_sales, dated_sales, is_direct
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize
-from salesmart.storage.table import publish
+from salesmart.storage.table import output_table, publish
+from salesmart.warehouse.gate import publish_checked
 
 
 def repair_late_members(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,21 +29,22 @@ def repair_late_members(spark: SparkSession, feed_dir: str, output_dir: str | No
     whose reseller was late. Returns one row per sale and late member, with how long the sale waited.
     """
     feeds = Feeds(spark, feed_dir)
-    sales = with_agent(with_product(current_sales(feeds), feeds), feeds).withColumns(
+    products = product_mentions(feeds).join(_known_since(feeds["products"], "product"), "product_id")
+    sales = with_agent(match_mentions(current_sales(feeds), products, "product"), feeds).withColumns(
         {"reseller_id": F.col("agent_id"), "customer_id": F.when(is_direct(), F.col("buyer").try_cast("long"))}
     )
-    sales = lookup(sales, _known_since(feeds["products"], "product"), ["product_id"])
     sales = lookup(sales, broadcast_if_small(_known_since(feeds["resellers"], "reseller")), ["reseller_id"])
     sales = lookup(sales, _known_since(feeds["direct_customers"], "customer"), ["customer_id"])
 
-    late = sales.where(_came_late("product") | _came_late("reseller") | _came_late("customer")).select(
+    is_late = _came_late("product") | _came_late("reseller") | _came_late("customer")
+    late = with_fact_columns(sales.where(is_late)).select(
         *SALE,
-        sales_key(F.col("sales_agent_key")).alias("sales_key"),
-        surrogate_key(F.col("agent_id"), F.col("buyer")).alias("customer_key"),
+        "sales_key",
+        "customer_key",
         "product_key",
         "sales_agent_key",
-        F.col("commission_pct").alias("commissionpct"),
-        commission().alias("commissionpaid"),
+        "commissionpct",
+        "commissionpaid",
         "product_id",
         "customer_id",
         "product_known_at",
@@ -66,7 +69,7 @@ def repair_late_members(spark: SparkSession, feed_dir: str, output_dir: str | No
     )
     return (
         members.where(F.col("known_at") > F.col("delivered_at"))
-        .withColumn("wait_hours", whole_hours(F.col("delivered_at"), F.col("known_at")))
+        .withColumn("wait_hours", whole_hours("delivered_at", "known_at"))
         .drop("delivered_at")
     )
 
@@ -91,7 +94,7 @@ def infer_customers(spark: SparkSession, feed_dir: str, output_dir: str | None =
     )
     unknown = buyers.join(feeds["direct_customers"].select("customer_id").distinct(), "customer_id", "left_anti")
     keys = {
-        "customer_key": surrogate_key(F.lit(DIRECT_AGENT), F.col("customer_id")),
+        "customer_key": surrogate_key(F.lit(DIRECT_AGENT), "customer_id"),
         "original_customer_id": F.col("customer_id"),
         "sales_agent_key": F.lit(DIRECT_AGENT).cast("long"),
     }
@@ -100,6 +103,18 @@ def infer_customers(spark: SparkSession, feed_dir: str, output_dir: str | None =
     return inferred
 
 
+def infer_dates(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write `dim_date_extended`: the date dimension, plus each day outside it on which a current sale is dated.
+
+    Sales dated 1900 or 2099 drop out of an inner join to the fixed calendar. With this table they show
+    up under their odd year instead, and totals by date agree with the fact table's.
+    """
+    sold_on = dated_sales(Feeds(spark, feed_dir)).selectExpr("bought_date AS date_value")
+    table = output_table(spark, output_dir, "dim_date_extended")
+    publish_checked(table, DIM_DATE, describe_days(calendar_days(spark).unionByName(sold_on).distinct()))
+    return table.read()
+
+
 def _known_since(members: DataFrame, kind: str) -> DataFrame:
     return members.groupBy(f"{kind}_id").agg(F.min("delivered_at").alias(f"{kind}_known_at"))
 

@@ -4,29 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.concurrency import run_concurrently
 from salesmart.functions.days import month_key
 from salesmart.functions.values import total_count, total_money
-from salesmart.operators.joins import lookup
-from salesmart.operators.versions import high_water_mark, latest_per_key, newer_than
-from salesmart.plans.sales import SALE, SALE_ID_FIRST, current_sales, sale_versions
-from salesmart.plans.staging import SALES_FEEDS, SalesFeed
-from salesmart.session import side_by_side
+from salesmart.operators.versions import high_water_mark, latest_per_key
+from salesmart.plans.sales import SALE, SALE_KEY, SALES_FEEDS, SalesFeed, current_sales, sale_versions
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize, small_frame
-from salesmart.storage.table import Partitioning, Table, output_table
+from salesmart.storage.table import Table, output_table
 from salesmart.warehouse.mart import append_new_rows
+from salesmart.warehouse.partitions import BY_MONTH_OF_DATE
 
-BY_MONTH_OF_DATE = Partitioning("bought_month", "year(bought_date) * 100 + month(bought_date)")
 STORED_SALE = (*SALE, "buyer", "product", "channel", "bought_date", "qty", "amount", "delivered_at")
 
-_RUN_LOG = (
-    "feed string, run_number int, mark_before timestamp, rows_loaded bigint, "
-    "mark_after timestamp, rows_stored bigint"
-)
+_RUN_LOG = """feed string, run_number int, mark_before timestamp, rows_loaded bigint, mark_after timestamp,
+    rows_stored bigint"""
 
 
 def archive_deliveries(
@@ -54,7 +51,7 @@ def archive_deliveries(
             for run in range(1, len(sizes))
         ]
 
-    logs = side_by_side(spark, archive, SALES_FEEDS)
+    logs = run_concurrently(spark, [partial(archive, feed) for feed in SALES_FEEDS])
     return small_frame(spark, [run for log in logs for run in log], _RUN_LOG)
 
 
@@ -83,18 +80,19 @@ def upsert_monthly_sales(
 
     Besides its totals, a month shows how many stored sales a corrected date moved into and out of it.
     """
-    table = store_sales(Feeds(spark, feed_dir, cutoff), output_dir)
+    earlier = Feeds(spark, feed_dir, cutoff)
+    table = store_sales(earlier, output_dir)
     before = table.read()
-    mark = high_water_mark(before, "delivered_at")
-    later = newer_than(sale_versions(Feeds(spark, feed_dir)), "delivered_at", mark)
-    table.upsert(latest_per_key(later, SALE_ID_FIRST).select(*STORED_SALE), SALE_ID_FIRST)
+    is_later = F.col("delivered_at") >= earlier.before
+    later = sale_versions(Feeds(spark, feed_dir)).where(is_later)
+    table.upsert(latest_per_key(later, SALE_KEY).select(*STORED_SALE), SALE_KEY)
     after = table.read()
 
-    month = month_key(F.col("bought_date"))
+    month = month_key("bought_date")
     moves = (
-        newer_than(after, "delivered_at", mark)
+        after.where(is_later)
         .select(*SALE, month.alias("new_month"))
-        .join(before.select(*SALE, month.alias("old_month")), list(SALE_ID_FIRST))
+        .join(before.select(*SALE, month.alias("old_month")), list(SALE_KEY))
         .where(~F.col("new_month").eqNullSafe(F.col("old_month")))
         .selectExpr("stack(2, new_month, 1, 0, old_month, 0, 1) AS (bought_month, moved_in, moved_out)")
     )
@@ -113,7 +111,7 @@ def backfill_sales_period(
     table = store_sales(Feeds(spark, feed_dir, cutoff), output_dir)
     restated = restate_period(table, Feeds(spark, feed_dir), first_day, last_day)
     counted = restated.select(
-        month_key(F.col("bought_date")).alias("bought_month"), F.lit(1).alias("restated_sales")
+        month_key("bought_date").alias("bought_month"), F.lit(1).alias("restated_sales")
     )
     return _month_totals(table.read(), counted)
 
@@ -132,16 +130,17 @@ def restate_period(table: Table, feeds: Feeds, first_day: date, last_day: date)
     Returns the restated sales.
     """
     in_period = F.col("bought_date").between(first_day, last_day)
-    stored = table.read().where(in_period).select(*SALE, F.lit(True).alias("was_in_period"))
-    sales = lookup(current_sales(feeds), stored, SALE_ID_FIRST)
+    in_months = F.col("bought_month").between(month_key(F.lit(first_day)), month_key(F.lit(last_day)))
+    stored = table.read_with_partition().where(in_months & in_period).selectExpr(*SALE, "true AS was_in_period")
+    sales = current_sales(feeds).join(stored, list(SALE_KEY), "left")
     restated = materialize(sales.where(in_period | F.col("was_in_period")).select(*STORED_SALE), "restated")
-    table.upsert(restated, SALE_ID_FIRST)
+    table.upsert(restated, SALE_KEY)
     return restated
 
 
 def _month_totals(sales: DataFrame, counters: DataFrame) -> DataFrame:
     """Each month's sales and revenue, beside the sums of the other columns of `counters`."""
-    months = sales.select(month_key(F.col("bought_date")).alias("bought_month"), F.lit(1).alias("sale"), "amount")
+    months = sales.select(month_key("bought_date").alias("bought_month"), F.lit(1).alias("sale"), "amount")
     return (
         months.unionByName(counters, allowMissingColumns=True)
         .groupBy("bought_month")
