@@ -44,7 +44,10 @@ def segment_buyers(
     points = buyers.withColumns(
         {name: (logs[name] - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scaling.items()}
     )
-    centres = _by_mean_revenue(points, _fit_centres(points, buyer_count, segments)) if buyer_count else []
+    if any(spread for _, spread in measured):
+        centres = _by_mean_revenue(points, _fit_centres(points, buyer_count, segments))
+    else:
+        centres = [[0.0] * len(FEATURES)]
 
     model = [
         (segment, name, *scaling[name], value)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from pathlib import Path
 
@@ -54,6 +55,10 @@ def assert_matches_sql(actual: DataFrame | pa.Table, feed_dir: str, name: str) -
     assert_same_rows(actual, run_sql(feed_dir, statement(name)))
 
 
+def md5(text: str) -> str:
+    return hashlib.md5(text.encode()).hexdigest()
+
+
 def edit_distance(one: str, other: str) -> int:
     above = list(range(len(other) + 1))
     for row, letter in enumerate(one, start=1):

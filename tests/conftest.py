@@ -57,6 +57,11 @@ def sample_feeds():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_feeds():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_feeds(spark, tmp_path_factory):
     return made_up.write_feeds(tmp_path_factory.mktemp("odd"), **made_up.odd_rows())
