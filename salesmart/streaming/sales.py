@@ -95,7 +95,7 @@ def pass_on_changed_sales(
 
 def upsert_live_fact(table: Table, members: Feeds, batch: DataFrame) -> None:
     """Enrich the batch's sales and merge them in. Of a stored and an arriving version, the later delivery stays."""
-    enriched = with_first_matches(batch, members).select(
+    enriched = with_first_matches(latest_per_key(batch, SALE_KEY), members).select(
         *SALE,
         "product_key",
         "geography_key",

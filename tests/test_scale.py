@@ -54,7 +54,8 @@ def hot_rows(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_hot_key_is_split_although_both_neighbours_group_by_it(spark, hot_rows, final_plan, how):
     listed = spark.range(30_000).groupBy(F.col("id").alias("key")).count()
-    totals = lookup(hot_rows, listed, ["key"], how).groupBy("key").agg(F.max("payload"))
+    joined = lookup(hot_rows, listed, ["key"], how)
+    totals = joined.groupBy("key").agg(*[F.max(name) for name in joined.columns])
     assert "skew=true" in final_plan(totals)
 
 
