@@ -69,6 +69,11 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _hand_over(spark.sql(options.query), options.save)
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in Warehouse(spark, options.warehouse).unused_folders(options.keep_versions):
+        print(folder)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     if "interval" in options:
         options.trigger = Trigger(options.files_per_batch, options.interval)
@@ -109,6 +114,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("query")
     sql.set_defaults(command=_sql)
 
+    unused = commands.add_parser("unused", parents=[warehouse], help="list the folders that no recent version needs")
+    unused.add_argument("--keep-versions", type=int, default=2, help="default: %(default)s")
+    unused.set_defaults(command=_unused)
+
     jobs = commands.add_parser("run", help="run one job").add_subparsers(required=True, metavar="job")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)

@@ -11,7 +11,15 @@ from salesmart.functions.days import CALENDAR_FIRST_DAY, in_calendar, month_key
 from salesmart.functions.values import MONEY_TOTAL, ratio, total_money
 from salesmart.operators.ordered import running_totals
 from salesmart.plans.matching import with_channel
-from salesmart.plans.sales import BUYER, BUYER_KEY, current_sales, has_identified_buyer, route, sale_totals
+from salesmart.plans.sales import (
+    BUYER,
+    BUYER_KEY,
+    current_sales,
+    has_identified_buyer,
+    merged_totals,
+    route,
+    sale_totals,
+)
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize
 
@@ -22,27 +30,34 @@ _SCORES = 5
 def lifetime_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Sum up each identified buyer's purchases: totals, active days, longest pause and favourite channel.
 
-    Dates and channels are gathered as distinct values before the shuffle, so even the walk-in account
-    brings no more than the days on which the shop was open.
+    Sales are totalled per day and channel first, so even the walk-in account brings no more rows to its
+    window than the shop has opening days and channels.
     """
     feeds = Feeds(spark, feed_dir)
-    sales = with_channel(current_sales(feeds).where(has_identified_buyer()), feeds)
-    buyers = sales.groupBy(*BUYER_KEY).agg(
-        *sale_totals(),
-        F.sort_array(F.collect_set("bought_date")).alias("days"),
-        F.mode("channel_name", deterministic=True).alias("main_channel"),
+    previous_day = F.lag("bought_date").over(Window.partitionBy(*BUYER_KEY).orderBy("bought_date"))
+    is_new_day = F.col("bought_date").isNotNull() & ~F.col("gap").eqNullSafe(0)
+    per_channel = (
+        with_channel(current_sales(feeds).where(has_identified_buyer()), feeds)
+        .groupBy(*BUYER_KEY, "bought_date", "channel_name")
+        .agg(*sale_totals())
+        .withColumn("gap", F.datediff("bought_date", previous_day))
+        .groupBy(*BUYER_KEY, "channel_name")
+        .agg(
+            *merged_totals(),
+            F.min("bought_date").alias("first_date"),
+            F.max("bought_date").alias("last_date"),
+            F.count_if(is_new_day).alias("active_days"),
+            F.max(F.nullifzero("gap")).alias("longest_gap_days"),
+        )
     )
-    gaps = F.transform("days", lambda day, position: F.datediff(day, F.get("days", position - 1)))
-    return buyers.select(
-        *BUYER,
-        "sale_count",
-        "units",
-        "revenue",
-        F.array_min("days").alias("first_date"),
-        F.array_max("days").alias("last_date"),
-        F.size("days").cast("long").alias("active_days"),
-        F.array_max(gaps).alias("longest_gap_days"),
-        "main_channel",
+    most_used_first = F.when(F.col("channel_name").isNotNull(), F.struct(-F.col("sale_count"), "channel_name"))
+    return per_channel.groupBy(*BUYER).agg(
+        *merged_totals(),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("active_days").alias("active_days"),
+        F.max("longest_gap_days").alias("longest_gap_days"),
+        F.min_by("channel_name", most_used_first).alias("main_channel"),
     )
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import ColumnOrName
 from salesmart.functions.days import month_key, utc_day
-from salesmart.functions.values import MONEY_TOTAL, money, total_count, total_money
+from salesmart.functions.values import MONEY_TOTAL, count_or_zero, money, money_or_zero, total_count
 from salesmart.operators.as_of import daily_periods, period_holds
 from salesmart.operators.joins import lookup
 from salesmart.plans.dimensions import (
@@ -17,7 +18,7 @@ from salesmart.plans.dimensions import (
     readable_products,
     readable_resellers,
 )
-from salesmart.plans.matching import match_mentions, product_mentions, with_product
+from salesmart.plans.matching import match_mentions, product_mentions
 from salesmart.plans.sales import RESELLER_FEEDS, SALE, dated_sales, sale_totals
 from salesmart.sources.feeds import Feeds
 
@@ -64,32 +65,36 @@ def commission_restatement(spark: SparkSession, feed_dir: str) -> DataFrame:
 def price_change_effect(spark: SparkSession, feed_dir: str, days: int = 28) -> DataFrame:
     """Compare a product's units and revenue in the `days` before and from each change of its list price.
 
-    Sales are totalled per product and day first. A change then meets only the three blocks of `days`
-    days that its two periods touch, however long the product has been sold.
+    Time is cut into blocks of `days` days. A change meets only the sales of the three blocks that its two
+    periods touch, however long the product has been sold and however often its price has changed.
     """
     feeds = Feeds(spark, feed_dir)
-    in_time = Window.partitionBy("product_id").orderBy("changed_at")
+    change = ["product_id", "changed_at"]
     changes = (
         current_products(feeds["products"], per_delivery=True)
         .select("product_id", F.col("delivered_at").alias("changed_at"), money("price").alias("new_price"))
-        .withColumn("old_price", F.lag("new_price").over(in_time))
-        .where(F.col("old_price") != F.col("new_price"))
+        .withColumn("old_price", F.lag("new_price").over(Window.partitionBy("product_id").orderBy("changed_at")))
+        .where("old_price != new_price")
     )
+
+    def block_of(day: ColumnOrName) -> Column:
+        return F.floor(F.unix_date(day) / days)
+
     change_day = utc_day("changed_at")
-    own_block = F.floor(F.unix_date(change_day) / days)
-    blocks = changes.withColumn("block", F.explode(F.array(own_block - 1, own_block, own_block + 1)))
+    nearby_blocks = F.explode(F.sequence(block_of(change_day) - 1, block_of(change_day) + 1))
+    mentions = product_mentions(feeds).join(changes, "product_id").withColumn("block", nearby_blocks)
+    sales = match_mentions(dated_sales(feeds), mentions, "product", "inner", F.col("block") == block_of("bought_date"))
 
-    sold = with_product(dated_sales(feeds), feeds, "inner").groupBy("product_id", "bought_date").agg(*sale_totals())
-    sold = sold.withColumn("block", F.floor(F.unix_date("bought_date") / days))
     offset = F.datediff("bought_date", change_day)
-    before, after = offset.between(-days, -1), offset.between(0, days - 1)
-    return (
-        blocks.join(sold, ["product_id", "block"], "left")
-        .groupBy("product_id", "changed_at", "old_price", "new_price")
-        .agg(
-            total_count(F.when(before, F.col("units"))).alias("units_before"),
-            total_count(F.when(after, F.col("units"))).alias("units_after"),
-            total_money(F.when(before, F.col("revenue"))).alias("revenue_before"),
-            total_money(F.when(after, F.col("revenue"))).alias("revenue_after"),
-        )
+    periods = {"before": offset.between(-days, -1), "after": offset.between(0, days - 1)}
+    sold = sales.groupBy(*change).agg(
+        *[F.sum(F.when(within, F.col("qty"))).alias(f"units_{period}") for period, within in periods.items()],
+        *[F.sum(F.when(within, F.col("amount"))).alias(f"revenue_{period}") for period, within in periods.items()],
+    )
+    return changes.join(sold, change, "left").select(
+        *change,
+        "old_price",
+        "new_price",
+        *[count_or_zero(f"units_{period}").alias(f"units_{period}") for period in periods],
+        *[money_or_zero(f"revenue_{period}").alias(f"revenue_{period}") for period in periods],
     )

@@ -21,7 +21,7 @@ from salesmart.storage.table import publish
 
 # A purchase is paired with this many that follow it.
 _REACH = 4
-# Histories longer than this are dealt into several, so that no window grows with the catalogue.
+# Histories longer than this are split into several, so that no window grows with the catalogue.
 _HISTORY_LENGTH = 1000
 # Pairs added to each product's total, so that a few chance pairs of a rare product count for little.
 _SHRINKAGE = 20
@@ -77,8 +77,8 @@ def recommend_products(
 
 def _related_items(owned: DataFrame, neighbours: int) -> DataFrame:
     """Each item's closest others; `affinity` is the share of the item's pairs that lead to the other."""
-    hand = F.pmod(F.xxhash64("item"), F.ceil(F.col("history_size") / _HISTORY_LENGTH))
-    history = Window.partitionBy("customer_id", hand).orderBy("first_bought", "item")
+    part = F.pmod(F.xxhash64("item"), F.ceil(F.col("history_size") / _HISTORY_LENGTH))
+    history = Window.partitionBy("customer_id", part).orderBy("first_bought", "item")
     pairs = (
         owned.select("item", F.array(*[F.lead("item", step + 1).over(history) for step in range(_REACH)]).alias("next"))
         .select("item", F.explode("next").alias("related"))

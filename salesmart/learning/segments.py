@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.concurrency import run_concurrently
 from salesmart.customers.value import SCORING_DAY, buyer_measures
 from salesmart.plans.sales import BUYER_KEY
 from salesmart.sources.feeds import Feeds
@@ -21,9 +19,8 @@ from salesmart.storage.table import publish
 # Each feature with the measure whose logarithm it is.
 FEATURES = {"log_recency": "recency_days", "log_frequency": "frequency", "log_revenue": "revenue"}
 
-# K-means can end in a poor local optimum, so it is started once from each of these seeds.
-_SEEDS = (1, 2, 3)
-_BUYERS_PER_TASK = 500_000
+_SEED = 1
+_BUYERS_PER_TASK = 100_000
 # Sums differ in their last bits from run to run; rounding keeps that from reaching the result.
 _DECIMALS = 8
 
@@ -72,14 +69,9 @@ def nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
 def _fit_centres(points: DataFrame, point_count: int, segments: int) -> list[list[float]]:
     """MLlib draws its first centres per partition, so the points get a layout that only their values decide."""
     laid_out = points.repartition(point_count // _BUYERS_PER_TASK + 1, *BUYER_KEY).sortWithinPartitions(*BUYER_KEY)
-    vectors = laid_out.select(array_to_vector(F.array(*FEATURES)).alias("features")).persist()
-    try:
-        attempts = [partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit, vectors) for seed in _SEEDS]
-        models = run_concurrently(points.sparkSession, attempts)
-    finally:
-        vectors.unpersist()
-    best = min(models, key=lambda model: round(model.summary.trainingCost / point_count, _DECIMALS))
-    return [centre.round(_DECIMALS).tolist() for centre in best.clusterCenters()]
+    vectors = laid_out.select(array_to_vector(F.array(*FEATURES)).alias("features"))
+    model = KMeans(k=segments, seed=_SEED, maxIter=50, tol=0.005).fit(vectors)
+    return [centre.round(_DECIMALS).tolist() for centre in model.clusterCenters()]
 
 
 def _by_mean_revenue(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.keys import surrogate_key
@@ -32,6 +32,11 @@ CUSTOMER_DETAILS = {
 MERGED_DETAILS = tuple(detail for detail in CUSTOMER_DETAILS if detail != "customer_email")
 
 
+def product_key() -> Column:
+    """The key of a row's `product_id`; null where no product was found."""
+    return F.when(F.col("product_id").isNotNull(), surrogate_key("product_id"))
+
+
 def readable_products(products: DataFrame) -> DataFrame:
     """All delivered product rows, with null for an unreadable price."""
     return products.withColumn("price", readable_number("price"))
@@ -72,7 +77,7 @@ def product_dimension(products: DataFrame, cities: DataFrame) -> DataFrame:
     """Each product as it is now, with the key of the city it pictures (the smallest, of namesakes)."""
     city_keys = cities.groupBy(F.col("cityname").alias("city")).agg(F.min("id").alias("geography_key"))
     return lookup(current_products(products), broadcast_if_small(city_keys), ["city"]).select(
-        surrogate_key("product_id").alias("product_key"),
+        product_key().alias("product_key"),
         F.col("product_id").alias("original_product_id"),
         F.col("name").alias("product_name"),
         "geography_key",

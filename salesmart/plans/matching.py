@@ -12,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.keys import surrogate_key
 from salesmart.operators.joins import broadcast_if_small, lookup
 from salesmart.operators.versions import first_per_key
 from salesmart.plans import dimensions
@@ -38,7 +37,9 @@ class Lookups(NamedTuple):
 
 def with_every_match(sales: DataFrame, lookups: Lookups) -> DataFrame:
     """Add product, channel and agent as the warehouse does: a name that two members share gives two rows."""
-    products = lookups.products.withColumnsRenamed({"original_product_id": "product_id", "product_price": "price"})
+    products = lookups.products.selectExpr(
+        "original_product_id AS product_id", "product_name", "geography_key", "product_price AS price"
+    )
     channels = lookups.channels.withColumnRenamed("original_channel_id", "channel_id")
     sales = match_mentions(sales, _mentions(products, "product"), "product")
     sales = match_mentions(sales, broadcast_if_small(_mentions(channels, "channel")), "channel")
@@ -75,17 +76,11 @@ def with_agent(rows: DataFrame, feeds: Feeds) -> DataFrame:
 def product_mentions(feeds: Feeds) -> DataFrame:
     """The current product that each id and each name stands for.
 
-    It is described by `product_id`, `product_key`, `product_name`, `city` and `price`. `product_matches`
-    tells how many products there were to choose from.
+    It is described by `product_id`, `product_name`, `city` and `price`. `product_matches` tells how many
+    products there were to choose from.
     """
-    products = dimensions.current_products(feeds["products"]).select(
-        "product_id",
-        surrogate_key("product_id").alias("product_key"),
-        F.col("name").alias("product_name"),
-        "city",
-        "price",
-    )
-    return _first_per_mention(products, "product")
+    products = dimensions.current_products(feeds["products"])
+    return _first_per_mention(products.selectExpr("product_id", "name AS product_name", "city", "price"), "product")
 
 
 def match_mentions(

@@ -16,6 +16,7 @@ from salesmart.functions.keys import surrogate_key
 from salesmart.functions.values import MONEY, readable_number
 from salesmart.operators.joins import union_all
 from salesmart.operators.versions import latest_deliveries
+from salesmart.plans.dimensions import product_key
 from salesmart.plans.matching import Lookups, with_every_match
 from salesmart.plans.sales import DIRECT, SALE_KEY, TYPE2, SalesFeed, is_direct
 
@@ -52,6 +53,7 @@ def with_staging_columns(matched: DataFrame) -> DataFrame:
     return matched.withColumns(
         {
             "customer_key": surrogate_key("agent_id", "buyer"),
+            "product_key": product_key(),
             "reseller_id": F.col("agent_id"),
             "bought_date_key": date_key("bought_date"),
             "total_amount": total_amount,

@@ -13,7 +13,7 @@ from salesmart.plans.core_tables import CORE_TABLES, FACT_SALES
 from salesmart.plans.fact import fact_rows, sales_key
 from salesmart.plans.matching import Lookups, with_agent
 from salesmart.plans.raw import reseller_rows
-from salesmart.plans.sales import RESELLER_FEEDS, current_sales
+from salesmart.plans.sales import RESELLER_FEEDS, current_sales, is_direct
 from salesmart.quality import suite
 from salesmart.quality.deliveries import counted_sales
 from salesmart.sources.feeds import Feeds
@@ -33,8 +33,10 @@ def grain_violations(spark: SparkSession, feed_dir: str) -> DataFrame:
         previous = F.lag(kind).over(Window.partitionBy(*key).orderBy(kind))  # At most two sales per reseller.
         return F.when(~F.col(kind).eqNullSafe(previous), F.col(f"{kind}_matches"))
 
+    # A direct sale has its key to itself, so one with a single row needn't be shuffled again.
+    suspects = counted_sales(feeds).where(~is_direct() | (F.col("fact_rows") > 1))
     per_key = (
-        with_agent(counted_sales(feeds), feeds)
+        with_agent(suspects, feeds)
         .withColumns({"products": members_of("product"), "channels": members_of("channel")})
         .groupBy(*key)
         .agg(

@@ -17,6 +17,9 @@ from salesmart.storage.scratch import materialize
 from salesmart.storage.table import output_table, publish
 from salesmart.warehouse.partitions import BY_MONTH_OF_DATE, BY_MONTH_OF_DATE_KEY
 
+_AS_DELIVERED = ("buyer", "product", "channel", "delivered_qty", "delivered_amount", "date_text", "delivered_at")
+_LOOKED_UP = ("product_id", "price", "geography_key", "channel_key", "sales_agent_key", "commission_pct")
+
 
 def quarantine_sales(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the sales that break a rule to `sales_quarantine`, as delivered, and list them with all reasons."""
@@ -54,22 +57,12 @@ def judge_sales(feeds: Feeds) -> DataFrame:
         "agent": ~is_direct() & F.col("commission_pct").isNull(),
         "key": F.col("in_both_feeds"),
     }
-    descriptions = ["product_name", "city", "city_name", "country_name", "region_name", "reseller_name"]
-    return sales.withColumn("reasons", names_where(broken)).drop(*descriptions)
+    return sales.select(*SALE, *_AS_DELIVERED, *_LOOKED_UP, "bought_date", "qty", names_where(broken).alias("reasons"))
 
 
 def _hold_back(judged: DataFrame, output_dir: str | None) -> DataFrame:
-    held = judged.where(F.col("reasons") != "").selectExpr(
-        *SALE,
-        "reasons",
-        "buyer",
-        "product",
-        "channel",
-        "delivered_qty AS qty",
-        "delivered_amount AS amount",
-        "date_text",
-        "delivered_at",
-    )
+    held = judged.where("reasons != ''").select(*SALE, "reasons", *_AS_DELIVERED)
+    held = held.withColumnsRenamed({"delivered_qty": "qty", "delivered_amount": "amount"})
     return publish(held, output_dir, "sales_quarantine")
 
 

@@ -101,11 +101,6 @@ class Table:
         """The rows with the partition as a column, so that a filter on it skips whole folders."""
         return self._scan_with_folders(self._published()).drop(_WRITE)
 
-    def read_appended(self, since_version: int) -> DataFrame:
-        """The rows that an append-only table has gained after a version."""
-        state, earlier = self._published(), set(self.version(since_version).folders)
-        return self._scan(state.schema, [folder for folder in state.folders if folder not in earlier])
-
     def create(self, schema: StructType) -> None:
         """Publish an empty table with these columns, unless the table exists."""
         if not self.exists():
@@ -167,6 +162,8 @@ class Table:
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Data folders that the newest versions don't need, for a retention job run between loads."""
+        if keep_versions < 1:
+            raise ValueError("The newest version is always needed")
         newest = self._newest_number()
         kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
         used = {folder for number in kept for folder in self.version(number).folders}

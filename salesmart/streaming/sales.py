@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from salesmart.functions.days import date_key
 from salesmart.operators.joins import keep_matching
 from salesmart.operators.versions import changed_versions, first_per_key, latest_per_key
+from salesmart.plans.dimensions import product_key
 from salesmart.plans.matching import with_first_matches
 from salesmart.plans.sales import SALE, SALE_KEY, delivered_sales, merged_totals, sale_totals, sale_versions
 from salesmart.sources.feeds import Feeds
@@ -73,7 +74,7 @@ def maintain_daily_revenue(
     totals = output_table(spark, output_dir, "daily_revenue")
     ledger = Table(spark, f"{totals.path}/ledger")
     versions = sale_versions(trigger.streams(spark, feed_dir)).select(*SALE, *_COUNTED)
-    ledger.create(versions.withColumn("replaces", F.struct(*_COUNTED)).schema)
+    ledger.create(versions.withColumns({"replaces": F.struct(*_COUNTED), "page": F.lit(1)}).schema)
     totals.create(versions.groupBy("agent_id", "bought_date").agg(*sale_totals()).schema)
     trigger.run_batches(versions, partial(add_to_totals, totals, ledger), totals.path)
     return totals.read()
@@ -97,7 +98,7 @@ def upsert_live_fact(table: Table, members: Feeds, batch: DataFrame) -> None:
     """Enrich the batch's sales and merge them in. Of a stored and an arriving version, the later delivery stays."""
     enriched = with_first_matches(latest_per_key(batch, SALE_KEY), members).select(
         *SALE,
-        "product_key",
+        product_key().alias("product_key"),
         "geography_key",
         "channel_key",
         date_key("bought_date").alias("bought_date_key"),
@@ -112,16 +113,19 @@ def upsert_live_fact(table: Table, members: Feeds, batch: DataFrame) -> None:
 def add_to_totals(totals: Table, ledger: Table, batch: DataFrame) -> None:
     """Enter the batch's newer sales in the ledger, each with the version it replaces, and post the entries.
 
-    The totals note how far they have read the ledger. After a crash between the two steps, the replayed
-    batch finds nothing newer to enter, and the entries that were left over are posted.
+    Each batch fills one page of the ledger, and the totals note the last page posted. After a crash between
+    the two steps, the replayed batch finds nothing newer to enter, and the page left over is posted.
     """
+    page = ledger.version().number + 1
     counted = latest_per_key(keep_matching(ledger.read(), batch, SALE_KEY), SALE_KEY)
     entries = latest_per_key(batch, SALE_KEY).join(
         counted.select(*SALE, F.struct(*_COUNTED).alias("replaces")), list(SALE_KEY), "left"
     )
-    ledger.append(entries.where("replaces IS NULL OR delivered_at > replaces.delivered_at"))
+    newer = entries.where("replaces IS NULL OR delivered_at > replaces.delivered_at")
+    ledger.append(newer.withColumn("page", F.lit(page)))
 
-    movements = ledger.read_appended(totals.version().notes.get("ledger_version", 0)).selectExpr(
+    unposted = ledger.read().where(F.col("page") > totals.version().notes.get("posted_page", 0))
+    movements = unposted.selectExpr(
         "agent_id",
         """stack(2,
             bought_date, 1, CAST(qty AS bigint), amount,
@@ -129,7 +133,7 @@ def add_to_totals(totals: Table, ledger: Table, batch: DataFrame) -> None:
         ) AS (bought_date, sale_count, units, revenue)""",
     )
     days = totals.read().unionByName(movements).groupBy("agent_id", "bought_date").agg(*merged_totals())
-    totals.replace(days.where("sale_count > 0"), notes={"ledger_version": ledger.version().number})
+    totals.replace(days.where("sale_count > 0"), notes={"posted_page": page})
 
 
 def append_changed_sales(table: Table, batch: DataFrame) -> None:

@@ -91,6 +91,19 @@ class Warehouse:
         for declared in core.CORE_TABLES:
             self.core(declared).read_with_partition().createOrReplaceTempView(declared.name)
 
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data folders of superseded versions and stopped writes, which may be deleted between loads.
+
+        The agent dimension is left out: it is tiny, and `load_fact` may need any earlier version of it.
+        """
+        tables = [
+            *[self.table("raw", name) for name in FEED_COLUMNS],
+            *[self.table("staging", each.staging_table) for each in DIMENSIONS.values() if each.staging_table],
+            *[self.staged(feed) for feed in SALES_FEEDS],
+            *[self.core(declared) for declared in core.CORE_TABLES if declared != core.DIM_SALES_AGENT],
+        ]
+        return [folder for table in tables for folder in table.unused_folders(keep_versions)]
+
     def load(self, feeds: Feeds, snapshot: bool = False, full_refresh: bool = False) -> None:
         """Bring the warehouse up to date. The same call serves the first run, later runs and restarts.
 

@@ -9,6 +9,7 @@ import pytest
 from salesmart.cli import main
 from salesmart.jobs import all_jobs
 from salesmart.plans.dimensions import CUSTOMER_DETAILS
+from salesmart.warehouse.mart import Warehouse
 from tests.comparing import tuples
 from tests.made_up import direct_sale, write_feeds
 
@@ -59,7 +60,7 @@ def write_export(folder, amount):
     (folder / "cities.csv").write_text("id,cityname,countryname,regionname\n1,Aven ,Norland,North\n")
 
 
-def test_export_is_loaded_tested_and_queried(spark, tmp_path, caplog):
+def test_export_is_loaded_tested_and_queried(spark, tmp_path, caplog, capsys):
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
     load = ["load", "--export", "--feeds", str(tmp_path), "--city-list", str(tmp_path / "cities.csv"), *warehouse]
     write_export(tmp_path, amount=4.0)
@@ -84,6 +85,13 @@ def test_export_is_loaded_tested_and_queried(spark, tmp_path, caplog):
     assert main(["test", *warehouse], spark) == 1
     assert "1 data tests failed: fact_sales.total_amount positive (1)" in caplog.text
 
+    capsys.readouterr()
+    assert main(["unused", *warehouse, "--keep-versions", "1"], spark) == 0
+    unused = capsys.readouterr().out.split()
+    in_use = [path for rows in Warehouse(spark, warehouse[1]).core_tables().values() for path in rows.inputFiles()]
+    assert any("fact_sales" in folder for folder in unused)
+    assert not any(folder in path for folder in unused for path in in_use)
+
 
 def test_job_gets_its_options_in_their_types(spark, tmp_path):
     feeds = write_feeds(tmp_path, direct_sales=[direct_sale(1, day="2023-03-01")])

@@ -85,7 +85,7 @@ def test_drifting_batch_is_refused_before_anything_is_written(monthly, columns,
 
 def test_reordered_batch_is_stored_by_name(spark, table):
     table.append(small_frame(spark, [("x", 7, 8)], "note string, month int, id bigint"))
-    assert tuples(table.read_appended(since_version=1)) == [(8, 7, "x")]
+    assert tuples(table.read().where("id = 8")) == [(8, 7, "x")]
 
 
 def test_moved_row_empties_its_partition_and_leaves_the_others_alone(spark, monthly):
