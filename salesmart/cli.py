@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.days import utc
@@ -37,14 +38,14 @@ _OPTION_FORMS = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if the data was refused or failed a test."""
+    """Run one command. The exit status is 1 if an input is missing, is refused or fails a test."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = spark or build_session(options.master, dict(options.conf))
     try:
         options.command(spark, options)
-    except (DataTestError, FileNotFoundError, PrimaryKeyError, SchemaDriftError) as refusal:
+    except (AnalysisException, DataTestError, FileNotFoundError, PrimaryKeyError, SchemaDriftError) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

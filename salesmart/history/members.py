@@ -11,7 +11,7 @@ from salesmart.plans.dimensions import CUSTOMER_DETAILS, PRODUCT_VALUES, current
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.table import Partitioning, Table, output_table, publish
 
-# Closed versions never change again, so a merge neither reads nor rewrites them.
+# Closed versions never change again, so a merge never rewrites them.
 BY_OPEN_OR_CLOSED = Partitioning("is_open", "CAST(is_current AS int)")
 
 

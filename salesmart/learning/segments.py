@@ -21,6 +21,7 @@ FEATURES = {"log_recency": "recency_days", "log_frequency": "frequency", "log_re
 
 _SEED = 1
 _BUYERS_PER_TASK = 100_000
+_FEWEST_TASKS = 4
 # Sums differ in their last bits from run to run; rounding keeps that from reaching the result.
 _DECIMALS = 8
 
@@ -68,7 +69,8 @@ def nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
 
 def _fit_centres(points: DataFrame, point_count: int, segments: int) -> list[list[float]]:
     """MLlib draws its first centres per partition, so the points get a layout that only their values decide."""
-    laid_out = points.repartition(point_count // _BUYERS_PER_TASK + 1, *BUYER_KEY).sortWithinPartitions(*BUYER_KEY)
+    tasks = max(point_count // _BUYERS_PER_TASK, _FEWEST_TASKS)
+    laid_out = points.repartition(tasks, *BUYER_KEY).sortWithinPartitions(*BUYER_KEY)
     vectors = laid_out.select(array_to_vector(F.array(*FEATURES)).alias("features"))
     model = KMeans(k=segments, seed=_SEED, maxIter=50, tol=0.005).fit(vectors)
     return [centre.round(_DECIMALS).tolist() for centre in model.clusterCenters()]

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.hot_keys import SALT, salt_hot_keys, session_splits_hot_keys
+
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
 
 
@@ -16,20 +18,15 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to the `members` with equal `keys` for which `where` holds. Null matches nothing.
 
-    Spark broadcasts the members if it measures them as small. Otherwise both sides are shuffled, and
-    adaptive execution splits a hot key of `rows` over many tasks. It only does so for a join that shares
-    its shuffle with no aggregation or window before or after it, and members have usually just been
-    grouped by the key. Joining on a hash of the keys as well gives the join a shuffle of its own, and
-    a number to sort by instead of long texts.
+    Members are broadcast if they are measured to be small. Otherwise both sides are shuffled, and a hot
+    key of `rows` is split over many tasks: by adaptive execution if the session can, else by salting.
     """
     _require_same_types(rows, members, keys)
-    renamed = {key: f"_member_{key}" for key in keys}
-    ours, theirs = ([f"`{name}`" for name in names] for names in (keys, renamed.values()))
-    same_hash = f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})"
-    same_keys = [f"{left} = {right}" for left, right in zip(ours, theirs, strict=True)]
-    matches = F.expr(" AND ".join([same_hash, *same_keys]))
-    joined = rows.join(members.withColumnsRenamed(renamed), matches if where is None else matches & where, how)
-    return joined.drop(*renamed.values())
+    if session_splits_hot_keys(rows.sparkSession) or rows.isStreaming:
+        return _join(rows, members, keys, how, where)
+    if _is_small(members):
+        return _join(rows, F.broadcast(members), keys, how, where)
+    return _join(*salt_hot_keys(rows, members, keys), [*keys, SALT], how, where).drop(SALT)
 
 
 def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,8 +44,7 @@ def broadcast_if_small(members: DataFrame) -> DataFrame:
 
     A list that has outgrown the limit is returned unmarked and is joined like any other table.
     """
-    size = int(members._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(members) if size <= SMALL_TABLE_BYTES else members
+    return F.broadcast(members) if _is_small(members) else members
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -56,6 +52,27 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _join(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
+    """Join on the keys and on their hash.
+
+    Adaptive execution only splits a join that shares its shuffle with no aggregation or window before or
+    after it, and members have usually just been grouped by the key. The hash gives the join a shuffle of
+    its own, and a number to sort by instead of long texts.
+    """
+    renamed = {key: f"_member_{key}" for key in keys}
+    ours, theirs = ([f"`{name}`" for name in names] for names in (keys, renamed.values()))
+    same_hash = f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})"
+    same_keys = [f"{left} = {right}" for left, right in zip(ours, theirs, strict=True)]
+    matches = F.expr(" AND ".join([same_hash, *same_keys]))
+    joined = rows.join(members.withColumnsRenamed(renamed), matches if where is None else matches & where, how)
+    return joined.drop(*renamed.values())
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """By the planner's estimate, which starts from the sizes of the files. No job runs."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SMALL_TABLE_BYTES
+
+
 def _require_same_types(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> None:
     """Equal numbers of different types hash differently, and would silently fail to match."""
     for key in keys:

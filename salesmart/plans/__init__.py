@@ -1 +1 @@
-"""The mart's data model as lazy DataFrame plans. Nothing in this package writes or starts a job."""
+"""The mart's data model as lazy DataFrame plans. Nothing in this package writes."""

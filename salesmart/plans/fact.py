@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import ColumnOrName
 from salesmart.functions.keys import surrogate_key
 from salesmart.operators.joins import broadcast_if_small, keep_matching, lookup
-from salesmart.plans.matching import Lookups
+from salesmart.plans.matching import Lookups, match_agents
 from salesmart.plans.sales import is_direct, sale_versions
 from salesmart.plans.staging import match_sales, with_staging_columns
 from salesmart.sources.feeds import Feeds
@@ -21,7 +21,8 @@ def sales_key(agent_key: ColumnOrName = "sales_agent_key") -> Column:
 
 def matched_feed_sales(feeds: Feeds) -> DataFrame:
     """The latest rows of all three sales feeds, matched with dimensions built straight from the feeds."""
-    return match_sales(sale_versions(feeds), Lookups.from_feeds(feeds))
+    lookups = Lookups.from_feeds(feeds)
+    return match_agents(match_sales(sale_versions(feeds), lookups), lookups.agents)
 
 
 def with_fact_columns(matched: DataFrame) -> DataFrame:

@@ -36,14 +36,13 @@ class Lookups(NamedTuple):
 
 
 def with_every_match(sales: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add product, channel and agent as the warehouse does: a name that two members share gives two rows."""
+    """Add product and channel as the warehouse does: a name that two members share gives two rows."""
     products = lookups.products.selectExpr(
         "original_product_id AS product_id", "product_name", "geography_key", "product_price AS price"
     )
     channels = lookups.channels.withColumnRenamed("original_channel_id", "channel_id")
     sales = match_mentions(sales, _mentions(products, "product"), "product")
-    sales = match_mentions(sales, broadcast_if_small(_mentions(channels, "channel")), "channel")
-    return _with_agent(sales, lookups.agents)
+    return match_mentions(sales, broadcast_if_small(_mentions(channels, "channel")), "channel")
 
 
 def with_first_matches(sales: DataFrame, feeds: Feeds) -> DataFrame:
@@ -70,7 +69,12 @@ def with_channel(sales: DataFrame, feeds: Feeds) -> DataFrame:
 
 def with_agent(rows: DataFrame, feeds: Feeds) -> DataFrame:
     """Add `sales_agent_key`, `reseller_name` and `commission_pct` by `agent_id`; null if unlisted."""
-    return _with_agent(rows, dimensions.agent_dimension(feeds["resellers"]))
+    return match_agents(rows, dimensions.agent_dimension(feeds["resellers"]))
+
+
+def match_agents(rows: DataFrame, agents: DataFrame) -> DataFrame:
+    """Join rows with an `agent_id` to the agent dimension."""
+    return lookup(rows, broadcast_if_small(agents.withColumnRenamed("original_reseller_id", "agent_id")), ["agent_id"])
 
 
 def product_mentions(feeds: Feeds) -> DataFrame:
@@ -98,7 +102,3 @@ def _mentions(members: DataFrame, kind: str) -> DataFrame:
 def _first_per_mention(members: DataFrame, kind: str) -> DataFrame:
     smallest = [F.expr(f"min_by({name}, {kind}_id) AS {name}") for name in members.columns]
     return _mentions(members, kind).groupBy(kind, "by_id").agg(*smallest, F.count("*").alias(f"{kind}_matches"))
-
-
-def _with_agent(rows: DataFrame, agents: DataFrame) -> DataFrame:
-    return lookup(rows, broadcast_if_small(agents.withColumnRenamed("original_reseller_id", "agent_id")), ["agent_id"])

@@ -17,8 +17,8 @@ from salesmart.functions.values import MONEY, readable_number
 from salesmart.operators.joins import union_all
 from salesmart.operators.versions import latest_deliveries
 from salesmart.plans.dimensions import product_key
-from salesmart.plans.matching import Lookups, with_every_match
-from salesmart.plans.sales import DIRECT, SALE_KEY, TYPE2, SalesFeed, is_direct
+from salesmart.plans.matching import Lookups, match_agents, with_every_match
+from salesmart.plans.sales import DIRECT, SALE_KEY, TYPE2, SalesFeed, conform, is_direct, with_readable_values
 
 COMBINED_COLUMNS = (
     "customer_key",
@@ -44,6 +44,14 @@ def match_sales(versions: DataFrame, lookups: Lookups) -> DataFrame:
     return with_every_match(latest_deliveries(versions, SALE_KEY), lookups)
 
 
+def match_raw_sales(feed: SalesFeed, raw: DataFrame, lookups: Lookups) -> DataFrame:
+    """The same from one feed's raw rows, with the `commission_pct` that only resellers have."""
+    matched = match_sales(with_readable_values(conform(feed, raw, "loaded_timestamp")), lookups)
+    if feed == DIRECT:
+        return matched.withColumn("commission_pct", F.lit(None).cast("double"))
+    return match_agents(matched, lookups.agents)
+
+
 def with_staging_columns(matched: DataFrame) -> DataFrame:
     """Add the keys and measures that the warehouse stores about a matched sale.
 

@@ -114,7 +114,7 @@ def broken_relationships(spark: SparkSession, feed_dir: str) -> DataFrame:
         .agg(F.count("*").alias("row_count"), total_money("amount").alias("revenue"))
     )
     known = _customers(feeds).selectExpr("customer_key AS missing_value", "'customer' AS relation")
-    missing = lookup(named, known, ["missing_value", "relation"], "left_anti")
+    missing = named.join(known, ["missing_value", "relation"], "left_anti")
     return missing.select("relation", "missing_value", "row_count", "revenue")
 
 

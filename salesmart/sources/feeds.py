@@ -80,7 +80,7 @@ class Feeds:
     def verify(self, name: str) -> None:
         """Fail if a declared column is missing or has another type; a plain read would fill in nulls.
 
-        Further columns are ignored, and timestamps stored without a zone are taken as UTC.
+        One file stands for the feed. Further columns are ignored, and timestamps without a zone are UTC.
         """
         if self._is_csv(name):
             return

@@ -16,8 +16,8 @@ from salesmart.plans.core_tables import DeclaredTable
 from salesmart.plans.fact import matched_feed_sales, with_fact_columns
 from salesmart.plans.matching import Lookups
 from salesmart.plans.raw import raw_rows
-from salesmart.plans.sales import DIRECT, TYPE1, TYPE2, SalesFeed
-from salesmart.plans.staging import COMBINED_COLUMNS, with_staging_columns
+from salesmart.plans.sales import DIRECT, SALES_FEEDS, TYPE1, TYPE2, SalesFeed
+from salesmart.plans.staging import combine_staged
 from salesmart.sources.feeds import Feeds
 from salesmart.warehouse.mart import DIMENSIONS, Warehouse
 from salesmart.warehouse.partitions import BY_MONTH_OF_DATE
@@ -95,13 +95,14 @@ def stage_type2_sales(
 
 
 def stage_all_sales(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the staged sales of all three feeds as one table, for tools that can't combine them.
+    """Bring the three staging tables up to date, and store them as one with common names and types.
 
-    The warehouse load doesn't need this copy; it reads the three staging tables as one.
+    This copy is for tools that can't combine them. The warehouse load reads the three tables as one.
     """
-    staged = with_staging_columns(matched_feed_sales(Feeds(spark, feed_dir)))
-    table = Warehouse(spark, output_dir).table("staging", "all_sales")
-    table.replace(staged.withColumnRenamed("delivered_at", "loaded_timestamp").select(*COMBINED_COLUMNS))
+    feeds, warehouse = Feeds(spark, feed_dir), Warehouse(spark, output_dir)
+    staged = run_concurrently(spark, [partial(_stage, feeds, warehouse.root, feed, ()) for feed in SALES_FEEDS])
+    table = warehouse.table("staging", "all_sales")
+    table.replace(combine_staged(dict(zip(SALES_FEEDS, staged, strict=True))).drop("feed"))
     return table.read()
 
 

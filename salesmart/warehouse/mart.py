@@ -25,8 +25,8 @@ from salesmart.plans.dates import date_dimension
 from salesmart.plans.fact import changed_fact_rows, key_staged_rows
 from salesmart.plans.matching import Lookups
 from salesmart.plans.raw import raw_rows
-from salesmart.plans.sales import SALES_FEEDS, SalesFeed, conform, with_readable_values
-from salesmart.plans.staging import combine_staged, match_sales, staging_rows
+from salesmart.plans.sales import SALES_FEEDS, SalesFeed
+from salesmart.plans.staging import combine_staged, match_raw_sales, staging_rows
 from salesmart.sources.feeds import FEED_COLUMNS, Feeds, has_deliveries
 from salesmart.storage.scratch import work_folder
 from salesmart.storage.table import Partitioning, Table
@@ -155,8 +155,7 @@ class Warehouse:
         table = self.staged(feed)
 
         def stage(rows: DataFrame) -> DataFrame:
-            matched = match_sales(with_readable_values(conform(feed, rows, "loaded_timestamp")), lookups)
-            return staging_rows(feed, BY_MONTH_OF_DATE.cluster(matched))
+            return staging_rows(feed, BY_MONTH_OF_DATE.cluster(match_raw_sales(feed, rows, lookups)))
 
         if rebuild or not table.exists():
             notes = {"built_in": table.version().number + 1, "loaded_after": None}

@@ -8,15 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.functions.days import utc
+from salesmart.operators.hot_keys import SALT, salt_hot_keys
 from salesmart.operators.joins import SMALL_TABLE_BYTES, broadcast_if_small, lookup
 from salesmart.operators.versions import latest_deliveries
 from salesmart.plans.core_tables import FACT_SALES
 from salesmart.plans.fact import fact_rows
+from salesmart.plans.matching import Lookups
+from salesmart.plans.raw import raw_rows
 from salesmart.plans.sales import SALES_FEEDS, current_sales
+from salesmart.plans.staging import match_raw_sales, staging_rows
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize
 from salesmart.storage.table import Partitioning, Table
 from salesmart.streaming.runner import AVAILABLE_NOW
+from salesmart.warehouse.layers import load_fact_sales
+from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "20",
@@ -65,6 +71,24 @@ def test_hot_group_of_copies_is_split_when_it_has_to_be_kept(hot_rows, final_pla
     assert "skew=true" in final_plan(latest_deliveries(materialize(copies.union(older), "copies"), ["key"]))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salted_lookup_returns_what_a_plain_join_does(spark, hot_rows, configure, monkeypatch, final_plan, how):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    monkeypatch.setattr("salesmart.operators.joins.SMALL_TABLE_BYTES", 0)
+    rows = hot_rows.selectExpr("IF(key % 7 = 1, NULL, key) AS key", "payload")
+    listed = spark.range(20_002).selectExpr("nullif(id % 20000, 5) AS key", "id AS member")
+    joined = lookup(rows, listed, ["key"], how)
+    assert SALT in final_plan(joined)
+    assert_same_rows(joined, rows.join(listed, "key", how))
+
+
+def test_salt_parts_identical_copies_and_repeats_only_their_member(spark, hot_rows):
+    rows, listed = salt_hot_keys(hot_rows.select("key"), spark.range(100).toDF("key"), ["key"])
+    largest_group = rows.groupBy("key", SALT).count().agg(F.max("count")).first()[0]
+    assert largest_group < 60_000 / 10
+    assert tuples(listed.groupBy("key").count().where("count > 1")) == [(0, 7)]
+
+
 def test_hot_partition_is_written_by_several_tasks(spark, hot_rows, tmp_path):
     table = Table(spark, str(tmp_path), Partitioning("part", "key % 5"))
     table.replace(hot_rows)
@@ -79,6 +103,12 @@ def test_hot_key_is_split_inside_a_streaming_batch(spark, hot_rows, final_plan,
     assert "skew=true" in plans[0]
 
 
+def test_fact_is_the_same_with_every_lookup_salted(spark, odd_feeds, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr("salesmart.operators.joins.SMALL_TABLE_BYTES", 0)
+    assert_matches_sql(load_fact_sales(spark, odd_feeds), odd_feeds, "fact_rows")
+
+
 def test_list_is_broadcast_only_while_it_is_small(spark, hot_rows, final_plan):
     def plan_with(member_count):
         return final_plan(lookup(hot_rows, broadcast_if_small(spark.range(member_count).toDF("key")), ["key"]))
@@ -100,6 +130,13 @@ def test_cutoff_reaches_the_scan(spark, small_feeds, final_plan):
     assert len(re.findall(r"PushedFilters: .*LessThan\(delivered_at", plan)) == len(SALES_FEEDS)
 
 
+@pytest.mark.parametrize("feed", SALES_FEEDS, ids=lambda feed: feed.label)
+def test_no_constant_key_turns_a_staging_lookup_into_a_nested_loop(spark, small_feeds, final_plan, feed):
+    feeds = Feeds(spark, small_feeds)
+    matched = match_raw_sales(feed, raw_rows(feeds, feed.source), Lookups.from_feeds(feeds))
+    assert not re.search("CartesianProduct|NestedLoop", final_plan(staging_rows(feed, matched)))
+
+
 def test_fact_stays_in_the_jvm_and_broadcasts_only_the_short_lists(spark, small_feeds, final_plan):
     plan = final_plan(FACT_SALES.select_from(fact_rows(Feeds(spark, small_feeds))))
     assert plan.count("BroadcastHashJoin") == len(["channels", "cities", "agents"])
