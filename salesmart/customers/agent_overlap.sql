@@ -1,3 +1,4 @@
+-- The emails that each two agents have in common.
 WITH given AS (
     SELECT 0::BIGINT AS agent, lower(trim(email, ' ')) AS email FROM direct_customers
     UNION

@@ -1,3 +1,4 @@
+-- The buyers of each monthly cohort who are active in later months.
 WITH sales AS (
     SELECT *, if(agent_id = 0, 'direct', 'reseller') AS route, min(bought_month) OVER same_buyer AS cohort_month,
         date_diff('month', min(bought_date) OVER same_buyer, bought_date)::INT AS months_since

@@ -1,3 +1,4 @@
+-- Each identified buyer's whole purchase history.
 WITH sales AS (
     SELECT *, bought_date - lag(bought_date) OVER (PARTITION BY agent_id, buyer ORDER BY bought_date) AS gap,
         count(channel_name) OVER (PARTITION BY agent_id, buyer, channel_name) AS channel_sales

@@ -1,3 +1,4 @@
+-- Recency, frequency and spend scores at the start of 2025.
 WITH buyers AS (
     SELECT agent_id, buyer, (DATE '2025-01-01' - max(bought_date))::INT AS recency_days,
         count(DISTINCT bought_date) AS frequency, coalesce(sum(amount), 0) AS revenue

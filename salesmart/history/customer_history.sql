@@ -1,3 +1,4 @@
+-- Every version of each direct customer.
 WITH deliveries AS (
     SELECT DISTINCT *, [first_name, last_name, email, phone_number, address, city, country, postal_code] AS details
     FROM direct_customers

@@ -1,3 +1,4 @@
+-- Units and revenue in the 28 days before and from each price change.
 WITH changes AS (
     SELECT product_id, delivered_at AS changed_at, money_price AS new_price,
         lag(money_price) OVER (PARTITION BY product_id ORDER BY delivered_at) AS old_price

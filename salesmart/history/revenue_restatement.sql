@@ -1,3 +1,4 @@
+-- Each month's sales as known at its close and as they are now.
 WITH versions AS (
     SELECT DISTINCT feed, agent_id, transaction_id, bought_month, amount, delivered_at,
         timezone('UTC', date_trunc('month', bought_date)::TIMESTAMP + INTERVAL '1 month 5 days') AS closed_at
@@ -13,7 +14,8 @@ WITH versions AS (
     UNION ALL
     SELECT feed, bought_month, amount, false FROM (${current_sales}) WHERE bought_month IS NOT NULL
 )
-SELECT feed, bought_month, count(*) FILTER (reported) AS reported_sales, count(*) FILTER (NOT reported) AS current_sales,
+SELECT feed, bought_month, count(*) FILTER (reported) AS reported_sales,
+    count(*) FILTER (NOT reported) AS current_sales,
     coalesce(sum(amount) FILTER (reported), 0) AS reported_revenue,
     coalesce(sum(amount) FILTER (NOT reported), 0) AS current_revenue,
     current_revenue - reported_revenue AS restated_by

@@ -1,3 +1,4 @@
+-- Each sale with the list price of its day.
 WITH sales AS (
     SELECT *, timezone('UTC', (bought_date + 1)::TIMESTAMP) AS day_end
     FROM (${described_sales}) WHERE bought_date IS NOT NULL AND product_id IS NOT NULL

@@ -1,3 +1,4 @@
+-- The sales that are new or different since July 2024.
 SELECT feed, agent_id, transaction_id, if(o.delivered_at IS NULL, 'insert', 'update') AS change,
     CASE WHEN change = 'update' THEN array_to_string(list_where(
         ['date', 'qty', 'amount', 'product', 'channel', 'buyer'],

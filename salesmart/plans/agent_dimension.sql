@@ -1,3 +1,4 @@
+-- Each reseller's latest row, and the direct agent.
 WITH agents AS (
     SELECT reseller_id, reseller_name, commission_pct FROM (${reseller_deliveries})
     QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY reseller_id)

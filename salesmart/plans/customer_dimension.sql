@@ -1,3 +1,4 @@
+-- The resellers' buyers and the direct customers.
 SELECT customer_key, NULL::BIGINT AS original_customer_id, * EXCLUDE (customer_key, first_seen, last_seen)
 FROM (${reseller_customers})
 UNION ALL

@@ -1,3 +1,4 @@
+-- The names that several members share, and who looks them up.
 WITH sales AS (FROM (${current_sales}) WHERE feed != 'direct'), items AS (${current_products}), members AS (
     SELECT 'product' AS lookup_name, name FROM items
     UNION ALL SELECT 'channel', channel_name FROM channels

@@ -1,3 +1,4 @@
+-- The dimension members that fail a value test.
 WITH names AS (
     SELECT *, unnest(['not_null', 'unique', 'accepted_values']) AS test_name,
         unnest([channel_name IS NULL, namesakes > 1, channel_name NOT IN ('in-store', 'web', 'mobile app')]) AS fails

@@ -1,3 +1,4 @@
+-- The customers, dates and resellers that fact rows name in vain.
 WITH fact AS (${matched_sales}), orphans AS (
     SELECT 'customer' AS relation, customer_key AS missing_value, amount
     FROM fact ANTI JOIN (${customer_dimension}) USING (customer_key)

@@ -1,3 +1,4 @@
+-- What each delivery inserts, changes and repeats.
 WITH delivered AS (
     SELECT 'direct' AS feed, 0 AS agent_id, transaction_id, delivered_at,
         to_json(struct_update(s, delivered_at := NULL))::VARCHAR AS content

@@ -1,3 +1,4 @@
+-- How late and how regularly each agent delivers.
 WITH firsts AS (
     SELECT *, (timezone('UTC', delivered_at)::DATE - bought_date)::INT AS days
     FROM (${sale_versions})
@@ -9,7 +10,8 @@ WITH firsts AS (
     FROM firsts GROUP BY ALL
 ), gaps AS (
     SELECT *, epoch_us(delivered_at) - epoch_us(lag(delivered_at) OVER in_time) AS gap
-    FROM (${delivered_sales}) WINDOW in_time AS (PARTITION BY feed, agent_id ORDER BY delivered_at)
+    FROM (SELECT DISTINCT feed, agent_id, delivered_at FROM (${delivered_sales}))
+    WINDOW in_time AS (PARTITION BY feed, agent_id ORDER BY delivered_at)
 )
 FROM lags JOIN (
     SELECT feed, agent_id, max(delivered_at) AS last_delivery, max(gap) // 3600000000 AS longest_gap_hours

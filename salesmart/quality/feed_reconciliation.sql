@@ -1,3 +1,4 @@
+-- Delivered rows, sales and fact rows per feed and agent.
 WITH delivered AS (
     SELECT feed, agent_id, count(*) AS delivered_rows, count(*) FILTER (age > 1) AS superseded_rows
     FROM (

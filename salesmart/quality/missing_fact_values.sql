@@ -1,3 +1,4 @@
+-- The fact rows that lack a required value.
 WITH judged AS (
     SELECT *, list_where(
         ['bought_date_key', 'channel_key', 'customer_key', 'geography_key', 'product_key', 'qty', 'sales_key',
@@ -6,6 +7,7 @@ WITH judged AS (
             product_key IS NULL, qty IS NULL, sales_key IS NULL, total_amount IS NULL]) AS gaps
     FROM (${fact_rows})
 )
-SELECT sales_key, sales_agent_key, transaction_id, array_to_string(gaps, ',') AS missing, len(gaps)::INT AS missing_count
+SELECT sales_key, sales_agent_key, transaction_id, array_to_string(gaps, ',') AS missing,
+    len(gaps)::INT AS missing_count
 FROM judged
 WHERE len(gaps) > 0

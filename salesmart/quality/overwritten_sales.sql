@@ -1,3 +1,4 @@
+-- The reseller sales that an upsert by transaction id alone keeps and loses.
 WITH sales AS (FROM (${current_sales}) WHERE feed != 'direct'), judged AS (
     SELECT *, EXISTS (
         FROM sales later

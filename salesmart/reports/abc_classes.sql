@@ -1,3 +1,4 @@
+-- Products classed by their cumulative share of revenue.
 WITH sold AS (
     SELECT product_id, count(feed) AS sale_count, coalesce(sum(amount), 0) AS revenue
     FROM (SELECT DISTINCT product_id FROM products) LEFT JOIN (${described_sales}) USING (product_id)

@@ -1,3 +1,4 @@
+-- Monthly revenue per feed, with a column per channel.
 SELECT feed, bought_month,
     coalesce(sum(amount) FILTER (channel_name = 'in-store'), 0) AS in_store,
     coalesce(sum(amount) FILTER (channel_name = 'web'), 0) AS web,

@@ -1,5 +1,7 @@
+-- A gapless daily series per agent.
 WITH sales AS (FROM (${current_sales}) WHERE in_calendar), days AS (
-    SELECT agent_id, unnest((SELECT generate_series(min(bought_date), max(bought_date), INTERVAL 1 DAY) FROM sales))::DATE
+    SELECT agent_id,
+        unnest((SELECT generate_series(min(bought_date), max(bought_date), INTERVAL 1 DAY) FROM sales))::DATE
         AS date_value
     FROM (SELECT DISTINCT agent_id FROM sales)
 ), totals AS (

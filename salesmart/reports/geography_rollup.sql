@@ -1,3 +1,4 @@
+-- Sales per city, country and region, and in total.
 WITH places AS (
     SELECT (3 - bit_count(grouping(region_name, country_name, geography_key)))::INT AS level,
         region_name, country_name, geography_key, [region_name, country_name, geography_key::VARCHAR] AS path,
@@ -8,4 +9,5 @@ WITH places AS (
 )
 SELECT p.* EXCLUDE (path), p.revenue::DOUBLE / nullif(above.revenue, 0)::DOUBLE AS share_of_parent
 FROM places p
-LEFT JOIN places above ON above.level = p.level - 1 AND above.path[:above.level] IS NOT DISTINCT FROM p.path[:p.level - 1]
+LEFT JOIN places above ON above.level = p.level - 1 AND above.path[:above.level] IS NOT DISTINCT
+FROM p.path[:p.level - 1]

@@ -1,3 +1,4 @@
+-- Totals by every combination of quarter, agent and channel.
 SELECT grouping(quarter_key, agent_id, channel_name)::INT AS level, quarter_key, agent_id, channel_name,
     count(*) AS sale_count, coalesce(sum(qty), 0)::BIGINT AS units, coalesce(sum(amount), 0) AS revenue,
     count(DISTINCT customer_key) FILTER (identified) AS buyers

@@ -1,3 +1,4 @@
+-- The ten best-selling products per pictured country and year.
 WITH sold AS (
     SELECT year(bought_date)::INT AS year_key, country_name, product_id, product_name,
         coalesce(sum(amount), 0) AS revenue, coalesce(sum(qty), 0)::BIGINT AS units

@@ -1,3 +1,4 @@
+-- Weekly revenue per channel against the year before.
 WITH weeks AS (
     SELECT strftime(bought_date, '%G%V')::BIGINT AS week_key, channel_name,
         date_trunc('week', bought_date)::DATE AS first_day_of_week, count(*) AS sale_count,

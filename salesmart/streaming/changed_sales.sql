@@ -1,3 +1,4 @@
+-- The direct sales deliveries that start a new version.
 WITH deliveries AS (
     SELECT DISTINCT *, (customer_id, product_id, amount, qty, channel_id, bought_date) AS content FROM direct_sales
 ), changes AS (

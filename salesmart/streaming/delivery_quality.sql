@@ -1,3 +1,4 @@
+-- Bad and late rows per feed over a week that slides by the day.
 WITH judged AS (
     SELECT feed, timezone('UTC', delivered_at)::DATE AS delivered_on, unnest(range(7))::INT AS back,
         bought_date IS NULL AS bad_date, (unrounded_amount > 0) IS NOT TRUE AS bad_amount,

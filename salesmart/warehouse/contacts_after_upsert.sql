@@ -1,3 +1,4 @@
+-- The customer rows left when those from 2024 on replace earlier ones by email.
 SELECT customer_id, email, last_name, city, delivered_at
 FROM direct_customers
 QUALIFY email IS NULL

@@ -1,3 +1,4 @@
+-- The fact keys whose rows differ between three incremental loads and a rebuild.
 WITH incremental AS (SELECT sales_key, list(f ORDER BY f) AS found FROM (${fact_after_three_loads}) f GROUP BY ALL),
 refreshed AS (
     SELECT sales_key, list(f ORDER BY f) AS found

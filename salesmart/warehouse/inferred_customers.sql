@@ -1,3 +1,4 @@
+-- The customers whom direct sales name but who were never delivered.
 SELECT customer_key, buyer::BIGINT AS original_customer_id, agent_id AS sales_agent_key, count(*) AS sale_count,
     coalesce(sum(amount), 0) AS revenue, min(delivered_at) AS first_seen
 FROM (${current_sales})

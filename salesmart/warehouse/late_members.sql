@@ -1,5 +1,7 @@
+-- The sales delivered before their product, reseller or customer.
 WITH members AS (
-    SELECT 'product' AS dimension_name, product_id AS member_id, min(delivered_at) AS known_at FROM products GROUP BY ALL
+    SELECT 'product' AS dimension_name, product_id AS member_id, min(delivered_at) AS known_at
+    FROM products GROUP BY ALL
     UNION ALL
     SELECT 'reseller', reseller_id::VARCHAR, min(delivered_at) FROM resellers GROUP BY ALL
     UNION ALL

@@ -1,3 +1,4 @@
+-- Each month's current sales, and how many have moved in or out since July 2024.
 WITH sales AS (
     SELECT n.bought_month, n.amount, o.bought_month AS old_month,
         o.delivered_at IS NOT NULL AND o.bought_month IS DISTINCT FROM n.bought_month AS moved

@@ -1,3 +1,4 @@
+-- The months of a table stored before July 2024, once its second quarter is restated.
 WITH stored AS (${sales_before_july}), restated AS (
     SELECT n.* FROM (${current_sales}) n LEFT JOIN stored o USING (feed, agent_id, transaction_id)
     WHERE n.bought_month BETWEEN 202404 AND 202406 OR o.bought_month BETWEEN 202404 AND 202406
