@@ -1,7 +1,7 @@
-"""Item-to-item recommendations for direct customers.
+"""Recommendations for direct customers, from association rules between products.
 
-Products are related if they follow one another closely in customers' histories. That takes a few pairs
-per purchase instead of all pairs per customer, and no customer is ever scored against the catalogue.
+A rule says how often one product is bought shortly before or after another. Learning the rules takes a few
+pairs per purchase instead of all pairs per customer, and no customer is ever scored against the catalogue.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize
 from salesmart.storage.table import publish
 
-# A purchase is paired with this many that follow it.
+# Two purchases are close if they are at most this many steps apart in a customer's history.
 _REACH = 4
 # Histories longer than this are split into several, so that no window grows with the catalogue.
 _HISTORY_LENGTH = 1000
@@ -35,12 +35,12 @@ def recommend_products(
     output_dir: str | None = None,
     before: date = date(2024, 7, 1),
     count: int = 5,
-    neighbours: int = 15,
+    min_confidence: float = 0.015,
 ) -> DataFrame:
     """Write `recommendations`: for each direct customer, `count` products that they haven't bought yet.
 
-    Only sales dated `before` are used. Each product bought votes for its closest `neighbours`, and best
-    sellers fill the remaining places.
+    Only sales dated `before` are used. Each product bought votes through all its rules that reach
+    `min_confidence`, and best sellers fill the remaining places.
     """
     feeds = Feeds(spark, feed_dir)
     bought = (
@@ -58,8 +58,8 @@ def recommend_products(
     owned = lookup(lookup(bought, catalogue, ["product_id"], "inner"), sizes, ["customer_id"], "inner")
     owned = materialize(owned.drop("product_id"), "owned")
 
-    votes = lookup(owned, _related_items(owned, neighbours), ["item"], "inner").selectExpr(
-        "customer_id", "related AS item", "affinity div history_size AS votes", "false AS is_owned"
+    votes = lookup(owned, _rules(owned, min_confidence), ["item"], "inner").selectExpr(
+        "customer_id", "related AS item", "confidence div history_size AS votes", "false AS is_owned"
     )
     already = owned.selectExpr("customer_id", "item", "0 AS votes", "true AS is_owned")
     offers = (
@@ -75,8 +75,11 @@ def recommend_products(
     return publish(recommended, output_dir, "recommendations")
 
 
-def _related_items(owned: DataFrame, neighbours: int) -> DataFrame:
-    """Each item's closest others; `affinity` is the share of the item's pairs that lead to the other."""
+def _rules(owned: DataFrame, min_confidence: float) -> DataFrame:
+    """Each `item` and `related` item whose `confidence`, their share of the item's pairs, is high enough.
+
+    An item's shares add up to less than 1, so it has fewer than 1 / `min_confidence` rules.
+    """
     part = F.pmod(F.xxhash64("item"), F.ceil(F.col("history_size") / _HISTORY_LENGTH))
     history = Window.partitionBy("customer_id", part).orderBy("first_bought", "item")
     pairs = (
@@ -88,8 +91,10 @@ def _related_items(owned: DataFrame, neighbours: int) -> DataFrame:
         .count()
     )
     totals = pairs.groupBy("item").agg(F.sum("count").alias("total"))
-    closest = top_per_key(pairs, ["item"], [F.desc("count"), "related"], neighbours).join(totals, "item")
-    return closest.selectExpr("item", "related", f"count * {_UNIT} div (total + {_SHRINKAGE}) AS affinity")
+    rules = lookup(pairs, totals, ["item"], "inner").selectExpr(
+        "item", "related", f"count * {_UNIT} div (total + {_SHRINKAGE}) AS confidence"
+    )
+    return rules.where(F.col("confidence") >= min_confidence * _UNIT)
 
 
 def _best_sellers(owned: DataFrame, count: int) -> DataFrame:
