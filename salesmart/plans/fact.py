@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import ColumnOrName
 from salesmart.functions.keys import surrogate_key
 from salesmart.operators.joins import broadcast_if_small, keep_matching, lookup
+from salesmart.operators.pruning import within_id_ranges
+from salesmart.plans.dimensions import DIRECT_AGENT
 from salesmart.plans.matching import Lookups, match_agents
 from salesmart.plans.sales import is_direct, sale_versions
 from salesmart.plans.staging import match_sales, with_staging_columns
@@ -54,3 +56,9 @@ def changed_fact_rows(rows: DataFrame, is_new: Column, agents_before: DataFrame,
     listed_and_unlisted_key = F.explode(F.array(sales_key("reseller_id"), sales_key(F.lit(None))))
     changed_keys = resold.where(is_new).select("sales_key").union(relisted.select(listed_and_unlisted_key))
     return rows.where(is_direct() & is_new).unionByName(keep_matching(resold, changed_keys, ["sales_key"]))
+
+
+def may_be_replaced(new_rows: DataFrame) -> Column:
+    """Whether `changed_fact_rows` can have a stored row's key. Direct sales far from the new ones are safe."""
+    is_resold = ~F.col("sales_agent_key").eqNullSafe(DIRECT_AGENT)
+    return is_resold | within_id_ranges(new_rows.where(is_direct()), "transaction_id")

@@ -140,8 +140,12 @@ def _change_log(feed: SalesFeed, rows: DataFrame) -> DataFrame:
     # Nested fields are compared one by one, so a missing record equals one of nothing but nulls.
     flat = rows.select(*[F.col(name).alias(name.replace(".", "_")) for name in leaf_types(rows.schema)])
     content = F.struct(*[name for name in flat.columns if name not in (*feed.keys, "delivered_at")])
-    previous = F.lag(content).over(Window.partitionBy(*feed.keys).orderBy("delivered_at"))
-    versions = flat.groupBy(*flat.columns).count().withColumn("same_as_before", content == previous)
+    previous = F.lag("content").over(Window.partitionBy(*feed.keys).orderBy("delivered_at"))
+    versions = (
+        flat.groupBy(*flat.columns)
+        .agg(F.count("*").alias("count"), content.alias("content"))
+        .withColumn("same_as_before", F.col("content") == previous)
+    )
     return versions.groupBy(F.lit(feed.label).alias("feed"), "delivered_at").agg(
         F.sum("count").alias("row_count"),
         F.sum(F.col("count") - 1).alias("copy_rows"),

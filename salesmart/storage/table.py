@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from typing import TypeVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -69,7 +69,8 @@ class Table:
     """A stored table that can be replaced, appended to, upserted or merged into.
 
     Writes take `notes` to add to those of the previous version. They shuffle the rows of a partitioned
-    table by partition first, unless the caller says that they are `clustered` already.
+    table by partition first, unless the caller says that they are `clustered` already. `search_where` is
+    a condition known to hold for all stored rows with one of a batch's keys; it speeds up finding them.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
@@ -131,7 +132,12 @@ class Table:
         self._publish(base, schema, self._write(batch), notes=notes)
 
     def upsert(
-        self, batch: DataFrame, keys: Sequence[str], notes: Mapping | None = None, clustered: bool = False
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        search_where: Column | None = None,
+        notes: Mapping | None = None,
+        clustered: bool = False,
     ) -> None:
         """Remove the stored rows whose key occurs in the batch, then add the whole batch.
 
@@ -143,19 +149,25 @@ class Table:
         written, touched = self._write(batch, clustered), []
         if written and base.folders:
             incoming = self._scan(schema, written)
-            touched = self._folders_holding(base, incoming, keys)
+            touched = self._folders_holding(base, incoming, keys, search_where)
             if touched:
                 written += self._write(remove_matching(self._scan(schema, touched), incoming, keys))
         self._publish(base, schema, written, dropped=touched, notes=notes)
 
-    def merge(self, batch: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        search_where: Column | None = None,
+    ) -> None:
         """Upsert into a table with one row per key, where the stored row has a say too.
 
         `combine` reduces rows to one per key. It gets the batch together with the folders that hold its keys.
         """
         base = self.version()
         schema = self._schema_for(base, batch)
-        touched = self._folders_holding(base, batch, keys)
+        touched = self._folders_holding(base, batch, keys, search_where)
         merged = combine(self._scan(schema, touched).unionByName(batch))
         require_columns(schema, merged.schema, f"Merged rows for {self.path}")
         self._publish(base, schema, self._write(merged), dropped=touched)
@@ -202,11 +214,13 @@ class Table:
         names = files.list_names(self.spark, self._data_path(write))
         return [f"{write}/{name}" for name in names if name.startswith(f"{self.partitioning.name}=")]
 
-    def _folders_holding(self, base: Version, batch: DataFrame, keys: Sequence[str]) -> list[str]:
+    def _folders_holding(self, base: Version, batch: DataFrame, keys: Sequence[str], where: Column | None) -> list[str]:
         """Scan the key columns alone. The answer has at most one row per folder of the version."""
         if not base.folders:
             return []
-        places = keep_matching(self._scan_with_folders(base), batch, keys).drop(*base.schema.names).distinct()
+        stored = self._scan_with_folders(base)
+        matches = keep_matching(stored if where is None else stored.where(where), batch, keys)
+        places = matches.drop(*base.schema.names).distinct()
         return [
             "/".join([f"{_WRITE}={write}", *(self.partitioning.folder(value) for value in partition)])
             for write, *partition in places.collect()

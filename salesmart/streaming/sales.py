@@ -2,7 +2,7 @@
 
 A correction may come months late, so no watermark could ever let go of a sale. What is known about
 each sale therefore lives in a stored table, not in executor state. Every batch step compares the batch
-with that table, which also makes it harmless to apply a batch twice after a crash.
+with the stored sales in its range of ids, which also makes it harmless to apply a batch twice after a crash.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from salesmart.functions.days import date_key
 from salesmart.operators.joins import keep_matching
+from salesmart.operators.pruning import within_id_ranges
 from salesmart.operators.versions import changed_versions, first_per_key, latest_per_key
 from salesmart.plans.dimensions import product_key
 from salesmart.plans.matching import with_first_matches
@@ -107,7 +108,8 @@ def upsert_live_fact(table: Table, members: Feeds, batch: DataFrame) -> None:
         (F.col("commission_pct") * F.col("amount").cast("double")).alias("commissionpaid"),
         F.col("delivered_at").alias("loaded_timestamp"),
     )
-    table.merge(enriched, SALE_KEY, lambda rows: first_per_key(rows, SALE_KEY, [F.desc("loaded_timestamp")]))
+    newest = partial(first_per_key, keys=SALE_KEY, order=[F.desc("loaded_timestamp")])
+    table.merge(enriched, SALE_KEY, newest, search_where=within_id_ranges(batch, "transaction_id", "agent_id"))
 
 
 def add_to_totals(totals: Table, ledger: Table, batch: DataFrame) -> None:
@@ -117,7 +119,8 @@ def add_to_totals(totals: Table, ledger: Table, batch: DataFrame) -> None:
     the two steps, the replayed batch finds nothing newer to enter, and the page left over is posted.
     """
     page = ledger.version().number + 1
-    counted = latest_per_key(keep_matching(ledger.read(), batch, SALE_KEY), SALE_KEY)
+    nearby = ledger.read().where(within_id_ranges(batch, "transaction_id", "agent_id"))
+    counted = latest_per_key(keep_matching(nearby, batch, SALE_KEY), SALE_KEY)
     entries = latest_per_key(batch, SALE_KEY).join(
         counted.select(*SALE, F.struct(*_COUNTED).alias("replaces")), list(SALE_KEY), "left"
     )
@@ -138,6 +141,6 @@ def add_to_totals(totals: Table, ledger: Table, batch: DataFrame) -> None:
 
 def append_changed_sales(table: Table, batch: DataFrame) -> None:
     """Append the batch's deliveries that start a new version of their sale."""
-    known = table.read()
+    known = table.read().where(within_id_ranges(batch, "transaction_id"))
     versions = changed_versions(batch, ["transaction_id"], _DIRECT_VALUES, known)
     table.append(versions.where("is_new").select(*known.columns))

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from salesmart.concurrency import run_concurrently
 from salesmart.functions.days import utc
+from salesmart.operators.pruning import within_id_ranges
 from salesmart.operators.versions import high_water_mark, is_after
 from salesmart.plans import core_tables as core
 from salesmart.plans import dimensions
 from salesmart.plans.core_tables import DeclaredTable
 from salesmart.plans.dates import date_dimension
-from salesmart.plans.fact import changed_fact_rows, key_staged_rows
+from salesmart.plans.fact import changed_fact_rows, key_staged_rows, may_be_replaced
 from salesmart.plans.matching import Lookups
 from salesmart.plans.raw import raw_rows
 from salesmart.plans.sales import SALES_FEEDS, SalesFeed
@@ -165,7 +166,9 @@ class Warehouse:
         mark = high_water_mark(table.read(), "loaded_timestamp")
         new_rows = raw.where(is_after("loaded_timestamp", mark))
         if not new_rows.isEmpty():
-            table.upsert(stage(new_rows), feed.keys, notes={"loaded_after": mark and mark.isoformat()}, clustered=True)
+            nearby = within_id_ranges(new_rows, *feed.keys)
+            notes = {"loaded_after": mark and mark.isoformat()}
+            table.upsert(stage(new_rows), feed.keys, search_where=nearby, notes=notes, clustered=True)
             log.info("Staged the rows of %s loaded after %s", feed.source, mark)
 
     def load_fact(self) -> None:
@@ -193,7 +196,8 @@ class Warehouse:
         else:
             is_new = self._staged_since(loaded["staging_versions"])
             batch = changed_fact_rows(rows, is_new, agent_table.read(loaded["agents_version"]), agents)
-            fact.upsert(core.FACT_SALES.select_from(batch), [core.FACT_SALES.key], notes=sources)
+            nearby = may_be_replaced(rows.where(is_new))
+            fact.upsert(core.FACT_SALES.select_from(batch), [core.FACT_SALES.key], search_where=nearby, notes=sources)
         log.info("Published %s from staging versions %s", core.FACT_SALES.name, sources["staging_versions"])
 
     def _stage_dimension(self, dimension: Dimension) -> DataFrame:

@@ -14,6 +14,7 @@ from salesmart.operators.as_of import daily_periods
 from salesmart.operators.components import connected_components
 from salesmart.operators.joins import keep_matching, lookup, remove_matching
 from salesmart.operators.ordered import running_totals, with_previous
+from salesmart.operators.pruning import within_id_ranges
 from salesmart.operators.similarity import join_similar
 from salesmart.operators.versions import changed_versions, high_water_mark, is_after, latest_deliveries, latest_per_key
 from salesmart.storage.scratch import small_frame
@@ -64,6 +65,19 @@ def test_high_water_mark_is_strict_and_absent_without_rows(spark):
     assert [rows.where(is_after("delivered_at", mark)).count() for mark in (None, JAN, FEB)] == [2, 1, 0]
 
 
+def test_id_ranges_keep_every_row_a_batch_could_match(spark):
+    def kept(batch_rows, *numbered_per):
+        batch = small_frame(spark, batch_rows, "agent bigint, id bigint")
+        return tuples(stored.where(within_id_ranges(batch, "id", *numbered_per)))
+
+    rows = [(agent, number) for agent in (-1, 7) for number in (-(2**63), 1, 2, 3, 2**63 - 1)]
+    stored = small_frame(spark, rows, "agent bigint, id bigint")
+    assert kept([(7, 1), (7, 3), (-1, -(2**63)), (None, 2), (7, None)], "agent") == [rows[0], (7, 1), (7, 2), (7, 3)]
+    assert kept([(7, 2)]) == [(-1, 2), (7, 2)]
+    assert kept([]) == kept([], "agent") == []
+    assert kept([(agent, 1) for agent in range(500)], "agent") == rows
+
+
 def test_daily_periods_cover_all_time_with_each_days_last_value(spark):
     rows = [(1, "z", JAN), (1, "a", utc("2024-01-01T23:59")), (1, "a", FEB), (1, None, MAR)]
     periods = daily_periods(small_frame(spark, rows, DELIVERIES), "id", "value")

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from salesmart.functions.days import utc
 from salesmart.operators.hot_keys import SALT, salt_hot_keys
 from salesmart.operators.joins import SMALL_TABLE_BYTES, broadcast_if_small, lookup
+from salesmart.operators.pruning import within_id_ranges
 from salesmart.operators.versions import latest_deliveries
 from salesmart.plans.core_tables import FACT_SALES
 from salesmart.plans.fact import fact_rows
 from salesmart.plans.matching import Lookups
 from salesmart.plans.raw import raw_rows
-from salesmart.plans.sales import SALES_FEEDS, current_sales
+from salesmart.plans.sales import SALES_FEEDS, TYPE1, current_sales
 from salesmart.plans.staging import match_raw_sales, staging_rows
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize
@@ -125,6 +126,13 @@ def test_current_sales_drop_copies_before_their_one_shuffle_and_prune_columns(sp
     assert "amount" not in plan
 
 
+def test_id_ranges_of_many_agents_reach_the_scan(spark, small_feeds, final_plan):
+    batch = spark.range(2050, 2150).selectExpr("id AS reseller_id", "1L AS transaction_id")
+    stored = Feeds(spark, small_feeds)[TYPE1.source]
+    plan = final_plan(stored.where(within_id_ranges(batch, *TYPE1.keys)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(transaction_id,1\)", plan)
+
+
 def test_cutoff_reaches_the_scan(spark, small_feeds, final_plan):
     plan = final_plan(current_sales(Feeds(spark, small_feeds, before="2024-01-01")))
     assert len(re.findall(r"PushedFilters: .*LessThan\(delivered_at", plan)) == len(SALES_FEEDS)
