@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +17,32 @@ from salesmart.storage.scratch import small_frame
 
 SALT = "_salt"
 
-# Any further key holds less than a thousandth of the rows. It is joined too, only without salt.
-_MOST_SALTED_KEYS = 1000
+# Any further key holds less than a thousandth of the rows, and is processed like an ordinary one.
+_MOST_HOT_KEYS = 1000
 # Beyond this many partitions, Spark by default reports average block sizes, in which a hot key vanishes.
 _MOST_MEASURED_PARTITIONS = 2000
 
 
+class FrequentKeys(NamedTuple):
+    """The estimated rows of the most frequent keys, by the key's `xxhash64`, and the number of all rows."""
+
+    counts: dict[int, int]
+    total: int
+
+
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> FrequentKeys:
+    """Sketch the keys in one pass. Tasks exchange sketches of a fixed size, not rows."""
+    hashes = rows.select(F.xxhash64(*keys).alias("hash"))
+    frequent, total = hashes.selectExpr(f"approx_top_k(hash, {_MOST_HOT_KEYS})", "count(*)").collect()[0]
+    return FrequentKeys(dict(frequent), total)
+
+
 def session_splits_hot_keys(spark: SparkSession) -> bool:
     """Whether adaptive execution is allowed to split a skewed join, and gets the sizes to notice one."""
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
     if any(spark.conf.get(switch).lower() != "true" for switch in switches):
         return False
-    if _shuffle_partitions(spark) <= _MOST_MEASURED_PARTITIONS:
+    if shuffle_partitions(spark) <= _MOST_MEASURED_PARTITIONS:
         return True
     return float(spark.conf.get("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
 
@@ -39,10 +54,9 @@ def salt_hot_keys(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> t
     takes its salt from the task that produces it, which parts even copies and is the same after a retry.
     """
     spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
-    hashes = rows.select(key_hash.alias("hash"))
-    frequent, total = hashes.selectExpr(f"approx_top_k(hash, {_MOST_SALTED_KEYS})", "count(*)").collect()[0]
-    fair_share = max(total / _shuffle_partitions(spark), 1)
-    salt_counts = [(value, math.ceil(count / fair_share)) for value, count in frequent if count > fair_share]
+    counts, total = frequent_keys(rows, keys)
+    fair_share = max(total / shuffle_partitions(spark), 1)
+    salt_counts = [(value, math.ceil(count / fair_share)) for value, count in counts.items() if count > fair_share]
     hot_keys = F.broadcast(small_frame(spark, salt_counts, "_hot_hash bigint, _salt_count int"))
     salt_count = F.coalesce("_salt_count", F.lit(1))
 
@@ -54,5 +68,5 @@ def salt_hot_keys(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> t
     return salted(rows, F.spark_partition_id() % salt_count), salted(members, every_salt)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

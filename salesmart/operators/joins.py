@@ -24,7 +24,7 @@ def lookup(
     _require_same_types(rows, members, keys)
     if session_splits_hot_keys(rows.sparkSession) or rows.isStreaming:
         return _join(rows, members, keys, how, where)
-    if _is_small(members):
+    if is_small(members):
         return _join(rows, F.broadcast(members), keys, how, where)
     return _join(*salt_hot_keys(rows, members, keys), [*keys, SALT], how, where).drop(SALT)
 
@@ -44,7 +44,12 @@ def broadcast_if_small(members: DataFrame) -> DataFrame:
 
     A list that has outgrown the limit is returned unmarked and is joined like any other table.
     """
-    return F.broadcast(members) if _is_small(members) else members
+    return F.broadcast(members) if is_small(members) else members
+
+
+def is_small(rows: DataFrame) -> bool:
+    """By the planner's estimate, which starts from the sizes of the files. No job runs."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SMALL_TABLE_BYTES
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -68,11 +73,6 @@ def _join(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str, wh
     return joined.drop(*renamed.values())
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """By the planner's estimate, which starts from the sizes of the files. No job runs."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SMALL_TABLE_BYTES
-
-
 def _require_same_types(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> None:
     """Equal numbers of different types hash differently, and would silently fail to match."""
     for key in keys:

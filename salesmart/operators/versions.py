@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName
+from salesmart.operators.copies import bundle_copies
 from salesmart.operators.joins import keep_matching, lookup
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -34,18 +35,20 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], ties: Sequence[str] = (
     return first_per_key(rows, keys, [F.desc("delivered_at"), *map(F.asc_nulls_last, ties)])
 
 
-def latest_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest_deliveries(rows: DataFrame, keys: Sequence[str], bundled: bool = False) -> DataFrame:
     """All rows of each key's latest delivery, copies included.
 
     A ranking window would bring every copy of a key into one task. Instead the few keys delivered more
     than once are found from the key columns alone, and only their older rows are taken out.
+    With `bundled`, the result is in the form of `bundle_copies`, for a caller with more shuffles ahead.
     """
     redelivered = (
         rows.groupBy(*keys)
         .agg(F.min("delivered_at").alias("_first"), F.max("delivered_at").alias("_latest"))
         .where(F.col("_first") < F.col("_latest"))
     )
-    return lookup(rows, redelivered, keys, "left_anti", where=F.col("delivered_at") < F.col("_latest"))
+    is_superseded = F.col("delivered_at") < F.col("_latest")
+    return lookup(bundle_copies(rows, keys) if bundled else rows, redelivered, keys, "left_anti", is_superseded)
 
 
 def changed_versions(

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName
 from salesmart.functions.keys import surrogate_key
+from salesmart.operators.copies import bundle_copies
 from salesmart.operators.joins import broadcast_if_small, keep_matching, lookup
 from salesmart.operators.pruning import within_id_ranges
 from salesmart.plans.dimensions import DIRECT_AGENT
 from salesmart.plans.matching import Lookups, match_agents
-from salesmart.plans.sales import is_direct, sale_versions
+from salesmart.plans.sales import DIRECT, is_direct, sale_versions
 from salesmart.plans.staging import match_sales, with_staging_columns
 from salesmart.sources.feeds import Feeds
 
@@ -43,22 +44,23 @@ def key_staged_rows(staged: DataFrame, agents: DataFrame) -> DataFrame:
     return lookup(staged, broadcast_if_small(agent_keys), ["reseller_id"]).withColumn("sales_key", sales_key())
 
 
-def changed_fact_rows(rows: DataFrame, is_new: Column, agents_before: DataFrame, agents: DataFrame) -> DataFrame:
-    """The part of `key_staged_rows` whose upsert has the same effect as that of all of it.
+def changed_fact_rows(staged: DataFrame, is_new: Column, agents_before: DataFrame, agents: DataFrame) -> DataFrame:
+    """The part of `key_staged_rows` whose upsert has the same effect as that of all of it, with copies bundled.
 
     A direct sale has its key to itself, so only its new rows matter, and `is_new` reaches the scan.
     Reseller sales can share a key: across the two formats, and among unlisted resellers. All rows of
     a key are taken if one of them is new, or if a reseller that was listed or dropped joined or left it.
     """
-    resold = rows.where(~is_direct())
+    direct = key_staged_rows(bundle_copies(staged.where(is_direct() & is_new), DIRECT.keys), agents)
+    resold = key_staged_rows(bundle_copies(staged.where(~is_direct()), ["transaction_id", "reseller_id"]), agents)
     listings = agents_before.unionByName(agents).groupBy(F.col("original_reseller_id").alias("reseller_id")).count()
     relisted = lookup(resold, broadcast_if_small(listings.where("count = 1")), ["reseller_id"], "left_semi")
     listed_and_unlisted_key = F.explode(F.array(sales_key("reseller_id"), sales_key(F.lit(None))))
     changed_keys = resold.where(is_new).select("sales_key").union(relisted.select(listed_and_unlisted_key))
-    return rows.where(is_direct() & is_new).unionByName(keep_matching(resold, changed_keys, ["sales_key"]))
+    return direct.unionByName(keep_matching(resold, changed_keys, ["sales_key"]), allowMissingColumns=True)
 
 
-def may_be_replaced(new_rows: DataFrame) -> Column:
+def may_be_replaced(newly_staged: DataFrame) -> Column:
     """Whether `changed_fact_rows` can have a stored row's key. Direct sales far from the new ones are safe."""
     is_resold = ~F.col("sales_agent_key").eqNullSafe(DIRECT_AGENT)
-    return is_resold | within_id_ranges(new_rows.where(is_direct()), "transaction_id")
+    return is_resold | within_id_ranges(newly_staged.where(is_direct()), "transaction_id")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.days import date_key
 from salesmart.functions.keys import surrogate_key
 from salesmart.functions.values import MONEY, readable_number
+from salesmart.operators.copies import unbundle_copies
 from salesmart.operators.joins import union_all
 from salesmart.operators.versions import latest_deliveries
 from salesmart.plans.dimensions import product_key
@@ -40,8 +41,11 @@ _COMMISSION = ("commissionpaid", "commissionpct")
 
 
 def match_sales(versions: DataFrame, lookups: Lookups) -> DataFrame:
-    """From `sale_versions`, the rows of each sale's latest delivery, once per product and channel matched."""
-    return with_every_match(latest_deliveries(versions, SALE_KEY), lookups)
+    """From `sale_versions`, the rows of each sale's latest delivery, once per product and channel matched.
+
+    Very large groups of copies stay bundled until `with_staging_columns`.
+    """
+    return with_every_match(latest_deliveries(versions, SALE_KEY, bundled=True), lookups)
 
 
 def match_raw_sales(feed: SalesFeed, raw: DataFrame, lookups: Lookups) -> DataFrame:
@@ -55,10 +59,10 @@ def match_raw_sales(feed: SalesFeed, raw: DataFrame, lookups: Lookups) -> DataFr
 def with_staging_columns(matched: DataFrame) -> DataFrame:
     """Add the keys and measures that the warehouse stores about a matched sale.
 
-    Hash keys are long and don't compress, so this step is best taken after the last shuffle.
+    This step belongs after the last shuffle: it restores bundled copies, and hash keys don't compress.
     """
     total_amount = _rounded_for_resellers(readable_number("delivered_amount"))
-    return matched.withColumns(
+    return unbundle_copies(matched).withColumns(
         {
             "customer_key": surrogate_key("agent_id", "buyer"),
             "product_key": product_key(),

@@ -13,6 +13,8 @@ SETTINGS = {
     # Adaptive execution splits hot join keys and oversized output partitions. Both are on by default.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Sales rows are narrow: at the default of 256 MB, a hot key would keep ten million of them in one task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     # Beyond 2000 shuffle partitions, Spark would report only average block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A dimension too large to broadcast is hashed per partition, if measured to fit, so sales aren't sorted.

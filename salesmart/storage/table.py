@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from salesmart.operators.copies import bundle_copies, unbundle_copies
 from salesmart.operators.joins import keep_matching, remove_matching
 from salesmart.storage import files
 from salesmart.storage.drift import require_columns
@@ -151,7 +152,8 @@ class Table:
             incoming = self._scan(schema, written)
             touched = self._folders_holding(base, incoming, keys, search_where)
             if touched:
-                written += self._write(remove_matching(self._scan(schema, touched), incoming, keys))
+                stored = bundle_copies(self._scan(schema, touched), keys)
+                written += self._write(remove_matching(stored, incoming, keys))
         self._publish(base, schema, written, dropped=touched, notes=notes)
 
     def merge(
@@ -203,9 +205,9 @@ class Table:
         write = f"{_WRITE}={uuid4().hex[:16]}"
         if self.partitioning:
             placed = self.partitioning.add_column(rows) if clustered else self.partitioning.cluster(rows)
-            placed.write.partitionBy(self.partitioning.name).parquet(self._data_path(write))
+            unbundle_copies(placed).write.partitionBy(self.partitioning.name).parquet(self._data_path(write))
         else:
-            rows.write.parquet(self._data_path(write))
+            unbundle_copies(rows).write.parquet(self._data_path(write))
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
@@ -219,8 +221,9 @@ class Table:
         if not base.folders:
             return []
         stored = self._scan_with_folders(base)
-        matches = keep_matching(stored if where is None else stored.where(where), batch, keys)
-        places = matches.drop(*base.schema.names).distinct()
+        levels = [name for name in stored.columns if name not in base.schema.names]
+        stored_keys = (stored if where is None else stored.where(where)).select(*keys, *levels)
+        places = keep_matching(bundle_copies(stored_keys, keys), batch, keys).select(*levels).distinct()
         return [
             "/".join([f"{_WRITE}={write}", *(self.partitioning.folder(value) for value in partition)])
             for write, *partition in places.collect()

@@ -89,7 +89,8 @@ def hold_sales(held: Table, arrivals: Table, patience_hours: int, events: DataFr
     known = customers.groupBy("customer_id").agg(F.min("delivered_at").alias("known_at"))
     clock = F.lit(high_water_mark(customers, "delivered_at"))
 
-    sales = lookup(held.read().select(*events.columns).unionByName(events.where(is_sale)), known, ["customer_id"])
+    unsettled = held.read().select(*events.columns).unionByName(events.where(is_sale)).distinct()
+    sales = lookup(unsettled, known, ["customer_id"])
     deadline = hours_later("delivered_at", patience_hours)
     in_time = F.col("known_at") <= deadline
     judged = sales.where("known_at IS NULL OR known_at > delivered_at").select(
@@ -97,4 +98,4 @@ def hold_sales(held: Table, arrivals: Table, patience_hours: int, events: DataFr
         F.when(in_time, "arrived").when(clock > deadline, "timed_out").otherwise("waiting").alias("status"),
         F.when(in_time, F.col("known_at")).alias("known_at"),
     )
-    held.replace(judged.distinct())
+    held.replace(judged)

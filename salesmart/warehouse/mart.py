@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.concurrency import run_concurrently
 from salesmart.functions.days import utc
+from salesmart.operators.copies import unbundle_copies
 from salesmart.operators.pruning import within_id_ranges
 from salesmart.operators.versions import high_water_mark, is_after
 from salesmart.plans import core_tables as core
@@ -186,18 +187,19 @@ class Warehouse:
             "agents_version": agent_table.version().number,
         }
         agents = agent_table.read()
-        staged = run_concurrently(self.spark, [self.staged(feed).read for feed in SALES_FEEDS])
-        rows = key_staged_rows(combine_staged(dict(zip(SALES_FEEDS, staged, strict=True))), agents)
+        tables = run_concurrently(self.spark, [self.staged(feed).read for feed in SALES_FEEDS])
+        staged = combine_staged(dict(zip(SALES_FEEDS, tables, strict=True)))
 
         loaded = fact.version().notes
         if loaded.get("staging_built_in") != sources["staging_built_in"]:
             # Staging is partitioned like the fact table, so a rebuild needs no shuffle.
-            fact.replace(core.FACT_SALES.select_from(rows), notes=sources, clustered=True)
+            fact.replace(core.FACT_SALES.select_from(key_staged_rows(staged, agents)), notes=sources, clustered=True)
         else:
             is_new = self._staged_since(loaded["staging_versions"])
-            batch = changed_fact_rows(rows, is_new, agent_table.read(loaded["agents_version"]), agents)
-            nearby = may_be_replaced(rows.where(is_new))
-            fact.upsert(core.FACT_SALES.select_from(batch), [core.FACT_SALES.key], search_where=nearby, notes=sources)
+            changed = changed_fact_rows(staged, is_new, agent_table.read(loaded["agents_version"]), agents)
+            batch = core.FACT_SALES.select_from(unbundle_copies(BY_MONTH_OF_DATE_KEY.cluster(changed)))
+            nearby = may_be_replaced(staged.where(is_new))
+            fact.upsert(batch, [core.FACT_SALES.key], search_where=nearby, notes=sources, clustered=True)
         log.info("Published %s from staging versions %s", core.FACT_SALES.name, sources["staging_versions"])
 
     def _stage_dimension(self, dimension: Dimension) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.functions.days import utc
+from salesmart.operators.copies import bundle_copies, unbundle_copies
 from salesmart.operators.hot_keys import SALT, salt_hot_keys
 from salesmart.operators.joins import SMALL_TABLE_BYTES, broadcast_if_small, lookup
 from salesmart.operators.pruning import within_id_ranges
@@ -23,6 +24,7 @@ from salesmart.storage.scratch import materialize
 from salesmart.storage.table import Partitioning, Table
 from salesmart.streaming.runner import AVAILABLE_NOW
 from salesmart.warehouse.layers import load_fact_sales
+from salesmart.warehouse.runs import replay_incremental_loads
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 
 AS_IF_LARGE = {
@@ -40,6 +42,11 @@ def as_if_large(configure):
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def nothing_is_small(monkeypatch):
+    monkeypatch.setattr("salesmart.operators.joins.SMALL_TABLE_BYTES", 0)
+
+
 @pytest.fixture
 def final_plan(capsys):
     """Run a DataFrame and return the plan that adaptive execution ended with."""
@@ -66,16 +73,34 @@ def test_hot_key_is_split_although_both_neighbours_group_by_it(spark, hot_rows,
     assert "skew=true" in final_plan(totals)
 
 
-def test_hot_group_of_copies_is_split_when_it_has_to_be_kept(hot_rows, final_plan):
+def test_older_deliveries_are_removed_without_gathering_a_hot_key(hot_rows, final_plan):
     copies = hot_rows.withColumn("delivered_at", F.lit(utc("2024-01-02")))
     older = copies.where("key % 10 = 1").withColumn("delivered_at", F.lit(utc("2024-01-01")))
     assert "skew=true" in final_plan(latest_deliveries(materialize(copies.union(older), "copies"), ["key"]))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_large_group_of_copies_travels_as_one_row_and_is_restored_by_many_tasks(hot_rows, monkeypatch):
+    monkeypatch.setattr("salesmart.operators.copies.PORTION", 300)
+    rows = hot_rows.selectExpr("key", "IF(key = 0 AND payload > '01', NULL, payload) AS payload")
+    bundled = bundle_copies(rows, ["key"])
+    assert bundled.where("payload IS NULL").count() == 1
+    restored = unbundle_copies(bundled.repartition(20, "key"))
+    assert_same_rows(restored, rows)
+    assert restored.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60_000 / 10
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_incremental_loads_are_the_same_with_copies_bundled(spark, odd_feeds, monkeypatch):
+    monkeypatch.setattr("salesmart.operators.copies.PORTION", 2)
+    fact = replay_incremental_loads(spark, odd_feeds, cutoffs=["2024-07-01"])
+    assert_matches_sql(fact, odd_feeds, "fact_after_two_loads")
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salted_lookup_returns_what_a_plain_join_does(spark, hot_rows, configure, monkeypatch, final_plan, how):
+@pytest.mark.usefixtures("nothing_is_small")
+def test_salted_lookup_returns_what_a_plain_join_does(spark, hot_rows, configure, final_plan, how):
     configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
-    monkeypatch.setattr("salesmart.operators.joins.SMALL_TABLE_BYTES", 0)
     rows = hot_rows.selectExpr("IF(key % 7 = 1, NULL, key) AS key", "payload")
     listed = spark.range(20_002).selectExpr("nullif(id % 20000, 5) AS key", "id AS member")
     joined = lookup(rows, listed, ["key"], how)
@@ -104,9 +129,9 @@ def test_hot_key_is_split_inside_a_streaming_batch(spark, hot_rows, final_plan,
     assert "skew=true" in plans[0]
 
 
-def test_fact_is_the_same_with_every_lookup_salted(spark, odd_feeds, configure, monkeypatch):
+@pytest.mark.usefixtures("nothing_is_small")
+def test_fact_is_the_same_with_every_lookup_salted(spark, odd_feeds, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
-    monkeypatch.setattr("salesmart.operators.joins.SMALL_TABLE_BYTES", 0)
     assert_matches_sql(load_fact_sales(spark, odd_feeds), odd_feeds, "fact_rows")
 
 
