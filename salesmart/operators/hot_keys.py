@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.frequent import most_frequent
 from salesmart.storage.scratch import small_frame
 
 SALT = "_salt"
@@ -32,9 +33,9 @@ class FrequentKeys(NamedTuple):
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> FrequentKeys:
     """Sketch the keys in one pass. Tasks exchange sketches of a fixed size, not rows."""
-    hashes = rows.select(F.xxhash64(*keys).alias("hash"))
-    frequent, total = hashes.selectExpr(f"approx_top_k(hash, {_MOST_HOT_KEYS})", "count(*)").collect()[0]
-    return FrequentKeys(dict(frequent), total)
+    hashes = rows.select(F.lit(True).alias("all_rows"), F.xxhash64(*keys).alias("hash"))
+    found = most_frequent(hashes, "all_rows", ["hash"], _MOST_HOT_KEYS).collect()
+    return FrequentKeys(dict(found[0]["hash"]), found[0]["total"]) if found else FrequentKeys({}, 0)
 
 
 def session_splits_hot_keys(spark: SparkSession) -> bool:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.days import month_key
+from salesmart.operators.frequent import most_frequent
 from salesmart.plans.sales import BUYER, dated_sales, delivered_sales, has_identified_buyer, route
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.table import publish
@@ -70,13 +71,10 @@ def estimate_heavy_keys(spark: SparkSession, feed_dir: str, share: float = 0.01)
     Values down to three quarters of that share are listed too, so that the sketch's error hides none.
     """
     listed_from = share * 0.75
-    places = math.ceil(1 / listed_from)
-    kinds = ", ".join(f"'{kind}', approx_top_k({kind}, {places}, {_TRACKED_VALUES})" for kind in ("buyer", "product"))
+    sales = delivered_sales(Feeds(spark, feed_dir))
     return (
-        delivered_sales(Feeds(spark, feed_dir))
-        .groupBy("feed")
-        .agg(F.count("*").alias("feed_rows"), F.expr(f"map({kinds})").alias("kinds"))
-        .selectExpr("feed", "explode(kinds) AS (key_kind, frequent)", "feed_rows")
-        .selectExpr("feed", "key_kind", "inline(frequent) AS (key_value, estimated_rows)", "feed_rows")
+        most_frequent(sales, "feed", ["buyer", "product"], math.ceil(1 / listed_from))
+        .selectExpr("feed", "stack(2, 'buyer', buyer, 'product', product) AS (key_kind, frequent)", "total")
+        .selectExpr("feed", "key_kind", "inline(frequent) AS (key_value, estimated_rows)", "total AS feed_rows")
         .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= F.col("feed_rows") * listed_from))
     )

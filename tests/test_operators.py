@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from salesmart.functions.days import utc
 from salesmart.operators.as_of import daily_periods
 from salesmart.operators.components import connected_components
+from salesmart.operators.frequent import most_frequent
+from salesmart.operators.hot_keys import frequent_keys
 from salesmart.operators.joins import keep_matching, lookup, remove_matching
 from salesmart.operators.ordered import running_totals, with_previous
 from salesmart.operators.pruning import within_id_ranges
 from salesmart.operators.similarity import join_similar
 from salesmart.operators.versions import changed_versions, high_water_mark, is_after, latest_deliveries, latest_per_key
 from salesmart.storage.scratch import small_frame
-from tests.comparing import edit_distance, linked_groups, tuples
+from tests.comparing import edit_distance, linked_groups, records, tuples
 
 JAN, FEB, MAR, APR = (utc(f"2024-0{month}-01") for month in range(1, 5))
 DELIVERIES = "id bigint, value string, delivered_at timestamp"
@@ -78,6 +80,21 @@ def test_id_ranges_keep_every_row_a_batch_could_match(spark):
     assert kept([(agent, 1) for agent in range(500)], "agent") == rows
 
 
+def test_frequent_values_stand_out_among_more_values_than_a_sketch_tracks(spark):
+    rows = spark.range(300_000, numPartitions=12).selectExpr(
+        "'all' AS part",
+        "CASE WHEN id < 100000 THEN NULL WHEN id % 4 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 ELSE id END AS number",
+        "string(number) AS text",
+    )
+    (found,) = records(most_frequent(rows, "part", ["number", "text"], 3))
+    assert found["total"] == 300_000
+    for name, values in {"number": [None, -1, -2], "text": [None, "-1", "-2"]}.items():
+        assert [entry["item"] for entry in found[name]] == values
+        assert [entry["count"] for entry in found[name]] == pytest.approx([100_000, 50_000, 4_000], abs=300)
+    assert frequent_keys(rows.where("number = 0"), ["number"]) == ({}, 0)
+    assert frequent_keys(spark.range(100_000), ["id"]).total == 100_000
+
+
 def test_daily_periods_cover_all_time_with_each_days_last_value(spark):
     rows = [(1, "z", JAN), (1, "a", utc("2024-01-01T23:59")), (1, "a", FEB), (1, None, MAR)]
     periods = daily_periods(small_frame(spark, rows, DELIVERIES), "id", "value")
