@@ -64,8 +64,8 @@ def lifetime_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
 def rfm_scores(spark: SparkSession, feed_dir: str, as_of: date = SCORING_DAY) -> DataFrame:
     """Score each buyer from 1 to 5 on recency, frequency and spend: one more per fifth of buyers beaten."""
     buyers = materialize(buyer_measures(Feeds(spark, feed_dir), as_of), "buyers")
-    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("revenue")}
-    return buyers.withColumns(_fifths_beaten(buyers, merits))
+    measures = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("revenue")}
+    return buyers.withColumns(_quintile_scores(buyers, measures))
 
 
 def cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -108,19 +108,19 @@ def buyer_measures(feeds: Feeds, as_of: date) -> DataFrame:
     )
 
 
-def _fifths_beaten(buyers: DataFrame, merits: dict[str, Column]) -> dict[str, Column]:
-    """Turn each merit into a score without ranking the buyers.
+def _quintile_scores(buyers: DataFrame, measures: dict[str, Column]) -> dict[str, Column]:
+    """Turn each measure, in which greater is better, into a score without ranking the buyers.
 
     Running totals over the distinct values give the four exact values that close a fifth of the buyers.
     """
-    values = F.array(*[merit.cast(MONEY_TOTAL) for merit in merits.values()])
-    histogram = buyers.select(F.posexplode(values).alias("merit", "value")).groupBy("merit", "value").count()
-    counted, totals = running_totals(histogram, ["merit", "value"], {"up_to": F.col("count")})
-    size = totals["up_to"] // len(merits)
-    up_to = F.col("up_to") - F.col("merit").cast("long") * size
-    closing = [F.min(F.when(up_to * _SCORES >= fifth * size, F.col("value"))) for fifth in range(1, _SCORES)]
-    limits = dict(counted.groupBy("merit").agg(F.array(*closing)).collect())
+    values = F.array(*[measure.cast(MONEY_TOTAL) for measure in measures.values()])
+    histogram = buyers.select(F.posexplode(values).alias("measure", "value")).groupBy("measure", "value").count()
+    counted, totals = running_totals(histogram, ["measure", "value"], {"up_to": F.col("count")})
+    size = totals["up_to"] // len(measures)
+    up_to = F.col("up_to") - F.col("measure").cast("long") * size
+    fifth_ends = [F.min(F.when(up_to * _SCORES >= fifth * size, F.col("value"))) for fifth in range(1, _SCORES)]
+    limits = dict(counted.groupBy("measure").agg(F.array(*fifth_ends)).collect())
     return {
-        name: sum(((merit > limit).cast("int") for limit in limits.get(position, [])), F.lit(1))
-        for position, (name, merit) in enumerate(merits.items())
+        name: sum(((measure > limit).cast("int") for limit in limits.get(position, [])), F.lit(1))
+        for position, (name, measure) in enumerate(measures.items())
     }

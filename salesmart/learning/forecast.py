@@ -15,7 +15,9 @@ from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize
 
 _BASELINE_DAYS = 28
+# A sale this old counts half towards its agent's present level.
 _LEVEL_HALF_LIFE_DAYS = 120
+# Growth is taken to be steady, which only holds for a few years back.
 _PATTERN_DAYS = 4 * 365
 # With less history than this, growth can't be told from the seasons.
 _TREND_NEEDS_DAYS = 500

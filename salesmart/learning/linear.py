@@ -21,6 +21,8 @@ _DECIMALS = 6
 
 @dataclass(frozen=True)
 class LinearModel:
+    """An intercept and one weight per feature column."""
+
     intercept: float
     weights: dict[str, float]
 

@@ -17,8 +17,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     # Beyond 2000 shuffle partitions, Spark would report only average block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # A dimension too large to broadcast is hashed per partition, if measured to fit, so sales aren't sorted.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this encoding has statistics, so a high-water mark skips old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One warehouse load generates several hundred classes, and the next load needs the same ones.

@@ -108,7 +108,9 @@ def stage_all_sales(spark: SparkSession, feed_dir: str, output_dir: str | None =
 
 def load_fact_sales(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create the fact table, or upsert it by `sales_key`, straight from the feeds with no layer in between."""
-    rows = with_fact_columns(BY_MONTH_OF_DATE.cluster(matched_feed_sales(Feeds(spark, feed_dir))))
+    feeds = Feeds(spark, feed_dir)
+    _verify_sales_and_lookups(feeds, SALES_FEEDS)
+    rows = with_fact_columns(BY_MONTH_OF_DATE.cluster(matched_feed_sales(feeds)))
     table = Warehouse(spark, output_dir).core(core.FACT_SALES)
     table.upsert(core.FACT_SALES.select_from(rows), [core.FACT_SALES.key], clustered=True)
     return table.read()
@@ -130,9 +132,14 @@ def _load_dimension(feeds: Feeds, output_dir: str | None, declared: DeclaredTabl
 
 
 def _stage(feeds: Feeds, output_dir: str | None, feed: SalesFeed, cutoffs: Sequence[str]) -> DataFrame:
-    feeds.verify(feed.source)
+    _verify_sales_and_lookups(feeds, [feed])
     warehouse = Warehouse(feeds.spark, output_dir)
     lookups = Lookups.from_feeds(feeds)
     for cutoff in [*cutoffs, None]:
         warehouse.load_staging(feed, raw_rows(Feeds(feeds.spark, feeds.folder, cutoff), feed.source), lookups)
     return warehouse.staged(feed).read()
+
+
+def _verify_sales_and_lookups(feeds: Feeds, sources: Sequence[SalesFeed]) -> None:
+    names = [*(feed.source for feed in sources), "products", "geo_cities", "channels", "resellers"]
+    run_concurrently(feeds.spark, [partial(feeds.verify, name) for name in names])

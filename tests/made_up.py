@@ -24,7 +24,8 @@ def write_feeds(folder: Path, **rows: list[dict]) -> str:
         if name in rows or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
             table = pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(feed_schema(name)))
-            pq.write_table(table, path / f"{uuid4().hex}.parquet")
+            pq.write_table(table, path / "_arriving")
+            (path / "_arriving").rename(path / f"{uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -13,8 +13,9 @@ from salesmart.sources.city_list import CITY_COLUMNS, read_city_list, write_city
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.drift import SchemaDriftError
 from salesmart.storage.scratch import small_frame
-from salesmart.warehouse.layers import load_raw_type1_sales, load_raw_type2_sales
+from salesmart.warehouse.layers import load_fact_sales, load_raw_type1_sales, load_raw_type2_sales, stage_type2_sales
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
+from tests.made_up import write_feeds
 
 HEADER = "id,cityname,countryname,regionname\n"
 
@@ -61,8 +62,10 @@ def test_malformed_city_list_fails(spark, tmp_path, content):
 )
 def test_feed_with_a_missing_or_mistyped_column_is_not_loaded(spark, odd_feeds, tmp_path, change, message):
     change(Feeds(spark, odd_feeds)[TYPE2.source]).write.parquet(f"{tmp_path}/{TYPE2.source}.parquet")
-    with pytest.raises(SchemaDriftError, match=message):
-        load_raw_type2_sales(spark, str(tmp_path), str(tmp_path / "warehouse"))
+    feed_dir = write_feeds(tmp_path)
+    for load in (load_raw_type2_sales, stage_type2_sales, load_fact_sales):
+        with pytest.raises(SchemaDriftError, match=message):
+            load(spark, feed_dir, str(tmp_path / "warehouse"))
     assert not (tmp_path / "warehouse").exists()
 
 

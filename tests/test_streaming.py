@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from salesmart.storage.files import create_text
+from salesmart.storage.table import Table
 from salesmart.streaming import customers, monitor, sales
 from salesmart.streaming.runner import Trigger
 from tests.comparing import assert_matches_sql, tuples
@@ -62,6 +65,32 @@ def test_stream_with_a_restart_and_a_replayed_batch(spark, tmp_path, job, name,
     assert_matches_sql(job(spark, feed_dir, str(output_dir), trigger, **at_the_end), feed_dir, name)
 
 
+@pytest.mark.parametrize("job", [sales.ingest_raw_sales, sales.maintain_live_fact, monitor.monitor_deliveries])
+def test_stream_started_before_any_file_gives_an_empty_table(spark, tmp_path, job):
+    assert job(spark, str(tmp_path)).isEmpty()
+
+
+def test_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    feed_dir = write_feeds(tmp_path / "feeds", direct_sales=[direct_sale(1)])
+    table = Table(spark, str(tmp_path / "sale_versions"))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(sales.pass_on_changed_sales, spark, feed_dir, str(tmp_path), Trigger(interval="1 second"))
+        try:
+            wait_until(lambda: table.exists() and table.read().count() == 1)
+            write_feeds(tmp_path / "feeds", direct_sales=[direct_sale(1, at="2024-01-01", qty=2)])
+            wait_until(lambda: table.read().count() == 2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(table.read(), "version", "qty") == [(1, 1), (2, 2)]
+
+
 def test_daily_revenue_survives_a_stop_between_ledger_and_totals(spark, tmp_path, monkeypatch):
     def stop_before_totals(session, path, text):
         if "daily_revenue/versions" in path:
