@@ -7,6 +7,20 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free."""
+    system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    system.mkdirs(new_location.getParent())
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise FileExistsError(f"{new_path} was created by another writer")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     system, location = _locate(spark, folder)
@@ -48,10 +62,10 @@ def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
+def full_path(spark: SparkSession, path: str) -> str:
     """The path as Spark understands it, with the default file system and working folder filled in."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.makeQualified(location).toString()
 
 
 def _locate(spark: SparkSession, path: str):

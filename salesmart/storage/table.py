@@ -27,7 +27,7 @@ from salesmart.operators.copies import bundle_copies, unbundle_copies
 from salesmart.operators.joins import keep_matching, remove_matching
 from salesmart.storage import files
 from salesmart.storage.drift import require_columns
-from salesmart.storage.scratch import small_frame, work_folder
+from salesmart.storage.scratch import materialize, small_frame, work_folder
 
 Finding = TypeVar("Finding")
 
@@ -48,6 +48,10 @@ class Partitioning:
     def add_column(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.name, F.expr(self.expression))
 
+    def values_in(self, rows: DataFrame) -> list[int | None]:
+        """The partitions that these rows fall into: one number per folder that writing them would make."""
+        return [value for (value,) in rows.selectExpr(self.expression).distinct().collect()]
+
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each partition gets few files, while a large one still has many tasks."""
         return self.add_column(rows).hint("rebalance", self.name)
@@ -77,10 +81,12 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.data_folder = f"{self.path}/data"
         self.partitioning = partitioning
+        self._newest_seen = 0
 
     def exists(self) -> bool:
-        return self._newest_number() > 0
+        return self._has_version(1)
 
     def version(self, number: int | None = None) -> Version:
         """The given version or the newest; number 0 stands for a table not published yet."""
@@ -93,20 +99,16 @@ class Table:
     def read(self, version: int | None = None, partitions: Iterable[int | None] | None = None) -> DataFrame:
         """The rows of a version, or of some of its partitions. Later writes don't change the result."""
         state = self._published(version)
-        folders = state.folders
-        if partitions is not None:
-            wanted = {self.partitioning.folder(value) for value in partitions}
-            folders = [folder for folder in folders if folder.split("/")[-1] in wanted]
-        return self._scan(state.schema, folders)
+        return self._scan(state.schema, state.folders if partitions is None else self._folders_in(state, partitions))
 
     def read_with_partition(self) -> DataFrame:
         """The rows with the partition as a column, so that a filter on it skips whole folders."""
         return self._scan_with_folders(self._published()).drop(_WRITE)
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType, notes: Mapping | None = None) -> None:
         """Publish an empty table with these columns, unless the table exists."""
         if not self.exists():
-            self._publish(_UNPUBLISHED, schema, [])
+            self._publish(_UNPUBLISHED, schema, [], notes=notes)
 
     def replace(
         self,
@@ -127,10 +129,23 @@ class Table:
         return finding
 
     def append(self, batch: DataFrame, notes: Mapping | None = None) -> None:
-        """Add a batch that has the table's columns and types. The first batch creates the table."""
+        """Add a batch that has the table's columns and types. The first batch creates the table.
+
+        An empty batch adds no folder, and a version only if it has something to note.
+        """
         base = self.version()
         schema = self._schema_for(base, batch)
-        self._publish(base, schema, self._write(batch), notes=notes)
+        written = self._write(batch)
+        if written and not self.partitioning and self._scan(schema, written).isEmpty():
+            written = []
+        if written or notes or base.number == 0:
+            self._publish(base, schema, written, notes=notes)
+
+    def replace_partitions(self, partitions: Iterable[int], rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Put `rows` in the place of all that these partitions hold. Other partitions' files aren't even opened."""
+        base = self.version()
+        schema = self._schema_for(base, rows)
+        self._publish(base, schema, self._write(rows), dropped=self._folders_in(base, partitions), notes=notes)
 
     def upsert(
         self,
@@ -169,6 +184,8 @@ class Table:
         """
         base = self.version()
         schema = self._schema_for(base, batch)
+        if base.folders:
+            batch = materialize(batch, "batch")
         touched = self._folders_holding(base, batch, keys, search_where)
         merged = combine(self._scan(schema, touched).unionByName(batch))
         require_columns(schema, merged.schema, f"Merged rows for {self.path}")
@@ -181,13 +198,27 @@ class Table:
         newest = self._newest_number()
         kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
         used = {folder for number in kept for folder in self.version(number).folders}
-        writes = files.list_names(self.spark, f"{self.path}/data")
+        writes = files.list_names(self.spark, self.data_folder)
         stored = [folder for write in writes for folder in self._folders_of(write) or [write]]
         return [self._data_path(folder) for folder in stored if folder not in used]
 
     def _newest_number(self) -> int:
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """Versions are numbered without gaps, so doubling and halving a step finds the last without listing them."""
+        newest, step = self._newest_seen, 1
+        while self._has_version(newest + step):
+            newest, step = newest + step, step * 2
+        while step := step // 2:
+            if self._has_version(newest + step):
+                newest += step
+        self._newest_seen = newest
+        return newest
+
+    def _has_version(self, number: int) -> bool:
+        return files.exists(self.spark, self._version_file(number))
+
+    def _folders_in(self, state: Version, partitions: Iterable[int | None]) -> list[str]:
+        wanted = {self.partitioning.folder(value) for value in partitions}
+        return [folder for folder in state.folders if folder.split("/")[-1] in wanted]
 
     def _published(self, number: int | None = None) -> Version:
         state = self.version(number)
@@ -238,7 +269,7 @@ class Table:
         schema = StructType(list(state.schema)).add(_WRITE, StringType())
         if self.partitioning:
             schema.add(self.partitioning.name, LongType())
-        return self._scan(schema, state.folders, basePath=f"{self.path}/data")
+        return self._scan(schema, state.folders, basePath=self.data_folder)
 
     def _publish(
         self,
@@ -256,7 +287,7 @@ class Table:
         files.create_text(self.spark, self._version_file(base.number + 1), json.dumps(saved))
 
     def _data_path(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
+        return f"{self.data_folder}/{folder}"
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
@@ -269,6 +300,17 @@ def output_table(
     return Table(spark, f"{output_dir}/{name}" if output_dir else work_folder(spark, name), partitioning)
 
 
+def sized_table(spark: SparkSession, path: str, schema: StructType, part_of_row: str, size: int) -> Table:
+    """Open or create a table partitioned by the SQL `part_of_row`, in which `{size}` is a number of buckets or ids.
+
+    Stored rows lie where the size of their time put them, so the table keeps the size it was created with.
+    """
+    size = Table(spark, path).version().notes.get("part_size", size)
+    table = Table(spark, path, Partitioning("part", part_of_row.format(size=size)))
+    table.create(schema, notes={"part_size": size})
+    return table
+
+
 def publish(rows: DataFrame, output_dir: str | None, name: str, partitioning: Partitioning | None = None) -> DataFrame:
     """Replace a job's output table with `rows` and return them as written."""
     table = output_table(rows.sparkSession, output_dir, name, partitioning)

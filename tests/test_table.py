@@ -55,6 +55,21 @@ def test_empty_batch_changes_no_row(spark, table):
     assert tuples(table.read()) == STORED
 
 
+def test_empty_append_adds_neither_folder_nor_version(spark, table):
+    before = table.version()
+    table.append(small_frame(spark, [], COLUMNS))
+    assert table.version() == before
+
+
+@pytest.mark.parametrize("count", [2, 7, 8, 1000])
+def test_newest_of_many_versions_is_found_without_listing_them(spark, monthly, count, monkeypatch):
+    (first,) = Path(monthly.path, "versions").glob("0*.json")
+    for number in range(2, count + 1):
+        first.with_name(f"{number:010d}.json").write_bytes(first.read_bytes())
+    monkeypatch.delattr("salesmart.storage.files.list_names")
+    assert monthly.version().number == Table(spark, monthly.path).version().number == count
+
+
 def test_failed_write_leaves_the_table_intact_and_writable(spark, table):
     last_task_fails = "IF(id = 7, raise_error('lost'), '') AS note"
     failing = spark.range(8, numPartitions=4).selectExpr("id", "1 AS month", last_task_fails)
