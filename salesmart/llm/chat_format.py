@@ -40,8 +40,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
     start = F.sum(F.octet_length(written)).over(so_far) - len(_TURN_END) - length
     span = F.when(F.col("trained"), F.struct(start.cast("int").alias("start"), length.alias("length")))
     placed = turns.withColumn("part", F.struct("turn", written.alias("written"), span.alias("span")))
-    conversations = placed.groupBy("conv_id", "branch", "score").agg(F.sort_array(F.collect_list("part")).alias("parts"))
-    return conversations.withColumns(
+    whole = placed.groupBy("conv_id", "branch", "score").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    return whole.withColumns(
         {"formatted": F.array_join("parts.written", ""), "loss_spans": F.array_compact("parts.span")}
     ).drop("parts")
 

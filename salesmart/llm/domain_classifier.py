@@ -45,8 +45,8 @@ def fit_domain_classifier(
     """
     usable = labels.select("doc_id", "domain").where(F.col("domain").isin(*domains)).distinct()
     chosen = bounded_sample(usable.join(docs.select("doc_id").distinct(), "doc_id"), "doc_id", max_examples)
-    texts = docs.select("doc_id", text_or_empty("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = texts.groupBy("doc_id", "domain").agg(F.min("text"))
+    texts = docs.select("doc_id", text_or_empty("text").cast("binary").alias("text"))
+    examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "domain").agg(F.min("text"))
     table = map_rows(examples, _describe, "doc_id long, domain string, features array<float>").toArrow()
     if not table.num_rows:
         return DomainClassifier(domains, np.zeros((1 << _FEATURE_BITS, len(domains))), np.zeros(len(domains)))

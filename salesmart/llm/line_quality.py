@@ -48,7 +48,8 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits
     text = text_or_empty("text")
     host_hash = F.xxhash64(host)
     content = F.unhex(F.md5(F.concat_ws(":", host_hash, text)))
-    key, measures, chars, removed = (unused_name(docs, stem) for stem in ("_content", "_measures", "_chars", "_removed"))
+    working_columns = [unused_name(docs, stem) for stem in ("_content", "_measures", "_chars", "_removed")]
+    key, measures, chars, removed = working_columns
 
     lines = materialize(_hashed_lines(docs, host_hash, content, text), "lines")
     losses = _boilerplate_by_content(lines, limits).toDF(key, removed)
@@ -67,7 +68,7 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits
         "n_removed_lines": F.coalesce(F.array_size(lost["numbers"]), F.lit(0)).cast("long"),
         "removed_chars": removed_chars,
     }
-    return lookup(described, losses, [key]).withColumns(results).drop(key, measures, chars, removed)
+    return lookup(described, losses, [key]).withColumns(results).drop(*working_columns)
 
 
 def _hashed_lines(docs: DataFrame, host: Column, content: Column, text: Column) -> DataFrame:

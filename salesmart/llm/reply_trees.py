@@ -81,8 +81,8 @@ def _paths_up(leaves: DataFrame, links: DataFrame) -> DataFrame:
     while (count := jumps.count()) not in (0, count_before):
         # A jump is extended just like a step, so both go through one join. Jumps are the rows without a distance.
         both = union_all([*steps, jumps.selectExpr("node AS leaf", "ancestor AS node", "bigint(NULL) AS distance")])
-        extended = lookup(both, jumps, ["node"], "inner")
-        further = materialize(extended.selectExpr("leaf", "ancestor AS node", f"distance + {reach} AS distance"), "paths")
+        extended = lookup(both, jumps, ["node"], "inner").withColumn("distance", F.col("distance") + reach)
+        further = materialize(extended.selectExpr("leaf", "ancestor AS node", "distance"), "paths")
         steps.append(further.where("distance IS NOT NULL"))
         jumps = further.where("distance IS NULL").selectExpr("leaf AS node", "node AS ancestor")
         reach, count_before = 2 * reach, count

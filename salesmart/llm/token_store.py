@@ -24,6 +24,7 @@ from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -38,7 +39,7 @@ from salesmart.llm.expressions import text_or_empty
 from salesmart.llm.sampling import bounded_sample
 from salesmart.llm.tasks import map_rows
 from salesmart.llm.word_encoder import word_encoder
-from salesmart.storage.files import create_bytes, create_text, full_uri, list_names, read_bytes, read_text
+from salesmart.storage.files import create_bytes, create_text, full_path, list_names, read_bytes, read_text
 from salesmart.storage.scratch import small_frame
 
 _INDEX = "doc_id long, shard int, file string, offset long, size long, start_in_shard long, n_tokens long"
@@ -139,7 +140,7 @@ def _read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _shard_folder(spark: SparkSession, folder: str) -> str:
-    return re.sub("^s3a:", "s3:", full_uri(spark, f"{folder}/shards"))
+    return re.sub("^s3a:", "s3:", quote(full_path(spark, f"{folder}/shards"), safe=":/@"))
 
 
 def _write_shard(encoding: _Encoding, dictionary: bytes, folder: str, rows: Iterator[tuple]) -> Iterator[tuple]:
