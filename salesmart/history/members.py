@@ -17,7 +17,7 @@ BY_OPEN_OR_CLOSED = Partitioning("is_open", "CAST(is_current AS int)")
 
 def product_history(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write `product_history`: a new version whenever a product's name, city or price changed."""
-    deliveries = current_products(Feeds(spark, feed_dir)["products"], per_delivery=True)
+    deliveries = current_products(Feeds(spark, feed_dir, strict=True)["products"], per_delivery=True)
     return publish(_history(deliveries, "product_id", PRODUCT_VALUES), output_dir, "product_history")
 
 
@@ -26,9 +26,9 @@ def customer_history(
 ) -> DataFrame:
     """Merge the direct customers' deliveries into `customer_history`, up to each cutoff and then the rest."""
     table = output_table(spark, output_dir, "customer_history", BY_OPEN_OR_CLOSED)
-    merged_before = None
+    whole_feeds, merged_before = Feeds(spark, feed_dir, strict=True), None
     for cutoff in [*cutoffs, None]:
-        feeds = Feeds(spark, feed_dir, cutoff)
+        feeds = whole_feeds.until(cutoff)
         deliveries = feeds["direct_customers"]
         if merged_before:
             deliveries = deliveries.where(deliveries["delivered_at"] >= merged_before)

@@ -40,7 +40,8 @@ def predict_repeat_purchases(
     a year earlier. It sees no sale after `as_of`. Its weights go to `repeat_purchase_model`.
     """
     earlier = {as_of - timedelta(days=days) for days in (horizon_days, max(horizon_days, 365))}
-    states = materialize(buyer_states(Feeds(spark, feed_dir), sorted({as_of, *earlier}), horizon_days), "buyers")
+    feeds = Feeds(spark, feed_dir, strict=True)
+    states = materialize(buyer_states(feeds, sorted({as_of, *earlier}), horizon_days), "buyers")
     examples = states.where(F.col("as_of") < as_of).withColumn("label", F.col("bought_again").cast("int"))
     model = fit_linear(examples, list(FEATURES), "label", "binomial")
     publish(model.to_frame(spark), output_dir, "repeat_purchase_model")

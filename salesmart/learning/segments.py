@@ -34,7 +34,7 @@ def segment_buyers(
     The measures are long-tailed, so their logarithms are clustered, scaled to equal variance.
     `segment_model` gets the scaling and the centres, which is all it takes to place a new buyer.
     """
-    buyers = materialize(buyer_measures(Feeds(spark, feed_dir), as_of), "buyers")
+    buyers = materialize(buyer_measures(Feeds(spark, feed_dir, strict=True), as_of), "buyers")
     logs = {name: F.log1p(F.greatest(F.col(measure).cast("double"), F.lit(0.0))) for name, measure in FEATURES.items()}
     moments = [F.array(F.round(F.avg(log), _DECIMALS), F.round(F.stddev_pop(log), _DECIMALS)) for log in logs.values()]
     buyer_count, *measured = buyers.agg(F.count("*"), *moments).collect()[0]

@@ -23,7 +23,7 @@ _LOOKED_UP = ("product_id", "price", "geography_key", "channel_key", "sales_agen
 
 def quarantine_sales(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the sales that break a rule to `sales_quarantine`, as delivered, and list them with all reasons."""
-    held = _hold_back(judge_sales(Feeds(spark, feed_dir)), output_dir)
+    held = _hold_back(judge_sales(Feeds(spark, feed_dir, strict=True)), output_dir)
     return held.select(*SALE, "reasons", "date_text", "delivered_at")
 
 
@@ -32,7 +32,7 @@ def publish_validated_fact(spark: SparkSession, feed_dir: str, output_dir: str |
 
     The fact tests run on the written rows; if one fails, readers keep the previous table.
     """
-    judged = materialize(judge_sales(Feeds(spark, feed_dir)), "judged-sales")
+    judged = materialize(judge_sales(Feeds(spark, feed_dir, strict=True)), "judged-sales")
     _hold_back(judged, output_dir)
     sound = with_fact_columns(BY_MONTH_OF_DATE.cluster(judged.where("reasons = ''")))
     table = output_table(spark, output_dir, "fact_sales_validated", BY_MONTH_OF_DATE_KEY)

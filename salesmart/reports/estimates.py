@@ -17,14 +17,12 @@ from salesmart.storage.table import publish
 _HLL_REGISTER_BITS = 14
 # A quantile's rank is off by at most 1/2000 of the group.
 _QUANTILE_ACCURACY = 2000
-# A value's count is off by less than 0.05% of the rows.
-_TRACKED_VALUES = 6000
 
 
 def estimate_distinct_buyers(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of the buyers per route and month in `buyer_sketches`, and count buyers from those."""
     sketches = (
-        dated_sales(Feeds(spark, feed_dir))
+        dated_sales(Feeds(spark, feed_dir, strict=True))
         .where(has_identified_buyer())
         .groupBy(route().alias("route"), month_key("bought_date").alias("bought_month"))
         .agg(

@@ -6,6 +6,7 @@ A feed is `<folder>/<name>.parquet`, a file or a folder of files. It holds every
 
 from __future__ import annotations
 
+from copy import copy
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from salesmart.functions.days import utc
 from salesmart.sources.city_list import CITY_COLUMNS, read_city_list
-from salesmart.storage.drift import SchemaDriftError, find_drift
+from salesmart.sources.file_checks import check_each_file, check_footers
 
 FEED_COLUMNS = {
     "channels": "channel_id bigint, channel_name string",
@@ -57,6 +58,9 @@ class Feeds:
 
     `before` shows them as they stood at that moment. `city_list` is the path of a CSV file to take the
     cities from, instead of the folder's Parquet copy.
+
+    A feed's footers are checked when it is first read, and a missing or mistyped column raises `SchemaDriftError`.
+    A column that only some files lack takes a scan to find. `strict` feeds, which jobs that publish use, make it.
     """
 
     def __init__(
@@ -65,33 +69,50 @@ class Feeds:
         folder: str,
         before: str | datetime | None = None,
         city_list: str | None = None,
+        strict: bool = False,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.before = utc(before) if before else None
         self.city_list = city_list
+        self.strict = strict
+        self._checked: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if self._is_csv(name):
             return read_city_list(self.spark, self.city_list)
+        self._check_once(name)
         rows = self._read(name)
         return rows.where(F.col("delivered_at") < self.before) if self.before and has_deliveries(name) else rows
 
-    def verify(self, name: str) -> None:
-        """Fail if a declared column is missing or has another type; a plain read would fill in nulls.
+    def until(self, before: str | datetime | None) -> Feeds:
+        """The same feeds as they stood at another moment, or whole. They aren't checked again."""
+        earlier = copy(self)
+        earlier.before = utc(before) if before else None
+        return earlier
+
+    def verify(self, name: str, after: datetime | None = None) -> None:
+        """Fail if any file lacks a declared column or has it in another type.
 
-        One file stands for the feed. Further columns are ignored, and timestamps without a zone are UTC.
+        Files that hold nothing delivered `after` a high-water mark aren't scanned again.
         """
         if self._is_csv(name):
             return
-        stored = self.spark.read.parquet(self._path(name)).schema
-        drifts = [
-            drift
-            for drift in find_drift(self._schema(name), stored)
-            if drift.problem != "added" and (drift.expected_type, drift.actual_type) != ("timestamp", "timestamp_ntz")
-        ]
-        if drifts:
-            raise SchemaDriftError(f"Feed {self._path(name)}", drifts)
+        declared, paths, is_new = self._schema(name), [self._path(name)], F.lit(True)
+        if after and "delivered_at" in declared.names:
+            is_new = F.col("delivered_at").isNull() | (F.col("delivered_at") > after)
+        check_footers(self.spark, declared, paths)
+        check_each_file(self.spark, declared, paths, is_new)
+        self._checked.add(name)
+
+    def _check_once(self, name: str) -> None:
+        if name in self._checked:
+            return
+        if self.strict:
+            self.verify(name)
+        else:
+            check_footers(self.spark, self._schema(name), [self._path(name)])
+            self._checked.add(name)
 
     def _is_csv(self, name: str) -> bool:
         return name == "geo_cities" and self.city_list is not None
@@ -107,13 +128,13 @@ class Feeds:
 
 
 class FeedStreams(Feeds):
-    """The same feeds as streams of the files that arrive in each feed's folder."""
+    """The same feeds as streams of the files that arrive in each feed's folder. Those are checked batch by batch."""
 
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None):
         super().__init__(spark, folder)
         self.options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
-    def _read(self, name: str) -> DataFrame:
+    def __getitem__(self, name: str) -> DataFrame:
         # A stream's path must be a folder or a pattern; as a pattern, it serves a single file too.
         reader = self.spark.readStream.schema(self._schema(name)).options(**self.options)
         return reader.parquet(self._path("{" + name + "}"))

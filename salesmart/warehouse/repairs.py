@@ -28,7 +28,7 @@ def repair_late_members(spark: SparkSession, feed_dir: str, output_dir: str | No
     the keys and commission they should have, and `sales_key_changes` the old and new fact key of those
     whose reseller was late. Returns one row per sale and late member, with how long the sale waited.
     """
-    feeds = Feeds(spark, feed_dir)
+    feeds = Feeds(spark, feed_dir, strict=True)
     products = product_mentions(feeds).join(_known_since(feeds["products"], "product"), "product_id")
     sales = with_agent(match_mentions(current_sales(feeds), products, "product"), feeds).withColumns(
         {"reseller_id": F.col("agent_id"), "customer_id": F.when(is_direct(), F.col("buyer").try_cast("long"))}
@@ -81,7 +81,7 @@ def infer_customers(spark: SparkSession, feed_dir: str, output_dir: str | None =
     placeholders in the dimension's columns, under the keys the real customers will have. Returns them
     with the sales that depend on each.
     """
-    feeds = Feeds(spark, feed_dir)
+    feeds = Feeds(spark, feed_dir, strict=True)
     buyers = (
         current_sales(feeds, [DIRECT])
         .where(F.col("buyer").isNotNull())
@@ -109,7 +109,7 @@ def infer_dates(spark: SparkSession, feed_dir: str, output_dir: str | None = Non
     Sales dated 1900 or 2099 drop out of an inner join to the fixed calendar. With this table they show
     up under their odd year instead, and totals by date agree with the fact table's.
     """
-    sold_on = dated_sales(Feeds(spark, feed_dir)).selectExpr("bought_date AS date_value")
+    sold_on = dated_sales(Feeds(spark, feed_dir, strict=True)).selectExpr("bought_date AS date_value")
     table = output_table(spark, output_dir, "dim_date_extended")
     publish_checked(table, DIM_DATE, describe_days(calendar_days(spark).unionByName(sold_on).distinct()))
     return table.read()
