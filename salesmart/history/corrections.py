@@ -9,7 +9,7 @@ from salesmart.functions.days import month_key, utc, utc_midnight
 from salesmart.functions.values import MONEY_TOTAL, names_where, total_money
 from salesmart.plans.sales import SALE, SALE_KEY, sale_versions
 from salesmart.sources.feeds import Feeds
-from salesmart.storage.table import publish
+from salesmart.storage.export import export
 
 # The fields that the change feed compares, with the column that holds each.
 _COMPARED = {
@@ -32,7 +32,7 @@ def sales_change_feed(
     is_old = F.col("delivered_at") < utc(since)
     version = F.struct(*[F.col(column).alias(field) for field, column in _COMPARED.items()])
     sales = (
-        sale_versions(Feeds(spark, feed_dir))
+        sale_versions(Feeds(spark, feed_dir, strict=True))
         .groupBy(*SALE_KEY)
         .agg(
             F.max_by(version, F.when(is_old, F.col("delivered_at"))).alias("old"),
@@ -51,7 +51,7 @@ def sales_change_feed(
             for side in ("old", "new")
         ],
     )
-    return publish(changes, output_dir, "sales_changes")
+    return export(changes, output_dir, "sales_changes")
 
 
 def revenue_restatement(spark: SparkSession, feed_dir: str, closing_day: int = 6) -> DataFrame:

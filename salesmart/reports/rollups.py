@@ -24,7 +24,8 @@ from salesmart.plans.sales import (
     sale_totals,
 )
 from salesmart.sources.feeds import Feeds
-from salesmart.storage.table import Partitioning, publish
+from salesmart.storage.export import export
+from salesmart.storage.table import Partitioning
 
 _CHANNEL_COLUMNS = {"in_store": "in-store", "web": "web", "mobile_app": "mobile app"}
 _PLACES = ("region_name", "country_name", "geography_key")
@@ -101,7 +102,7 @@ def channel_mix(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def commission_statements(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each reseller's monthly sales, refunds and commission due, in one folder per reseller."""
-    feeds = Feeds(spark, feed_dir)
+    feeds = Feeds(spark, feed_dir, strict=True)
     amount, rate = F.col("amount"), F.col("commission_pct")
     months = (
         dated_sales(feeds, RESELLER_FEEDS)
@@ -126,12 +127,12 @@ def commission_statements(spark: SparkSession, feed_dir: str, output_dir: str |
         (rate * F.col("revenue").cast("double")).alias("commission_due"),
         (rate * F.sum("revenue").over(year_to_date).cast("double")).alias("commission_ytd"),
     )
-    return publish(statements, output_dir, "commission_statements", Partitioning("reseller", "reseller_id"))
+    return export(statements, output_dir, "commission_statements", Partitioning("reseller", "reseller_id"))
 
 
 def export_wide_sales(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write `wide_sales`, by year: each sale once, with what the six dimensions say about it."""
-    feeds = Feeds(spark, feed_dir)
+    feeds = Feeds(spark, feed_dir, strict=True)
     customers = customer_dimension(feeds["direct_customers"], reseller_rows(feeds), feeds["resellers"])
     days = date_dimension(spark).selectExpr("date_value AS bought_date", "date_value", "week_key", "day_name")
 
@@ -154,4 +155,4 @@ def export_wide_sales(spark: SparkSession, feed_dir: str, output_dir: str | None
         "qty",
         "amount",
     )
-    return publish(wide, output_dir, "wide_sales", Partitioning("year", "year(date_value)"))
+    return export(wide, output_dir, "wide_sales", Partitioning("year", "year(date_value)"))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import pyarrow.dataset as ds
 import pytest
 
 from salesmart.functions.keys import NULL_FIELD
+from salesmart.history.corrections import sales_change_feed
 from salesmart.plans.core_tables import DIM_CUSTOMER
 from salesmart.plans.sales import TYPE1
 from salesmart.quality.quarantine import publish_validated_fact
@@ -43,6 +47,22 @@ def test_wide_export_is_partitioned_by_year(spark, feed_dir, tmp_path):
     assert partition_folders(tmp_path / "wide_sales") == {"year=2022", "year=2023", "year=__HIVE_DEFAULT_PARTITION__"}
 
 
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (commission_statements, "commission_statements"),
+        (export_wide_sales, "wide_sales"),
+        (partial(sales_change_feed, since="2020-01-01"), "sales_changes"),
+    ],
+)
+def test_any_reader_finds_each_exported_row_once_after_two_runs(spark, feed_dir, tmp_path, job, name):
+    first = job(spark, feed_dir, str(tmp_path)).toArrow()
+    job(spark, feed_dir, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / name)).select(*first.column_names), first)
+    assert ds.dataset(tmp_path / name, partitioning="hive").count_rows() == first.num_rows > 0
+    assert len(list((tmp_path / "_previous").iterdir())) == 1
+
+
 def test_staging_is_partitioned_by_month(spark, feed_dir, tmp_path):
     stage_type1_sales(spark, feed_dir, str(tmp_path))
     assert partition_folders(tmp_path / "staging" / TYPE1.source) == {"bought_month=202303"}
