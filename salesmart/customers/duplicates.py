@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.hot_keys import shuffle_partitions
 from salesmart.operators.joins import lookup
 from salesmart.operators.similarity import join_similar
 from salesmart.operators.versions import latest_per_key
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize
 
+# The bearers of a common name are paired in tiles of about this many by as many.
+_TILE_SIDE = 500
+
 
 def near_duplicates(spark: SparkSession, feed_dir: str) -> DataFrame:
     """List the pairs of direct customers with one postal code and full names at most two edits apart.
@@ -24,17 +28,37 @@ def near_duplicates(spark: SparkSession, feed_dir: str) -> DataFrame:
         "customer-names",
     )
     names = customers.groupBy("postal_code", "name").agg(F.count("*").alias("bearers"))
-    other_names = names.selectExpr("postal_code", "name AS other_name")
+    names = names.withColumn("lots", F.ceil(F.col("bearers") / _TILE_SIDE))
+    other_names = names.selectExpr("postal_code", "name AS other_name", "lots AS other_lots")
     close_names = join_similar(names, other_names, "name", "other_name", block=["postal_code"]).where(
         "name < other_name OR name = other_name AND bearers > 1"
     )
 
-    others = customers.withColumnsRenamed({"customer_id": "other_id", "name": "other_name"})
-    pairs = lookup(customers, close_names, ["postal_code", "name"], "inner")
-    pairs = lookup(pairs, others, ["postal_code", "other_name"], "inner")
+    pairs = _pair_bearers(customers, names, close_names)
     return pairs.where("distance > 0 OR customer_id < other_id").select(
         F.least("customer_id", "other_id").alias("customer_a"),
         F.greatest("customer_id", "other_id").alias("customer_b"),
         "postal_code",
         "distance",
     )
+
+
+def _pair_bearers(customers: DataFrame, names: DataFrame, close_names: DataFrame) -> DataFrame:
+    """Every `customer_id` of each close name with every `other_id` of the name that it is close to.
+
+    A name's bearers are packed into lots, and two lots make a tile. Tiles are spread over all tasks while they
+    are still single rows, since adaptive execution can't see how many pairs they are about to become.
+    """
+    name = ["postal_code", "name"]
+    lot = F.pmod(F.xxhash64("customer_id"), F.col("lots")).alias("lot")
+    lots = lookup(customers, names, name, "inner").groupBy(*name, lot).agg(F.collect_list("customer_id").alias("ids"))
+    other_lots = lots.toDF("postal_code", "other_name", "other_lot", "other_ids")
+    tiles = close_names.withColumn("lot", _each_lot("lots")).withColumn("other_lot", _each_lot("other_lots"))
+    tiles = lookup(tiles, lots, [*name, "lot"], "inner")
+    tiles = lookup(tiles, other_lots, ["postal_code", "other_name", "other_lot"], "inner")
+    spread = tiles.repartition(shuffle_partitions(customers.sparkSession), *name, "lot", "other_name", "other_lot")
+    return spread.withColumn("customer_id", F.explode("ids")).withColumn("other_id", F.explode("other_ids"))
+
+
+def _each_lot(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
