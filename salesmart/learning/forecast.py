@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.days import CALENDAR_FIRST_DAY
@@ -17,10 +17,10 @@ from salesmart.storage.scratch import materialize
 _BASELINE_DAYS = 28
 # A sale this old counts half towards its agent's present level.
 _LEVEL_HALF_LIFE_DAYS = 120
-# Growth is taken to be steady, which only holds for a few years back.
-_PATTERN_DAYS = 4 * 365
-# With less history than this, growth can't be told from the seasons.
-_TREND_NEEDS_DAYS = 500
+# Time is measured in units this long. That makes the fit's ridge penalty weigh on growth, which therefore stays
+# near zero until the history is long enough to tell it from the seasons.
+_TREND_UNIT_DAYS = 3650
+_DAYS_PER_YEAR = 366
 
 _THIRD_OF_MONTH = "month(date_value) * 3 - 3 + least((day(date_value) - 1) div 10, 2)"
 _PATTERN = {
@@ -45,13 +45,11 @@ def forecast_sales(
         "daily",
     )
     age = F.datediff(F.lit(as_of), "date_value")
-    features = {name: F.expr(formula) for name, formula in _PATTERN.items()} | {"years": -age / 365}
+    features = {name: F.expr(formula) for name, formula in _PATTERN.items()} | {"trend": -age / _TREND_UNIT_DAYS}
     past = counts.where(age >= 0)
 
-    pooled = past.where(age < _PATTERN_DAYS).groupBy("date_value").agg(F.sum("sales").alias("sales"))
-    pooled = materialize(pooled.withColumns(features), "pooled")
-    trend = ["years"] if pooled.count() >= _TREND_NEEDS_DAYS else []
-    pattern = F.exp(fit_linear(pooled, [*_PATTERN, *trend], "sales", "poisson").score())
+    pooled = materialize(_sales_by_trading_day(past, as_of).withColumns(features), "pooled")
+    pattern = F.exp(fit_linear(pooled, list(features), "sales", "poisson").score())
 
     recency = F.pow(F.lit(0.5), age / _LEVEL_HALF_LIFE_DAYS)
     expected = pooled.agg(F.round(F.sum(recency * pattern), 6)).collect()[0][0] or 1.0
@@ -71,3 +69,17 @@ def forecast_sales(
             (F.col("level") * pattern).alias("forecast"),
         )
     )
+
+
+def _sales_by_trading_day(counts: DataFrame, as_of: date) -> DataFrame:
+    """All agents' sales on every day from the first sale to `as_of`, with 0 on the days between sales.
+
+    A pause of more than a year belongs to no weekly or yearly pattern: the firm wasn't trading, or a date was
+    mistyped. Its days aren't filled in. The window holds one row per day of the calendar at most.
+    """
+    daily = counts.groupBy(F.col("date_value").alias("sold_on")).agg(F.sum("sales").alias("sales"))
+    sold_on = F.col("sold_on")
+    next_sale = F.coalesce(F.lead(sold_on).over(Window.orderBy(sold_on)), F.lit(as_of + timedelta(days=1)))
+    filled_until = F.when(F.datediff(next_sale, sold_on) <= _DAYS_PER_YEAR, F.date_sub(next_sale, 1)).otherwise(sold_on)
+    days = daily.withColumn("until", filled_until).withColumn("date_value", F.explode(F.sequence(sold_on, "until")))
+    return days.selectExpr("date_value", "IF(date_value = sold_on, sales, 0) AS sales")

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import keep_matching, lookup, union_all
-from salesmart.operators.ordered import running_totals
+from salesmart.operators.ordered import running_totals, with_preceding
 from salesmart.operators.versions import top_per_key
 from salesmart.plans.sales import DIRECT, current_sales
 from salesmart.sources.feeds import Feeds
@@ -21,8 +21,6 @@ from salesmart.storage.table import publish
 
 # Two purchases are close if they are at most this many steps apart in a customer's history.
 _REACH = 4
-# Histories longer than this are split into several, so that no window grows with the catalogue.
-_HISTORY_LENGTH = 1000
 # Pairs added to each product's total, so that a few chance pairs of a rare product count for little.
 _SHRINKAGE = 20
 # Scores are whole millionths, whose sums don't depend on the order of rows.
@@ -42,7 +40,7 @@ def recommend_products(
     Only sales dated `before` are used. Each product bought votes through all its rules that reach
     `min_confidence`, and best sellers fill the remaining places.
     """
-    feeds = Feeds(spark, feed_dir)
+    feeds = Feeds(spark, feed_dir, strict=True)
     bought = (
         current_sales(feeds, [DIRECT])
         .where(F.col("buyer").isNotNull() & (F.col("bought_date") < before))
@@ -80,12 +78,9 @@ def _rules(owned: DataFrame, min_confidence: float) -> DataFrame:
 
     An item's shares add up to less than 1, so it has fewer than 1 / `min_confidence` rules.
     """
-    part = F.pmod(F.xxhash64("item"), F.ceil(F.col("history_size") / _HISTORY_LENGTH))
-    history = Window.partitionBy("customer_id", part).orderBy("first_bought", "item")
     pairs = (
-        owned.select("item", F.array(*[F.lead("item", step + 1).over(history) for step in range(_REACH)]).alias("next"))
-        .select("item", F.explode("next").alias("related"))
-        .dropna()
+        with_preceding(owned, ["customer_id"], ["first_bought", "item"], "item", "earlier", _REACH)
+        .select("item", F.explode("earlier").alias("related"))
         .selectExpr("stack(2, item, related, related, item) AS (item, related)")
         .groupBy("item", "related")
         .count()

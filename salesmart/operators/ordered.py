@@ -8,13 +8,15 @@ and one summary row per slice carries the result across the cuts. There are at m
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName
+from salesmart.operators.versions import top_per_key
 from salesmart.storage.scratch import materialize, small_frame
 
 
@@ -43,21 +45,34 @@ def running_totals(rows: DataFrame, order: Sequence[ColumnOrName], sums: Mapping
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add as `name` what `column` holds in the key's previous row: `lag`, for keys of any size.
+    """Add as `name` what `column` holds in the key's previous row: `lag`, for keys of any size."""
+    return with_preceding(rows, keys, order, column, name, 1).withColumn(name, F.get(name, 0))
 
-    `order` must tell a key's rows apart. A hot key simply spans many slices.
+
+def with_preceding(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str, count: int
+) -> DataFrame:
+    """Add as `name` an array of what `column` holds in the key's up to `count` previous rows, nearest first.
+
+    `order` must tell a key's rows apart. A hot key simply spans many slices, and `count` rows cross each cut.
     """
-    sliced = _slice(rows, [*keys, *order])
     key = F.struct(*keys)
     this_row = F.struct(key.alias("key"), F.col(column).alias("value"))
-    last_rows = sliced.groupBy("_slice").agg(F.max_by(this_row, F.struct(*keys, *order)).alias("_before_slice"))
-    handed_on = [(next_slice, last_row) for (_, last_row), (next_slice, _) in pairwise(sorted(last_rows.collect()))]
-    started = sliced.join(F.broadcast(small_frame(rows.sparkSession, handed_on, last_rows.schema)), "_slice", "left")
+    sliced = _slice(rows, [*keys, *order]).withColumn("_row", this_row)
+    places = sliced.select("_slice", "_row", F.struct(*keys, *order).alias("_place"))
+    last_rows = top_per_key(places, ["_slice"], [F.desc("_place")], count).select("_slice", "rank", "_row")
+    carried, handed_on = [], []
+    for number, ends in groupby(sorted(last_rows.collect()), key=itemgetter("_slice")):
+        handed_on.append((number, carried))
+        carried = [*(end["_row"] for end in ends), *carried][:count]
+    columns = sliced.selectExpr("_slice", "array(_row) AS _before").schema.toNullable()
+    before_slices = small_frame(rows.sparkSession, handed_on, columns)
 
     within_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    across_cut = F.when(key == F.col("_before_slice.key"), F.col("_before_slice.value"))
-    previous = F.when(F.row_number().over(within_slice) == 1, across_cut).otherwise(F.lag(column).over(within_slice))
-    return started.select(*rows.columns, previous.alias(name))
+    lagged = F.array_compact(F.array(*[F.lag("_row", back + 1).over(within_slice) for back in range(count)]))
+    across_cut = F.filter("_before", lambda row: row["key"] == key)
+    preceding = F.slice(F.concat(lagged, across_cut), 1, count)["value"]
+    return sliced.join(F.broadcast(before_slices), "_slice").select(*rows.columns, preceding.alias(name))
 
 
 def _slice(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

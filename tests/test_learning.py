@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import islice
 
 import numpy as np
@@ -19,7 +20,7 @@ from salesmart.plans.sales import DIRECT, SALES_FEEDS
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.table import Table
 from tests.comparing import assert_matches_sql, assert_same_rows, records, run_sql, tuples
-from tests.made_up import direct_sale, members, write_feeds
+from tests.made_up import direct_sale, members, product, write_feeds
 
 PURCHASES = """
 SELECT DISTINCT buyer::BIGINT AS customer_id, product, bought_date < DATE '2024-07-01' AS is_known
@@ -89,6 +90,38 @@ def test_forecast_does_not_see_the_days_it_predicts(spark, sample_feeds, tmp_pat
     assert tuples(blind.drop("actual")) == tuples(forecast_sales(spark, sample_feeds).drop("actual"))
 
 
+def forecast_after(spark, folder, first_day, sales_on):
+    """The forecast by day for a shop whose number of sales on each day from `first_day` on is given."""
+    days = [first_day + timedelta(days=age) for age in range((date(2024, 10, 1) - first_day).days)]
+    sold_on = [str(day) for day in days for _ in range(sales_on(day))]
+    feed_dir = write_feeds(folder, direct_sales=[direct_sale(number, day=day) for number, day in enumerate(sold_on)])
+    return dict(tuples(forecast_sales(spark, feed_dir), "date_value", "forecast"))
+
+
+def test_shop_that_closes_at_weekends_is_forecast_no_sales_then_despite_one_mistyped_year(spark, tmp_path):
+    def sales_on(day):
+        return 30 * (day.weekday() < 5) if day.year >= 2022 else int(day == date(2015, 6, 1))
+
+    for day, forecast in forecast_after(spark, tmp_path, date(2015, 1, 1), sales_on).items():
+        assert forecast == pytest.approx(sales_on(day), rel=0.05, abs=0.3)
+
+
+def test_forecast_learns_from_the_earliest_years_too(spark, tmp_path):
+    forecast = forecast_after(spark, tmp_path, date(2015, 1, 1), lambda day: 9 if f"{day:%Y%m}" == "201512" else 1)
+    assert forecast[date(2024, 12, 10)] > 1.5 * forecast[date(2024, 11, 12)]
+
+
+def test_long_history_relates_each_product_to_its_true_neighbours(spark, tmp_path):
+    """Customer 0 bought 1,200 products in turn, and each other customer just one of them."""
+    names = [f"P{number:04}" for number in range(1200)]
+    days = [str(date(2020, 1, 1) + timedelta(days=number)) for number in range(1200)]
+    sales = [direct_sale(number, day=days[number], buyer=0, product=name) for number, name in enumerate(names)]
+    sales += [direct_sale(2000 + number, buyer=number, product=names[number]) for number in range(4, 1196)]
+    feed_dir = write_feeds(tmp_path, products=[product(name) for name in names], direct_sales=sales)
+    offers = tuples(recommend_products(spark, feed_dir, count=8), "customer_id", "product_id")
+    assert offers == [(number, names[number + step]) for number in range(4, 1196) for step in range(-4, 5) if step]
+
+
 def test_repeat_purchase_model_ranks_well_is_calibrated_and_sees_no_later_sale(spark, sample_feeds, tmp_path):
     predicted = predict_repeat_purchases(spark, sample_feeds, str(tmp_path))
     chance, came_back = np.array(tuples(predicted, "probability", "bought_again"), dtype=float).T
