@@ -56,7 +56,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         feeds = ExportedFeeds(spark, options.feeds, options.city_list)
     else:
         feeds = Feeds(spark, options.feeds, options.before, options.city_list)
-    Warehouse(spark, options.warehouse).load(feeds, options.snapshot or options.export, options.full_refresh)
+    warehouse = Warehouse(spark, options.warehouse, options.database)
+    warehouse.load(feeds, options.snapshot or options.export, options.full_refresh)
 
 
 def _test(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -107,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--export", action="store_true", help="the feeds are a full export of the source systems")
     load.add_argument("--snapshot", action="store_true", help="the feeds were replaced whole: restage every sale")
     load.add_argument("--full-refresh", action="store_true", help="discard the stored sales and rebuild them")
+    load.add_argument("--database", default="core", help="where the catalog lists the core tables (default: core)")
     load.set_defaults(command=_load)
 
     commands.add_parser("test", parents=[warehouse], help="run the data tests").set_defaults(command=_test)

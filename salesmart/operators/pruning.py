@@ -16,8 +16,17 @@ def within_id_ranges(batch: DataFrame, id_column: str, *numbered_per: str) -> Co
     transaction ids do, that leaves only recent rows to be shuffled, and the scan skips old files by their
     statistics. Where they don't, it merely saves nothing.
     """
+    return in_ranges(id_ranges(batch, id_column, *numbered_per), id_column, *numbered_per)
+
+
+def id_ranges(batch: DataFrame, id_column: str, *numbered_per: str) -> list[tuple[int, ...]]:
+    """The first half of `within_id_ranges`: each numbering with its smallest and greatest id."""
     ids = batch.dropna(subset=[id_column, *numbered_per])
-    ranges = ids.groupBy(*numbered_per).agg(F.min(id_column), F.max(id_column)).dropna().take(_MOST_RANGES + 1)
+    return ids.groupBy(*numbered_per).agg(F.min(id_column), F.max(id_column)).dropna().take(_MOST_RANGES + 1)
+
+
+def in_ranges(ranges: list[tuple[int, ...]], id_column: str, *numbered_per: str) -> Column:
+    """The second half, for stored rows whose columns may have other names than the batch's."""
     if len(ranges) > _MOST_RANGES:
         return F.lit(True)
     alternatives = []

@@ -96,8 +96,13 @@ def with_validity(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def high_water_mark(rows: DataFrame, column: str) -> datetime | None:
     """The greatest timestamp in a column, or None if there are no rows."""
-    micros = rows.agg(F.unix_micros(F.max(column))).collect()[0][0]
-    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
+    return moments(rows, F.max(column))[0]
+
+
+def moments(rows: DataFrame, *aggregates: Column) -> list[datetime | None]:
+    """Aggregates of timestamps over all rows, in one pass and in UTC."""
+    (found,) = rows.agg(*map(F.unix_micros, aggregates)).collect()
+    return [None if micros is None else _EPOCH + timedelta(microseconds=micros) for micros in found]
 
 
 def is_after(column: str, mark: datetime | None) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from salesmart.functions.columns import ColumnOrName
 from salesmart.functions.keys import surrogate_key
 from salesmart.operators.copies import bundle_copies
 from salesmart.operators.joins import broadcast_if_small, keep_matching, lookup
-from salesmart.operators.pruning import within_id_ranges
+from salesmart.operators.pruning import id_ranges, in_ranges, within_id_ranges
 from salesmart.plans.dimensions import DIRECT_AGENT
 from salesmart.plans.matching import Lookups, match_agents
 from salesmart.plans.sales import DIRECT, is_direct, sale_versions
 from salesmart.plans.staging import match_sales, with_staging_columns
 from salesmart.sources.feeds import Feeds
+from salesmart.storage.scratch import materialize
 
 
 def sales_key(agent_key: ColumnOrName = "sales_agent_key") -> Column:
@@ -44,23 +47,41 @@ def key_staged_rows(staged: DataFrame, agents: DataFrame) -> DataFrame:
     return lookup(staged, broadcast_if_small(agent_keys), ["reseller_id"]).withColumn("sales_key", sales_key())
 
 
-def changed_fact_rows(staged: DataFrame, is_new: Column, agents_before: DataFrame, agents: DataFrame) -> DataFrame:
-    """The part of `key_staged_rows` whose upsert has the same effect as that of all of it, with copies bundled.
+class FactChanges(NamedTuple):
+    """Rows to upsert, with copies bundled, and a condition that every stored fact row with one of their keys meets."""
+
+    rows: DataFrame
+    may_be_replaced: Column
+
+
+def fact_changes(staged: DataFrame, is_new: Column, agents_before: DataFrame, agents: DataFrame) -> FactChanges:
+    """The part of `key_staged_rows` whose upsert has the same effect as that of all of it.
 
     A direct sale has its key to itself, so only its new rows matter, and `is_new` reaches the scan.
     Reseller sales can share a key: across the two formats, and among unlisted resellers. All rows of
     a key are taken if one of them is new, or if a reseller that was listed or dropped joined or left it.
+    They are looked for only within the changed keys' ranges of transaction ids.
     """
+    keys = materialize(_changed_keys(staged, is_new, agents_before, agents), "changed-keys")
+    listed = id_ranges(keys, "transaction_id", "sales_agent_key")
+    unlisted = within_id_ranges(keys.where("sales_agent_key IS NULL"), "transaction_id")
+
     direct = key_staged_rows(bundle_copies(staged.where(is_direct() & is_new), DIRECT.keys), agents)
-    resold = key_staged_rows(bundle_copies(staged.where(~is_direct()), ["transaction_id", "reseller_id"]), agents)
+    nearby = staged.where(~is_direct() & (in_ranges(listed, "transaction_id", "reseller_id") | unlisted))
+    resold = key_staged_rows(bundle_copies(nearby, ["transaction_id", "reseller_id"]), agents)
+    resold_keys = keys.where(~F.col("sales_agent_key").eqNullSafe(DIRECT_AGENT)).select(sales_key().alias("sales_key"))
+    return FactChanges(
+        direct.unionByName(keep_matching(resold, resold_keys, ["sales_key"]), allowMissingColumns=True),
+        in_ranges(listed, "transaction_id", "sales_agent_key") | (F.col("sales_agent_key").isNull() & unlisted),
+    )
+
+
+def _changed_keys(staged: DataFrame, is_new: Column, agents_before: DataFrame, agents: DataFrame) -> DataFrame:
+    """The `sales_agent_key` and `transaction_id` of those keys. History is read only if the list of agents changed."""
+    keys = key_staged_rows(staged.where(is_new), agents).select("sales_agent_key", "transaction_id")
     listings = agents_before.unionByName(agents).groupBy(F.col("original_reseller_id").alias("reseller_id")).count()
-    relisted = lookup(resold, broadcast_if_small(listings.where("count = 1")), ["reseller_id"], "left_semi")
-    listed_and_unlisted_key = F.explode(F.array(sales_key("reseller_id"), sales_key(F.lit(None))))
-    changed_keys = resold.where(is_new).select("sales_key").union(relisted.select(listed_and_unlisted_key))
-    return direct.unionByName(keep_matching(resold, changed_keys, ["sales_key"]), allowMissingColumns=True)
-
-
-def may_be_replaced(newly_staged: DataFrame) -> Column:
-    """Whether `changed_fact_rows` can have a stored row's key. Direct sales far from the new ones are safe."""
-    is_resold = ~F.col("sales_agent_key").eqNullSafe(DIRECT_AGENT)
-    return is_resold | within_id_ranges(newly_staged.where(is_direct()), "transaction_id")
+    relisted = listings.where("count = 1")
+    if relisted.isEmpty():
+        return keys
+    their_sales = lookup(staged.where(~is_direct()), broadcast_if_small(relisted), ["reseller_id"], "left_semi")
+    return keys.union(their_sales.selectExpr("explode(array(reseller_id, NULL))", "transaction_id"))

@@ -19,6 +19,7 @@ from salesmart.plans.raw import raw_rows
 from salesmart.plans.sales import DIRECT, SALES_FEEDS, TYPE1, TYPE2, SalesFeed
 from salesmart.plans.staging import combine_staged
 from salesmart.sources.feeds import Feeds
+from salesmart.storage.scratch import materialize
 from salesmart.warehouse.mart import DIMENSIONS, Warehouse
 from salesmart.warehouse.partitions import BY_MONTH_OF_DATE
 
@@ -73,25 +74,32 @@ def load_dim_customer(spark: SparkSession, feed_dir: str, output_dir: str | None
     return _load_dimension(Feeds(spark, feed_dir), output_dir, core.DIM_CUSTOMER)
 
 
+def load_dim_date(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the calendar as the date dimension. Unlike the other dimensions, it needs no feed."""
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.load_dimension(core.DIM_DATE)
+    return warehouse.core(core.DIM_DATE).read()
+
+
 def stage_direct_sales(
     spark: SparkSession, feed_dir: str, output_dir: str | None = None, cutoffs: Sequence[str] = STAGING_CUTOFFS
 ) -> DataFrame:
     """Stage the direct sales run by run, finding product and channel by id."""
-    return _stage(Feeds(spark, feed_dir), output_dir, DIRECT, cutoffs)
+    return _stage(Feeds(spark, feed_dir), output_dir, [DIRECT], cutoffs)[0]
 
 
 def stage_type1_sales(
     spark: SparkSession, feed_dir: str, output_dir: str | None = None, cutoffs: Sequence[str] = STAGING_CUTOFFS
 ) -> DataFrame:
     """Stage the flat reseller sales run by run, finding product and channel by name, with commission."""
-    return _stage(Feeds(spark, feed_dir), output_dir, TYPE1, cutoffs)
+    return _stage(Feeds(spark, feed_dir), output_dir, [TYPE1], cutoffs)[0]
 
 
 def stage_type2_sales(
     spark: SparkSession, feed_dir: str, output_dir: str | None = None, cutoffs: Sequence[str] = STAGING_CUTOFFS
 ) -> DataFrame:
     """Stage the nested reseller sales like the flat ones, keeping the delivered product name and date."""
-    return _stage(Feeds(spark, feed_dir), output_dir, TYPE2, cutoffs)
+    return _stage(Feeds(spark, feed_dir), output_dir, [TYPE2], cutoffs)[0]
 
 
 def stage_all_sales(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,8 +107,8 @@ def stage_all_sales(spark: SparkSession, feed_dir: str, output_dir: str | None =
 
     This copy is for tools that can't combine them. The warehouse load reads the three tables as one.
     """
-    feeds, warehouse = Feeds(spark, feed_dir), Warehouse(spark, output_dir)
-    staged = run_concurrently(spark, [partial(_stage, feeds, warehouse.root, feed, ()) for feed in SALES_FEEDS])
+    warehouse = Warehouse(spark, output_dir)
+    staged = _stage(Feeds(spark, feed_dir), warehouse.root, SALES_FEEDS, ())
     table = warehouse.table("staging", "all_sales")
     table.replace(combine_staged(dict(zip(SALES_FEEDS, staged, strict=True))).drop("feed"))
     return table.read()
@@ -131,13 +139,21 @@ def _load_dimension(feeds: Feeds, output_dir: str | None, declared: DeclaredTabl
     return warehouse.core(declared).read()
 
 
-def _stage(feeds: Feeds, output_dir: str | None, feed: SalesFeed, cutoffs: Sequence[str]) -> DataFrame:
-    _verify_sales_and_lookups(feeds, [feed])
-    warehouse = Warehouse(feeds.spark, output_dir)
-    lookups = Lookups.from_feeds(feeds)
-    for cutoff in [*cutoffs, None]:
-        warehouse.load_staging(feed, raw_rows(Feeds(feeds.spark, feeds.folder, cutoff), feed.source), lookups)
-    return warehouse.staged(feed).read()
+def _stage(
+    feeds: Feeds, output_dir: str | None, sources: Sequence[SalesFeed], cutoffs: Sequence[str]
+) -> list[DataFrame]:
+    """Every run of every source looks its sales up in today's dimensions, which are computed once."""
+    _verify_sales_and_lookups(feeds, sources)
+    spark, warehouse = feeds.spark, Warehouse(feeds.spark, output_dir)
+    storing = [partial(materialize, dimension, "lookup") for dimension in Lookups.from_feeds(feeds)]
+    lookups = Lookups(*run_concurrently(spark, storing))
+
+    def stage(feed: SalesFeed) -> DataFrame:
+        for cutoff in [*cutoffs, None]:
+            warehouse.load_staging(feed, raw_rows(feeds.until(cutoff), feed.source), lookups)
+        return warehouse.staged(feed).read()
+
+    return run_concurrently(spark, [partial(stage, feed) for feed in sources])
 
 
 def _verify_sales_and_lookups(feeds: Feeds, sources: Sequence[SalesFeed]) -> None:

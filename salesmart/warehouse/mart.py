@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import partial
+from operator import getitem
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,24 +20,30 @@ from salesmart.concurrency import run_concurrently
 from salesmart.functions.days import utc
 from salesmart.operators.copies import unbundle_copies
 from salesmart.operators.pruning import within_id_ranges
-from salesmart.operators.versions import high_water_mark, is_after
+from salesmart.operators.versions import high_water_mark, is_after, moments
 from salesmart.plans import core_tables as core
 from salesmart.plans import dimensions
 from salesmart.plans.core_tables import DeclaredTable
 from salesmart.plans.dates import date_dimension
-from salesmart.plans.fact import changed_fact_rows, key_staged_rows, may_be_replaced
+from salesmart.plans.fact import fact_changes, key_staged_rows
 from salesmart.plans.matching import Lookups
 from salesmart.plans.raw import raw_rows
 from salesmart.plans.sales import SALES_FEEDS, SalesFeed
 from salesmart.plans.staging import combine_staged, match_raw_sales, staging_rows
 from salesmart.sources.feeds import FEED_COLUMNS, Feeds, has_deliveries
+from salesmart.storage.files import full_path
 from salesmart.storage.scratch import work_folder
 from salesmart.storage.table import Partitioning, Table
+from salesmart.warehouse.catalog import publish_view
 from salesmart.warehouse.gate import publish_checked
 from salesmart.warehouse.partitions import BY_MONTH_OF_DATE, BY_MONTH_OF_DATE_KEY
 
 log = logging.getLogger(__name__)
 
+# A table's high-water mark: the last delivery that it has taken in. It is noted in the same step as the rows.
+# It is kept apart from `loaded_timestamp`, which after a snapshot load is the time of that run.
+_MARK = "delivered_through"
+
 
 class Dimension(NamedTuple):
     """How a dimension is built from raw tables, and the staging table it passes through, if any."""
@@ -68,11 +75,13 @@ _NOT_LOOKED_UP = (core.DIM_CUSTOMER, core.DIM_GEOGRAPHY, core.DIM_DATE)
 class Warehouse:
     """The tables under `<root>/raw`, `<root>/staging` and `<root>/core`, and the steps that load them.
 
-    Without a root, the warehouse is a new one in the cluster's shared folder.
+    Without a root, the warehouse is a new one in the cluster's shared folder. With a `database`, every load
+    ends by publishing the core tables in Spark's catalog, as `<database>.fact_sales` and so on.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
+        self.database = database
         self.root = (root or work_folder(spark, "warehouse")).rstrip("/")
 
     def table(self, layer: str, name: str, partitioning: Partitioning | None = None) -> Table:
@@ -93,6 +102,13 @@ class Warehouse:
         for declared in core.CORE_TABLES:
             self.core(declared).read_with_partition().createOrReplaceTempView(declared.name)
 
+    def publish_names(self, database: str) -> None:
+        """Make the star schema, as published now, what other sessions find under its names in `database`."""
+        location = full_path(self.spark, f"{self.root}/catalog")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+        views = {f"{database}.{declared.name}": self.core(declared) for declared in core.CORE_TABLES}
+        run_concurrently(self.spark, [partial(publish_view, table, name) for name, table in views.items()])
+
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The data folders of superseded versions and stopped writes, which may be deleted between loads.
 
@@ -123,23 +139,24 @@ class Warehouse:
         lookups = Lookups(*[self.core(declared).read() for declared in _LOOKED_UP])
 
         def stage(feed: SalesFeed) -> None:
-            self.load_staging(feed, self.table("raw", feed.source).read(), lookups, rebuild=full_refresh)
+            self.load_staging(feed, self.table("raw", feed.source).read(), lookups, full_refresh, snapshot)
 
         staging_steps = [partial(stage, feed) for feed in SALES_FEEDS]
         dimension_steps = [partial(self.load_dimension, declared) for declared in _NOT_LOOKED_UP]
         run_concurrently(self.spark, staging_steps + dimension_steps)
         self.load_fact()
+        if self.database:
+            self.publish_names(self.database)
 
     def replace_raw(self, feeds: Feeds, name: str, load_time: datetime | None = None) -> None:
         """Replace a raw table with its feed, after checking the feed's columns."""
         feeds.verify(name)
-        self.table("raw", name).replace(raw_rows(feeds, name, load_time))
+        self.table("raw", name).replace(raw_rows(feeds, name, load_time), notes={_MARK: None})
 
     def append_raw(self, feeds: Feeds, name: str) -> None:
         """Add the deliveries that a raw table doesn't have yet. Feeds without deliveries replace theirs."""
         if has_deliveries(name):
-            feeds.verify(name)
-            append_new_rows(self.table("raw", name), raw_rows(feeds, name))
+            append_deliveries(self.table("raw", name), feeds, name, raw_rows)
         else:
             self.replace_raw(feeds, name)
 
@@ -149,28 +166,33 @@ class Warehouse:
         audit = publish_checked(self.core(declared), declared, rows)
         log.info("Published %s with %d rows", declared.name, audit.row_count)
 
-    def load_staging(self, feed: SalesFeed, raw: DataFrame, lookups: Lookups, rebuild: bool = False) -> None:
-        """Stage the raw rows loaded after the table's high-water mark, replacing their sales' older rows.
+    def load_staging(
+        self, feed: SalesFeed, raw: DataFrame, lookups: Lookups, rebuild: bool = False, restage: bool = False
+    ) -> None:
+        """Stage the raw rows delivered after the table's high-water mark, replacing their sales' older rows.
 
-        For `load_fact`, each version notes the mark it was loaded from and the last version built afresh.
+        `restage` takes all raw rows instead, and `rebuild` also discards what was staged. For `load_fact`, each
+        version notes the load times of the rows it added, and the last version built afresh.
         """
         table = self.staged(feed)
-
-        def stage(rows: DataFrame) -> DataFrame:
-            return staging_rows(feed, BY_MONTH_OF_DATE.cluster(match_raw_sales(feed, rows, lookups)))
-
-        if rebuild or not table.exists():
-            notes = {"built_in": table.version().number + 1, "loaded_after": None}
-            table.replace(stage(raw), notes=notes, clustered=True)
-            log.info("Staged all of %s", feed.source)
+        stored = table.version()
+        mark = None if rebuild or restage else stored.notes.get(_MARK)
+        new_rows = raw.where(is_after("delivered_at", mark and utc(mark)))
+        delivered_through, *load_times = moments(
+            new_rows, F.max("delivered_at"), F.min("loaded_timestamp"), F.max("loaded_timestamp")
+        )
+        afresh = rebuild or stored.number == 0
+        if not afresh and not delivered_through:
             return
-        mark = high_water_mark(table.read(), "loaded_timestamp")
-        new_rows = raw.where(is_after("loaded_timestamp", mark))
-        if not new_rows.isEmpty():
+
+        notes = {_MARK: _as_text(delivered_through), "load_times": [_as_text(time) for time in load_times]}
+        staged = staging_rows(feed, BY_MONTH_OF_DATE.cluster(match_raw_sales(feed, new_rows, lookups)))
+        if afresh:
+            table.replace(staged, notes=notes | {"built_in": stored.number + 1}, clustered=True)
+        else:
             nearby = within_id_ranges(new_rows, *feed.keys)
-            notes = {"loaded_after": mark and mark.isoformat()}
-            table.upsert(stage(new_rows), feed.keys, search_where=nearby, notes=notes, clustered=True)
-            log.info("Staged the rows of %s loaded after %s", feed.source, mark)
+            table.upsert(staged, feed.keys, search_where=nearby, notes=notes, clustered=True)
+        log.info("Staged the deliveries of %s after %s, up to %s", feed.source, mark, delivered_through)
 
     def load_fact(self) -> None:
         """Make the fact table hold every staged row, under the keys that today's agents give it.
@@ -196,9 +218,8 @@ class Warehouse:
             fact.replace(core.FACT_SALES.select_from(key_staged_rows(staged, agents)), notes=sources, clustered=True)
         else:
             is_new = self._staged_since(loaded["staging_versions"])
-            changed = changed_fact_rows(staged, is_new, agent_table.read(loaded["agents_version"]), agents)
+            changed, nearby = fact_changes(staged, is_new, agent_table.read(loaded["agents_version"]), agents)
             batch = core.FACT_SALES.select_from(unbundle_copies(BY_MONTH_OF_DATE_KEY.cluster(changed)))
-            nearby = may_be_replaced(staged.where(is_new))
             fact.upsert(batch, [core.FACT_SALES.key], search_where=nearby, notes=sources, clustered=True)
         log.info("Published %s from staging versions %s", core.FACT_SALES.name, sources["staging_versions"])
 
@@ -214,15 +235,32 @@ class Warehouse:
         """Whether a combined staging row came after the given version of its feed's table."""
         is_new = F.lit(False)
         for feed in SALES_FEEDS:
-            table, seen = self.staged(feed), versions[feed.label]
-            if table.version().number > seen:
-                mark = table.version(seen + 1).notes["loaded_after"]
-                is_new |= (F.col("feed") == feed.label) & is_after("loaded_timestamp", mark and utc(mark))
+            table = self.staged(feed)
+            for number in range(versions[feed.label], table.version().number):
+                first, last = map(utc, table.version(number + 1).notes["load_times"])
+                is_new |= (F.col("feed") == feed.label) & F.col("loaded_timestamp").between(first, last)
         return is_new
 
 
-def append_new_rows(table: Table, rows: DataFrame) -> datetime | None:
-    """Append the rows delivered after all that the table holds, and return the mark that was applied."""
-    mark = high_water_mark(table.read(), "delivered_at") if table.exists() else None
-    table.append(rows.where(is_after("delivered_at", mark)))
-    return mark
+def append_deliveries(
+    table: Table, feeds: Feeds, name: str, read: Callable[[Feeds, str], DataFrame] = getitem
+) -> tuple[datetime | None, datetime | None]:
+    """Check and append what a feed delivered after the table's high-water mark; return the mark before and after.
+
+    Only a table without a noted mark is scanned for it. Without new deliveries, nothing is written.
+    """
+    stored = table.version()
+    if noted := stored.notes.get(_MARK):
+        mark = utc(noted)
+    else:
+        mark = high_water_mark(table.read(), "delivered_at") if stored.folders else None
+    feeds.verify(name, after=mark)
+    new_rows = read(feeds, name).where(is_after("delivered_at", mark))
+    new_mark = high_water_mark(new_rows, "delivered_at") or mark
+    if stored.number == 0 or _as_text(new_mark) != noted:
+        table.append(new_rows, notes={_MARK: _as_text(new_mark)})
+    return mark, new_mark
+
+
+def _as_text(moment: datetime | None) -> str | None:
+    return moment and moment.isoformat()

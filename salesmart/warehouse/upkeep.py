@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.concurrency import run_concurrently
-from salesmart.functions.days import month_key
+from salesmart.functions.days import month_key, utc
 from salesmart.functions.values import total_count, total_money
-from salesmart.operators.versions import high_water_mark, latest_per_key
+from salesmart.operators.joins import lookup
+from salesmart.operators.pruning import within_id_ranges
+from salesmart.operators.versions import latest_per_key
 from salesmart.plans.sales import SALE, SALE_KEY, SALES_FEEDS, SalesFeed, current_sales, sale_versions
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize, small_frame
 from salesmart.storage.table import Table, output_table
-from salesmart.warehouse.mart import append_new_rows
+from salesmart.warehouse.mart import append_deliveries
 from salesmart.warehouse.partitions import BY_MONTH_OF_DATE
 
 STORED_SALE = (*SALE, "buyer", "product", "channel", "bought_date", "qty", "amount", "delivered_at")
@@ -37,19 +39,17 @@ def archive_deliveries(
     Returns the log: per feed and run, the high-water mark before and after, and the rows loaded and
     stored. A run that sees nothing new, such as one with a repeated cutoff, loads nothing.
     """
+    feeds = Feeds(spark, feed_dir)
 
     def archive(feed: SalesFeed) -> list[tuple]:
         table = output_table(spark, output_dir, f"{feed.source}_archive")
-        table.create(Feeds(spark, feed_dir)[feed.source].schema)
-        marks, sizes = [], [table.read().count()]
-        for cutoff in [*cutoffs, None]:
-            marks.append(append_new_rows(table, Feeds(spark, feed_dir, cutoff)[feed.source]))
-            sizes.append(table.read().count())
-        marks.append(high_water_mark(table.read(), "delivered_at"))
-        return [
-            (feed.label, run, marks[run - 1], sizes[run] - sizes[run - 1], marks[run], sizes[run])
-            for run in range(1, len(sizes))
-        ]
+        table.create(feeds[feed.source].schema)
+        log, size = [], table.read().count()
+        for run, cutoff in enumerate([*cutoffs, None], start=1):
+            mark_before, mark_after = append_deliveries(table, feeds.until(cutoff), feed.source)
+            size_before, size = size, table.read().count()
+            log.append((feed.label, run, mark_before, size - size_before, mark_after, size))
+        return log
 
     logs = run_concurrently(spark, [partial(archive, feed) for feed in SALES_FEEDS])
     return small_frame(spark, [run for log in logs for run in log], _RUN_LOG)
@@ -62,30 +62,32 @@ def upsert_customer_contacts(
     keys: Sequence[str] = ("email",),
     cutoff: str = "2024-01-01",
 ) -> DataFrame:
-    """Store the customer rows delivered before the cutoff as a contact list, and upsert the later ones.
+    """Upsert the customer rows delivered from the cutoff on into a contact list, and return it as then stored.
 
-    The batch replaces the stored contacts that share its `keys`. Returns the list as then stored.
+    The batch replaces the stored contacts that share its `keys`. A new list starts with the earlier rows.
     """
-    earlier = Feeds(spark, feed_dir, cutoff)
+    customers, is_later = Feeds(spark, feed_dir, strict=True)["direct_customers"], F.col("delivered_at") >= utc(cutoff)
     table = output_table(spark, output_dir, "customer_contacts")
-    table.replace(earlier["direct_customers"])
-    table.upsert(Feeds(spark, feed_dir)["direct_customers"].where(F.col("delivered_at") >= earlier.before), keys)
+    if not table.exists():
+        table.replace(customers.where(~is_later))
+    table.upsert(customers.where(is_later), keys)
     return table.read().select("customer_id", "email", "last_name", "city", "delivered_at")
 
 
 def upsert_monthly_sales(
     spark: SparkSession, feed_dir: str, output_dir: str | None = None, cutoff: str = "2024-07-01"
 ) -> DataFrame:
-    """Store the sales known at the cutoff by month, upsert the later deliveries, and report each month.
+    """Upsert the deliveries from the cutoff on into the table `sales`, and report each month.
 
-    Besides its totals, a month shows how many stored sales a corrected date moved into and out of it.
+    A new table starts with the sales known at the cutoff. Besides its totals, a month shows how many stored
+    sales a corrected date moved into and out of it.
     """
-    earlier = Feeds(spark, feed_dir, cutoff)
-    table = store_sales(earlier, output_dir)
-    before = table.read()
-    is_later = F.col("delivered_at") >= earlier.before
-    later = sale_versions(Feeds(spark, feed_dir)).where(is_later)
-    table.upsert(latest_per_key(later, SALE_KEY).select(*STORED_SALE), SALE_KEY)
+    feeds, is_later = Feeds(spark, feed_dir, strict=True), F.col("delivered_at") >= utc(cutoff)
+    table = open_sales(feeds.until(cutoff), output_dir)
+    later = sale_versions(feeds).where(is_later)
+    nearby = within_id_ranges(later, "transaction_id", "agent_id")
+    before = table.read().where(nearby)
+    table.upsert(latest_per_key(later, SALE_KEY).select(*STORED_SALE), SALE_KEY, search_where=nearby)
     after = table.read()
 
     month = month_key("bought_date")
@@ -107,19 +109,24 @@ def backfill_sales_period(
     last_day: date = date(2024, 6, 30),
     cutoff: str = "2024-07-01",
 ) -> DataFrame:
-    """Store the sales known at the cutoff, restate one period from all deliveries, and report each month."""
-    table = store_sales(Feeds(spark, feed_dir, cutoff), output_dir)
-    restated = restate_period(table, Feeds(spark, feed_dir), first_day, last_day)
+    """Restate one period of the table `sales` from all deliveries, and report each month.
+
+    A new table starts with the sales known at the cutoff.
+    """
+    feeds = Feeds(spark, feed_dir, strict=True)
+    table = open_sales(feeds.until(cutoff), output_dir)
+    restated = restate_period(table, feeds, first_day, last_day)
     counted = restated.select(
         month_key("bought_date").alias("bought_month"), F.lit(1).alias("restated_sales")
     )
     return _month_totals(table.read(), counted)
 
 
-def store_sales(feeds: Feeds, output_dir: str | None) -> Table:
-    """Replace the table `sales` with one row per current sale, partitioned by month."""
+def open_sales(feeds: Feeds, output_dir: str | None) -> Table:
+    """The table `sales`, partitioned by month. If it doesn't exist, it is created with the feeds' current sales."""
     table = output_table(feeds.spark, output_dir, "sales", BY_MONTH_OF_DATE)
-    table.replace(current_sales(feeds).select(*STORED_SALE))
+    if not table.exists():
+        table.replace(current_sales(feeds).select(*STORED_SALE))
     return table
 
 
@@ -127,14 +134,18 @@ def restate_period(table: Table, feeds: Feeds, first_day: date, last_day: date)
     """Set every sale dated in the period, as stored or as it is now, to its current version.
 
     Other sales stay as they are, however stale. Readers see the whole change or none of it.
-    Returns the restated sales.
+    Returns the restated sales. Only the versions of sales that were ever dated in the period are ranked.
     """
     in_period = F.col("bought_date").between(first_day, last_day)
     in_months = F.col("bought_month").between(month_key(F.lit(first_day)), month_key(F.lit(last_day)))
     stored = table.read_with_partition().where(in_months & in_period).selectExpr(*SALE, "true AS was_in_period")
-    sales = current_sales(feeds).join(stored, list(SALE_KEY), "left")
+    delivered = sale_versions(feeds).where(in_period).selectExpr(*SALE, "false AS was_in_period")
+    either = stored.unionByName(delivered).groupBy(*SALE_KEY).agg(F.bool_or("was_in_period").alias("was_in_period"))
+    candidates = materialize(either, "candidates")
+    nearby = within_id_ranges(candidates, "transaction_id", "agent_id")
+    sales = latest_per_key(lookup(sale_versions(feeds).where(nearby), candidates, SALE_KEY, "inner"), SALE_KEY)
     restated = materialize(sales.where(in_period | F.col("was_in_period")).select(*STORED_SALE), "restated")
-    table.upsert(restated, SALE_KEY)
+    table.upsert(restated, SALE_KEY, search_where=nearby)
     return restated
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.customers.duplicates import near_duplicates
 from salesmart.functions.days import utc
 from salesmart.operators.copies import bundle_copies, unbundle_copies
 from salesmart.operators.hot_keys import SALT, salt_hot_keys
@@ -14,18 +16,20 @@ from salesmart.operators.joins import SMALL_TABLE_BYTES, broadcast_if_small, loo
 from salesmart.operators.pruning import within_id_ranges
 from salesmart.operators.versions import latest_deliveries
 from salesmart.plans.core_tables import FACT_SALES
-from salesmart.plans.fact import fact_rows
+from salesmart.plans.fact import fact_changes, fact_rows, key_staged_rows
 from salesmart.plans.matching import Lookups
 from salesmart.plans.raw import raw_rows
 from salesmart.plans.sales import SALES_FEEDS, TYPE1, current_sales
-from salesmart.plans.staging import match_raw_sales, staging_rows
+from salesmart.plans.staging import combine_staged, match_raw_sales, staging_rows
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize
 from salesmart.storage.table import Partitioning, Table
 from salesmart.streaming.runner import AVAILABLE_NOW
-from salesmart.warehouse.layers import load_fact_sales
+from salesmart.warehouse.layers import load_fact_sales, stage_type1_sales
+from salesmart.warehouse.mart import Warehouse
 from salesmart.warehouse.runs import replay_incremental_loads
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
+from tests.made_up import customer, flat_sale, members, write_feeds
 
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "20",
@@ -174,3 +178,37 @@ def test_fact_stays_in_the_jvm_and_broadcasts_only_the_short_lists(spark, small_
     plan = final_plan(FACT_SALES.select_from(fact_rows(Feeds(spark, small_feeds))))
     assert plan.count("BroadcastHashJoin") == len(["channels", "cities", "agents"])
     assert not re.search("EvalPython|CartesianProduct|NestedLoop|SinglePartition", plan)
+
+
+def test_all_pairs_of_a_very_common_name_come_from_many_tasks(spark, tmp_path):
+    """The customers are made up for this test."""
+    namesakes = [customer(number, first_name="Walk", last_name="In", postal_code="0") for number in range(4000)]
+    pairs = near_duplicates(spark, write_feeds(tmp_path, direct_customers=namesakes))
+    per_task = [count for (count,) in tuples(pairs.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == math.comb(4000, 2)
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_one_new_reseller_sale_meets_no_history_in_staging_or_fact(spark, tmp_path, final_plan):
+    history = [flat_sale(reseller_id, number) for reseller_id in (7, 8) for number in range(100)]
+    rows = members() | {"reseller_type1_sales": [*history, flat_sale(7, 100, at="2023-04-01")]}
+    feeds = Feeds(spark, write_feeds(tmp_path, **rows))
+    staged = combine_staged({TYPE1: stage_type1_sales(spark, feeds.folder, cutoffs=())})
+    agents = Lookups.from_feeds(feeds).agents
+
+    changes = fact_changes(staged, F.col("loaded_timestamp") >= utc("2023-04-01"), agents, agents)
+    staging_scans = re.findall(r"PushedFilters: (.*), ReadSchema: .*customer_key", final_plan(changes.rows))
+    assert staging_scans and all("GreaterThanOrEqual(transaction_id,100)" in filters for filters in staging_scans)
+    assert tuples(changes.rows, "sales_agent_key", "transaction_id") == [(7, 100)]
+    assert key_staged_rows(staged, agents).where(changes.may_be_replaced).count() == 1
+
+
+def test_high_water_marks_are_taken_without_reading_their_tables(spark, odd_feeds, tmp_path, monkeypatch):
+    warehouse, feeds = Warehouse(spark, str(tmp_path)), Feeds(spark, odd_feeds)
+    for cutoff in ("2024-01-01", None):
+        warehouse.append_raw(feeds.until(cutoff), TYPE1.source)
+        warehouse.load_staging(TYPE1, raw_rows(feeds.until(cutoff), TYPE1.source), Lookups.from_feeds(feeds))
+        monkeypatch.setattr(Table, "read", None)
+    monkeypatch.undo()
+    assert_matches_sql(warehouse.table("raw", TYPE1.source).read().drop("delivered_at"), odd_feeds, "raw_type1_sales")
+    assert_matches_sql(warehouse.staged(TYPE1).read(), odd_feeds, "staged_type1_sales")

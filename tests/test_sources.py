@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 
+from salesmart.jobs import all_jobs
 from salesmart.plans.sales import TYPE1, TYPE2
+from salesmart.reports.rollups import sales_cube
 from salesmart.sources.city_list import CITY_COLUMNS, read_city_list, write_city_list
-from salesmart.sources.feeds import Feeds
+from salesmart.sources.feeds import FEED_COLUMNS, Feeds
 from salesmart.storage.drift import SchemaDriftError
 from salesmart.storage.scratch import small_frame
-from salesmart.warehouse.layers import load_fact_sales, load_raw_type1_sales, load_raw_type2_sales, stage_type2_sales
+from salesmart.storage.table import Table
+from salesmart.warehouse.layers import (
+    load_dim_date,
+    load_fact_sales,
+    load_raw_type1_sales,
+    load_raw_type2_sales,
+    stage_type2_sales,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
-from tests.made_up import write_feeds
+from tests.made_up import odd_rows, write_feeds
 
 HEADER = "id,cityname,countryname,regionname\n"
 
@@ -75,3 +87,55 @@ def test_column_order_further_columns_and_zoneless_times_do_not_matter(spark, od
     columns |= {"delivered_at": delivered["delivered_at"].cast(pa.timestamp("us")), "remark": delivered["series_city"]}
     pq.write_table(pa.table(columns), tmp_path / f"{TYPE1.source}.parquet")
     assert_matches_sql(load_raw_type1_sales(spark, str(tmp_path)), odd_feeds, "raw_type1_sales")
+
+
+def feeds_with_a_drifting_file(folder, source, change):
+    """Sound feeds, and in one of them a later file whose columns are changed."""
+    feed_dir = write_feeds(folder, **odd_rows())
+    later = pq.read_table(f"{feed_dir}/{source}.parquet")
+    pq.write_table(change(later), f"{feed_dir}/{source}.parquet/z later.parquet")
+    return feed_dir
+
+
+def without_email(rows):
+    record = rows["customer"].combine_chunks()
+    fields = [field.name for field in record.type if field.name != "email"]
+    shorter = pa.StructArray.from_arrays([record.field(name) for name in fields], fields)
+    return rows.drop_columns("customer").append_column("customer", shorter)
+
+
+@pytest.mark.parametrize(
+    ("change", "message"),
+    [
+        (lambda rows: rows.drop_columns("qty"), "qty is absent"),
+        (lambda rows: rows.drop_columns("delivered_at"), "delivered_at is absent"),
+        (lambda rows: rows.drop_columns("qty").append_column("qty", rows["qty"].cast("string")), "qty is string"),
+        (without_email, "customer.email is absent"),
+    ],
+)
+def test_one_drifting_file_among_sound_ones_leaves_the_table_intact(spark, odd_feeds, tmp_path, change, message):
+    load_raw_type2_sales(spark, odd_feeds, str(tmp_path))
+    with pytest.raises(SchemaDriftError, match=f"z later.parquet: {message}"):
+        load_raw_type2_sales(spark, feeds_with_a_drifting_file(tmp_path, TYPE2.source, change), str(tmp_path))
+    assert Table(spark, f"{tmp_path}/raw/{TYPE2.source}").version().number == 1
+
+
+def test_every_job_that_publishes_refuses_a_drifting_file(spark, tmp_path):
+    feed_dir = write_feeds(tmp_path, **odd_rows())
+    for source in FEED_COLUMNS:
+        rows = pq.read_table(f"{feed_dir}/{source}.parquet")
+        pq.write_table(rows.remove_column(1), f"{feed_dir}/{source}.parquet/z later.parquet")
+
+    def refuses(job):
+        with pytest.raises((SchemaDriftError, StreamingQueryException), match="is absent"):
+            job(spark, feed_dir)
+
+    publishing = [job for job in all_jobs().values() if "output_dir" in inspect.signature(job).parameters]
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(refuses, [job for job in publishing if job is not load_dim_date]))
+
+
+def test_report_refuses_a_feed_without_a_column(spark, odd_feeds, tmp_path):
+    Feeds(spark, odd_feeds)["direct_sales"].drop("amount").write.parquet(f"{tmp_path}/direct_sales.parquet")
+    with pytest.raises(SchemaDriftError, match="amount is absent"):
+        sales_cube(spark, write_feeds(tmp_path))
