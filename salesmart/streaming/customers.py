@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.functions.days import hours_later
-from salesmart.operators.joins import lookup
+from salesmart.functions.days import hours_later, utc
+from salesmart.operators.joins import keep_matching, lookup, remove_matching
 from salesmart.operators.versions import high_water_mark
 from salesmart.plans.dimensions import reseller_customers
 from salesmart.plans.raw import reseller_rows
 from salesmart.sources.feeds import Feeds
-from salesmart.storage.table import Table, output_table
+from salesmart.storage.scratch import materialize
+from salesmart.storage.table import Table, output_table, sized_table
 from salesmart.streaming.runner import AVAILABLE_NOW, Trigger
 
+# A table keeps the number of buckets it was started with. Aim at a few million customers in each.
+DEFAULT_BUCKETS = 16
+
 _HELD_SALES = "transaction_id bigint, delivered_at timestamp, customer_id bigint, status string, known_at timestamp"
+_KNOWN_CUSTOMERS = "customer_id bigint, known_at timestamp"
+_BUCKET = "pmod(xxhash64(customer_id), {size})"
+_WAITING = -1
 
 
 def maintain_reseller_customers(
@@ -26,16 +34,18 @@ def maintain_reseller_customers(
     output_dir: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
     dimension_dir: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep `reseller_customers` as a full rebuild would give them, with when each was first and last seen.
 
-    The list of resellers is read from `dimension_dir`, by default the feed folder.
+    The list of resellers is read from `dimension_dir`, by default the feed folder. Customers are stored in
+    `buckets` by their key, and a batch rewrites only those that it has customers in.
     """
-    table = output_table(spark, output_dir, "reseller_customers")
-    members = Feeds(spark, dimension_dir or feed_dir)
+    path, dimension_dir = output_table(spark, output_dir, "reseller_customers").path, dimension_dir or feed_dir
     rows = reseller_rows(trigger.streams(spark, feed_dir))
-    table.create(reseller_customers(rows, members["resellers"]).schema)
-    trigger.run_batches(rows, partial(merge_customers, table, members), table.path)
+    columns = reseller_customers(rows, Feeds(spark, dimension_dir)["resellers"]).schema
+    table = sized_table(spark, path, columns, "pmod(xxhash64(customer_key), {size})", buckets)
+    trigger.run_batches(rows, partial(merge_customers, table, dimension_dir), path)
     return table.read()
 
 
@@ -46,56 +56,76 @@ def await_customers(
     trigger: Trigger = AVAILABLE_NOW,
     patience_hours: int = 168,
     streams_ended: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep in `held_sales` the direct sales that were delivered before their customer.
 
     A sale has 'arrived' if the customer followed within `patience_hours`. It is 'waiting' until the
     customer stream has passed that deadline, and 'timed_out' from then on, or once `streams_ended`.
     Only delivery times count, so it doesn't matter which stream is read faster.
+
+    Customers and settled sales are stored in `buckets` by customer, and waiting sales apart from them.
     """
-    held = output_table(spark, output_dir, "held_sales")
-    arrivals = Table(spark, f"{held.path}/customer_arrivals")
-    held.create(StructType.fromDDL(_HELD_SALES))
+    path = output_table(spark, output_dir, "held_sales").path
+    place = f"IF(status = 'waiting', {_WAITING}, {_BUCKET})"
+    held = sized_table(spark, path, StructType.fromDDL(_HELD_SALES), place, buckets)
+    known = sized_table(spark, f"{path}/known_customers", StructType.fromDDL(_KNOWN_CUSTOMERS), _BUCKET, buckets)
     streams = trigger.streams(spark, feed_dir)
     sales = streams["direct_sales"].select("transaction_id", "delivered_at", "customer_id").dropna()
     customers = streams["direct_customers"].select("delivered_at", "customer_id")
     events = sales.unionByName(customers, allowMissingColumns=True)
-    trigger.run_batches(events, partial(hold_sales, held, arrivals, patience_hours), held.path)
+    trigger.run_batches(events, partial(hold_sales, held, known, patience_hours), path)
     if streams_ended:
-        held.replace(held.read().replace("waiting", "timed_out", "status"))
+        held.replace_partitions([_WAITING], held.read(partitions=[_WAITING]).withColumn("status", F.lit("timed_out")))
     return held.read()
 
 
-def merge_customers(table: Table, members: Feeds, batch: DataFrame) -> None:
+def merge_customers(table: Table, dimension_dir: str, batch: DataFrame) -> None:
     """Merge a batch of flat reseller rows into the stored customers it names.
 
     Every column is a minimum or a maximum, so neither order nor repetition can change the outcome.
     """
-    seen = reseller_customers(batch, members["resellers"])
-    smallest = [F.min(name).alias(name) for name in seen.columns if name not in ("customer_key", "last_seen")]
-    extremes = [*smallest, F.max("last_seen").alias("last_seen")]
-    table.merge(seen, ["customer_key"], lambda rows: rows.groupBy("customer_key").agg(*extremes))
+    seen = materialize(reseller_customers(batch, Feeds(table.spark, dimension_dir, strict=True)["resellers"]), "batch")
+    if buckets := table.partitioning.values_in(seen):
+        stored, key = table.read(partitions=buckets), ["customer_key"]
+        smallest = [F.min(name).alias(name) for name in seen.columns if name not in ("customer_key", "last_seen")]
+        named = keep_matching(stored, seen, key).unionByName(seen)
+        merged = named.groupBy(*key).agg(*smallest, F.max("last_seen").alias("last_seen"))
+        table.replace_partitions(buckets, remove_matching(stored, seen, key).unionByName(merged))
 
 
-def hold_sales(held: Table, arrivals: Table, patience_hours: int, events: DataFrame) -> None:
-    """Note the batch's customers (rows without a transaction), then judge its sales and the held ones.
+def hold_sales(held: Table, known: Table, patience_hours: int, batch: DataFrame) -> None:
+    """Note the batch's customers (rows without a transaction), then judge its sales and the held ones it concerns.
 
-    A customer can only turn out to be known earlier. So a sale that needn't wait is settled for good
-    and is never stored; only the held sales are looked at again.
+    A customer can only turn out to be known earlier. So a sale that needn't wait is settled for good and is
+    never stored. A held sale is looked at again only while it waits, or if the batch touches its bucket.
     """
-    is_sale = F.col("transaction_id").isNotNull()
-    arrivals.append(events.where(~is_sale).drop("transaction_id"))
-    customers = arrivals.read()
-    known = customers.groupBy("customer_id").agg(F.min("delivered_at").alias("known_at"))
-    clock = F.lit(high_water_mark(customers, "delivered_at"))
-
-    unsettled = held.read().select(*events.columns).unionByName(events.where(is_sale)).distinct()
-    sales = lookup(unsettled, known, ["customer_id"])
+    events, is_sale = materialize(batch.distinct(), "batch"), F.col("transaction_id").isNotNull()
+    clock = _note_customers(known, events.where(~is_sale))
+    customers = known.read(partitions=known.partitioning.values_in(events))
+
+    def too_early(sales: DataFrame) -> DataFrame:
+        return lookup(sales, customers, ["customer_id"]).where("known_at IS NULL OR known_at > delivered_at")
+
+    newly_held = materialize(too_early(events.where(is_sale)).select(*events.columns), "held")
+    touched = [_WAITING, *known.partitioning.values_in(newly_held.unionByName(events.where(~is_sale)))]
     deadline = hours_later("delivered_at", patience_hours)
     in_time = F.col("known_at") <= deadline
-    judged = sales.where("known_at IS NULL OR known_at > delivered_at").select(
+    judged = too_early(held.read(partitions=touched).select(*events.columns).unionByName(newly_held).distinct()).select(
         *events.columns,
-        F.when(in_time, "arrived").when(clock > deadline, "timed_out").otherwise("waiting").alias("status"),
+        F.when(in_time, "arrived").when(F.lit(clock) > deadline, "timed_out").otherwise("waiting").alias("status"),
         F.when(in_time, F.col("known_at")).alias("known_at"),
     )
-    held.replace(judged)
+    held.replace_partitions(touched, judged)
+
+
+def _note_customers(known: Table, arrivals: DataFrame) -> datetime | None:
+    """Keep each customer's first delivery, and return the last delivery of any: the customer stream's clock."""
+    noted = known.version().notes.get("clock")
+    clock = noted and utc(noted)
+    if buckets := known.partitioning.values_in(arrivals):
+        clock = max(filter(None, [clock, high_water_mark(arrivals, "delivered_at")]))
+        both = known.read(partitions=buckets).union(arrivals.select("customer_id", "delivered_at"))
+        first = both.groupBy("customer_id").agg(F.min("known_at").alias("known_at"))
+        known.replace_partitions(buckets, first, notes={"clock": clock.isoformat()})
+    return clock

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.sources.feeds import FeedStreams
+from salesmart.streaming.arrived_files import check_newest_files
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class Trigger:
     def run(self, writer: DataStreamWriter, output_path: str) -> None:
         """Start the stream with its checkpoint in `<output_path>/progress`, and wait for it to end."""
         when = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{output_path}/progress").trigger(**when).start()
+        query = writer.option("checkpointLocation", checkpoint_of(output_path)).trigger(**when).start()
         try:
             query.awaitTermination()
         finally:
@@ -38,8 +39,20 @@ class Trigger:
     def run_batches(
         self, stream: DataFrame, apply: Callable[[DataFrame], object], output_path: str, output_mode: str = "append"
     ) -> None:
-        """Hand each batch to `apply`. After a crash it gets the last batch again, which must be harmless."""
-        self.run(stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: apply(batch)), output_path)
+        """Hand each batch to `apply`. After a crash it gets the last batch again, which must be harmless.
+
+        A batch with a file that lacks a declared column stops the stream before anything is written.
+        """
+
+        def check_and_apply(batch: DataFrame, _number: int) -> None:
+            check_newest_files(stream.sparkSession, checkpoint_of(output_path))
+            apply(batch)
+
+        self.run(stream.writeStream.outputMode(output_mode).foreachBatch(check_and_apply), output_path)
+
+
+def checkpoint_of(output_path: str) -> str:
+    return f"{output_path}/progress"
 
 
 AVAILABLE_NOW = Trigger()

@@ -14,17 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.functions.days import date_key
-from salesmart.operators.joins import keep_matching
 from salesmart.operators.pruning import within_id_ranges
 from salesmart.operators.versions import changed_versions, first_per_key, latest_per_key
 from salesmart.plans.dimensions import product_key
 from salesmart.plans.matching import with_first_matches
-from salesmart.plans.sales import SALE, SALE_KEY, delivered_sales, merged_totals, sale_totals, sale_versions
+from salesmart.plans.sales import (
+    SALE,
+    SALE_KEY,
+    SALES_FEEDS,
+    delivered_sales,
+    merged_totals,
+    sale_totals,
+    sale_versions,
+)
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.files import list_names
-from salesmart.storage.scratch import small_frame, work_folder
-from salesmart.storage.table import Table, output_table
-from salesmart.streaming.runner import AVAILABLE_NOW, Trigger
+from salesmart.storage.scratch import materialize, small_frame, work_folder
+from salesmart.storage.table import Table, output_table, sized_table
+from salesmart.streaming.arrived_files import check_waiting_files
+from salesmart.streaming.runner import AVAILABLE_NOW, Trigger, checkpoint_of
 from salesmart.warehouse.partitions import BY_MONTH_OF_DATE_KEY
 
 _LIVE_FACT = """feed string, agent_id bigint, transaction_id bigint, product_key string, geography_key bigint,
@@ -40,9 +48,11 @@ def ingest_raw_sales(
     """Append every arriving row of the three sales feeds to `raw_sales`, exactly once and as delivered.
 
     Spark's file sink logs the files of each finished batch, so readers never see those of a failed one.
+    It has no step between batches, so columns are checked at each start, on the files that are waiting then.
     """
     path = f"{output_dir}/raw_sales" if output_dir else work_folder(spark, "raw_sales")
     rows = delivered_sales(trigger.streams(spark, feed_dir)).withColumnRenamed("delivered_at", "loaded_timestamp")
+    check_waiting_files(spark, checkpoint_of(path), feed_dir, [feed.source for feed in SALES_FEEDS])
     trigger.run(rows.writeStream.format("parquet").option("path", f"{path}/data"), path)
     if not list_names(spark, f"{path}/data"):
         return small_frame(spark, [], rows.schema)
@@ -61,21 +71,29 @@ def maintain_live_fact(
     Products, channels, cities and resellers are read from `dimension_dir`, by default the feed folder.
     """
     table = output_table(spark, output_dir, "live_fact", BY_MONTH_OF_DATE_KEY)
-    members = Feeds(spark, dimension_dir or feed_dir)
     versions = sale_versions(trigger.streams(spark, feed_dir)).select(*SALE, "product", "channel", *_COUNTED)
     table.create(StructType.fromDDL(_LIVE_FACT))
-    trigger.run_batches(versions, partial(upsert_live_fact, table, members), table.path)
+    trigger.run_batches(versions, partial(upsert_live_fact, table, dimension_dir or feed_dir), table.path)
     return table.read()
 
 
 def maintain_daily_revenue(
-    spark: SparkSession, feed_dir: str, output_dir: str | None = None, trigger: Trigger = AVAILABLE_NOW
+    spark: SparkSession,
+    feed_dir: str,
+    output_dir: str | None = None,
+    trigger: Trigger = AVAILABLE_NOW,
+    ids_per_block: int = 1_000_000,
 ) -> DataFrame:
-    """Keep `daily_revenue` per agent and day. A correction takes its sale out of the day it was counted in."""
+    """Keep `daily_revenue` per agent and day. A correction takes its sale out of the day it was counted in.
+
+    A ledger holds each sale's counted version, in blocks of transaction ids whose size is fixed at the first start.
+    A batch reads and rewrites only the blocks that it has sales in.
+    """
     totals = output_table(spark, output_dir, "daily_revenue")
-    ledger = Table(spark, f"{totals.path}/ledger")
     versions = sale_versions(trigger.streams(spark, feed_dir)).select(*SALE, *_COUNTED)
-    ledger.create(versions.withColumns({"replaces": F.struct(*_COUNTED), "page": F.lit(1)}).schema)
+    version = F.struct(*_COUNTED)
+    entries = versions.select(*SALE, version.alias("counted"), version.alias("replaced"), F.lit(True).alias("is_new"))
+    ledger = sized_table(spark, f"{totals.path}/ledger", entries.schema, "transaction_id div {size}", ids_per_block)
     totals.create(versions.groupBy("agent_id", "bought_date").agg(*sale_totals()).schema)
     trigger.run_batches(versions, partial(add_to_totals, totals, ledger), totals.path)
     return totals.read()
@@ -95,8 +113,9 @@ def pass_on_changed_sales(
     return table.read()
 
 
-def upsert_live_fact(table: Table, members: Feeds, batch: DataFrame) -> None:
+def upsert_live_fact(table: Table, dimension_dir: str, batch: DataFrame) -> None:
     """Enrich the batch's sales and merge them in. Of a stored and an arriving version, the later delivery stays."""
+    members = Feeds(table.spark, dimension_dir, strict=True)
     enriched = with_first_matches(latest_per_key(batch, SALE_KEY), members).select(
         *SALE,
         product_key().alias("product_key"),
@@ -115,28 +134,38 @@ def upsert_live_fact(table: Table, members: Feeds, batch: DataFrame) -> None:
 def add_to_totals(totals: Table, ledger: Table, batch: DataFrame) -> None:
     """Enter the batch's newer sales in the ledger, each with the version it replaces, and post the entries.
 
-    Each batch fills one page of the ledger, and the totals note the last page posted. After a crash between
-    the two steps, the replayed batch finds nothing newer to enter, and the page left over is posted.
+    The totals note the last version of the ledger that they include. After a crash between the two steps, the
+    entries left over are posted first, and the replayed batch then finds nothing newer to enter.
     """
-    page = ledger.version().number + 1
-    nearby = ledger.read().where(within_id_ranges(batch, "transaction_id", "agent_id"))
-    counted = latest_per_key(keep_matching(nearby, batch, SALE_KEY), SALE_KEY)
-    entries = latest_per_key(batch, SALE_KEY).join(
-        counted.select(*SALE, F.struct(*_COUNTED).alias("replaces")), list(SALE_KEY), "left"
-    )
-    newer = entries.where("replaces IS NULL OR delivered_at > replaces.delivered_at")
-    ledger.append(newer.withColumn("page", F.lit(page)))
-
-    unposted = ledger.read().where(F.col("page") > totals.version().notes.get("posted_page", 0))
-    movements = unposted.selectExpr(
+    _post_entries(totals, ledger)
+    arrived = materialize(latest_per_key(batch, SALE_KEY).select(*SALE, F.struct(*_COUNTED).alias("arrived")), "batch")
+    if blocks := ledger.partitioning.values_in(arrived):
+        both = ledger.read(partitions=blocks).select(*SALE, "counted").join(arrived, list(SALE_KEY), "full")
+        is_new = F.expr("counted IS NULL OR coalesce(arrived.delivered_at > counted.delivered_at, false)")
+        entries = both.select(
+            *SALE,
+            F.when(is_new, F.col("arrived")).otherwise(F.col("counted")).alias("counted"),
+            F.when(is_new, F.col("counted")).alias("replaced"),
+            is_new.alias("is_new"),
+        )
+        ledger.replace_partitions(blocks, entries, notes={"entered_blocks": blocks})
+        _post_entries(totals, ledger)
+
+
+def _post_entries(totals: Table, ledger: Table) -> None:
+    entered = ledger.version()
+    if "entered_blocks" not in entered.notes or totals.version().notes.get("ledger_version") == entered.number:
+        return
+    entries = ledger.read(partitions=entered.notes["entered_blocks"]).where("is_new")
+    movements = entries.selectExpr(
         "agent_id",
         """stack(2,
-            bought_date, 1, CAST(qty AS bigint), amount,
-            replaces.bought_date, IF(replaces IS NULL, 0, -1), -CAST(replaces.qty AS bigint), -replaces.amount
+            counted.bought_date, 1, CAST(counted.qty AS bigint), counted.amount,
+            replaced.bought_date, IF(replaced IS NULL, 0, -1), -CAST(replaced.qty AS bigint), -replaced.amount
         ) AS (bought_date, sale_count, units, revenue)""",
     )
     days = totals.read().unionByName(movements).groupBy("agent_id", "bought_date").agg(*merged_totals())
-    totals.replace(days.where("sale_count > 0"), notes={"posted_page": page})
+    totals.replace(days.where("sale_count > 0"), notes={"ledger_version": entered.number})
 
 
 def append_changed_sales(table: Table, batch: DataFrame) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from salesmart.storage.table import Table
 from salesmart.streaming import customers, monitor, sales
 from salesmart.streaming.runner import Trigger
 from tests.comparing import assert_matches_sql, tuples
-from tests.made_up import customer, direct_sale, odd_rows, write_feeds
+from tests.made_up import customer, direct_sale, flat_sale, odd_rows, write_feeds
 
 STREAMED = ("direct_sales", "reseller_type1_sales", "reseller_type2_sales", "direct_customers")
 
@@ -115,3 +116,31 @@ def test_sale_waits_until_its_customer_arrives_or_the_week_has_passed(spark, tmp
     assert statuses(direct_sales=sold, direct_customers=[customer(1, "2023-03-01")]) == {2: "waiting", 3: "waiting"}
     assert statuses(direct_customers=[customer(2, "2023-03-08")]) == {2: "arrived", 3: "waiting"}
     assert statuses(direct_customers=[customer(3, "2023-03-08T00:00:01")]) == {2: "arrived", 3: "timed_out"}
+
+
+def reseller_buyers(numbers, at):
+    return {"reseller_type1_sales": [flat_sale(7, n, at=at, email=f"{n}@example.test") for n in numbers]}
+
+
+def buyers_of_early_sales(numbers, at):
+    sold = [direct_sale(n, at="2023-03-01", buyer=n) for n in numbers]
+    return {"direct_sales": sold, "direct_customers": [customer(n, at) for n in numbers]}
+
+
+@pytest.mark.parametrize(
+    ("job", "rows", "tables"),
+    [
+        (partial(sales.maintain_daily_revenue, ids_per_block=10), reseller_buyers, ["daily_revenue/ledger"]),
+        (customers.maintain_reseller_customers, reseller_buyers, ["reseller_customers"]),
+        (customers.await_customers, buyers_of_early_sales, ["held_sales", "held_sales/known_customers"]),
+    ],
+)
+def test_batch_about_one_sale_rewrites_one_folder(spark, tmp_path, job, rows, tables):
+    def folders_after(numbers, at):
+        job(spark, write_feeds(tmp_path / "feeds", **rows(numbers, at)), str(tmp_path))
+        return [set(Table(spark, str(tmp_path / name)).version().folders) for name in tables]
+
+    first = folders_after(range(100), "2023-03-03")
+    for name, before, after in zip(tables, first, folders_after([55], "2023-03-04"), strict=True):
+        assert len(before) >= 10 and len(before - after) == len(after - before) == 1
+        assert Table(spark, str(tmp_path / name)).read().count() == 100
