@@ -23,6 +23,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """`withColumn`, except that a later filter isn't pushed below it, where it would compute `value` again."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def positions(count: Column) -> Column:
     """The array 0, 1, ... below `count`. Unlike `sequence`, it is empty instead of counting down."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))

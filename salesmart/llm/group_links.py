@@ -59,7 +59,9 @@ def link_within_groups(members: DataFrame, matcher: Matcher, tile_weight: int) -
 def _link_in_slices(members: DataFrame, matcher: Matcher, tile_weight: int) -> DataFrame:
     """Each member's `root` in its slice, and whether it is a `stray`, which may have links to other slices."""
     slices = F.ceil(F.sum("weight") / tile_weight).cast("int")
-    groups = members.groupBy("group").agg(slices.alias("slices"), F.max_by("node", "centrality").alias("hub"))
+    # Ties are broken, so that a task that is run again seats the same hub as the others did.
+    hub = F.max(F.struct("centrality", "node"))["node"]
+    groups = members.groupBy("group").agg(slices.alias("slices"), hub.alias("hub"))
     sized = lookup(members, groups.where("slices > 1"), ["group"]).fillna(1, ["slices"])
     residents = sized.withColumns({"slice": _any_of("slices"), "visitor": F.lit(False)})
     hubs = sized.where("node = hub").withColumn("slice", _each_of("slices")).withColumn("visitor", F.lit(True))

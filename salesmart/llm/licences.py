@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.expressions import let, positions, text_or_empty, unused_name
+from salesmart.llm.expressions import let, positions, text_or_empty, unused_name, with_costly_column
 from salesmart.llm.licence_templates import TEMPLATES, Template
 from salesmart.storage.scratch import small_frame
 
@@ -41,7 +41,7 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     name = unused_name(docs, "_matches")
     best = F.get(name, 0)
     results = {"licence": best["licence"], "dice": best["dice"], "matches": F.col(name)}
-    return docs.withColumn(name, let(found, _without_overlaps)).withColumns(results).drop(name)
+    return with_costly_column(docs, name, let(found, _without_overlaps)).withColumns(results).drop(name)
 
 
 def _bigrams(text: Column) -> Column:

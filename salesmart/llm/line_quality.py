@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.expressions import let, positions, text_or_empty, unused_name
+from salesmart.llm.expressions import let, positions, text_or_empty, unused_name, with_costly_column
 from salesmart.llm.text_measures import MEASURES, text_measures
 from salesmart.operators.joins import lookup
 from salesmart.storage.scratch import materialize
@@ -53,7 +53,8 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits
 
     lines = materialize(_hashed_lines(docs, host_hash, content, text), "lines")
     losses = _boilerplate_by_content(lines, limits).toDF(key, removed)
-    described = docs.withColumns({key: content, measures: text_measures(text), chars: F.length(text).cast("long")})
+    keyed = docs.withColumns({key: content, chars: F.length(text).cast("long")})
+    described = with_costly_column(keyed, measures, text_measures(text))
 
     measured, lost = F.col(measures), F.col(removed)
     removed_chars = F.coalesce(lost["chars"], F.lit(0))

@@ -7,17 +7,19 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from salesmart.storage.files import create_bytes
+from salesmart.storage.files import create_bytes, full_path
 from salesmart.storage.scratch import work_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "salesmart-tasks.zip"
+_SHIPPING = Lock()
 # Rows turn into Python objects and back this many at a time, so that a batch of long texts is never held twice.
 _ROWS_AT_A_TIME = 256
 
@@ -46,15 +48,19 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tu
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, unless it was submitted as an archive already."""
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            path = f"{work_folder(spark, 'code')}/{_ARCHIVE}"
+            create_bytes(spark, path, _zipped_sources())
+            context.addPyFile(full_path(spark, path))
+
+
+def _zipped_sources() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{work_folder(spark, 'code')}/{_ARCHIVE}"
-    create_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()
 
 
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

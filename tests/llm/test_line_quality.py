@@ -9,7 +9,7 @@ from collections import Counter
 from salesmart.llm.line_quality import QualityLimits, judge_documents
 from salesmart.llm.text_measures import MEASURES
 from tests.comparing import tuples
-from tests.llm.corpus import frame, odd_documents, runs_python, sentence
+from tests.llm.corpus import frame, odd_documents, plan_of, runs_python, sentence
 
 HOSTED = "doc_id long, text string, source string"
 
@@ -34,6 +34,7 @@ def test_measures_equal_plain_python_for_every_row(spark):
     expected = [(doc_id, *measure(text or "")) for doc_id, text in docs]
     assert Counter(tuples(judged, "doc_id", *MEASURES, "base_failed")) == Counter(expected)
     assert not runs_python(judged)
+    assert plan_of(judged.where("kept")).count("array_join(lambda") == 1
 
 
 def test_lines_that_a_host_repeats_are_removed_and_depleted_documents_rejected(spark):
