@@ -8,16 +8,20 @@ import zlib
 from functools import partial
 from hashlib import sha256
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from salesmart.concurrency import run_concurrently
 from salesmart.llm import corpus_jobs
+from salesmart.llm.__main__ import main
+from salesmart.sql_text import statement
 from salesmart.storage.scratch import materialize
-from tests.comparing import records, tuples
+from tests.comparing import assert_same_rows, records, tuples
 from tests.llm.corpus import frame, odd_documents, sentence, tokenizer
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -32,6 +36,14 @@ def digest(text):
     return sha256(text.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("job", ["duplicate_components", "quality_verdicts"])
+def test_job_from_the_command_line_equals_its_sql(spark, sample_feeds, tmp_path, job):
+    main([job, "--corpus", sample_feeds, "--save", str(tmp_path / job)], spark)
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW documents AS FROM '{sample_feeds}/documents.parquet'")
+        assert_same_rows(pq.read_table(tmp_path / job), database.sql(statement(job)).to_arrow_table())
+
+
 def test_piece_digests_are_those_of_the_library(spark, small_feeds):
     library, expected = SentencePieceProcessor(model_file=tokenizer(corpus_jobs.PIECE_MODEL)), []
     for doc_id, text in column_by_id(small_feeds, "documents", "text").items():
