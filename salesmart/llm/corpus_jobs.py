@@ -14,9 +14,7 @@ Jobs that make ids or formatted texts return counts and digests of them, by whic
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,13 +104,8 @@ def token_file_round_trip(
     folder = output_dir or work_folder(spark, "tokens")
     docs = read_table(spark, corpus_dir, "documents")
     write_token_store(docs, folder, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=1)
-
-    @F.arrow_udf("long")
-    def crc32(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4")) for row in ids], pa.int64())
-
-    return read_token_store(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), crc32("ids").alias("ids_crc32")
+    return read_token_store(spark, folder, packed=True).selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 

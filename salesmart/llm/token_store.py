@@ -44,7 +44,8 @@ from salesmart.storage.scratch import small_frame
 
 _INDEX = "doc_id long, shard int, file string, offset long, size long, start_in_shard long, n_tokens long"
 _COMPRESSION_LEVEL = 3
-_TEXTS_AT_A_TIME = 64
+_BYTES_AT_A_TIME = 8_000_000
+_TEXTS_AT_A_TIME = 100_000
 # The dictionary is for short documents, so it is trained on texts of at most this many bytes.
 _SHORT_TEXT_BYTES = 8192
 
@@ -57,7 +58,7 @@ class _Encoding(NamedTuple):
         """From `(doc_id, text)` to `(doc_id, ids as bytes)`."""
         encoder = word_encoder(self.tokenizer)
         end = np.array(self.end_id, encoder.id_type).tobytes()
-        while some := list(islice(rows, _TEXTS_AT_A_TIME)):
+        while some := _next_texts(rows):
             doc_ids, texts = zip(*some, strict=True)
             yield from zip(doc_ids, (ids + end for ids in encoder.encode(texts)), strict=True)
 
@@ -102,11 +103,12 @@ def write_token_store(
     create_text(spark, f"{folder}/manifest.json", json.dumps(manifest, indent=1))
 
 
-def read_token_store(spark: SparkSession, folder: str, where: Column | str = "true") -> DataFrame:
+def read_token_store(spark: SparkSession, folder: str, where: Column | str = "true", packed: bool = False) -> DataFrame:
     """The `doc_id`, `start` (the number of ids before it in the store) and `ids` of the stored documents.
 
     `where` picks documents by `doc_id`, `start` or `n_tokens`. It is applied to the index, and only the frames
     of those documents are read. A dictionary that the manifest or a shard doesn't name is an error.
+    `packed` gives the ids not as an array, but as the bytes of little-endian 32-bit integers that a tensor wraps.
     """
     manifest = json.loads(read_text(spark, f"{folder}/manifest.json"))
     dictionary = read_bytes(spark, f"{folder}/dictionary.zstd")
@@ -118,16 +120,25 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | str = "tr
     wanted = index.withColumn("start", F.col("shard_start") + F.col("start_in_shard")).where(where)
     # The index is far smaller than what it points to, so its own splits would be too few.
     frames = wanted.repartition(max(len(manifest["shard_starts"]), 1), "file").sortWithinPartitions("file", "offset")
-    read_frames = partial(_read_frames, manifest["id_type"], dictionary, _shard_folder(spark, folder))
+    read_frames = partial(_read_frames, manifest["id_type"], packed, dictionary, _shard_folder(spark, folder))
     return map_rows(
         frames.select("file", "offset", "size", "doc_id", "start"),
         read_frames,
-        "doc_id long, start long, ids array<int>",
+        f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}",
     )
 
 
+def _next_texts(rows: Iterator[tuple]) -> list[tuple]:
+    some, size = [], 0
+    for doc_id, text in islice(rows, _TEXTS_AT_A_TIME):
+        some.append((doc_id, text))
+        if (size := size + len(text)) >= _BYTES_AT_A_TIME:
+            break
+    return some
+
+
 def _train_dictionary(texts: DataFrame, encoding: _Encoding, size: int, documents: int) -> bytes:
-    sample = bounded_sample(texts.where(F.length("text") <= _SHORT_TEXT_BYTES), "doc_id", documents)
+    sample = bounded_sample(texts, "doc_id", documents).where(F.length("text") <= _SHORT_TEXT_BYTES)
     arrays = [bytes(row["ids"]) for row in map_rows(sample, encoding.serialise, "doc_id long, ids binary").collect()]
     try:
         return zstandard.train_dictionary(size, arrays, k=200, d=6, level=_COMPRESSION_LEVEL).as_bytes()
@@ -162,13 +173,13 @@ def _write_shard(encoding: _Encoding, dictionary: bytes, folder: str, rows: Iter
             offset, start = offset + size, start + n_tokens
 
 
-def _read_frames(id_type: str, dictionary: bytes, folder: str, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _read_frames(id_type: str, packed: bool, dictionary: bytes, folder: str, rows: Iterator[tuple]) -> Iterator[tuple]:
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     for name, frames in groupby(rows, key=itemgetter(0)):
         with _open_shard(f"{folder}/{name}", sha256(dictionary).digest()) as file:
             for _, offset, size, doc_id, start in frames:
-                ids = np.frombuffer(decompressor.decompress(file.read_at(size, offset)), id_type)
-                yield doc_id, start, ids.astype(np.int32)
+                ids = np.frombuffer(decompressor.decompress(file.read_at(size, offset)), id_type).astype("<i4")
+                yield doc_id, start, ids.tobytes() if packed else ids
 
 
 def _open_shard(uri: str, dictionary_hash: bytes) -> NativeFile:

@@ -2,61 +2,102 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import lru_cache
-from itertools import chain, pairwise
+import string
+from collections.abc import Callable, Sequence
+from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Words of several kinds between every kind of ASCII white space.
-_PROBE = " It's a  test:\tline one.\n\nLine 22,\r\n(é ́Σ)\x0b- -\x0cthe the end "
-_MOST_WORDS_IN_MEMORY = 1_000_000
-_WORDS_PER_CALL = 1000
+# Words in both cases and with closing punctuation, between every kind of ASCII white space.
+_PROBE = " It's a  Test:\tline ONE.\n\nLine 22,\r\n(é ́Σ)\x0b- Größe?!\x0cthe the end'... "
+# The letters of Latin-1, which no Unicode normal form joins with their neighbours.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MOST_WORDS_IN_MEMORY = 500_000
+_WORDS_PER_CALL = 500
+
+# Gives the ids of some words in a row, and the place in them at which each word starts and the last one ends.
+_Segmenter = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
 class WordEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` as little-endian bytes of `id_type`.
 
     A tokenizer that splits at white space and drops it encodes a word alike wherever it stands, and most words
-    of a corpus repeat. Whether this one does is found by a probe; if not, it gets every text whole.
+    of a corpus repeat. If it also ignores case and splits off punctuation, a word's forms share one stem. A probe
+    finds out which of this holds. A tokenizer for which none does gets every text whole.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
-        self._by_words = self._encode_words([_PROBE.encode()]) == self._encode_whole([_PROBE.encode()])
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.id_type = np.dtype("<u2" if len(self._ends_word) <= 1 << 16 else "<u4")
+        self._known = {"": b""}
+        self._encode = self._fastest_exact_way()
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The serialised ids of each text, which is given in UTF-8."""
-        return self._encode_words(texts) if self._by_words else self._encode_whole(texts)
+        return self._encode(texts)
+
+    def _fastest_exact_way(self) -> Callable[[Sequence[bytes]], list[bytes]]:
+        probe = [_PROBE.encode()]
+        for encode_words in (self._by_stem_and_rest, partial(self._look_up, segment=self._segment_apart)):
+            if self._encode_by_words(encode_words, probe) == self._encode_whole(probe):
+                return partial(self._encode_by_words, encode_words)
+            self._known = {"": b""}
+        return self._encode_whole
 
     def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
         encodings = (self._tokenizer.encode(text.decode(), add_special_tokens=False) for text in texts)
         return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
 
-    def _encode_words(self, texts: Sequence[bytes]) -> list[bytes]:
-        if len(self._known) > _MOST_WORDS_IN_MEMORY:
-            self._forget_latest()
-        split = [text.split() for text in texts]
-        unknown = list(set(chain.from_iterable(split)).difference(self._known))
+    @staticmethod
+    def _encode_by_words(encode_words: Callable[[pa.Array], pa.Array], texts: Sequence[bytes]) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        numbered = words.flatten().dictionary_encode()
+        ids = encode_words(numbered.dictionary).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _by_stem_and_rest(self, words: pa.Array) -> pa.Array:
+        """Only a word of letters followed by punctuation has a stem. Any other is all rest."""
+        stems, tails = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LETTERS)
+        has_stem = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(tails)), pc.binary_length(words))
+        stem_ids = self._look_up(pc.if_else(has_stem, pc.ascii_lower(stems), ""), self._segment_together)
+        rest_ids = self._look_up(pc.if_else(has_stem, tails, words), self._segment_apart)
+        return pc.binary_join_element_wise(stem_ids, rest_ids, b"")
+
+    def _look_up(self, words: pa.Array, segment: _Segmenter) -> pa.Array:
+        """Each word's serialised ids. Frequent words turn up early, so those that find the memory full are rare."""
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        found = np.array(list(map(self._known.get, distinct)), object)
+        unknown = np.flatnonzero(np.equal(found, None))
         for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        encoding = self._tokenizer.encode([word.decode() for word in words], None, True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.id_type).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * self.id_type.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist())), strict=True))
-
-    def _forget_latest(self) -> None:
-        """The words that turned up last are the rarest."""
-        while len(self._known) > _MOST_WORDS_IN_MEMORY * 3 // 4:
-            self._known.popitem()
+            some = unknown[start : start + _WORDS_PER_CALL]
+            ids, places = segment(distinct[some].tolist())
+            serialised, bounds = ids.tobytes(), (places * self.id_type.itemsize).tolist()
+            found[some] = np.array([serialised[first:end] for first, end in pairwise(bounds)], object)
+            if len(self._known) < _MOST_WORDS_IN_MEMORY:
+                self._known.update(zip(distinct[some], found[some], strict=True))
+        return pa.array(found, pa.binary()).take(numbered.indices)
+
+    def _segment_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+
+    def _segment_together(self, stems: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One text of many stems takes half the time. Its ids can be parted if each stem has one word-end token."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)
+        ids = np.array(encoding.ids, self.id_type)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(stems) else self._segment_apart(stems)
 
 
 @lru_cache(maxsize=1)

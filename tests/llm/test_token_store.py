@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import Counter
 from hashlib import sha256
 from itertools import accumulate
@@ -74,8 +75,11 @@ def test_too_few_rows_to_train_a_dictionary(spark, tmp_path, rows, expected):
 
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
-def test_encoder_is_exact_when_it_forgets_words_and_when_white_space_counts(name, monkeypatch):
+def test_encoder_is_exact_when_its_memory_is_full_and_when_white_space_counts(name, monkeypatch):
     monkeypatch.setattr("salesmart.llm.word_encoder._MOST_WORDS_IN_MEMORY", 20)
-    encoder, texts = WordEncoder(Path(tokenizer(name)).read_text(encoding="utf-8")), [text or "" for _, text in DOCS]
+    draw = random.Random(1)
+    parts = [*"  \n\x1c\xa0aAJsSÉßÿ×1.,!'<|\u030c\u0338", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = [*(text or "" for _, text in DOCS), *("".join(draw.choices(parts, k=8)) for _ in range(3000))]
+    encoder = WordEncoder(Path(tokenizer(name)).read_text(encoding="utf-8"))
     found = [np.frombuffer(encoder.encode([text.encode()])[0], encoder.id_type).tolist() for text in texts]
     assert found == library_ids(name, texts)
