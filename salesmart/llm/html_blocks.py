@@ -9,7 +9,8 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-ARTICLE, FURNITURE = "article", "furniture"
+# What markup says about an element. Of the last three, a greater one points to the article more exactly.
+FURNITURE, NO_MARKING, MAIN_AREA, ARTICLE = range(-1, 3)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # HTML's elements by how they break text, and the tags, ARIA roles and class words that commonly mark a region.
@@ -28,7 +29,8 @@ _FURNITURE_WORDS = frozenset(
     promo recommended related replies reply respond search share sharing side sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
-_ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
+_MAIN_AREA_WORDS = frozenset(["content", "main"])
+_ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
 # The start of an element ends these, if one of them is the innermost open block.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"tr", "td", "th"}
@@ -57,7 +59,7 @@ class Element:
     breaks_text: bool = True
     unseen: bool = False
     in_link: bool = False
-    in_article: bool = False
+    marking: int = NO_MARKING
     furniture: Element | None = None
 
     @property
@@ -142,12 +144,12 @@ class _Page:
 
 def _child(outer: Element, tag: str, attributes: str) -> Element:
     parent = outer.block
-    region, hidden, has_target = _read_markup(tag, attributes, outer.in_article)
+    region, hidden, has_target = _read_markup(tag, attributes, outer.marking > NO_MARKING)
     # A marked inline element is a region of its own, except in running text, where it only styles some words.
     breaks_text = tag in _BLOCKS or (region == FURNITURE and parent.tag not in _TEXT_BLOCKS)
     unseen, in_link = outer.unseen or hidden or tag in _UNSEEN, outer.in_link or (tag == "a" and has_target)
-    in_article = outer.in_article or (breaks_text and region == ARTICLE)
-    element = Element(tag, parent, parent.depth + 1, breaks_text, unseen, in_link, in_article, outer.furniture)
+    marking = max(outer.marking, region) if breaks_text else outer.marking
+    element = Element(tag, parent, parent.depth + 1, breaks_text, unseen, in_link, marking, outer.furniture)
     if tag == "main":
         element.furniture = None
     elif breaks_text and region == FURNITURE:
@@ -156,16 +158,18 @@ def _child(outer: Element, tag: str, attributes: str) -> Element:
 
 
 @lru_cache(maxsize=1024)
-def _read_markup(tag: str, attributes: str, in_article: bool) -> tuple[str | None, bool, bool]:
-    """The kind of region that a start tag opens, if any, whether it is hidden, and whether it has a link target."""
+def _read_markup(tag: str, attributes: str, in_article: bool) -> tuple[int, bool, bool]:
+    """The marking that a start tag gives, whether it is hidden, and whether it has a link target."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role", "itemprop")).split()
     words = {word.lower() for name in names if not _DESCRIPTION.search(name) for word in _NAME_WORD.findall(name)}
     if tag in ("html", "body"):
-        return None, False, False
+        return NO_MARKING, False, False
     # An article's own header holds its title.
-    page_header = (tag == "header" or "header" in words) and not in_article and not words & {"article", "entry", "post"}
+    page_header = (tag == "header" or "header" in words) and not in_article and not words & _ARTICLE_WORDS
     if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or page_header:
         return FURNITURE, hidden, "href" in values
-    return ARTICLE if tag in _ARTICLE_WORDS or words & _ARTICLE_WORDS else None, hidden, "href" in values
+    words.add(tag)
+    marking = ARTICLE if words & _ARTICLE_WORDS else MAIN_AREA if words & _MAIN_AREA_WORDS else NO_MARKING
+    return marking, hidden, "href" in values

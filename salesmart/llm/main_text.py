@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -23,23 +22,24 @@ from salesmart.llm.expressions import text_or_empty
 from salesmart.llm.html_blocks import HEADINGS, Block, Element, text_blocks
 from salesmart.llm.logistic import fit_logistic
 from salesmart.llm.min_cut import source_side
+from salesmart.llm.page_regions import Region, in_main_container, marked_regions
 from salesmart.llm.sampling import bounded_sample
 from salesmart.llm.tasks import map_rows
 
 # What each feature of a block's shape adds to its log odds, before any page has been seen.
 PRIOR_WEIGHTS = {
-    "constant": -3.0,
+    "constant": -4.0,
     "log_words": 0.6,
-    "link_share": -5.0,
+    "link_share": -7.0,
     "ends_sentence": 0.7,
     "is_heading": 1.2,
     "is_paragraph": 0.8,
-    "container_share": 2.5,
-    "is_notice": -3.5,
+    "in_main_container": 4.5,
+    "is_notice": -5.0,
 }
 _PRIOR_STRENGTH = 0.05
 # What markup that names a block's region adds to its log odds.
-_IN_ARTICLE, _BESIDE_ARTICLE, _IN_FURNITURE = 4.0, -4.0, -20.0
+_EVIDENCE = {Region.ARTICLE: 4.5, Region.UNMARKED: 0.0, Region.BESIDE_ARTICLE: -6.0, Region.FURNITURE: -20.0}
 # The cost of parting neighbouring siblings, in log odds. It falls with their distance in the tree.
 _SMOOTHNESS = 1.2
 _FARTHEST = 8
@@ -51,8 +51,8 @@ _NOTICE_CHARS = 300
 def fit_block_classifier(pages: DataFrame, max_pages: int = 500, max_blocks: int = 50_000) -> dict[str, float]:
     """Weights for the shape of content, learnt from at most `max_blocks` blocks of at most `max_pages` pages.
 
-    No hand labels are needed: blocks in an article or in a menu, footer or the like are labelled by that markup,
-    which the features don't see. So what is learnt carries over to pages without such markup. If either kind of
+    No hand labels are needed: blocks in an article or in a menu, footer or the like are labelled by that markup.
+    The features don't need it, so what is learnt carries over to pages without such markup. If either kind of
     block is missing, the prior weights are returned.
     """
     sample = bounded_sample(_sources(pages), "page_id", max_pages).select("html")
@@ -87,72 +87,55 @@ def _sources(pages: DataFrame) -> DataFrame:
 def _labelled_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
     for (html,) in rows:
         blocks = text_blocks(html)
-        for features, evidence in zip(_shapes(blocks), _markup_evidence(blocks), strict=True):
-            if evidence in (_IN_ARTICLE, _IN_FURNITURE):
-                yield features, evidence == _IN_ARTICLE
+        regions = marked_regions(blocks)
+        for features, region in zip(_shapes(blocks, regions), regions, strict=True):
+            if region in (Region.ARTICLE, Region.FURNITURE):
+                yield features, region == Region.ARTICLE
 
 
 def _extract(weights: np.ndarray, rows: Iterator[tuple]) -> Iterator[tuple]:
     for page_id, url, html in rows:
         blocks = text_blocks(html)
-        evidence = _markup_evidence(blocks)
-        log_odds = _shapes(blocks) @ weights + evidence
-        content = source_side((log_odds * _CAPACITY_UNITS).astype(int).tolist(), _smoothness_edges(blocks, evidence))
+        regions = marked_regions(blocks)
+        log_odds = _shapes(blocks, regions) @ weights + [_EVIDENCE[region] for region in regions]
+        content = source_side((log_odds * _CAPACITY_UNITS).astype(int).tolist(), _smoothness_edges(blocks, regions))
         yield page_id, url, "\n\n".join(block.text for block, kept in zip(blocks, content, strict=True) if kept)
 
 
-def _shapes(blocks: list[Block]) -> np.ndarray:
-    """One row per block, with the features in the order of `PRIOR_WEIGHTS`."""
-    prose: Counter[Element | None] = Counter()
-    for text, link_share, element in blocks:
-        prose[element.parent] += len(text) * (1 - link_share)
-    all_prose = max(prose.total(), 1)
+def _shapes(blocks: list[Block], regions: list[Region]) -> np.ndarray:
+    """One row per block, with the features in the order of `PRIOR_WEIGHTS`.
+
+    The share of link text is squared, since running text may well have some.
+    """
+    places = zip(blocks, regions, in_main_container(blocks, regions), strict=True)
     rows = [
         (
             1,
             math.log(text.count(" ") + 2),
-            link_share,
+            link_share**2,
             text[-1] in '.!?…。"”',
             element.tag in HEADINGS,
             element.tag in ("p", "pre", "blockquote"),
-            prose[element.parent] / all_prose,
-            len(text) <= _NOTICE_CHARS and not element.in_article and bool(_NOTICE.search(text)),
+            contained,
+            len(text) <= _NOTICE_CHARS and region != Region.ARTICLE and bool(_NOTICE.search(text)),
         )
-        for text, link_share, element in blocks
+        for (text, link_share, element), region, contained in places
     ]
     return np.array(rows, np.float64).reshape(len(blocks), len(PRIOR_WEIGHTS))
 
 
-def _markup_evidence(blocks: list[Block]) -> list[float]:
-    """A form or the like that holds a main heading and most of the text wraps the page, and isn't furniture."""
-    held: Counter[Element | None] = Counter()
-    for block in blocks:
-        held[block.element.furniture] += len(block.text)
-    titled = {block.element.furniture for block in blocks if block.element.tag == "h1"}
-    half = held.total() / 2
-    unmarked = {None, *(region for region in titled if held[region] > half)}
-
-    free = [block for block in blocks if block.element.furniture in unmarked]
-    article_dominates = sum(len(block.text) * (1 if block.element.in_article else -1) for block in free) > 0
-    elsewhere = _BESIDE_ARTICLE if article_dominates else 0.0
-    return [
-        _IN_FURNITURE if element.furniture not in unmarked else _IN_ARTICLE if element.in_article else elsewhere
-        for _, _, element in blocks
-    ]
-
-
-def _smoothness_edges(blocks: list[Block], evidence: list[float]) -> Iterator[tuple[int, int, int]]:
+def _smoothness_edges(blocks: list[Block], regions: list[Region]) -> Iterator[tuple[int, int, int]]:
     """Between neighbours in page order, and between like siblings that other blocks stand between.
 
     Neighbours in different regions are only loosely tied, so an advert doesn't take the lines around it along.
     """
     for place, (before, block) in enumerate(pairwise(blocks), start=1):
-        same_region = evidence[place - 1] == evidence[place]
+        same_region = regions[place - 1] == regions[place]
         distance = _tree_distance(before.element, block.element) if same_region else _FARTHEST
         yield place - 1, place, int(_CAPACITY_UNITS * _SMOOTHNESS * 2 / max(distance, 2))
     last_sibling: dict[tuple, int] = {}
     for place, (_, _, element) in enumerate(blocks):
-        kind = (element.parent, element.tag, evidence[place])
+        kind = (element.parent, element.tag, regions[place])
         if last_sibling.get(kind, place) < place - 1:
             yield last_sibling[kind], place, int(_CAPACITY_UNITS * _SMOOTHNESS / 2)
         last_sibling[kind] = place

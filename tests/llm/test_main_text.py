@@ -24,14 +24,17 @@ LAYOUTS = {
         <div class="post-content">{{}}<div class="ad-slot">{CHATTER}</div></div><div id=sidebar><p>{CHATTER}</div>""",
     "wrapped in a form": f'<form id="page"><div class="menu">{CHATTER}</div><div>{{}}</div></form>',
     "bare": f"<div><ul>{LINKS}</ul></div><div>{{}}</div><div><b>More</b><ul>{LINKS}</ul></div><div>&copy; 2020</div>",
+    "announced comments": f"<main><div>{{}}</div><div><h2>3 Comments</h2>{f'<div><p>{CHATTER}</div>' * 9}</div></main>",
+    "teaser": f'<div id="content"><div class="entry">{{}}</div><div><p>{CHATTER}<ul>{LINKS}</ul></div></div>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{{}}<tr><td>All rights reserved.</table>",
 }
 
 
 def article(seed):
     title, opening, heading, rest = (sentence(seed + step, words) for step, words in enumerate([4, 45, 3, 70]))
-    blocks = [title, f"{opening}.", "Yes", heading, f"{rest}."]
-    return "<h1>{}</h1><p>{}<p>{}</p><h2>{}</h2><p>{}</p>".format(*blocks), "\n\n".join(blocks)
+    blocks = [title, f"{opening}.", "Yes", "An item", "12", heading, f"{rest}."]
+    markup = "<h1>{}</h1><p>{}<p>{}<ul><li>{}</ul><table><tr><td>{}</table><section><h2>{}</h2><p>{}</section>"
+    return markup.format(*blocks), "\n\n".join(blocks)
 
 
 def test_cut_is_as_cheap_as_the_best_of_all_labellings():
