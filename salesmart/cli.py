@@ -53,7 +53,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.export:
-        feeds = ExportedFeeds(spark, options.feeds, options.city_list)
+        feeds = ExportedFeeds(spark, options.feeds, options.city_list, options.exported_at)
     else:
         feeds = Feeds(spark, options.feeds, options.before, options.city_list)
     warehouse = Warehouse(spark, options.warehouse, options.database)
@@ -106,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     source = load.add_mutually_exclusive_group()
     source.add_argument("--before", type=utc, help="take only deliveries before this moment (ISO, UTC by default)")
     source.add_argument("--export", action="store_true", help="the feeds are a full export of the source systems")
+    load.add_argument("--exported-at", type=utc, help="when the export was taken, if not now; loads go on from there")
     load.add_argument("--snapshot", action="store_true", help="the feeds were replaced whole: restage every sale")
     load.add_argument("--full-refresh", action="store_true", help="discard the stored sales and rebuild them")
     load.add_argument("--database", default="core", help="where the catalog lists the core tables (default: core)")
