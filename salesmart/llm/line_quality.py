@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.expressions import let, positions, text_or_empty, unused_name, with_costly_column
-from salesmart.llm.text_measures import MEASURES, text_measures
+from salesmart.llm.text_measures import MEASURES, text_measures, word_count
 from salesmart.operators.joins import lookup
 from salesmart.storage.scratch import materialize
 
@@ -28,7 +28,7 @@ class QualityLimits:
     line_percent_of_host: float = 1.0
     min_words: int = 50
     repeated_words_percent: int = 50
-    removed_chars_percent: int = 50
+    removed_words_percent: int = 50
 
 
 def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -36,8 +36,8 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits
 
     - the measures of `text_measures`, taken before any line is removed
     - `base_failed`: the text has too few words, or too many of them repeat
-    - `kept`: it is neither `base_failed` nor depleted by the loss of its boilerplate
-    - `n_removed_lines`, `removed_chars`: the size of that loss
+    - `kept`: it is neither `base_failed` nor depleted, by losing too many of its words or keeping too few
+    - `n_removed_lines`, `n_removed_words`: the boilerplate that it lost
 
     Lines are compared by their letters in lower case, so dates, counters and spacing don't tell them apart, and
     lines without letters always stay. Equal texts of a host count as one document: copies and repeated rows
@@ -48,42 +48,41 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits
     text = text_or_empty("text")
     host_hash = F.xxhash64(host)
     content = F.unhex(F.md5(F.concat_ws(":", host_hash, text)))
-    working_columns = [unused_name(docs, stem) for stem in ("_content", "_measures", "_chars", "_removed")]
-    key, measures, chars, removed = working_columns
+    key, measures, removed = (unused_name(docs, stem) for stem in ("_content", "_measures", "_removed"))
 
     lines = materialize(_hashed_lines(docs, host_hash, content, text), "lines")
     losses = _boilerplate_by_content(lines, limits).toDF(key, removed)
-    keyed = docs.withColumns({key: content, chars: F.length(text).cast("long")})
-    described = with_costly_column(keyed, measures, text_measures(text))
+    described = with_costly_column(docs.withColumn(key, content), measures, text_measures(text))
 
     measured, lost = F.col(measures), F.col(removed)
-    removed_chars = F.coalesce(lost["chars"], F.lit(0))
+    removed_words = F.coalesce(lost["words"], F.lit(0))
     too_short = measured["n_words"] < limits.min_words
     repetitive = 100 * measured["n_repeat_words"] > limits.repeated_words_percent * measured["n_words"]
-    depleted = 100 * removed_chars > limits.removed_chars_percent * F.col(chars)
+    mostly_boilerplate = 100 * removed_words > limits.removed_words_percent * measured["n_words"]
+    depleted = mostly_boilerplate | (measured["n_words"] - removed_words < limits.min_words)
     results = {
         "text": F.when(lost.isNull(), text).otherwise(_without_lines(text, lost["numbers"])),
         **{name: measured[name] for name in MEASURES},
         "base_failed": too_short | repetitive,
         "kept": ~(too_short | repetitive | depleted),
         "n_removed_lines": F.coalesce(F.array_size(lost["numbers"]), F.lit(0)).cast("long"),
-        "removed_chars": removed_chars,
+        "n_removed_words": removed_words,
     }
-    return lookup(described, losses, [key]).withColumns(results).drop(*working_columns)
+    return lookup(described, losses, [key]).withColumns(results).drop(key, measures, removed)
 
 
 def _hashed_lines(docs: DataFrame, host: Column, content: Column, text: Column) -> DataFrame:
-    """One narrow row per line with a letter: `host`, `content`, its `number`, its `chars` and its hash, `line`."""
+    """One narrow row per line with a letter: `host`, `content`, its `number`, its `words` and its hash, `line`."""
     texts = docs.select(host.alias("host"), content.alias("content"), F.split(text, "\n").alias("lines"))
     lines = texts.select("host", "content", F.posexplode("lines").alias("number", "line"))
     letters = F.lower(F.regexp_replace("line", r"\P{L}+", ""))
     return lines.where(F.col("line").rlike(r"\p{L}")).select(
-        "host", "content", "number", F.length("line").alias("chars"), F.xxhash64(letters).alias("line")
+        "host", "content", "number", word_count(F.col("line")).alias("words"), F.xxhash64(letters).alias("line")
     )
 
 
 def _boilerplate_by_content(lines: DataFrame, limits: QualityLimits) -> DataFrame:
-    """For each `content` with boilerplate, a struct of those lines' `numbers` and `chars`.
+    """For each `content` with boilerplate, a struct of those lines' `numbers` and `words`.
 
     Distinct counts shuffle by content first and then add up partial counts, so no host or line is hot.
     """
@@ -91,8 +90,8 @@ def _boilerplate_by_content(lines: DataFrame, limits: QualityLimits) -> DataFram
     hosts = lines.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
     repeated = lookup(counts.where(F.col("documents") > limits.line_documents), hosts, ["host"], "inner")
     frequent = repeated.where(100 * F.col("documents") > limits.line_percent_of_host * F.col("host_documents"))
-    found = lookup(lines, frequent, ["host", "line"], "left_semi").select("content", "number", "chars").distinct()
-    loss = F.struct(F.collect_list("number").alias("numbers"), F.sum("chars").alias("chars"))
+    found = lookup(lines, frequent, ["host", "line"], "left_semi").select("content", "number", "words").distinct()
+    loss = F.struct(F.collect_list("number").alias("numbers"), F.sum("words").alias("words"))
     return found.groupBy("content").agg(loss)
 
 

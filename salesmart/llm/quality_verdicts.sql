@@ -15,7 +15,8 @@ WITH texts AS (
     FROM (SELECT doc_id, host, md5(body) AS content, unnest(string_split(body, chr(10))) AS line FROM texts)
     WHERE letters != ''
 ), losses AS (
-    SELECT doc_id, count(*) AS lost_lines, sum(length(line))::BIGINT AS lost_chars
+    SELECT doc_id, count(*) AS lost_lines,
+        sum(len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')))::BIGINT AS lost_words
     FROM (
         SELECT *, count(DISTINCT content) OVER (PARTITION BY host, letters) AS holders,
             count(DISTINCT content) OVER (PARTITION BY host) AS hosted
@@ -30,6 +31,6 @@ WITH texts AS (
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(worded) - len(list_distinct(worded)) AS n_dup_lines,
     coalesce(repeated, 0) AS n_repeat_words, n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
-    coalesce(lost_lines, 0) AS n_removed_lines, coalesce(lost_chars, 0) AS removed_chars,
-    NOT base_failed AND 2 * removed_chars <= length(body) AS kept
+    coalesce(lost_lines, 0) AS n_removed_lines, coalesce(lost_words, 0) AS n_removed_words,
+    NOT base_failed AND 2 * n_removed_words <= n_words AND n_words - n_removed_words >= 50 AS kept
 FROM measured

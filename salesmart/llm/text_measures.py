@@ -37,6 +37,10 @@ def text_measures(text: Column) -> Column:
     return let(F.regexp_extract_all(text, F.lit(_WORD), 0), measure)
 
 
+def word_count(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(_WORD))
+
+
 def _repeated_window_starts(words: Column) -> Column:
     """In ascending order. Sorting by hash makes equal windows neighbours, so a long text costs n log n."""
 

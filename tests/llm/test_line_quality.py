@@ -40,12 +40,14 @@ def test_measures_equal_plain_python_for_every_row(spark):
 def test_lines_that_a_host_repeats_are_removed_and_depleted_documents_rejected(spark):
     terms = sentence(99, 60)
     rows = [(n, f"Posted {n} days ago!\n{sentence(n, 90)}\n\n---\n{terms}", "blog") for n in range(5)]
-    rows += [(5, f"{sentence(5, 20)}\n{terms.upper()}", "blog"), (6, f"{sentence(6, 20)}\n{terms}", "shop")]
+    rows += [(5, f"{sentence(5, 59)}\n{terms.upper()}", "blog"), (6, f"{sentence(6, 20)}\n{terms}", "shop")]
+    rows.append((7, f"{sentence(7, 49)}\nposted 12 days ago", "blog"))
     judged = judge_documents(frame(spark, rows, HOSTED))
     assert tuples(judged, "doc_id", "text", "n_removed_lines", "kept") == [
         *[(n, f"{sentence(n, 90)}\n\n---", 2, True) for n in range(5)],
-        (5, sentence(5, 20), 1, False),
+        (5, sentence(5, 59), 1, False),
         (6, rows[6][1], 0, True),
+        (7, sentence(7, 49), 1, False),
     ]
 
 
@@ -55,7 +57,7 @@ def test_copies_count_once_and_a_line_must_exceed_both_limits(spark):
     docs = frame(spark, copies + sharing, HOSTED)
 
     def trimmed(limits):
-        return [n for (n,) in tuples(judge_documents(docs, limits=limits).where("removed_chars > 0"), "doc_id")]
+        return [n for (n,) in tuples(judge_documents(docs, limits=limits).where("n_removed_words > 0"), "doc_id")]
 
     assert trimmed(QualityLimits()) == list(range(34, 40))
     assert trimmed(QualityLimits(line_percent_of_host=60)) == []
