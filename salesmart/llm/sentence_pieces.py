@@ -18,11 +18,12 @@ from __future__ import annotations
 import re
 from array import array
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import count, groupby
+from itertools import chain, count, groupby
 from operator import itemgetter
 from pathlib import Path
+from typing import NamedTuple
 from uuid import uuid4
 from zlib import crc32
 
@@ -38,9 +39,6 @@ from salesmart.llm.tasks import map_rows, ship_package
 from salesmart.operators.hot_keys import shuffle_partitions
 from salesmart.storage.scratch import materialize
 
-_CHUNK = re.compile("▁*[^▁]+|▁+")
-_WHOLE_TEXT = re.compile(".+", re.DOTALL)
-_CROSSES_MARKER = re.compile("[^▁]▁")
 # Appended to a serialised model, these protobuf fields switch its normaliser off: no character map, no dummy
 # prefix and no trimming. Chunks come from text that is normalised already.
 _NORMALISER_OFF = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
@@ -52,6 +50,15 @@ _CHARS_PER_ROW = 64
 _MOST_CHUNKS_IN_MEMORY = 1_000_000
 
 
+class _Block(NamedTuple):
+    """`numbers` has, for each position of each document in turn, the place of its chunk in `chunks`."""
+
+    doc_ids: list[int | None]
+    lengths: list[int]
+    chunks: list[bytes]
+    numbers: np.ndarray
+
+
 def encode_pieces(docs: DataFrame, model_file: str, block_chars: int = 32_000_000) -> DataFrame:
     """For every row of `doc_id` and `text`: `doc_id` and the `ids` that the library gives, with the end id added.
 
@@ -64,8 +71,7 @@ def encode_pieces(docs: DataFrame, model_file: str, block_chars: int = 32_000_00
     processor = SentencePieceProcessor(model_proto=model)
     if processor.eos_id() < 0:
         raise ValueError(f"{model_file} has no end id")
-    crossing = any(_CROSSES_MARKER.search(processor.id_to_piece(piece)) for piece in range(processor.vocab_size()))
-    cut = partial(_cut_blocks, model, _WHOLE_TEXT if crossing else _CHUNK, block_chars)
+    cut = partial(_cut_blocks, model, _chunk_pattern(processor), block_chars)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     shards = shuffle_partitions(docs.sparkSession)
@@ -104,36 +110,57 @@ def _id_type(model: bytes) -> str:
     return "H" if _processor(model).vocab_size() <= 1 << 16 else "I"
 
 
+def _chunk_pattern(processor: SentencePieceProcessor) -> re.Pattern[bytes]:
+    """Finds the chunks of normalised UTF-8 text that has a blank for each marker, which the segmenter turns back.
+
+    If the model allows, a line break starts a chunk too: the two words around it would seldom occur together again.
+    """
+    pieces = processor.id_to_piece(list(range(processor.vocab_size())))
+    for starters in ("▁\n", "▁"):
+        crosses = re.compile(f"[^{starters}][{starters}]").search
+        if not any(map(crosses, pieces)) and processor.unk_id() not in processor.encode(starters):
+            return re.compile(f"[{starters}]*[^{starters}]+|[{starters}]+".replace("▁", " ").encode())
+    return re.compile(b".+", re.DOTALL)
+
+
 def _cut_blocks(
     model: bytes, chunk: re.Pattern, block_chars: int, shards: int, rows: Iterator[tuple]
 ) -> Iterator[tuple]:
+    """For each block, its layout, which has no shard, and its request to each shard."""
     normalise = _processor(model).normalize
-    while block := _next_block(rows, lambda text: chunk.findall(normalise(text)), block_chars, shards):
-        yield from block
+    chunked = ((doc_id, len(text), chunk.findall(normalise(text).replace("▁", " ").encode())) for doc_id, text in rows)
+    for first in chunked:
+        yield from _block_rows(_next_block(chain([first], chunked), block_chars), shards)
 
 
-def _next_block(rows: Iterator[tuple], cut: Callable[[str], list[str]], block_chars: int, shards: int) -> list[tuple]:
-    """The block's layout, which has no shard, and its requests; nothing if no rows are left."""
-    numbers = defaultdict(count().__next__)
-    layout, doc_ids, lengths, chars = array("I"), [], [], 0
-    for doc_id, text in rows:
-        chunks = cut(text)
-        layout.extend(map(numbers.__getitem__, chunks))
+def _next_block(chunked: Iterator[tuple], block_chars: int) -> _Block:
+    number_of = defaultdict(count().__next__)
+    numbers, doc_ids, lengths, chars = array("I"), [], [], 0
+    for doc_id, text_chars, chunks in chunked:
+        numbers.extend(map(number_of.__getitem__, chunks))
         doc_ids.append(doc_id)
         lengths.append(len(chunks))
-        chars += len(text) + _CHARS_PER_ROW
+        chars += text_chars + _CHARS_PER_ROW
         if chars >= block_chars:
             break
-    if not doc_ids:
-        return []
+    return _Block(doc_ids, lengths, list(number_of), np.frombuffer(numbers, np.uint32))
+
 
+def _block_rows(block: _Block, shards: int) -> Iterator[tuple]:
+    """Chunks are renumbered by falling frequency, so that most positions hold small numbers."""
+    counts = np.bincount(block.numbers)
+    by_frequency = np.argsort(-counts, kind="stable")
     asked, shard_of_chunk = defaultdict(bytearray), array("I")
-    for chunk in map(str.encode, numbers):
+    for chunk in map(block.chunks.__getitem__, by_frequency):
         shard_of_chunk.append(shard := crc32(chunk) % shards)
         asked[shard] += chunk + _CHUNK_END
-    block = uuid4().hex
-    requests = [(block, shard, zstandard.compress(chunks), None, None) for shard, chunks in asked.items()]
-    return [(block, None, _pack_layout(layout, shard_of_chunk), doc_ids, lengths), *requests]
+
+    # Chunks that occur once come last and in the order of their positions, so a 0 can stand for each of them.
+    codes = np.where(counts == 1, 0, np.argsort(by_frequency) + 1).astype(np.uint32)
+    name = uuid4().hex
+    yield name, None, _pack_layout(codes[block.numbers], shard_of_chunk), block.doc_ids, block.lengths
+    for shard, chunks in asked.items():
+        yield name, shard, zstandard.compress(chunks), None, None
 
 
 def _segment_shards(model: bytes, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -171,21 +198,18 @@ def _take_ranges(values: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.
     return values[np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
 
 
-def _pack_layout(numbers: array, shard_of_chunk: array) -> bytes:
-    """Chunks are numbered as they first occur, so a first occurrence is stored as 0 and any other as its number + 1.
-
-    Frequent chunks come early and get small numbers, whose high bytes compress well once they lie together.
-    """
-    stored = np.frombuffer(numbers + shard_of_chunk, np.uint32)
-    placed = stored[: len(numbers)]
-    placed += 1
-    placed[np.diff(np.maximum.accumulate(placed), prepend=np.uint32(0)) > 0] = 0
-    return zstandard.compress(stored.view(np.uint8).reshape(-1, 4).T.tobytes(), level=1)
+def _pack_layout(codes: np.ndarray, shard_of_chunk: array) -> bytes:
+    """One byte per position, then the codes that don't fit into it and the shards, their like bytes together."""
+    wide = np.concatenate([codes[codes >= 255], np.frombuffer(shard_of_chunk, np.uint32)])
+    planes = wide.view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(np.minimum(codes, 255).astype(np.uint8).tobytes() + planes.tobytes(), level=1)
 
 
 def _unpack_layout(packed: bytes, n_positions: int) -> tuple[np.ndarray, np.ndarray]:
-    stored = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.flatten().view(np.uint32)
-    numbers, shard_of_chunk = stored[:n_positions], stored[n_positions:]
-    numbers[numbers == 0] = np.arange(1, len(shard_of_chunk) + 1)
-    numbers -= 1
-    return numbers, shard_of_chunk
+    """The chunk number of each position, and the shard of each chunk number."""
+    narrow, planes = np.split(np.frombuffer(zstandard.decompress(packed), np.uint8), [n_positions])
+    codes, is_wide, is_single = narrow.astype(np.uint32), narrow == 255, narrow == 0
+    codes[is_wide], shard_of_chunk = np.split(planes.reshape(4, -1).T.flatten().view(np.uint32), [is_wide.sum()])
+    codes[is_single] = np.arange(len(shard_of_chunk) - is_single.sum(), len(shard_of_chunk)) + 1
+    codes -= 1
+    return codes, shard_of_chunk
