@@ -119,13 +119,17 @@ def _settle_visits(matcher: Matcher, rows: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _merge_linked(seats: list[_Seat], matcher: Matcher, probes: int, first_target: int) -> list[int]:
-    """Compare each of the first `probes` seats with the later ones from `first_target` on; return all roots."""
-    linked_to = matcher([seat.payload for seat in seats])
-    roots = np.array([seat.node for seat in seats])
+    """Compare each of the first `probes` seats with the later ones from `first_target` on; return all roots.
+
+    A root is the node of the first connected seat, so all that reach the hub have the same root in every slice.
+    """
+    linked_to, first_seats = matcher([seat.payload for seat in seats]), {}
+    roots = np.array([first_seats.setdefault(seat.node, place) for place, seat in enumerate(seats)])
     for probe in range(probes):
         start = max(probe + 1, first_target)
         apart = start + np.flatnonzero(roots[start:] != roots[probe])
-        if len(apart):
-            for merged in set(roots[linked_to(probe, apart)].tolist()):
-                roots[roots == merged] = roots[probe]
-    return roots.tolist()
+        if len(apart) and len(linked := linked_to(probe, apart)):
+            joined, new_root = roots[[probe, *linked]], np.arange(len(seats))
+            new_root[joined] = joined.min()
+            roots = new_root[roots]
+    return [seats[root].node for root in roots.tolist()]
