@@ -1,4 +1,4 @@
-"""Connected components of the links inside groups of any size, without ever listing a group's pairs.
+"""Connecting the linked members of groups of any size, without ever listing a group's pairs.
 
 Members are compared in tiles that fit a task. A tile skips members that it already knows to be connected, and
 returns one row per member. A group too large for one tile takes two steps:
@@ -43,17 +43,42 @@ class _Seat(NamedTuple):
     payload: bytes
 
 
-def link_within_groups(members: DataFrame, matcher: Matcher, tile_weight: int) -> DataFrame:
-    """The `component` of each `node` that `matcher` links to another of one of its groups.
+class GroupLinks(NamedTuple):
+    """Each member's `node` with the `root` that it is connected to, and the links between roots of a group's slices.
 
-    `members` has the longs `group`, `node`, `weight` and `centrality`, and the binary `payload` that `matcher`
-    reads. A slice weighs about `tile_weight`. Weights and centrality affect only the cost, never the result.
+    Roots that hold the same `link` in `bridges`, as its `node`, are connected. It is None if there are no such links.
     """
-    placed = materialize(_link_in_slices(materialize(members, "members"), matcher, tile_weight), "slices")
-    holdings = placed.selectExpr("node", "root AS link")
-    if not placed.where("stray").isEmpty():
-        holdings = holdings.unionByName(_link_strays(placed, matcher, tile_weight))
-    return connected_components(materialize(holdings.distinct(), "links")).select("node", "component")
+
+    roots: DataFrame
+    bridges: DataFrame | None
+
+    def components_across_groups(self) -> DataFrame:
+        """The `component` of each `node` that has a link, where a node may be a member of many groups."""
+        holdings = self.roots.withColumnRenamed("root", "link")
+        if self.bridges is not None:
+            holdings = holdings.unionByName(self.bridges)
+        return connected_components(holdings.distinct()).select("node", "component")
+
+    def components_of_disjoint_groups(self) -> DataFrame:
+        """The `component` of every `node`, where each is a member of one group. Only bridged roots need merging."""
+        if self.bridges is None:
+            return self.roots.withColumnRenamed("root", "component")
+        merged = connected_components(self.bridges).withColumnRenamed("node", "root")
+        return lookup(self.roots, merged, ["root"]).selectExpr("node", "coalesce(component, root) AS component")
+
+
+def link_within_groups(members: DataFrame, matcher: Matcher, tile_weight: int) -> GroupLinks:
+    """Connect the members of each group that `matcher` links.
+
+    `members` is a stored table of the longs `group`, `node`, `weight` and `centrality`, and the binary `payload`
+    that `matcher` reads. A slice weighs about `tile_weight`. Weights and centrality affect only the cost.
+    """
+    placed = materialize(_link_in_slices(members, matcher, tile_weight), "slices")
+    roots = placed.select("node", "root")
+    if not placed.where("stray").count():
+        return GroupLinks(roots, None)
+    bridges = materialize(_link_strays(placed, matcher, tile_weight), "bridges")
+    return GroupLinks(roots, bridges if bridges.count() else None)
 
 
 def _link_in_slices(members: DataFrame, matcher: Matcher, tile_weight: int) -> DataFrame:
@@ -63,10 +88,11 @@ def _link_in_slices(members: DataFrame, matcher: Matcher, tile_weight: int) -> D
     hub = F.max(F.struct("centrality", "node"))["node"]
     groups = members.groupBy("group").agg(slices.alias("slices"), hub.alias("hub"))
     sized = lookup(members, groups.where("slices > 1"), ["group"]).fillna(1, ["slices"])
-    residents = sized.withColumns({"slice": _any_of("slices"), "visitor": F.lit(False)})
-    hubs = sized.where("node = hub").withColumn("slice", _each_of("slices")).withColumn("visitor", F.lit(True))
+    # A member's first seat is in its own slice. The hub has a further one, as a visitor, in every slice.
+    visited = positions(F.when(F.col("node") == F.col("hub"), F.col("slices")))
+    seats = sized.select("*", F.posexplode(F.array_prepend(visited, _any_of("slices"))).alias("seat", "slice"))
     return map_rows(
-        _by_tile(residents.unionByName(hubs).withColumn("visit", F.lit(0))),
+        _by_tile(seats.withColumns({"visit": F.lit(0), "visitor": F.col("seat") > 0})),
         partial(_settle_slices, matcher),
         "group long, slice int, slices int, node long, root long, stray boolean, weight long, payload binary",
     )

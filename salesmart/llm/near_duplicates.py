@@ -93,21 +93,19 @@ def _survivors(docs: DataFrame, width: int, percent: int, tile_documents: int) -
     nodes = materialize(distinct_sets.withColumn("node", F.monotonically_increasing_id()), "sets")
 
     candidates = materialize(_shared_buckets(nodes), "candidates")
-    families = link_within_groups(
-        lookup(candidates, nodes.selectExpr("node", "1L AS weight", "sketch AS payload"), ["node"], "inner"),
-        partial(_close_sketches, sketcher.max_distance),
-        tile_documents,
-    )
-    components = link_within_groups(
-        _family_texts(families, candidates, nodes, texts),
+    verified = link_within_groups(candidates, partial(_close_sketches, sketcher.max_distance), tile_documents)
+    relatives = materialize(_family_members(verified.components_across_groups(), candidates, nodes), "families")
+    confirmed = link_within_groups(
+        materialize(_with_texts(relatives, texts), "family-texts"),
         partial(_similar_sets, sketcher.max_distance, width, percent),
         tile_documents * _SHINGLES_PER_SEAT,
     )
 
-    labelled = materialize(lookup(nodes.select("node", "set_hash", "key"), components, ["node"]), "components")
-    smallest = labelled.where("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("smallest"))
-    by_set = lookup(labelled.withColumn("component", F.coalesce("component", "node")), smallest, ["component"])
-    found = lookup(summaries, by_set.selectExpr("set_hash", "coalesce(smallest, key) AS survivor"), ["set_hash"])
+    labelled = lookup(relatives, confirmed.components_of_disjoint_groups(), ["node"], "inner")
+    smallest = labelled.groupBy("component").agg(F.min("key").alias("key"))
+    by_component = lookup(labelled.select("set_hash", "component"), smallest, ["component"], "inner").drop("component")
+    by_set = nodes.select("set_hash", "key").union(by_component).groupBy("set_hash").agg(F.min("key").alias("survivor"))
+    found = lookup(summaries, by_set, ["set_hash"])
     return found.selectExpr("key", "n_shingles", "coalesce(survivor, key) AS survivor")
 
 
@@ -121,18 +119,23 @@ def _summarise(sketcher: Sketcher, width: int, rows: Iterator[tuple]) -> Iterato
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Rows of `group` and `node` for the band keys that several nodes have. `centrality` counts those nodes."""
+    """The band keys that several nodes have, as groups whose members carry their sketch."""
     banded = nodes.select(F.explode("bands").alias("group"), "node")
     buckets = banded.groupBy("group").agg(F.count("*").alias("centrality")).where("centrality > 1")
-    return lookup(banded, buckets, ["group"], "inner")
+    sketches = nodes.selectExpr("node", "1L AS weight", "sketch AS payload")
+    return lookup(lookup(banded, buckets, ["group"], "inner"), sketches, ["node"], "inner")
 
 
-def _family_texts(families: DataFrame, candidates: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Family members with their sketch and text. The original of many copies shares the most band keys."""
+def _family_members(families: DataFrame, candidates: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes with their family as `group`. The original of many copies shares the most band keys."""
     centrality = candidates.groupBy("node").agg(F.sum("centrality").alias("centrality"))
-    ranked = lookup(families.withColumnRenamed("component", "group"), centrality, ["node"], "inner")
-    wanted = materialize(lookup(nodes.drop("bands", "set_hash"), ranked, ["node"], "inner"), "families")
-    fetched = lookup(texts, broadcast_if_small(wanted), ["key"], "inner").dropDuplicates(["node"])
+    ranked = families.withColumnRenamed("component", "group").join(centrality, "node")
+    return ranked.join(nodes.drop("bands"), "node")
+
+
+def _with_texts(relatives: DataFrame, texts: DataFrame) -> DataFrame:
+    """Family members as members of groups that carry their sketch and text."""
+    fetched = lookup(texts, broadcast_if_small(relatives), ["key"], "inner").dropDuplicates(["node"])
     weight = F.col("n_shingles") + _SHINGLES_PER_SEAT
     payload = F.concat("sketch", "text")
     return fetched.select("group", "node", "centrality", weight.alias("weight"), payload.alias("payload"))

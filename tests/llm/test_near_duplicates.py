@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from salesmart.llm.group_links import link_within_groups
 from salesmart.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from salesmart.llm.odd_sketch import Sketcher, estimated_similarity, sketch_distances, stack_sketches
 from tests.comparing import linked_groups, tuples
@@ -54,6 +55,23 @@ def test_components_equal_comparing_all_pairs(spark, width, tile_documents):
     assert tuples(found) == compare_all_pairs(texts, width)
 
 
+def test_sparse_links_in_groups_of_several_slices_are_all_found(spark):
+    """Most members here reach their hub through others, or through another slice, so no link can be spared."""
+    draw = random.Random(1)
+    pairs = [(one, other) for start in range(0, 3600, 12) for one, other in combinations(range(start, start + 12), 2)]
+    links = {pair for pair in pairs if draw.random() < 0.2}
+
+    def matcher(payloads):
+        nodes = [int(payload) for payload in payloads]
+        return lambda one, others: others[[tuple(sorted((nodes[one], nodes[other]))) in links for other in others]]
+
+    rows = [(node // 12, node, 1, 0, b"%d" % node) for node in range(3600)]
+    members = frame(spark, rows, "group long, node long, weight long, centrality long, payload binary")
+    found = tuples(link_within_groups(members, matcher, tile_weight=6).components_of_disjoint_groups())
+    expected = linked_groups([(node, link) for link in links for node in link] + [(row[1], None) for row in rows])
+    assert sorted(map(sorted, linked_groups(found))) == sorted(map(sorted, expected))
+
+
 def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     copied, lone, unnamed = (sentence(seed, 50) for seed in range(3))
     rows = [(7, copied), (7, copied), (9, copied), (None, copied), (9, lone), (None, unnamed), (1, None), (2, None)]
