@@ -43,6 +43,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as "has-sidebar" or "tag-cookies" describe an element without naming its part in the page.
@@ -103,7 +105,7 @@ class _Page:
 
     def add_text(self, raw: str) -> None:
         if not self._stack[-1].unseen:
-            self._pieces.append(text := unescape(raw))
+            self._pieces.append(text := unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)))
             if self._stack[-1].in_link:
                 self._link_chars += len(text.strip())
 

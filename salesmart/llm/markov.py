@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.tasks import map_batches
+from salesmart.llm.tasks import map_batches, take_texts
 from salesmart.storage.scratch import materialize
 
 # Symbols take six bits. 0 is unused, so that contexts of different lengths have different numbers; the nearest
@@ -29,6 +29,7 @@ _ALPHABET = (string.ascii_lowercase + string.digits + "-._~:/?#[]@!$&'()*+,;=% "
 _SYMBOL_OF_BYTE = np.full(256, _OTHER, np.int64)
 _SYMBOL_OF_BYTE[list(_ALPHABET)] = _SYMBOL_OF_BYTE[list(_ALPHABET.upper())] = np.arange(len(_ALPHABET)) + _OTHER + 1
 _MAX_ORDER = 63 // _BITS - 1
+_BYTES_AT_A_TIME = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,9 @@ class LikelihoodRatio:
 
     def scores(self, urls: list[bytes]) -> np.ndarray:
         """The log-likelihood difference of each URL per symbol, its end included. Above 0, it looks rejected."""
+        return np.concatenate([np.empty(0), *map(self._score_lot, _lots(urls))])
+
+    def _score_lot(self, urls: list[bytes]) -> np.ndarray:
         symbols, starts, contexts_by_order = _contexts(urls, self.order)
         longest = np.zeros(len(symbols), np.int64)
         for contexts in contexts_by_order:
@@ -69,6 +73,13 @@ def fit_likelihood_ratio(examples: DataFrame, order: int, max_contexts: int) ->
     return LikelihoodRatio(order, contexts, rejected_model - accepted_model)
 
 
+def _lots(urls: list[bytes]) -> Iterator[list[bytes]]:
+    """Every character takes about a hundred bytes of working memory, so long URLs are taken fewer at a time."""
+    numbered = enumerate(urls)
+    while lot := [url for _, url in take_texts(numbered, _BYTES_AT_A_TIME)]:
+        yield lot
+
+
 def _contexts(urls: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The symbols of all URLs in a row, each URL's first place, and each place's context of every length."""
     lengths = np.array([len(url) + 1 for url in urls], np.int64)
@@ -86,8 +97,9 @@ def _contexts(urls: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray, li
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rejected = batch["rejected"].to_numpy(zero_copy_only=False)
-        for side in (False, True):
-            symbols, _, contexts_by_order = _contexts(batch["url"].filter(rejected == side).to_pylist(), order)
+        by_side = {side: batch["url"].filter(rejected == side).to_pylist() for side in (False, True)}
+        for side, lot in ((side, lot) for side, urls in by_side.items() for lot in _lots(urls)):
+            symbols, _, contexts_by_order = _contexts(lot, order)
             for contexts in contexts_by_order:
                 grams, counts = np.unique(contexts << _BITS | symbols, return_counts=True)
                 yield pa.record_batch([np.full(len(grams), side), grams, counts], ["rejected", "gram", "count"])

@@ -58,10 +58,11 @@ def test_cut_is_as_cheap_as_the_best_of_all_labellings():
         ('<TITLE>t</TITLE><script>if (a<b) x="</p>"</script><style>p{}</style><!-- <p>c -->seen', ["seen"]),
         ("<div title='a>b'>1 < 2<div>inner</div>after</span></div></div>end", ["1 < 2", "inner", "after", "end"]),
         ('<p hidden>no<p style="display: none">no</p><svg><text>no</text></svg><svg/>yes', ["yes"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("cut off <a href='x", ["cut off"]),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, ["deep"]),
     ],
-    ids=["white space", "scripts", "broken nesting", "hidden", "cut off", "deep"],
+    ids=["white space", "scripts", "broken nesting", "hidden", "overlong reference", "cut off", "deep"],
 )
 def test_blocks_of_awkward_markup(html, texts):
     assert [block.text for block in text_blocks(html)] == texts
