@@ -15,27 +15,25 @@ travel packed, one row per block and shard, because a row per word would outweig
 
 from __future__ import annotations
 
+import bz2
 import re
 from array import array
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain, count, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from pathlib import Path
-from typing import NamedTuple
 from uuid import uuid4
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from salesmart.llm.chunk_blocks import cut_texts, lay_out, make_block
 from salesmart.llm.expressions import text_or_empty
-from salesmart.llm.tasks import map_rows, ship_package
+from salesmart.llm.tasks import map_rows, ship_package, take_texts
 from salesmart.operators.hot_keys import shuffle_partitions
 from salesmart.storage.scratch import materialize
 
@@ -43,22 +41,12 @@ from salesmart.storage.scratch import materialize
 # prefix and no trimming. Chunks come from text that is normalised already.
 _NORMALISER_OFF = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 # A byte that UTF-8 never uses.
-_CHUNK_END = b"\xff"
-# What a row counts for in a block besides its text, so that empty texts fill blocks too.
-_CHARS_PER_ROW = 64
+_CHUNK_SEPARATOR = b"\xff"
+_CHARS_AT_A_TIME = 1_000_000
 # Bounds a task's memory if there are too few shards for the corpus. A forgotten chunk is segmented again.
 _MOST_CHUNKS_IN_MEMORY = 1_000_000
 
 
-class _Block(NamedTuple):
-    """`numbers` has, for each position of each document in turn, the place of its chunk in `chunks`."""
-
-    doc_ids: list[int | None]
-    lengths: list[int]
-    chunks: list[bytes]
-    numbers: np.ndarray
-
-
 def encode_pieces(docs: DataFrame, model_file: str, block_chars: int = 32_000_000) -> DataFrame:
     """For every row of `doc_id` and `text`: `doc_id` and the `ids` that the library gives, with the end id added.
 
@@ -71,12 +59,12 @@ def encode_pieces(docs: DataFrame, model_file: str, block_chars: int = 32_000_00
     processor = SentencePieceProcessor(model_proto=model)
     if processor.eos_id() < 0:
         raise ValueError(f"{model_file} has no end id")
-    cut = partial(_cut_blocks, model, _chunk_pattern(processor), block_chars)
+    shards = shuffle_partitions(docs.sparkSession)
+    cut = partial(_cut_blocks, model, _chunk_starters(processor), block_chars, shards)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-    shards = shuffle_partitions(docs.sparkSession)
     schema = "block string, shard int, packed binary, doc_ids array<long>, lengths array<long>"
-    blocks = materialize(map_rows(texts, partial(cut, shards), schema), "chunks")
+    blocks = materialize(map_rows(texts, cut, schema), "chunks")
 
     requests = blocks.where("shard IS NOT NULL").select("block", "shard", "packed")
     by_shard = requests.repartition(shards, "shard").sortWithinPartitions("shard")
@@ -110,8 +98,8 @@ def _id_type(model: bytes) -> str:
     return "H" if _processor(model).vocab_size() <= 1 << 16 else "I"
 
 
-def _chunk_pattern(processor: SentencePieceProcessor) -> re.Pattern[bytes]:
-    """Finds the chunks of normalised UTF-8 text that has a blank for each marker, which the segmenter turns back.
+def _chunk_starters(processor: SentencePieceProcessor) -> bytes:
+    """What no piece reaches into from a word. A blank stands for the marker, and the segmenter turns it back.
 
     If the model allows, a line break starts a chunk too: the two words around it would seldom occur together again.
     """
@@ -119,48 +107,26 @@ def _chunk_pattern(processor: SentencePieceProcessor) -> re.Pattern[bytes]:
     for starters in ("▁\n", "▁"):
         crosses = re.compile(f"[^{starters}][{starters}]").search
         if not any(map(crosses, pieces)) and processor.unk_id() not in processor.encode(starters):
-            return re.compile(f"[{starters}]*[^{starters}]+|[{starters}]+".replace("▁", " ").encode())
-    return re.compile(b".+", re.DOTALL)
-
-
-def _cut_blocks(
-    model: bytes, chunk: re.Pattern, block_chars: int, shards: int, rows: Iterator[tuple]
-) -> Iterator[tuple]:
-    """For each block, its layout, which has no shard, and its request to each shard."""
-    normalise = _processor(model).normalize
-    chunked = ((doc_id, len(text), chunk.findall(normalise(text).replace("▁", " ").encode())) for doc_id, text in rows)
-    for first in chunked:
-        yield from _block_rows(_next_block(chain([first], chunked), block_chars), shards)
-
-
-def _next_block(chunked: Iterator[tuple], block_chars: int) -> _Block:
-    number_of = defaultdict(count().__next__)
-    numbers, doc_ids, lengths, chars = array("I"), [], [], 0
-    for doc_id, text_chars, chunks in chunked:
-        numbers.extend(map(number_of.__getitem__, chunks))
-        doc_ids.append(doc_id)
-        lengths.append(len(chunks))
-        chars += text_chars + _CHARS_PER_ROW
-        if chars >= block_chars:
-            break
-    return _Block(doc_ids, lengths, list(number_of), np.frombuffer(numbers, np.uint32))
-
-
-def _block_rows(block: _Block, shards: int) -> Iterator[tuple]:
-    """Chunks are renumbered by falling frequency, so that most positions hold small numbers."""
-    counts = np.bincount(block.numbers)
-    by_frequency = np.argsort(-counts, kind="stable")
-    asked, shard_of_chunk = defaultdict(bytearray), array("I")
-    for chunk in map(block.chunks.__getitem__, by_frequency):
-        shard_of_chunk.append(shard := crc32(chunk) % shards)
-        asked[shard] += chunk + _CHUNK_END
-
-    # Chunks that occur once come last and in the order of their positions, so a 0 can stand for each of them.
-    codes = np.where(counts == 1, 0, np.argsort(by_frequency) + 1).astype(np.uint32)
-    name = uuid4().hex
-    yield name, None, _pack_layout(codes[block.numbers], shard_of_chunk), block.doc_ids, block.lengths
-    for shard, chunks in asked.items():
-        yield name, shard, zstandard.compress(chunks), None, None
+            return starters.replace("▁", " ").encode()
+    return b""
+
+
+def _cut_blocks(model: bytes, starters: bytes, block_chars: int, shards: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for first in rows:
+        yield from _block_rows(model, starters, shards, take_texts(chain([first], rows), block_chars))
+        pa.default_memory_pool().release_unused()
+
+
+def _block_rows(model: bytes, starters: bytes, shards: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The layout of these documents, which has no shard, and their request to each shard."""
+    normalise, doc_ids, parts = _processor(model).normalize, [], []
+    while some := list(take_texts(rows, _CHARS_AT_A_TIME)):
+        doc_ids += [doc_id for doc_id, _ in some]
+        parts.append(cut_texts([normalise(text).replace("▁", " ").encode() for _, text in some], starters))
+    block, name = make_block([part.chunks for part in parts], shards), uuid4().hex
+    yield name, None, block.layout, doc_ids, np.concatenate([part.lengths for part in parts])
+    for shard, chunks in block.chunks_by_shard():
+        yield name, shard, bz2.compress(_CHUNK_SEPARATOR.join(chunks)), None, None
 
 
 def _segment_shards(model: bytes, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -174,42 +140,16 @@ def _segment_shards(model: bytes, rows: Iterator[tuple]) -> Iterator[tuple]:
 
     for _, requests in groupby(rows, key=itemgetter(1)):
         for block, shard, packed in requests:
-            chunks = zstandard.decompress(packed).split(_CHUNK_END)[:-1]
-            yield block, shard, zstandard.compress(b"".join(map(table, chunks)))
+            chunks = bz2.decompress(packed).split(_CHUNK_SEPARATOR)
+            yield block, shard, bz2.compress(b"".join(map(table, chunks)))
         table.cache_clear()
 
 
 def _lay_out_ids(model: bytes, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Each block arrives as its layout, followed by its answers in the order of their shards."""
     end_id = _processor(model).eos_id()
-    for _, (layout, *answers) in groupby(rows, key=itemgetter(0)):
-        _, _, packed, doc_ids, lengths = layout
-        numbers, shard_of_chunk = _unpack_layout(packed, sum(lengths))
-        ids = np.frombuffer(b"".join(zstandard.decompress(answer[2]) for answer in answers), _id_type(model))
-        closings = np.flatnonzero(ids == end_id)
-        answer_of_chunk = np.argsort(np.argsort(shard_of_chunk, kind="stable"))
-        ends, sizes = closings[answer_of_chunk], (np.diff(closings, prepend=-1) - 1)[answer_of_chunk]
-        for doc_id, chunks in zip(doc_ids, np.split(numbers, np.cumsum(lengths)[:-1]), strict=True):
-            yield doc_id, np.append(_take_ranges(ids, ends[chunks], sizes[chunks]), end_id).astype(np.int32)
-
-
-def _take_ranges(values: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The `sizes` values before each of `ends`, in a row."""
-    return values[np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
-
-
-def _pack_layout(codes: np.ndarray, shard_of_chunk: array) -> bytes:
-    """One byte per position, then the codes that don't fit into it and the shards, their like bytes together."""
-    wide = np.concatenate([codes[codes >= 255], np.frombuffer(shard_of_chunk, np.uint32)])
-    planes = wide.view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(np.minimum(codes, 255).astype(np.uint8).tobytes() + planes.tobytes(), level=1)
-
-
-def _unpack_layout(packed: bytes, n_positions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The chunk number of each position, and the shard of each chunk number."""
-    narrow, planes = np.split(np.frombuffer(zstandard.decompress(packed), np.uint8), [n_positions])
-    codes, is_wide, is_single = narrow.astype(np.uint32), narrow == 255, narrow == 0
-    codes[is_wide], shard_of_chunk = np.split(planes.reshape(4, -1).T.flatten().view(np.uint32), [is_wide.sum()])
-    codes[is_single] = np.arange(len(shard_of_chunk) - is_single.sum(), len(shard_of_chunk)) + 1
-    codes -= 1
-    return codes, shard_of_chunk
+    for _, (first, *answers) in groupby(rows, key=itemgetter(0)):
+        _, _, layout, doc_ids, lengths = first
+        answered = np.frombuffer(b"".join(bz2.decompress(answer[2]) for answer in answers), _id_type(model))
+        for doc_id, ids in zip(doc_ids, lay_out(layout, lengths, answered, end_id), strict=True):
+            yield doc_id, np.append(ids, end_id).astype(np.int32)

@@ -22,6 +22,8 @@ _ARCHIVE = "salesmart-tasks.zip"
 _SHIPPING = Lock()
 # Rows turn into Python objects and back this many at a time, so that a batch of long texts is never held twice.
 _ROWS_AT_A_TIME = 256
+# What a row counts for besides its text, so that empty texts fill a batch too.
+_SIZE_OF_A_ROW = 64
 
 
 def map_batches(
@@ -45,6 +47,15 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tu
     return map_batches(rows, run, schema)
 
 
+def take_texts(rows: Iterator[tuple], size: int) -> Iterator[tuple]:
+    """The next rows of an id and a text, up to and including the one with which the texts reach this total `size`."""
+    for row in rows:
+        yield row
+        size -= len(row[1]) + _SIZE_OF_A_ROW
+        if size <= 0:
+            return
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, unless it was submitted as an archive already."""
     context = spark.sparkContext

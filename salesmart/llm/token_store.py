@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.expressions import text_or_empty
 from salesmart.llm.sampling import bounded_sample
-from salesmart.llm.tasks import map_rows
+from salesmart.llm.tasks import map_rows, take_texts
 from salesmart.llm.word_encoder import word_encoder
 from salesmart.storage.files import create_bytes, create_text, full_path, list_names, read_bytes, read_text
 from salesmart.storage.scratch import small_frame
@@ -45,7 +45,6 @@ from salesmart.storage.scratch import small_frame
 _INDEX = "doc_id long, shard int, file string, offset long, size long, start_in_shard long, n_tokens long"
 _COMPRESSION_LEVEL = 3
 _BYTES_AT_A_TIME = 8_000_000
-_TEXTS_AT_A_TIME = 100_000
 # The dictionary is for short documents, so it is trained on texts of at most this many bytes.
 _SHORT_TEXT_BYTES = 8192
 
@@ -58,7 +57,7 @@ class _Encoding(NamedTuple):
         """From `(doc_id, text)` to `(doc_id, ids as bytes)`."""
         encoder = word_encoder(self.tokenizer)
         end = np.array(self.end_id, encoder.id_type).tobytes()
-        while some := _next_texts(rows):
+        while some := list(take_texts(rows, _BYTES_AT_A_TIME)):
             doc_ids, texts = zip(*some, strict=True)
             yield from zip(doc_ids, (ids + end for ids in encoder.encode(texts)), strict=True)
 
@@ -128,15 +127,6 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | str = "tr
     )
 
 
-def _next_texts(rows: Iterator[tuple]) -> list[tuple]:
-    some, size = [], 0
-    for doc_id, text in islice(rows, _TEXTS_AT_A_TIME):
-        some.append((doc_id, text))
-        if (size := size + len(text)) >= _BYTES_AT_A_TIME:
-            break
-    return some
-
-
 def _train_dictionary(texts: DataFrame, encoding: _Encoding, size: int, documents: int) -> bytes:
     sample = bounded_sample(texts, "doc_id", documents).where(F.length("text") <= _SHORT_TEXT_BYTES)
     arrays = [bytes(row["ids"]) for row in map_rows(sample, encoding.serialise, "doc_id long, ids binary").collect()]
