@@ -23,10 +23,10 @@ from functools import lru_cache, partial
 from itertools import chain, groupby
 from operator import itemgetter
 from pathlib import Path
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -43,6 +43,8 @@ _NORMALISER_OFF = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 # A byte that UTF-8 never uses.
 _CHUNK_SEPARATOR = b"\xff"
 _CHARS_AT_A_TIME = 1_000_000
+# A prime beyond any number of tasks, so that a task and its count of blocks give a number of their own.
+_BLOCK_STRIDE = 2**31 - 1
 # Bounds a task's memory if there are too few shards for the corpus. A forgotten chunk is segmented again.
 _MOST_CHUNKS_IN_MEMORY = 1_000_000
 
@@ -63,15 +65,17 @@ def encode_pieces(docs: DataFrame, model_file: str, block_chars: int = 32_000_00
     cut = partial(_cut_blocks, model, _chunk_starters(processor), block_chars, shards)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-    schema = "block string, shard int, packed binary, doc_ids array<long>, lengths array<long>"
+    schema = "block long, shard int, packed binary, doc_ids array<long>, lengths array<long>"
     blocks = materialize(map_rows(texts, cut, schema), "chunks")
 
     requests = blocks.where("shard IS NOT NULL").select("block", "shard", "packed")
     by_shard = requests.repartition(shards, "shard").sortWithinPartitions("shard")
-    answers = map_rows(by_shard, partial(_segment_shards, model), "block string, shard int, packed binary")
+    answers = map_rows(by_shard, partial(_segment_shards, model), "block long, shard int, packed binary")
 
     layouts_and_answers = blocks.where("shard IS NULL").unionByName(answers, allowMissingColumns=True)
-    by_block = layouts_and_answers.repartition(shards, "block").sortWithinPartitions("block", "shard")
+    # Blocks are large, so they are dealt out in turn: by hash, some tasks would get several and others none.
+    in_turn = (F.col("block") % shards).cast("int")
+    by_block = layouts_and_answers.repartitionById(shards, in_turn).sortWithinPartitions("block", "shard")
     return map_rows(by_block, partial(_lay_out_ids, model), "doc_id long, ids array<int>")
 
 
@@ -112,8 +116,10 @@ def _chunk_starters(processor: SentencePieceProcessor) -> bytes:
 
 
 def _cut_blocks(model: bytes, starters: bytes, block_chars: int, shards: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for first in rows:
-        yield from _block_rows(model, starters, shards, take_texts(chain([first], rows), block_chars))
+    for number, first in enumerate(rows):
+        block = TaskContext.get().partitionId() + number * _BLOCK_STRIDE
+        for row in _block_rows(model, starters, shards, take_texts(chain([first], rows), block_chars)):
+            yield block, *row
         pa.default_memory_pool().release_unused()
 
 
@@ -123,10 +129,10 @@ def _block_rows(model: bytes, starters: bytes, shards: int, rows: Iterator[tuple
     while some := list(take_texts(rows, _CHARS_AT_A_TIME)):
         doc_ids += [doc_id for doc_id, _ in some]
         parts.append(cut_texts([normalise(text).replace("▁", " ").encode() for _, text in some], starters))
-    block, name = make_block([part.chunks for part in parts], shards), uuid4().hex
-    yield name, None, block.layout, doc_ids, np.concatenate([part.lengths for part in parts])
+    block = make_block([part.chunks for part in parts], shards)
+    yield None, block.layout, doc_ids, np.concatenate([part.lengths for part in parts])
     for shard, chunks in block.chunks_by_shard():
-        yield name, shard, bz2.compress(_CHUNK_SEPARATOR.join(chunks)), None, None
+        yield shard, bz2.compress(_CHUNK_SEPARATOR.join(chunks)), None, None
 
 
 def _segment_shards(model: bytes, rows: Iterator[tuple]) -> Iterator[tuple]:
