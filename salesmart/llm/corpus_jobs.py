@@ -27,7 +27,7 @@ from salesmart.llm.mixing import Mixture, fit_mixture, rate_documents
 from salesmart.llm.near_duplicates import find_near_duplicates
 from salesmart.llm.neighbours import build_index, nearest_neighbours
 from salesmart.llm.reply_trees import chain_turns
-from salesmart.llm.sentence_pieces import decode_pieces, encode_pieces
+from salesmart.llm.sentence_pieces import encode_pieces
 from salesmart.llm.token_store import read_token_store, write_token_store
 from salesmart.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, fit_url_model, judge_urls
 from salesmart.storage.scratch import work_folder
@@ -77,7 +77,7 @@ def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with SentencePiece and decode it again: the number of ids, and digests of both."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    decoded = decode_pieces(encode_pieces(read_table(spark, corpus_dir, "documents"), model), model)
+    decoded = encode_pieces(read_table(spark, corpus_dir, "documents"), model, decode=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

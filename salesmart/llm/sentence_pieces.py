@@ -49,13 +49,15 @@ _BLOCK_STRIDE = 2**31 - 1
 _MOST_CHUNKS_IN_MEMORY = 1_000_000
 
 
-def encode_pieces(docs: DataFrame, model_file: str, block_chars: int = 32_000_000) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, block_chars: int = 32_000_000, decode: bool = False) -> DataFrame:
     """For every row of `doc_id` and `text`: `doc_id` and the `ids` that the library gives, with the end id added.
 
     A null text is empty and gives the end id alone. A text longer than `block_chars` just makes a larger block.
     Ids play no part in the work, so null ids and repeated rows each keep their own row. No rows give no rows,
     and other columns are ignored. With a model whose pieces do cross markers, each whole text is one chunk.
     The table has one shard per shuffle partition. `model_file` is read here and sent along with the tasks.
+
+    `decode` adds the `text` that `decode_pieces` would, without a second Python worker and batch of ids per task.
     """
     model = Path(model_file).read_bytes()
     processor = SentencePieceProcessor(model_proto=model)
@@ -76,6 +78,8 @@ def encode_pieces(docs: DataFrame, model_file: str, block_chars: int = 32_000_00
     # Blocks are large, so they are dealt out in turn: by hash, some tasks would get several and others none.
     in_turn = (F.col("block") % shards).cast("int")
     by_block = layouts_and_answers.repartitionById(shards, in_turn).sortWithinPartitions("block", "shard")
+    if decode:
+        return map_rows(by_block, partial(_lay_out_and_decode, model), "doc_id long, ids array<int>, text string")
     return map_rows(by_block, partial(_lay_out_ids, model), "doc_id long, ids array<int>")
 
 
@@ -159,3 +163,8 @@ def _lay_out_ids(model: bytes, rows: Iterator[tuple]) -> Iterator[tuple]:
         answered = np.frombuffer(b"".join(bz2.decompress(answer[2]) for answer in answers), _id_type(model))
         for doc_id, ids in zip(doc_ids, lay_out(layout, lengths, answered, end_id), strict=True):
             yield doc_id, np.append(ids, end_id).astype(np.int32)
+
+
+def _lay_out_and_decode(model: bytes, rows: Iterator[tuple]) -> Iterator[tuple]:
+    processor = _processor(model)
+    return ((doc_id, ids, processor.decode(ids.tolist())) for doc_id, ids in _lay_out_ids(model, rows))

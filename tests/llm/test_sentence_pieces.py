@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from salesmart.llm.sentence_pieces import decode_pieces, encode_pieces
 from tests.comparing import tuples
-from tests.llm.corpus import frame, odd_documents, tokenizer
+from tests.llm.corpus import frame, odd_documents, plan_of, tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +32,14 @@ def test_ids_and_decoded_texts_are_the_librarys(spark, model, block_chars):
     )
 
 
+def test_decoding_while_encoding_gives_the_same_from_one_worker_per_task(spark, model):
+    docs = frame(spark, odd_documents())
+    fused, chained = encode_pieces(docs, model, decode=True), decode_pieces(encode_pieces(docs, model), model)
+    assert "ArrowEvalPython" in plan_of(chained) and "ArrowEvalPython" not in plan_of(fused)
+    assert Counter(map(repr, fused.collect())) == Counter(map(repr, chained.collect()))
+    assert encode_pieces(frame(spark, []), model, decode=True).isEmpty()
+
+
 def test_no_rows_and_missing_ids(spark, model):
     assert decode_pieces(encode_pieces(frame(spark, []), model), model).isEmpty()
     missing = frame(spark, [(1, None), (2, [])], "doc_id long, ids array<int>", clashing="text")
