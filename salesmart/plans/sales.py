@@ -17,6 +17,7 @@ from salesmart.operators.joins import union_all
 from salesmart.operators.versions import latest_per_key
 from salesmart.plans.dimensions import DIRECT_AGENT
 from salesmart.plans.raw import flat_rows
+from salesmart.plans.stored_sales import STORED_SALES_SETTING, StoredSales
 from salesmart.sources.feeds import Feeds
 
 
@@ -99,10 +100,18 @@ def current_sales(feeds: Feeds, sources: Sequence[SalesFeed] = SALES_FEEDS) -> D
     """Each sale once, in its latest version.
 
     This takes one shuffle, of only the columns that the caller goes on to use. Copies don't reach it.
+    If the session names a folder of stored sales, only the deliveries that came after those are ranked.
     """
+    if folder := feeds.spark.conf.get(STORED_SALES_SETTING, None):
+        return union_all(stored_sales(feeds, feed, folder).current() for feed in sources)
     return latest_per_key(sale_versions(feeds, sources), SALE_KEY)
 
 
+def stored_sales(feeds: Feeds, feed: SalesFeed, folder: str) -> StoredSales:
+    """One feed's current sales as `folder` keeps them."""
+    return StoredSales(f"{folder}/current_{feed.source}", feeds, sale_versions(feeds, [feed]))
+
+
 def dated_sales(feeds: Feeds, sources: Sequence[SalesFeed] = SALES_FEEDS) -> DataFrame:
     """The current sales whose date is readable."""
     return current_sales(feeds, sources).where("bought_date IS NOT NULL")

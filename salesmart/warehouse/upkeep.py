@@ -15,9 +15,9 @@ from salesmart.functions.values import total_count, total_money
 from salesmart.operators.joins import lookup
 from salesmart.operators.pruning import within_id_ranges
 from salesmart.operators.versions import latest_per_key
-from salesmart.plans.sales import SALE, SALE_KEY, SALES_FEEDS, SalesFeed, current_sales, sale_versions
+from salesmart.plans.sales import SALE, SALE_KEY, SALES_FEEDS, SalesFeed, current_sales, sale_versions, stored_sales
 from salesmart.sources.feeds import Feeds
-from salesmart.storage.scratch import materialize, small_frame
+from salesmart.storage.scratch import materialize, small_frame, work_folder
 from salesmart.storage.table import Table, output_table
 from salesmart.warehouse.mart import append_deliveries
 from salesmart.warehouse.partitions import BY_MONTH_OF_DATE
@@ -55,6 +55,27 @@ def archive_deliveries(
     return small_frame(spark, [run for log in logs for run in log], _RUN_LOG)
 
 
+def store_current_sales(
+    spark: SparkSession, feed_dir: str, output_dir: str | None = None, before: str | None = None
+) -> DataFrame:
+    """Bring the stored latest version of every sale up to date, for reports and models to start from.
+
+    Jobs use it if the setting `spark.salesmart.storedSales` names `output_dir`. Only deliveries after the stored
+    ones are taken, and with `before` only those before that moment. Returns each feed's marks and stored sales.
+    """
+    feeds, folder = Feeds(spark, feed_dir, before), output_dir or work_folder(spark, "current-sales")
+
+    def refresh(feed: SalesFeed) -> tuple:
+        stored = stored_sales(feeds, feed, folder)
+        mark_before = stored.mark()
+        feeds.verify(feed.source, after=mark_before)
+        stored.refresh()
+        return feed.label, mark_before, stored.mark(), stored.table.read().count() if stored.table.exists() else 0
+
+    log = run_concurrently(spark, [partial(refresh, feed) for feed in SALES_FEEDS])
+    return small_frame(spark, log, "feed string, mark_before timestamp, mark_after timestamp, sale_count bigint")
+
+
 def upsert_customer_contacts(
     spark: SparkSession,
     feed_dir: str,
