@@ -1,8 +1,9 @@
 """The best branches of reply trees, by self-joins of built-in Spark functions.
 
-Every leaf stands for one path from a root. Paths are grown upwards by pointer doubling: a table of jumps holds
-each message's ancestor 1, 2, 4, ... steps up, and joining it to the paths and to itself doubles both. So the
-number of joins is the logarithm of the deepest path, and a row is only ever two messages and a distance.
+Every leaf stands for one path from a root. Paths are grown upwards by pointer doubling: a row holds a message, its
+ancestor 1, 2, 4, ... steps up and the scores in between, and joining the table to itself doubles that stretch. So
+the number of joins is the logarithm of the deepest path, and no table has more rows than there are messages. Only
+the chosen paths are spelt out turn by turn: for all leaves of a deep thread, that would take the square of its size.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.expressions import text_or_empty
-from salesmart.operators.joins import keep_matching, lookup, remove_matching, union_all
+from salesmart.operators.joins import lookup, remove_matching, union_all
 from salesmart.storage.scratch import materialize
 
 
@@ -40,21 +41,17 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     empty. Of rows with the same two ids, the one with the best score counts. No rows give no rows.
     """
     nodes = materialize(_distinct_messages(messages), "messages")
-    ids = nodes.selectExpr("node AS parent")
-    links = materialize(keep_matching(nodes.select("node", "parent"), ids, ["parent"]), "replies")
-    leaves = remove_matching(nodes.select("node"), links.selectExpr("parent AS node"), ["node"])
-    steps = _paths_up(leaves, links)
-
-    marked = lookup(nodes.select("node", "score"), links, ["node"])
-    paths = lookup(steps, marked, ["node"], "inner").groupBy("leaf")
-    scored = paths.agg(F.avg("score").alias("score"), F.count("*").alias("length"), F.count("parent").alias("replies"))
-    best_first = Window.partitionBy("leaf.conv_id").orderBy(
-        F.desc_nulls_last("score"), F.desc("length"), F.asc_nulls_last("leaf.message_id")
+    paths, jumps = _paths_to_roots(nodes)
+    leaves = remove_matching(paths, nodes.selectExpr("parent AS node"), ["node"])
+    scored = leaves.selectExpr("node", "length - 1 AS turn", "nanvl(try_divide(score_sum, n_scores), NULL) AS score")
+    best_first = Window.partitionBy("node.conv_id").orderBy(
+        F.desc_nulls_last("score"), F.desc("turn"), F.asc_nulls_last("node.message_id")
     )
-    ranked = scored.where("replies < length").withColumn("branch", F.row_number().over(best_first))
-    chosen = lookup(steps, ranked.where(F.col("branch") <= branches), ["leaf"], "inner")
-    return lookup(chosen, nodes.select("node", "role", "text"), ["node"], "inner").selectExpr(
-        "leaf.conv_id", "branch", "score", "length - 1 - distance AS turn", "role", "text"
+    turns = scored.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= branches)
+    for jump in reversed(jumps):
+        turns = _with_ancestors(turns, jump)
+    return lookup(turns, nodes.select("node", "role", "text"), ["node"], "inner").select(
+        "node.conv_id", "branch", "score", "turn", "role", "text"
     )
 
 
@@ -71,19 +68,37 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     return by_id.select(F.struct("conv_id", "message_id").alias("node"), "content.*")
 
 
-def _paths_up(leaves: DataFrame, links: DataFrame) -> DataFrame:
-    """For every `leaf`, each `node` from itself to its root, with its `distance` from the leaf.
+def _paths_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Each `node`'s path to its root, as `length`, `score_sum` and `n_scores`, and the jumps of 1, 2, 4, ... steps.
 
-    In a forest, every doubling leaves fewer jumps. Once it doesn't, only those in cycles remain.
+    A stretch runs from its `node` to just below its `ancestor`, and is a whole path once that is null. In a forest,
+    every doubling leaves fewer unfinished stretches. Once it doesn't, only those in cycles remain.
     """
-    steps = [materialize(leaves.selectExpr("node AS leaf", "node", "0L AS distance"), "paths")]
-    jumps, reach, count_before = links.selectExpr("node", "parent AS ancestor"), 1, None
-    while (count := jumps.count()) not in (0, count_before):
-        # A jump is extended just like a step, so both go through one join. Jumps are the rows without a distance.
-        both = union_all([*steps, jumps.selectExpr("node AS leaf", "ancestor AS node", "bigint(NULL) AS distance")])
-        extended = lookup(both, jumps, ["node"], "inner").withColumn("distance", F.col("distance") + reach)
-        further = materialize(extended.selectExpr("leaf", "ancestor AS node", "distance"), "paths")
-        steps.append(further.where("distance IS NOT NULL"))
-        jumps = further.where("distance IS NULL").selectExpr("leaf AS node", "node AS ancestor")
-        reach, count_before = 2 * reach, count
-    return union_all(steps)
+    stretches = nodes.selectExpr(
+        "node",
+        "parent AS ancestor",
+        "1L AS length",
+        "coalesce(score, 0) AS score_sum",
+        "if(score IS NULL, 0L, 1L) AS n_scores",
+    )
+    sums = [f"{name} + coalesce(above.{name}, 0) AS {name}" for name in ("length", "score_sum", "n_scores")]
+    paths, jumps, count_before = [], [], None
+    while True:
+        paths.append(stretches.where("ancestor IS NULL"))
+        unfinished = stretches.where("ancestor IS NOT NULL")
+        if (count := unfinished.count()) in (0, count_before):
+            return union_all(paths), jumps
+        jumps.append(unfinished.select("node", "ancestor", "length"))
+        above = union_all([*paths, unfinished]).selectExpr(
+            "node AS ancestor", "struct(ancestor, length, score_sum, n_scores) AS above"
+        )
+        doubled = lookup(unfinished, above, ["ancestor"]).selectExpr("node", "above.ancestor", *sums)
+        stretches, count_before = materialize(doubled, "paths"), count
+
+
+def _with_ancestors(turns: DataFrame, jump: DataFrame) -> DataFrame:
+    """The turns, and those one `jump` before them. Distances are unique sums of jumps, so no turn comes twice."""
+    this = F.struct("node", "turn")
+    earlier = F.struct(F.col("ancestor").alias("node"), (F.col("turn") - F.col("length")).alias("turn"))
+    both = F.when(F.col("length") <= F.col("turn"), F.array(this, earlier)).otherwise(F.array(this))
+    return lookup(turns, jump, ["node"]).select("branch", "score", F.inline(both))

@@ -9,9 +9,11 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
+from salesmart.llm import reply_trees
 from salesmart.llm.chat_format import CONTROL_STRINGS, escape, format_reply_trees, unescape
 from salesmart.llm.corpus_jobs import chat_round_trip
 from salesmart.llm.reply_trees import best_branches
+from salesmart.storage.scratch import materialize
 from tests.comparing import tuples
 from tests.llm.corpus import frame, runs_python
 
@@ -40,6 +42,21 @@ def test_best_branches_equal_a_walk_up_from_every_leaf(spark):
     assert tuples(best_branches(frame(spark, rows, MESSAGES), 3), "conv_id", "branch", "turn", "text") == expected
 
 
+def test_a_deep_thread_with_a_reply_at_every_turn_stores_no_row_per_leaf_and_turn(spark, monkeypatch):
+    depth, stored = 100, []
+
+    def remember(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(reply_trees, "materialize", remember)
+    thread = [(1, n, n - 1 if n else None, "user", f"m{n}", 1.0) for n in range(depth)]
+    asides = [(1, depth + n, n, "assistant", f"aside {n}", 9.0 if n == 76 else 0.0) for n in range(depth)]
+    found = tuples(best_branches(frame(spark, thread + asides, MESSAGES)), "turn", "text")
+    assert sorted(found) == [*((n, f"m{n}") for n in range(77)), (77, "aside 76")]
+    assert max(table.count() for table in stored) <= 2 * depth
+
+
 def test_template_and_mask_by_hand_with_broken_trees(spark):
     rows = [
         *[(1, 1, None, "user", "Hé", None)] * 2,
