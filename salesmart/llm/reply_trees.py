@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.expressions import text_or_empty
-from salesmart.operators.joins import lookup, remove_matching, union_all
+from salesmart.operators.joins import lookup, union_all
 from salesmart.storage.scratch import materialize
 
 
@@ -42,7 +42,9 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     nodes = materialize(_distinct_messages(messages), "messages")
     paths, jumps = _paths_to_roots(nodes)
-    leaves = remove_matching(paths, nodes.selectExpr("parent AS node"), ["node"])
+    answered = nodes.where("parent IS NOT NULL").selectExpr("parent AS node", "true AS answered").distinct()
+    # The optimiser would repeat an anti-join for each of the tables that `paths` is a union of.
+    leaves = lookup(paths, answered, ["node"]).where("answered IS NULL")
     scored = leaves.selectExpr("node", "length - 1 AS turn", "nanvl(try_divide(score_sum, n_scores), NULL) AS score")
     best_first = Window.partitionBy("node.conv_id").orderBy(
         F.desc_nulls_last("score"), F.desc("turn"), F.asc_nulls_last("node.message_id")
