@@ -13,7 +13,7 @@ from salesmart.llm.corpus_jobs import PIECE_MODEL, language_mixture, read_table,
 from salesmart.llm.line_quality import judge_documents
 from salesmart.llm.mixing import resample
 from salesmart.llm.near_duplicates import drop_near_duplicates
-from salesmart.llm.sentence_pieces import decode_pieces, encode_pieces
+from salesmart.llm.sentence_pieces import encode_pieces
 from salesmart.storage.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -38,8 +38,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's SentencePiece `ids`, their number, and a digest of the text that they decode to."""
-    model = tokenizer_file(PIECE_MODEL)
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL), decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("decoded_sha256")
     )
 
