@@ -23,7 +23,7 @@ from salesmart.llm.html_blocks import HEADINGS, Block, Element, text_blocks
 from salesmart.llm.logistic import fit_logistic
 from salesmart.llm.min_cut import source_side
 from salesmart.llm.page_regions import Region, in_main_container, marked_regions
-from salesmart.llm.sampling import bounded_sample
+from salesmart.llm.sampling import sample_short_texts
 from salesmart.llm.tasks import map_rows
 
 # What each feature of a block's shape adds to its log odds, before any page has been seen.
@@ -48,14 +48,17 @@ _NOTICE = re.compile(r"©|all rights reserved|use[sd]? cookies|privacy policy|^a
 _NOTICE_CHARS = 300
 
 
-def fit_block_classifier(pages: DataFrame, max_pages: int = 500, max_blocks: int = 50_000) -> dict[str, float]:
+def fit_block_classifier(
+    pages: DataFrame, max_pages: int = 500, max_blocks: int = 50_000, max_page_bytes: int = 500_000
+) -> dict[str, float]:
     """Weights for the shape of content, learnt from at most `max_blocks` blocks of at most `max_pages` pages.
 
     No hand labels are needed: blocks in an article or in a menu, footer or the like are labelled by that markup.
     The features don't need it, so what is learnt carries over to pages without such markup. If either kind of
-    block is missing, the prior weights are returned.
+    block is missing, the prior weights are returned. One task reads the sample, so pages of more than
+    `max_page_bytes` aren't learnt from; `extract_main_text` has no such bound.
     """
-    sample = bounded_sample(_sources(pages), "page_id", max_pages).select("html")
+    sample = sample_short_texts(_sources(pages), "page_id", "html", max_pages, max_page_bytes).select("html")
     labelled = map_rows(sample, _labelled_blocks, "features array<double>, content boolean")
     examples = labelled.orderBy(F.xxhash64("features"), "content").limit(max_blocks).collect()
     content = np.array([example["content"] for example in examples], bool)

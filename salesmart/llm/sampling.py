@@ -17,3 +17,12 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(_DRAWS))
     share = min(1.0, 2 * (size + 10) / max(rows.count(), 1))
     return rows.where(draw < share * _DRAWS).orderBy(draw, *rows.columns).limit(size)
+
+
+def sample_short_texts(rows: DataFrame, key: str, text: str, size: int, max_bytes: int) -> DataFrame:
+    """The `key` and `text` of the rows of `bounded_sample` whose text has at most `max_bytes`.
+
+    Longer texts stay where they are read, so the task that picks the sample holds `size` times `max_bytes` at most.
+    """
+    short = rows.select(key, F.when(F.octet_length(text) <= max_bytes, F.col(text)).alias(text))
+    return bounded_sample(short, key, size).where(F.col(text).isNotNull())

@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.expressions import text_or_empty
-from salesmart.llm.sampling import bounded_sample
+from salesmart.llm.sampling import sample_short_texts
 from salesmart.llm.tasks import map_rows, take_texts
 from salesmart.llm.word_encoder import word_encoder
 from salesmart.storage.files import create_bytes, create_text, full_path, list_names, read_bytes, read_text
@@ -128,7 +128,7 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | str = "tr
 
 
 def _train_dictionary(texts: DataFrame, encoding: _Encoding, size: int, documents: int) -> bytes:
-    sample = bounded_sample(texts, "doc_id", documents).where(F.length("text") <= _SHORT_TEXT_BYTES)
+    sample = sample_short_texts(texts, "doc_id", "text", documents, _SHORT_TEXT_BYTES)
     arrays = [bytes(row["ids"]) for row in map_rows(sample, encoding.serialise, "doc_id long, ids binary").collect()]
     try:
         return zstandard.train_dictionary(size, arrays, k=200, d=6, level=_COMPRESSION_LEVEL).as_bytes()
