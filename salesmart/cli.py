@@ -1,4 +1,4 @@
-"""The command line: load the warehouse, test it, query it, or run a single job."""
+"""The command line: load the warehouse, test it, query it, erase customers' details from it, or run a single job."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ from salesmart.sources.exports import ExportedFeeds
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.drift import SchemaDriftError
 from salesmart.streaming.runner import Trigger
+from salesmart.warehouse.erasure import erase_details, folders_to_purge
 from salesmart.warehouse.gate import PrimaryKeyError
 from salesmart.warehouse.mart import Warehouse
 
@@ -76,6 +77,14 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse, options.database)
+    members = erase_details(warehouse, options.inactive_since)
+    log.info("The tables no longer show the details of %d customers", members.where("erased").count())
+    for folder in folders_to_purge(warehouse):
+        print(folder)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     if "interval" in options:
         options.trigger = Trigger(options.files_per_batch, options.interval)
@@ -91,9 +100,10 @@ def _hand_over(result: DataFrame, folder: str | None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    feeds, warehouse, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    feeds, warehouse, names, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     feeds.add_argument("--feeds", required=True, help="the folder of the feeds")
     warehouse.add_argument("--warehouse", required=True, help="the folder of the warehouse")
+    names.add_argument("--database", default="core", help="where the catalog lists the core tables (default: core)")
     result.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
 
     parser = argparse.ArgumentParser(prog="salesmart", description=__doc__)
@@ -101,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    load = commands.add_parser("load", parents=[feeds, warehouse], help="bring the warehouse up to date")
+    load = commands.add_parser("load", parents=[feeds, warehouse, names], help="bring the warehouse up to date")
     load.add_argument("--city-list", help="the CSV file of cities, instead of the feed folder's Parquet copy")
     source = load.add_mutually_exclusive_group()
     source.add_argument("--before", type=utc, help="take only deliveries before this moment (ISO, UTC by default)")
@@ -109,7 +119,6 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--exported-at", type=utc, help="when the export was taken, if not now; loads go on from there")
     load.add_argument("--snapshot", action="store_true", help="the feeds were replaced whole: restage every sale")
     load.add_argument("--full-refresh", action="store_true", help="discard the stored sales and rebuild them")
-    load.add_argument("--database", default="core", help="where the catalog lists the core tables (default: core)")
     load.set_defaults(command=_load)
 
     commands.add_parser("test", parents=[warehouse], help="run the data tests").set_defaults(command=_test)
@@ -122,6 +131,12 @@ def _parser() -> argparse.ArgumentParser:
     unused.add_argument("--keep-versions", type=int, default=2, help="default: %(default)s")
     unused.set_defaults(command=_unused)
 
+    erase = commands.add_parser(
+        "erase", parents=[warehouse, names], help="erase inactive customers' details, and list the folders to purge"
+    )
+    erase.add_argument("--inactive-since", type=utc, required=True, help="the cut-off (ISO, UTC by default)")
+    erase.set_defaults(command=_erase)
+
     jobs = commands.add_parser("run", help="run one job").add_subparsers(required=True, metavar="job")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ColumnOrName, as_column
@@ -11,8 +11,17 @@ from salesmart.functions.columns import ColumnOrName, as_column
 NULL_FIELD = "_dbt_utils_surrogate_key_null_"
 FIELD_SEPARATOR = "-"
 
+# The column in which a raw row keeps its customer's key once its details are erased.
+ERASED_KEY = "erased_customer_key"
+
 
 def surrogate_key(*fields: ColumnOrName) -> Column:
     """Lower-case hex MD5 of the fields as text. Null and empty text give different keys."""
     texts = [F.coalesce(as_column(field).cast("string"), F.lit(NULL_FIELD)) for field in fields]
     return F.md5(F.concat_ws(FIELD_SEPARATOR, *texts))
+
+
+def customer_key(rows: DataFrame, agent: ColumnOrName, buyer: ColumnOrName) -> Column:
+    """The key of each row's customer: that of its agent and buyer, or the one it kept when it was erased."""
+    computed = surrogate_key(agent, buyer)
+    return F.coalesce(ERASED_KEY, computed) if ERASED_KEY in rows.columns else computed

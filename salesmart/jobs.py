@@ -13,10 +13,10 @@ from salesmart.learning import forecast, recommendations, repeat_purchase, segme
 from salesmart.quality import deliveries, findings, product_names, profile, quarantine, sampling, suite
 from salesmart.reports import estimates, products, rollups, trends
 from salesmart.streaming import customers, monitor, sales
-from salesmart.warehouse import layers, repairs, runs, upkeep
+from salesmart.warehouse import erasure, layers, repairs, runs, upkeep
 
 _MODULES = (
-    *(runs, layers, upkeep, repairs),
+    *(runs, layers, upkeep, repairs, erasure),
     *(suite, findings, quarantine, deliveries, profile, product_names, sampling),
     *(members, prices, corrections),
     *(rollups, trends, products, estimates),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.keys import surrogate_key
+from salesmart.functions.keys import customer_key, surrogate_key
 from salesmart.functions.values import readable_number
 from salesmart.operators.joins import broadcast_if_small, lookup
 from salesmart.operators.versions import latest_per_key
@@ -117,16 +117,13 @@ def reseller_customers(reseller_sales: DataFrame, resellers: DataFrame) -> DataF
     Each detail is the smallest ever sent. That choice doesn't depend on the order of rows and can be
     made before the shuffle, which matters for guest accounts that carry much of a reseller's sales.
     """
-    buyers = reseller_sales.groupBy("customer_email", "reseller_id").agg(
-        *[F.min(detail).alias(detail) for detail in MERGED_DETAILS],
+    key = customer_key(reseller_sales, "reseller_id", "customer_email")
+    buyers = reseller_sales.groupBy(key.alias("customer_key"), "reseller_id").agg(
+        *[F.min(detail).alias(detail) for detail in CUSTOMER_DETAILS],
         F.min("delivered_at").alias("first_seen"),
         F.max("delivered_at").alias("last_seen"),
     )
     listed = resellers.selectExpr("reseller_id", "reseller_id AS sales_agent_key").distinct()
     return lookup(buyers, broadcast_if_small(listed), ["reseller_id"]).select(
-        surrogate_key("reseller_id", "customer_email").alias("customer_key"),
-        *CUSTOMER_DETAILS,
-        "sales_agent_key",
-        "first_seen",
-        "last_seen",
+        "customer_key", *CUSTOMER_DETAILS, "sales_agent_key", "first_seen", "last_seen"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.days import date_key
-from salesmart.functions.keys import surrogate_key
+from salesmart.functions.keys import ERASED_KEY, customer_key
 from salesmart.functions.values import MONEY, readable_number
 from salesmart.operators.copies import unbundle_copies
 from salesmart.operators.joins import union_all
@@ -50,7 +50,8 @@ def match_sales(versions: DataFrame, lookups: Lookups) -> DataFrame:
 
 def match_raw_sales(feed: SalesFeed, raw: DataFrame, lookups: Lookups) -> DataFrame:
     """The same from one feed's raw rows, with the `commission_pct` that only resellers have."""
-    matched = match_sales(with_readable_values(conform(feed, raw, "loaded_timestamp")), lookups)
+    carried = [column for column in ("loaded_timestamp", ERASED_KEY) if column in raw.columns]
+    matched = match_sales(with_readable_values(conform(feed, raw, *carried)), lookups)
     if feed == DIRECT:
         return matched.withColumn("commission_pct", F.lit(None).cast("double"))
     return match_agents(matched, lookups.agents)
@@ -64,7 +65,7 @@ def with_staging_columns(matched: DataFrame) -> DataFrame:
     total_amount = _rounded_for_resellers(readable_number("delivered_amount"))
     return unbundle_copies(matched).withColumns(
         {
-            "customer_key": surrogate_key("agent_id", "buyer"),
+            "customer_key": customer_key(matched, "agent_id", "buyer"),
             "product_key": product_key(),
             "reseller_id": F.col("agent_id"),
             "bought_date_key": date_key("bought_date"),

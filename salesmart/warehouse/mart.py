@@ -25,6 +25,7 @@ from salesmart.plans import core_tables as core
 from salesmart.plans import dimensions
 from salesmart.plans.core_tables import DeclaredTable
 from salesmart.plans.dates import date_dimension
+from salesmart.plans.erasure import DETAIL_COLUMNS, without_details
 from salesmart.plans.fact import fact_changes, key_staged_rows
 from salesmart.plans.matching import Lookups
 from salesmart.plans.raw import raw_rows
@@ -43,6 +44,8 @@ log = logging.getLogger(__name__)
 # A table's high-water mark: the last delivery that it has taken in. It is noted in the same step as the rows.
 # It is kept apart from `loaded_timestamp`, which after a snapshot load is the time of that run.
 _MARK = "delivered_through"
+# The version of the list of erasures that a raw table's rows have been through.
+_ERASURES = "erasures_version"
 
 
 class Dimension(NamedTuple):
@@ -93,6 +96,10 @@ class Warehouse:
     def core(self, declared: DeclaredTable) -> Table:
         return self.table("core", declared.name, BY_MONTH_OF_DATE_KEY if declared == core.FACT_SALES else None)
 
+    def erasures(self) -> Table:
+        """The customers whose details every load leaves out. The table is absent until the first erasure."""
+        return self.table("raw", "erasures")
+
     def core_tables(self) -> dict[str, DataFrame]:
         """The published star schema, by table name."""
         return {declared.name: self.core(declared).read() for declared in core.CORE_TABLES}
@@ -115,6 +122,7 @@ class Warehouse:
         The agent dimension is left out: it is tiny, and `load_fact` may need any earlier version of it.
         """
         tables = [
+            self.erasures(),
             *[self.table("raw", name) for name in FEED_COLUMNS],
             *[self.table("staging", each.staging_table) for each in DIMENSIONS.values() if each.staging_table],
             *[self.staged(feed) for feed in SALES_FEEDS],
@@ -151,15 +159,23 @@ class Warehouse:
     def replace_raw(self, feeds: Feeds, name: str, load_time: datetime | None = None) -> None:
         """Replace a raw table with its feed, after checking the feed's columns."""
         feeds.verify(name)
-        self.table("raw", name).replace(raw_rows(feeds, name, load_time), notes={_MARK: None})
+        notes = {_MARK: None, _ERASURES: self._erasures_version(name)}
+        self.table("raw", name).replace(self._raw_rows(feeds, name, load_time), notes=notes)
 
     def append_raw(self, feeds: Feeds, name: str) -> None:
         """Add the deliveries that a raw table doesn't have yet. Feeds without deliveries replace theirs."""
         if has_deliveries(name):
-            append_deliveries(self.table("raw", name), feeds, name, raw_rows)
+            self.apply_erasures(name)
+            append_deliveries(self.table("raw", name), feeds, name, self._raw_rows)
         else:
             self.replace_raw(feeds, name)
 
+    def apply_erasures(self, name: str) -> None:
+        """Rewrite a raw table without the erased details, unless it has been through the current list already."""
+        table, version = self.table("raw", name), self._erasures_version(name)
+        if version and table.exists() and table.version().notes.get(_ERASURES) != version:
+            table.replace(without_details(table.read(), name, self.erasures().read()), notes={_ERASURES: version})
+
     def load_dimension(self, declared: DeclaredTable) -> None:
         """Rebuild a dimension from the raw layer and publish it if its columns and key are right."""
         rows = date_dimension(self.spark) if declared == core.DIM_DATE else self._stage_dimension(DIMENSIONS[declared])
@@ -223,6 +239,14 @@ class Warehouse:
             fact.upsert(batch, [core.FACT_SALES.key], search_where=nearby, notes=sources, clustered=True)
         log.info("Published %s from staging versions %s", core.FACT_SALES.name, sources["staging_versions"])
 
+    def _raw_rows(self, feeds: Feeds, name: str, load_time: datetime | None = None) -> DataFrame:
+        rows = raw_rows(feeds, name, load_time)
+        return without_details(rows, name, self.erasures().read()) if self._erasures_version(name) else rows
+
+    def _erasures_version(self, name: str) -> int:
+        """0 if the raw table holds no details, or none were ever erased."""
+        return self.erasures().version().number if name in DETAIL_COLUMNS else 0
+
     def _stage_dimension(self, dimension: Dimension) -> DataFrame:
         rows = dimension.build(*[self.table("raw", source).read() for source in dimension.sources])
         if dimension.staging_table is None:

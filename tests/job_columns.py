@@ -35,6 +35,10 @@ COLUMNS_BY_STATEMENT = {
     "customer_dimension": """customer_key string, original_customer_id bigint, customer_first_name string,
         customer_last_name string, customer_email string, customer_phone string, customer_address string,
         customer_city string, customer_country string, customer_postal_code string, sales_agent_key bigint""",
+    "customers_after_erasure": """customer_key string, original_customer_id bigint, customer_first_name string,
+        customer_last_name string, customer_email string, customer_phone string, customer_address string,
+        customer_city string, customer_country string, customer_postal_code string, sales_agent_key bigint,
+        erased boolean, raw_rows_erased bigint""",
     "staged_direct_sales": """customer_key string, transaction_id bigint, product_key string, channel_key bigint,
         reseller_id bigint, bought_date_key int, total_amount double, qty int, product_price double,
         geography_key bigint, commissionpaid decimal(18,3), commissionpct decimal(18,3), loaded_timestamp timestamp""",
