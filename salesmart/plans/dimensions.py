@@ -29,7 +29,6 @@ CUSTOMER_DETAILS = {
     "customer_country": "country",
     "customer_postal_code": "postal_code",
 }
-MERGED_DETAILS = tuple(detail for detail in CUSTOMER_DETAILS if detail != "customer_email")
 
 
 def product_key() -> Column:

@@ -5,7 +5,7 @@ WITH activity AS (
     UNION ALL SELECT reseller_id, customer_email, delivered_at, true FROM reseller_type1_sales
     UNION ALL SELECT reseller_id, customer.email, delivered_at, true FROM reseller_type2_sales
 ), inactive AS (
-    SELECT md5(agent_id || '-' || coalesce(buyer, '_dbt_utils_surrogate_key_null_')) AS customer_key,
+    SELECT md5(agent_id || '-' || coalesce(buyer, ${null_field})) AS customer_key,
         count(*) FILTER (has_details) AS raw_rows
     FROM activity
     GROUP BY agent_id, buyer
