@@ -1,8 +1,11 @@
 """Two variable-order Markov models over the characters of URLs, and the ratio of their likelihoods.
 
-Characters are counted after every context of up to `order` characters, over all examples. The models then keep the
-most frequent contexts, and predict each character from the longest kept context before it. Witten-Bell smoothing
-blends a context's counts with the prediction of its next shorter one.
+Characters are counted after every context of up to `order` characters, over all examples, and each is predicted from
+the longest context before it that was seen. Witten-Bell smoothing blends a context's counts with the prediction of
+its next shorter one.
+
+All counts stay in a table. The most frequent contexts are also broadcast, which settles most characters without a
+shuffle. The characters that follow a rarer context are joined to the table.
 """
 
 from __future__ import annotations
@@ -14,11 +17,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.tasks import map_batches, take_texts
-from salesmart.storage.scratch import materialize
+from salesmart.llm.expressions import unused_name
+from salesmart.llm.tasks import map_batches, ship_package, take_texts
+from salesmart.operators.joins import lookup
+from salesmart.storage.scratch import materialize, small_frame
 
 # Symbols take six bits. 0 is unused, so that contexts of different lengths have different numbers; the nearest
 # character is in the lowest bits. All characters beyond those that URLs commonly hold share one symbol.
@@ -33,44 +39,162 @@ _BYTES_AT_A_TIME = 1_000_000
 
 
 @dataclass(frozen=True)
-class LikelihoodRatio:
-    """`log_ratios[c, s]` is log P(s | contexts[c]) under the rejected model minus that under the accepted one."""
+class _FrequentContexts:
+    """`chances[side, c, s]` is P(s | contexts[c]) under the accepted (0) or the rejected (1) model.
+
+    Bit `s` of `extensions[c]` is set if the context was seen after symbol `s`, and that longer one isn't held here.
+    """
 
     order: int
     contexts: np.ndarray
-    log_ratios: np.ndarray
+    chances: np.ndarray
+    extensions: np.ndarray
+
+    def longest(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each context of full order, the place and the length of its longest form that is held here."""
+        longest, lengths = np.zeros_like(contexts), np.zeros_like(contexts)
+        for length in range(1, self.order + 1):
+            shortened = contexts % _SYMBOLS**length
+            places = np.searchsorted(self.contexts, shortened).clip(max=len(self.contexts) - 1)
+            held = self.contexts[places] == shortened
+            longest[held], lengths[held] = places[held], length
+        return longest, lengths
+
+    def log_ratios(self, urls: list[bytes]) -> np.ndarray:
+        """The log-likelihood difference of each URL as far as these contexts tell it."""
+        symbols, starts, contexts_by_order = _contexts(urls, self.order)
+        accepted, rejected = self.chances[:, self.longest(contexts_by_order[-1])[0], symbols].astype(np.float64)
+        return np.add.reduceat(np.log(rejected / accepted), starts)
 
-    def scores(self, urls: list[bytes]) -> np.ndarray:
-        """The log-likelihood difference of each URL per symbol, its end included. Above 0, it looks rejected."""
-        return np.concatenate([np.empty(0), *map(self._score_lot, _lots(urls))])
 
-    def _score_lot(self, urls: list[bytes]) -> np.ndarray:
-        symbols, starts, contexts_by_order = _contexts(urls, self.order)
-        longest = np.zeros(len(symbols), np.int64)
-        for contexts in contexts_by_order:
-            places = np.searchsorted(self.contexts, contexts).clip(max=len(self.contexts) - 1)
-            longest = np.where(self.contexts[places] == contexts, places, longest)
-        sums = np.add.reduceat(self.log_ratios[longest, symbols].astype(np.float64), starts)
-        return sums / np.diff(starts, append=len(symbols))
+@dataclass(frozen=True)
+class LikelihoodRatio:
+    """Both models: the `frequent` contexts, and a table with the counts of all others, if there are any."""
+
+    spark: SparkSession
+    frequent: _FrequentContexts
+    rare_counts: DataFrame | None
+
+    @property
+    def contexts(self) -> np.ndarray:
+        """The contexts that are broadcast."""
+        return self.frequent.contexts
+
+    def with_scores(self, rows: DataFrame, name: str, url: Column) -> DataFrame:
+        """Every row with the log-likelihood difference per symbol of its `url` (binary, not null), its end included.
+
+        Above 0, the URL looks rejected.
+        """
+        ship_package(self.spark)
+        shared = self.spark.sparkContext.broadcast(self.frequent)
+
+        @F.arrow_udf("double")
+        def log_ratio(urls: pa.Array) -> pa.Array:
+            return pa.array(np.concatenate([np.empty(0), *map(shared.value.log_ratios, _lots(urls.to_pylist()))]))
+
+        n_symbols = F.length(url) + 1
+        if self.rare_counts is None:
+            return rows.withColumn(name, log_ratio(url) / n_symbols)
+        key, rest = unused_name(rows, "_digest"), unused_name(rows, "_rest")
+        urls = rows.select(url.alias("url")).distinct().withColumn("digest", F.unhex(F.md5("url")))
+        terms = _rare_terms(urls, shared, self.rare_counts).toDF(key, rest)
+        joined = lookup(rows.withColumn(key, F.unhex(F.md5(url))), terms, [key])
+        return joined.withColumn(name, (log_ratio(url) + F.coalesce(rest, F.lit(0.0))) / n_symbols).drop(key, rest)
+
+    def scores(self, urls: list[bytes]) -> np.ndarray:
+        """`with_scores` for a short list of URLs."""
+        rows = small_frame(self.spark, enumerate(urls), "place long, url binary")
+        return np.array([row["score"] for row in sorted(self.with_scores(rows, "score", F.col("url")).collect())])
 
 
 def fit_likelihood_ratio(examples: DataFrame, order: int, max_contexts: int) -> LikelihoodRatio:
-    """Fit both models on all rows of `url` (binary) and `rejected`. Their size is bounded by `max_contexts`."""
-    if not 0 <= order <= _MAX_ORDER:
-        raise ValueError(f"The order must be from 0 to {_MAX_ORDER}")
+    """Fit both models on all rows of `url` (binary) and `rejected`.
+
+    At most `max_contexts` contexts are broadcast. That trades memory for time, and changes scores only by rounding.
+    """
+    if not 0 <= order <= _MAX_ORDER or max_contexts < 1:
+        raise ValueError(f"The order must be from 0 to {_MAX_ORDER}, and max_contexts at least 1")
     partial_counts = map_batches(examples, partial(_count_grams, order), "rejected boolean, gram long, count long")
     grams = partial_counts.groupBy("rejected", "gram").agg(F.sum("count").alias("count"))
-    counts = materialize(grams.withColumn("context", F.shiftright("gram", _BITS)), "grams")
-    # A context is never more frequent than its shorter form, which has the smaller number and so is kept first.
-    frequent = counts.groupBy("context").agg(F.sum("count").alias("total")).orderBy(F.desc("total"), "context")
-    table = counts.join(F.broadcast(frequent.limit(max_contexts)), "context", "left_semi").toArrow()
+    counts = materialize(grams, "grams").withColumn("context", F.shiftright("gram", _BITS))
+    # A context is never more frequent than its shorter form, which has the smaller number and so is taken first.
+    ranked = counts.groupBy("context").agg(F.sum("count").alias("total")).orderBy(F.desc("total"), "context")
+    top = F.broadcast(materialize(ranked.limit(max_contexts).select("context"), "contexts"))
+    table, rare_counts = counts.join(top, "context", "left_semi").toArrow(), counts.join(top, "context", "left_anti")
 
     rejected, gram, count = (table[name].to_numpy() for name in ("rejected", "gram", "count"))
     contexts = np.union1d(gram >> _BITS, [0])
-    accepted_model, rejected_model = (
-        _log_probabilities(contexts, gram[rejected == side], count[rejected == side], order) for side in (False, True)
-    )
-    return LikelihoodRatio(order, contexts, rejected_model - accepted_model)
+    chances = [_probabilities(contexts, gram[rejected == side], count[rejected == side], order) for side in (0, 1)]
+    extended = _extensions(rare_counts, top).toArrow()
+    extensions = np.zeros(len(contexts), np.int64)
+    extensions[np.searchsorted(contexts, extended["context"].to_numpy())] = extended["symbols"].to_numpy()
+    frequent = _FrequentContexts(order, contexts, np.stack(chances), extensions)
+    return LikelihoodRatio(examples.sparkSession, frequent, rare_counts if extensions.any() else None)
+
+
+def _extensions(rare_counts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """For each frequent `context`, the bits of the `symbols` that make a rare context when they stand before it."""
+    farthest = f"int((length(bin(context)) - 1) div {_BITS} * {_BITS})"
+    shifts = rare_counts.selectExpr("context AS rare", f"{farthest} AS shift")
+    parted = shifts.selectExpr("rare % shiftleft(1L, shift) AS context", "int(shiftright(rare, shift)) AS symbol")
+    bits = F.expr("bit_or(shiftleft(1L, symbol))")
+    return parted.join(frequent, "context", "left_semi").groupBy("context").agg(bits.alias("symbols"))
+
+
+def _rare_terms(urls: DataFrame, shared: Broadcast, rare_counts: DataFrame) -> DataFrame:
+    """For each `digest` of a URL with rare contexts, what they add to its log-likelihood difference.
+
+    Each distinct gram is smoothed once, from its longest frequent context up through the rare ones.
+    """
+    uses = materialize(map_batches(urls, partial(_rare_grams, shared), "digest binary, gram long, times long"), "uses")
+    schema = "gram long, context long, if_accepted double, if_rejected double"
+    wanted = map_batches(uses.select("gram").distinct(), partial(_longer_contexts, shared), schema)
+    followers = rare_counts.select("context", "rejected", "count", (F.col("gram") % _SYMBOLS).alias("symbol"))
+    seen = F.sum(F.when(F.col("symbol") == F.col("gram") % _SYMBOLS, F.col("count")).otherwise(0))
+    level = F.struct("context", seen.alias("seen"), F.sum("count").alias("total"), F.count("*").alias("kinds"))
+    gram = ("gram", "if_accepted", "if_rejected")
+    found = lookup(wanted, followers, ["context"], "inner")
+    levels = found.groupBy(*gram, "rejected", "context").agg(level.alias("level"))
+
+    def blend(shorter: Column, counts: Column) -> Column:
+        return (counts["seen"] + counts["kinds"] * shorter) / (counts["total"] + counts["kinds"])
+
+    def gain(rejected: bool, known: Column) -> Column:
+        shortest_first = F.sort_array(F.collect_list(F.when(F.col("rejected") == rejected, F.col("level"))))
+        return F.log(F.aggregate(shortest_first, known, blend) / known)
+
+    term = gain(True, F.col("if_rejected")) - gain(False, F.col("if_accepted"))
+    terms = levels.groupBy(*gram).agg(term.alias("term")).select("gram", "term")
+    return lookup(uses, terms, ["gram"], "inner").groupBy("digest").agg(F.sum(F.col("times") * F.col("term")))
+
+
+def _rare_grams(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each URL holds each gram of full order whose longest seen context is a rare one."""
+    frequent = shared.value
+    for batch in batches:
+        done = 0
+        for lot in _lots(batch["url"].to_pylist()):
+            symbols, starts, (*_, contexts) = _contexts(lot, frequent.order)
+            places, lengths = frequent.longest(contexts)
+            earlier = (contexts >> _BITS * lengths) % _SYMBOLS
+            rare = np.flatnonzero(frequent.extensions[places] >> earlier & 1)
+            pairs = np.stack([np.searchsorted(starts, rare, "right") - 1, contexts[rare] << _BITS | symbols[rare]])
+            (owners, grams), times = np.unique(pairs, axis=1, return_counts=True)
+            yield pa.record_batch([batch["digest"].take(done + owners), grams, times], ["digest", "gram", "times"])
+            done += len(lot)
+
+
+def _longer_contexts(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each gram with its chances after its longest frequent context, once for every longer context."""
+    frequent = shared.value
+    for batch in batches:
+        grams = batch["gram"].to_numpy()
+        places, lengths = frequent.longest(grams >> _BITS)
+        chances = frequent.chances[:, places, grams % _SYMBOLS].astype(np.float64)
+        for length in range(1, frequent.order + 1):
+            longer = lengths < length
+            columns = [grams[longer], (grams[longer] >> _BITS) % _SYMBOLS**length, *chances[:, longer]]
+            yield pa.record_batch(columns, ["gram", "context", "if_accepted", "if_rejected"])
 
 
 def _lots(urls: list[bytes]) -> Iterator[list[bytes]]:
@@ -105,7 +229,7 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch([np.full(len(grams), side), grams, counts], ["rejected", "gram", "count"])
 
 
-def _log_probabilities(contexts: np.ndarray, grams: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
+def _probabilities(contexts: np.ndarray, grams: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
     """One row per context. Sorted contexts come by length, so each length is smoothed after the one before."""
     table = np.zeros((len(contexts), _SYMBOLS), np.float32)
     table[np.searchsorted(contexts, grams >> _BITS), grams % _SYMBOLS] = counts
@@ -118,4 +242,4 @@ def _log_probabilities(contexts: np.ndarray, grams: np.ndarray, counts: np.ndarr
         kinds = np.maximum(np.count_nonzero(seen, axis=1, keepdims=True), 1).astype(np.float32)
         table[start:end] = (seen + kinds * fallback) / (seen.sum(axis=1, keepdims=True) + kinds)
         start = end
-    return np.log(table)
+    return table

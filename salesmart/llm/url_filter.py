@@ -8,14 +8,12 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.expressions import text_or_empty, unused_name
 from salesmart.llm.logistic import fit_logistic
 from salesmart.llm.markov import LikelihoodRatio, fit_likelihood_ratio
-from salesmart.llm.tasks import ship_package
 from salesmart.storage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -66,9 +64,10 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def fit_url_model(examples: DataFrame, order: int = 5, max_contexts: int = 50_000) -> UrlModel:
     """Learn from all rows of `url` and `verdict` (allow or block); others, and repeats of a row, are ignored.
 
-    Four fifths of the URLs train the character models, of `max_contexts` contexts of up to `order` characters.
+    Four fifths of the URLs train the character models, which keep every context of up to `order` characters.
     The rest calibrate their score as a probability, by Platt's method; if they lack one of the verdicts, all
     examples do. If those lack one too, there is nothing to tell apart, and every URL gets even odds.
+    The `max_contexts` most frequent contexts are broadcast and the others joined, with the same scores either way.
     """
     judged = examples.where(F.col("verdict").isin(ALLOW, BLOCK))
     pairs = judged.select(_url_bytes().alias("url"), (F.col("verdict") == BLOCK).alias("rejected"))
@@ -76,9 +75,9 @@ def fit_url_model(examples: DataFrame, order: int = 5, max_contexts: int = 50_00
     held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
     ratio = fit_likelihood_ratio(distinct.where(~held_out), order, max_contexts)
 
-    score = F.round(_score(examples.sparkSession, ratio, F.col("url")), _SCORE_DECIMALS)
+    score = F.round("score", _SCORE_DECIMALS).alias("score")
     for calibrating in (distinct.where(held_out), distinct):
-        scored = calibrating.select(score.alias("score"), "rejected")
+        scored = ratio.with_scores(calibrating, "score", F.col("url")).select(score, "rejected")
         histogram = sorted(scored.groupBy("score", "rejected").count().collect())
         if len({row["rejected"] for row in histogram}) == 2:
             return UrlModel(ratio, *_calibrate(*np.array(histogram, np.float64).T))
@@ -93,7 +92,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), bl
     No rows give no rows.
     """
     name = unused_name(pages, "_score")
-    scored = apply_rules(pages, rules).withColumn(name, _score(pages.sparkSession, model.ratio, _url_bytes()))
+    scored = apply_rules(model.ratio.with_scores(pages, name, _url_bytes()), rules)
     probability = 1 / (1 + F.exp(-(model.slope * F.col(name) + model.intercept)))
     verdict = F.coalesce("verdict", F.when(probability > block_above, BLOCK).otherwise(ALLOW))
     return scored.withColumns({"verdict": verdict, "score": F.col(name), "block_probability": probability}).drop(name)
@@ -107,17 +106,6 @@ def _url_bytes() -> Column:
     return text_or_empty("url").cast("binary")
 
 
-def _score(spark: SparkSession, ratio: LikelihoodRatio, url: Column) -> Column:
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(ratio)
-
-    @F.arrow_udf("double")
-    def score(urls: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scores(urls.to_pylist()))
-
-    return score(url)
-
-
 def _calibrate(scores: np.ndarray, rejected: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Platt's targets stop short of 0 and 1, which keeps the slope finite when the scores separate the classes."""
     n_rejected, n_accepted = counts @ rejected, counts @ (1 - rejected)

@@ -42,8 +42,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert Counter(tuples(found)) == Counter(expected)
 
 
-def test_scores_equal_witten_bell_smoothing_in_plain_python(spark):
-    examples, order = made_up_urls(1, 200), 3
+@pytest.mark.parametrize(("order", "max_contexts"), [(3, 10**5), (3, 1), (5, 150)])
+def test_scores_equal_witten_bell_smoothing_in_plain_python(spark, order, max_contexts):
+    examples = made_up_urls(1, 200)
     counts = defaultdict(Counter)
     for url, verdict in examples:
         padded = "^" * order + url + "^"
@@ -62,7 +63,7 @@ def test_scores_equal_witten_bell_smoothing_in_plain_python(spark):
 
     rows = frame(spark, [(url.encode(), verdict == BLOCK) for url, verdict in examples], "url binary, rejected boolean")
     urls = ["", "ftp://zzz", *(url for url, _ in made_up_urls(2, 30))]
-    found = fit_likelihood_ratio(rows, order, max_contexts=10**5).scores([url.encode() for url in urls])
+    found = fit_likelihood_ratio(rows, order, max_contexts).scores([url.encode() for url in urls])
     assert found == pytest.approx([score(url) for url in urls], abs=1e-4)
 
 
@@ -84,3 +85,15 @@ def test_without_both_verdicts_to_learn_from_every_odd_row_is_allowed(spark, exa
     judged = judge_urls(frame(spark, urls, "url string", clashing="verdict host score _score"), model)
     assert tuples(judged, "verdict", "block_probability", "_score") == [(ALLOW, 0.5, "the caller's")] * 4
     assert judge_urls(frame(spark, [], "url string"), model).isEmpty()
+
+
+def test_joined_contexts_judge_odd_and_repeated_rows_as_broadcast_ones_do(spark):
+    examples = made_up_urls(5, 300)
+    urls = [None, "", "http://漢.test/" + "news12" * 200_000, *(url for url, _ in examples[:20] * 2)]
+    pages = frame(spark, list(enumerate(urls)), "page_id long, url string", clashing="_digest _rest")
+    joined, broadcast = (
+        tuples(judge_urls(pages, model), "page_id", "score", "block_probability", "verdict", "_digest", "_rest")
+        for model in (fit_url_model(frame(spark, examples, JUDGED), max_contexts=most) for most in (50, 10**5))
+    )
+    assert len(joined) == len(urls)
+    assert joined == [pytest.approx(row, abs=1e-4) for row in broadcast]
