@@ -13,22 +13,28 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.expressions import let, positions, text_or_empty, unused_name, with_costly_column
 from salesmart.llm.text_measures import MEASURES, text_measures, word_count
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import broadcast_if_small, lookup
 from salesmart.storage.scratch import materialize
 
+_LINE = ["host", "line"]
+_SKETCH_SIZE = 64
+
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """A line is boilerplate if it exceeds both `line_` limits; a document is rejected by any of the others.
+    """A line is boilerplate if more than `line_documents` documents of a host hold it, however large the host is.
 
-    The count protects small hosts. The share protects an article that a large host holds in many versions.
+    Documents that share `near_copy_percent` of their word triples count once, which protects an article that a host
+    holds in many versions. A caller may also spare the lines in up to `line_percent_of_host` of a host's distinct
+    texts. A document is rejected by any of the limits on words.
     """
 
     line_documents: int = 4
-    line_percent_of_host: float = 1.0
+    line_percent_of_host: float = 0.0
     min_words: int = 50
     repeated_words_percent: int = 50
     removed_words_percent: int = 50
+    near_copy_percent: int = 75
 
 
 def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -40,8 +46,8 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits
     - `n_removed_lines`, `n_removed_words`: the boilerplate that it lost
 
     Lines are compared by their letters in lower case, so dates, counters and spacing don't tell them apart, and
-    lines without letters always stay. Equal texts of a host count as one document: copies and repeated rows
-    don't turn each other into boilerplate, and each gets the same verdict. Null hosts form one host. A null
+    lines without letters always stay. Equal and nearly equal texts of a host count as one document, so they don't
+    turn each other into boilerplate, and equal ones get the same verdict. Null hosts form one host. A null
     text is empty, and so rejected. Texts of any length are read whole. No rows give no rows. Other columns pass
     through, unless they have the name of a result column, which replaces them.
     """
@@ -51,7 +57,8 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits
     key, measures, removed = (unused_name(docs, stem) for stem in ("_content", "_measures", "_removed"))
 
     lines = materialize(_hashed_lines(docs, host_hash, content, text), "lines")
-    losses = _boilerplate_by_content(lines, limits).toDF(key, removed)
+    sketches = docs.select(content.alias("content"), _sketch(text).alias("sketch"))
+    losses = _boilerplate_by_content(lines, sketches, limits).toDF(key, removed)
     described = with_costly_column(docs.withColumn(key, content), measures, text_measures(text))
 
     measured, lost = F.col(measures), F.col(removed)
@@ -81,18 +88,60 @@ def _hashed_lines(docs: DataFrame, host: Column, content: Column, text: Column)
     )
 
 
-def _boilerplate_by_content(lines: DataFrame, limits: QualityLimits) -> DataFrame:
-    """For each `content` with boilerplate, a struct of those lines' `numbers` and `words`.
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of the text's word triples. Two texts share about as much of these as of all triples."""
+
+    def digests(words: Column) -> Column:
+        starts = positions(F.greatest(F.size(words) - 2, F.lit(1)))
+        return F.transform(starts, lambda i: F.md5(F.concat_ws(" ", *(F.get(words, i + step) for step in range(3)))))
+
+    distinct = F.array_distinct(let(F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0), digests))
+    smallest = F.slice(F.sort_array(distinct), 1, _SKETCH_SIZE)
+    return F.array_distinct(F.transform(smallest, lambda digest: F.conv(digest.substr(1, 7), 16, 10).cast("int")))
+
+
+def _boilerplate_by_content(lines: DataFrame, sketches: DataFrame, limits: QualityLimits) -> DataFrame:
+    """For each `content` with boilerplate, a struct of those lines' `numbers` and `words`."""
+    repeated = materialize(_repeated_lines(lines, limits), "repeated")
+    suspects = materialize(lookup(lines, broadcast_if_small(repeated), _LINE, "left_semi").distinct(), "suspects")
+    held = suspects.groupBy("content").agg(F.first("host").alias("host"), F.collect_set("line").alias("lines"))
+    sketched = materialize(held.join(sketches.dropDuplicates(["content"]), "content").drop("content"), "sketches")
+    boilerplate = _in_unlike_documents(sketched.select("host", F.explode("lines").alias("line"), "sketch"), limits)
+    loss = F.struct(F.collect_list("number").alias("numbers"), F.sum("words").alias("words"))
+    return lookup(suspects, broadcast_if_small(boilerplate), _LINE, "left_semi").groupBy("content").agg(loss)
+
+
+def _repeated_lines(lines: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Each `host` and `line` that exceeds the limits while near copies still count apart.
 
     Distinct counts shuffle by content first and then add up partial counts, so no host or line is hot.
     """
-    counts = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
-    hosts = lines.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
-    repeated = lookup(counts.where(F.col("documents") > limits.line_documents), hosts, ["host"], "inner")
-    frequent = repeated.where(100 * F.col("documents") > limits.line_percent_of_host * F.col("host_documents"))
-    found = lookup(lines, frequent, ["host", "line"], "left_semi").select("content", "number", "words").distinct()
-    loss = F.struct(F.collect_list("number").alias("numbers"), F.sum("words").alias("words"))
-    return found.groupBy("content").agg(loss)
+    counts = lines.groupBy(*_LINE).agg(F.count_distinct("content").alias("documents"))
+    repeated = counts.where(F.col("documents") > limits.line_documents)
+    if limits.line_percent_of_host:
+        hosts = lines.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
+        frequent = 100 * F.col("documents") > limits.line_percent_of_host * F.col("host_documents")
+        repeated = lookup(repeated, hosts, ["host"], "inner").where(frequent)
+    return repeated.select(*_LINE)
+
+
+def _in_unlike_documents(holders: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Each `host` and `line` with more than `line_documents` holders of which none is a near copy of another.
+
+    Each pass picks for every line the smallest `sketch` that is unlike those picked before, and drops the lines that
+    have none. So all holders are compared, but each only with the few that were picked.
+    """
+
+    def alike(other: Column) -> Column:
+        size = F.greatest(F.size("sketch"), F.size(other))
+        return 100 * F.size(F.array_intersect("sketch", other)) >= limits.near_copy_percent * size
+
+    picks = holders.groupBy(*_LINE).agg(F.array(F.min("sketch")).alias("picked"))
+    for _ in range(limits.line_documents):
+        compared = lookup(holders, broadcast_if_small(materialize(picks, "picks")), _LINE, "inner")
+        unlike = compared.where(~F.exists("picked", alike))
+        picks = unlike.groupBy(*_LINE).agg(F.array_append(F.first("picked"), F.min("sketch")).alias("picked"))
+    return materialize(picks.select(*_LINE), "boilerplate")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -67,3 +67,25 @@ def test_clashing_columns_and_no_rows(spark):
     docs = frame(spark, [(1, sentence(1, 60), "blog")], HOSTED, clashing="kept _content _removed line host content")
     assert tuples(judge_documents(docs), "kept", "_content", "line") == [(True, "the caller's", "the caller's")]
     assert judge_documents(frame(spark, [], HOSTED)).isEmpty()
+
+
+def test_repeated_lines_go_from_a_host_of_many_thousand_documents(spark):
+    footers = ["in four"] * 4 + ["in five"] * 5 + ["in fifty"] * 50 + [""] * 5941
+    rows = [(n, f"{sentence(n, 55)}\n{footer}", "portal") for n, footer in enumerate(footers)]
+    trimmed = judge_documents(frame(spark, rows, HOSTED)).where("n_removed_lines > 0")
+    assert tuples(trimmed, "doc_id", "text", "kept") == [(n, sentence(n, 55), True) for n in range(4, 59)]
+
+
+def test_versions_of_an_article_count_once_but_pages_of_mostly_boilerplate_do_not(spark):
+    def version(n):
+        words = sentence(0, 200).split()
+        words[7 * n % 200] = sentence(1000 + n, 1)
+        return "\n".join(" ".join(words[start : start + 50]) for start in range(0, 200, 50))
+
+    articles = [*map(version, range(300)), *(sentence(n, 60) for n in range(1, 5))]
+    rows = [(n, f"{article}\nShare this page", "news") for n, article in enumerate(articles)]
+    rows += [(n, f"{sentence(n, 80)}\n{sentence(99, 100)}", "shop") for n in range(400, 410)]
+    assert tuples(judge_documents(frame(spark, rows, HOSTED)), "doc_id", "text", "kept") == [
+        *[(n, article, True) for n, article in enumerate(articles)],
+        *[(n, sentence(n, 80), False) for n in range(400, 410)],
+    ]
