@@ -3,7 +3,8 @@
 Texts and templates are normalised to lower-case letters and digits and compared by the Dice coefficient of their
 sets of word bigrams, 2 |A ∩ B| / (|A| + |B|). Reaching a coefficient `t` with a template of `n` bigrams takes
 between n t / (2 - t) and n (2 - t) / t bigrams, of which at least the lower number are shared. These size bounds
-rule out nearly every template for nearly every document, before any passage is looked at.
+rule out nearly every template for nearly every document, before any passage is looked at. For the templates that
+remain, every passage within the bounds that starts and ends with a shared bigram is scored.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     `matches` lists each passage that reaches `min_dice` with a template: the `licence`, the `dice` coefficient,
     and the passage's `first_word` (from 0) and `n_words`. The passage that shares most bigrams with its template
-    comes first and hides those that overlap it; ties go to the higher coefficient, then to the earlier template.
-    `licence` and `dice` are those of the first match, or null.
+    comes first and hides those that overlap it; ties go to the higher coefficient, then to the earlier template,
+    then to the earlier and the longer passage. A hidden passage hides no other, and a licence that is stated twice
+    is listed twice. `licence` and `dice` are those of the first match, or null.
 
     Null and empty texts have no matches, and long texts are searched whole. Each row is judged alone, so ids and
     repeated rows don't matter. No rows give no rows. Other columns pass through, unless they have the name of a
@@ -68,7 +70,7 @@ def _catalogue(spark: SparkSession, templates: Sequence[Template], min_dice: flo
 
 
 def _matches(bigrams: Column, catalogue: Column, min_dice: float) -> Column:
-    """The best passage of each template that reaches `min_dice`, best first."""
+    """All passages that reach `min_dice` with a template, best first."""
 
     def candidates(known: Column) -> Column:
         return F.filter(
@@ -79,49 +81,79 @@ def _matches(bigrams: Column, catalogue: Column, min_dice: float) -> Column:
         )
 
     in_any_template = F.array_intersect(bigrams, F.array_distinct(F.flatten(catalogue["bigrams"])))
-    scored = F.transform(
-        let(in_any_template, candidates),
-        lambda template: let(_best_passage(bigrams, template), lambda passage: _score(bigrams, passage, template)),
-    )
-    return F.sort_array(F.filter(scored, lambda match: match["dice"] >= min_dice - _ROUNDING), asc=False)
+    scored = F.transform(let(in_any_template, candidates), lambda template: _passages(bigrams, template, min_dice))
+    return F.sort_array(F.flatten(scored), asc=False)
 
 
-def _best_passage(bigrams: Column, template: Column) -> Column:
-    """The `first` and `last` place of the run in which the template's bigrams most outnumber others (Kadane)."""
+def _passages(bigrams: Column, template: Column, min_dice: float) -> Column:
+    """The template's matches, from every place where the text has one of its bigrams."""
 
-    def state(*values: Column) -> Column:
-        names = ("place", "lead", "start", "best", "first", "last")
-        return F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))
+    def starting_at(start: Column) -> Column:
+        return let(_reach(bigrams, start, template["most"]), lambda run: _openings(run, start, template, min_dice))
 
-    def extend(so_far: Column, shared: Column) -> Column:
-        place = so_far["place"]
-        lead = F.greatest(so_far["lead"], F.lit(0)) + F.when(shared, 1).otherwise(-1)
-        start = F.when(so_far["lead"] > 0, so_far["start"]).otherwise(place)
-        return F.when(lead > so_far["best"], state(place + 1, lead, start, lead, start, place)).otherwise(
-            state(place + 1, lead, start, so_far["best"], so_far["first"], so_far["last"])
-        )
+    starts = F.filter(positions(F.size(bigrams)), lambda place: F.array_contains(template["bigrams"], bigrams[place]))
+    return F.flatten(F.array_compact(F.transform(starts, starting_at)))
 
-    shared = F.transform(bigrams, lambda bigram: F.array_contains(template["bigrams"], bigram))
-    return F.aggregate(shared, state(*[F.lit(0)] * 6), extend)
 
+def _reach(bigrams: Column, start: Column, most: Column) -> Column:
+    """The bigrams from `start` on, until more than `most` are distinct. Repeats can make that a run of any length."""
 
-def _score(bigrams: Column, passage: Column, template: Column) -> Column:
-    """A match, with its fields in the order that ranks it. Its `dice` is null outside the size bounds."""
-    length = passage["last"] - passage["first"] + 1
+    def run(doublings: Column) -> Column:
+        return F.slice(bigrams, start + 1, F.least((most + 1) * F.pow(2, doublings), F.size(bigrams)).cast("int"))
 
-    def compare(ours: Column) -> Column:
-        shared = F.size(F.array_intersect(ours, template["bigrams"]))
-        eligible = F.size(ours).between(template["fewest"], template["most"]) & _holds_phrase(ours, template)
-        return F.struct(
-            F.when(eligible, shared).alias("shared"),
-            F.when(eligible, 2 * shared / (F.size(ours) + F.size(template["bigrams"]))).alias("dice"),
-            (-template["number"]).alias("precedence"),
-            template["licence"].alias("licence"),
-            passage["first"].alias("first_word"),
-            (length + 1).alias("n_words"),
-        )
+    def first_enough(found: Column, doublings: Column) -> Column:
+        return F.coalesce(found, F.when(F.size(F.array_distinct(run(doublings))) > most, doublings))
+
+    to_the_end = F.greatest(F.floor(F.log2((F.size(bigrams) - start) / (most + 1))) + 1, F.lit(0)).cast("int")
+    return run(F.coalesce(F.aggregate(positions(to_the_end), F.lit(None).cast("int"), first_enough), to_the_end))
+
+
+def _openings(run: Column, start: Column, template: Column, min_dice: float) -> Column:
+    """The matches with which `run` opens, or null if it shares too little to have any.
+
+    Distinct bigrams keep the order of their first places, so those of any such passage are a prefix of the run's.
+    """
+
+    def by_size(distinct: Column) -> Column:
+        largest = F.least(F.size(distinct), template["most"]).cast("int")
+        sizes = F.sequence(template["fewest"].cast("int"), largest)
+        closed = F.filter(sizes, lambda size: F.array_contains(template["bigrams"], distinct[size - 1]))
+        scored = F.transform(closed, lambda size: _score(run, start, F.slice(distinct, 1, size), template, min_dice))
+        shared = F.size(F.array_intersect(F.slice(distinct, 1, largest), template["bigrams"]))
+        return F.when(shared >= template["fewest"], F.flatten(F.array_compact(scored)))
+
+    return let(F.array_distinct(run), by_size)
 
-    return let(F.array_distinct(F.slice(bigrams, passage["first"] + 1, length)), compare)
+
+def _score(run: Column, start: Column, ours: Column, template: Column, min_dice: float) -> Column:
+    """The matches that open `run` with the distinct bigrams `ours`, or null. Their fields come in ranking order.
+
+    A licence may close with words that it has used before, so a passage is given with and without those.
+    """
+
+    def matches(shared: Column) -> Column:
+        dice = 2 * F.size(shared) / (F.size(ours) + F.size(template["bigrams"]))
+
+        def lengths(shortest: Column) -> Column:
+            rest = F.slice(run, shortest + 1, F.size(run))
+            repeats = F.coalesce(F.array_position(rest, F.get(F.array_except(rest, shared), 0)) - 1, F.size(rest))
+            return F.array_distinct(F.array(shortest, shortest + repeats.cast("int")))
+
+        def match(length: Column) -> Column:
+            return F.struct(
+                F.size(shared).alias("shared"),
+                dice.alias("dice"),
+                (-template["number"]).alias("precedence"),
+                (-start).alias("earliness"),
+                (length + 1).alias("n_words"),
+                template["licence"].alias("licence"),
+                start.alias("first_word"),
+            )
+
+        found = F.transform(let(F.array_position(run, F.element_at(ours, -1)).cast("int"), lengths), match)
+        return F.when((dice >= min_dice - _ROUNDING) & _holds_phrase(ours, template), found)
+
+    return let(F.array_intersect(ours, template["bigrams"]), matches)
 
 
 def _holds_phrase(bigrams: Column, template: Column) -> Column:
@@ -129,10 +161,19 @@ def _holds_phrase(bigrams: Column, template: Column) -> Column:
 
 
 def _without_overlaps(ranked: Column) -> Column:
-    def overlap(one: Column, other: Column) -> Column:
-        ends = [match["first_word"] + match["n_words"] for match in (one, other)]
-        return F.greatest(one["first_word"], other["first_word"]) < F.least(*ends)
+    """Take the matches in turn, each unless a word of it is taken already. One byte per word records that."""
+
+    def take(so_far: Column, rank: Column) -> Column:
+        first, n_words = ranked[rank]["first_word"] + 1, ranked[rank]["n_words"]
+        hidden = so_far["words"].substr(first, n_words).cast("string").contains("x")
+        words = F.overlay(so_far["words"], F.repeat(F.lit("x"), n_words).cast("binary"), first, n_words)
+        return F.when(hidden, so_far).otherwise(state(words, F.array_append(so_far["ranks"], rank)))
+
+    def state(words: Column, ranks: Column) -> Column:
+        return F.struct(words.alias("words"), ranks.alias("ranks"))
 
-    visible = F.filter(ranked, lambda one, rank: ~F.exists(F.slice(ranked, 1, rank), lambda other: overlap(one, other)))
+    end = F.array_max(F.transform(ranked, lambda match: match["first_word"] + match["n_words"]))
+    untaken = state(F.repeat(F.lit("-"), end).cast("binary"), F.array().cast("array<int>"))
+    visible = F.aggregate(positions(F.size(ranked)), untaken, take)["ranks"]
     fields = ("licence", "dice", "first_word", "n_words")
-    return F.transform(visible, lambda match: F.struct(*(match[name].alias(name) for name in fields)))
+    return F.transform(visible, lambda rank: F.struct(*(ranked[rank][name].alias(name) for name in fields)))

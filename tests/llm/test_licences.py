@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import pairwise
 
@@ -73,3 +74,40 @@ def test_odd_rows_clashing_columns_and_no_rows(spark):
     found = scan_licences(frame(spark, odd_documents(), clashing="licence _matches"))
     assert tuples(found, "licence", "matches", "_matches") == [(None, [], "the caller's")] * len(odd_documents())
     assert scan_licences(frame(spark, [])).isEmpty()
+
+
+def test_every_notice_of_a_text_with_several_is_found(spark):
+    # Third-party notices made up for the test.
+    mit = f"Copyright 2020 Foo Inc.\n{TEMPLATES[0].text}\n{sentence(1, 60)}\n"
+    apache, gpl = "Licensed under the Apache License, Version 2.0.", "under the GNU General Public License, version"
+    texts = {
+        mit * 2: ["MIT"] * 2,
+        f"{apache} Copyright 2021 Bar Ltd. {apache}": ["Apache-2.0"] * 2,
+        f"Licensed {gpl} 2. {sentence(2, 30)} Distributed {gpl} 3.": ["GPL-2.0", "GPL-3.0"],
+        f"Released under the MIT License. {apache}": ["Apache-2.0", "MIT"],
+        "All rights reserved. " * 300: ["LicenseRef-All-Rights-Reserved"] * 300,
+    }
+    found = tuples(scan_licences(frame(spark, list(enumerate(texts)))), "doc_id", "matches")
+    assert [[match["licence"] for match in matches] for _, matches in found] == list(texts.values())
+    assert [match["dice"] for _, matches in found[:2] for match in matches] == [1.0] * 4
+
+
+def test_the_best_of_all_passages_comes_first_and_no_free_one_is_left_out(spark):
+    draw, wording = random.Random(1), "a b c d a b e f".split()
+    pieces = [wording, wording[:5], wording[2:], wording[:2] * 9, ["x"], ["y", "e", "f"]]
+    texts = [sum(draw.choices(pieces, k=6), []) for _ in range(100)]
+    docs = frame(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    for n, matches in tuples(scan_licences(docs, [Template("Own", " ".join(wording))]), "doc_id", "matches"):
+        scores = {}
+        for end in range(len(texts[n]) + 1):
+            for first in range(end):
+                ours = bigrams(texts[n][first:end])
+                shared = len(ours & bigrams(wording))
+                if (dice := 2 * shared / (len(ours) + len(bigrams(wording)))) >= 0.8:
+                    scores[range(first, end)] = shared, dice
+        spans = [range(match["first_word"], match["first_word"] + match["n_words"]) for match in matches]
+        assert [match["dice"] for match in matches] == pytest.approx([scores[span][1] for span in spans])
+        for span in spans:
+            assert scores[span] == max(scores.values())
+            scores = {other: score for other, score in scores.items() if set(span).isdisjoint(other)}
+        assert not scores
