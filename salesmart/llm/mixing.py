@@ -10,6 +10,7 @@ narrow table, no rates are stored, and the list of those vectors is the whole fi
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
@@ -51,16 +52,17 @@ def fit_mixture(
     classifier: DomainClassifier,
     weights: Mapping[str, float],
     epochs: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = np.inf,
     tolerance: float = 1e-4,
-    max_steps: int = 40,
+    max_steps: int | None = None,
 ) -> Mixture:
-    """Fit rates from 0 to `max_rate` that give the domains their `weights` of `epochs` times the corpus's tokens.
+    """Fit nonnegative rates that give the domains their `weights` of `epochs` times the corpus's tokens.
 
     Tokens are runs of anything but ASCII white space; null and empty texts have none. Every row of `docs` counts,
     repeated ones too. Weights are scaled to sum to 1, and a domain without one gets 0. The descent ends when the
     totals are off, or still move, by less than `tolerance` of the whole. Targets that the corpus can't meet are
-    approached in the least-squares sense: compare `expected_tokens` with `target_tokens`.
+    approached in the least-squares sense. Rates and steps are unbounded, unless the caller sets `max_rate` or
+    `max_steps`. A warning names every domain whose `expected_tokens` end up off its `target_tokens`.
     """
     shares = np.array([weights.get(domain, 0.0) for domain in classifier.domains])
     if weights.keys() - set(classifier.domains) or shares.min() < 0 or not shares.sum() > 0:
@@ -76,13 +78,14 @@ def fit_mixture(
     first_rate, targets = float(min(epochs, max_rate)), epochs * supply.sum() * shares / shares.sum()
     mixture = Mixture(classifier, first_rate, max_rate, (), targets, first_rate * supply)
     moved = np.inf
-    for _ in range(max_steps):
+    while max_steps is None or len(mixture.steps) < max_steps:
         missing = targets - mixture.expected_tokens
         if min(np.abs(missing).max(), moved) <= tolerance * targets.sum():
             break
         stepped = replace(mixture, steps=(*mixture.steps, inverse @ missing))
         expected = _sum_over(memberships, partial(_expected_tokens, stepped), len(shares))
         mixture, moved = replace(stepped, expected_tokens=expected), np.abs(expected - mixture.expected_tokens).max()
+    _warn_of_unmet_targets(mixture, tolerance)
     return mixture
 
 
@@ -113,6 +116,17 @@ def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return counted.withColumn(copy, F.explode(positions(F.col(copy)))).drop(copy)
 
 
+def _warn_of_unmet_targets(mixture: Mixture, tolerance: float) -> None:
+    totals = zip(mixture.classifier.domains, mixture.expected_tokens, mixture.target_tokens, strict=True)
+    unmet = [
+        f"{domain} gets {expected:.0f} tokens instead of {target:.0f}"
+        for domain, expected, target in totals
+        if abs(expected - target) > tolerance * mixture.target_tokens.sum()
+    ]
+    if unmet:
+        warnings.warn(f"The mixture misses its targets: {', '.join(unmet)}", RuntimeWarning, stacklevel=3)
+
+
 def _copies(rate: Column, seed: int) -> Column:
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(_DRAWS)) / _DRAWS
     return F.floor(rate + draw).cast("int")

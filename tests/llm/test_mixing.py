@@ -75,3 +75,16 @@ def test_no_rows_and_no_labels(spark):
     assert resample(nothing, fit_mixture(nothing, untrained, {"north": 1})).isEmpty()
     with pytest.raises(ValueError, match="Weights"):
         fit_mixture(nothing, untrained, {"west": 1})
+
+
+def test_a_scarce_domain_is_repeated_as_often_as_its_target_takes(spark, classifier):
+    scarce = frame(spark, [(n, text) for n, text in PURE if TRUTH[n] == "north" or n % 40 == 0])
+    mixture = fit_mixture(scarce, classifier, {"north": 1, "south": 1})
+    assert mixture.expected_tokens[:2] == pytest.approx(mixture.target_tokens[:2], rel=1e-3)
+    tokens = Counter(TRUTH[n] for n, text in tuples(resample(scarce, mixture)) for _ in text.split())
+    assert tokens["south"] == pytest.approx(tokens["north"], rel=0.15)
+
+
+def test_unmet_targets_are_reported(spark, classifier):
+    with pytest.warns(RuntimeWarning, match=r"south gets \d+ tokens instead of \d+"):
+        fit_mixture(frame(spark, PURE), classifier, {"south": 1}, max_rate=2)
