@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.customers import linkage
+from salesmart.operators.similarity import join_similar
 from salesmart.plans.core_tables import FACT_SALES
 from salesmart.storage.scratch import small_frame
 from salesmart.storage.table import Table
 from salesmart.warehouse import runs
-from tests.comparing import md5, tuples
+from tests.comparing import edit_distance, md5, tuples
 
 ROWS = 20_000
 _UNITS = {"B": 1, "KiB": 2**10, "MiB": 2**20}
@@ -59,3 +62,26 @@ def test_fact_differences_tell_odd_keys_apart(spark):
     before = small_frame(spark, [(key,) for key in keys], "sales_key string").to(FACT_SALES.schema)
     found = tuples(runs.fact_differences(before, before.limit(0)))
     assert len(found) == len(keys) and set(found) == {(key, "removed", 1, 0) for key in keys}
+
+
+def test_close_names_are_paired_only_if_their_places_can_be_close(spark):
+    far_apart = [(f"ann le{letter}", letter * 9, letter * 6, letter) for letter in "abcdef"]
+    neighbour = ("ann leaf", None, "aaaaaz", "neighbour")
+    namesakes = [("bob roy", md5(str(number)), None, str(number)) for number in range(40)]
+    rows = [*far_apart, neighbour, *namesakes, ("bob ray", md5("7"), None, "other")]
+    named = small_frame(spark, rows, "name string, address string, postal_code string, person_key string")
+    assert tuples(linkage._close_names(named)) == [
+        ("ann lea", "ann leaf"),
+        ("ann leaf", "ann lea"),
+        ("bob ray", "bob roy"),
+        ("bob roy", "bob ray"),
+        ("bob roy", "bob roy"),
+    ]
+
+
+def test_similar_texts_without_shorter_probes_are_the_other_pairs(spark):
+    words = ["".join(letters) for length in range(6) for letters in itertools.product("a😀", repeat=length)]
+    texts = small_frame(spark, [(word,) for word in words], "one string")
+    found = join_similar(texts, texts.toDF("other"), "one", "other", comparisons_per_text=4, shorter_probes=False)
+    pairs = [(one, other, edit_distance(one, other)) for one in words for other in words if len(one) >= len(other)]
+    assert tuples(found) == sorted(pair for pair in pairs if pair[-1] <= 2)
