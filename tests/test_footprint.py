@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from salesmart.customers import linkage
 from salesmart.operators.similarity import join_similar
+from salesmart.operators.versions import latest_deliveries
 from salesmart.plans.core_tables import FACT_SALES
 from salesmart.storage.scratch import small_frame
-from salesmart.storage.table import Table
+from salesmart.storage.table import Partitioning, Table
 from salesmart.warehouse import runs
-from tests.comparing import edit_distance, md5, tuples
+from tests.comparing import assert_same_rows, edit_distance, md5, tuples
 
 ROWS = 20_000
 _UNITS = {"B": 1, "KiB": 2**10, "MiB": 2**20}
@@ -41,6 +42,19 @@ def shuffles(capsys):
     return run
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The rows that tables are given to write, in order."""
+    seen, write = [], Table._write
+
+    def noting(table, rows, *arguments, **options):
+        seen.append(rows)
+        return write(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "_write", noting)
+    return seen
+
+
 @pytest.fixture
 def fact(spark):
     keys = [f"md5(concat('{name}', id)) AS {name}" for name in ("sales_key", "customer_key", "product_key")]
@@ -85,3 +99,33 @@ def test_similar_texts_without_shorter_probes_are_the_other_pairs(spark):
     found = join_similar(texts, texts.toDF("other"), "one", "other", comparisons_per_text=4, shorter_probes=False)
     pairs = [(one, other, edit_distance(one, other)) for one in words for other in words if len(one) >= len(other)]
     assert tuples(found) == sorted(pair for pair in pairs if pair[-1] <= 2)
+
+
+@pytest.mark.parametrize("replaced", ["id % 100 = 0", "id % 100 > 0"], ids=["few", "nearly all"])
+def test_upsert_shuffles_few_stored_rows(spark, tmp_path, writes, shuffles, replaced):
+    table = Table(spark, str(tmp_path), Partitioning("part", "value % 3"))
+    stored = spark.range(ROWS).selectExpr("id", "id AS value")
+    batch = spark.range(2 * ROWS).where(replaced).selectExpr("id", "id + 1 AS value")
+    table.replace(stored)
+    table.upsert(batch, ["id"])
+    assert_same_rows(table.read(), stored.where(f"NOT ({replaced})").union(batch))
+    assert all(count < ROWS / 10 for _, count in shuffles(writes[-1]))
+
+
+def test_upsert_through_an_overfull_sieve_keeps_nulls_copies_and_unsearched_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("salesmart.operators.sieve._MOST_WORDS", 1)
+    keys = ["nullif(id div 2, 7) AS one", "IF(id % 11 = 0, NULL, 1) AS other"]
+    stored = spark.range(600).selectExpr(*keys, "nullif(id % 4, 0) AS value")
+    batch = spark.range(0, 400, 7).selectExpr(*keys, "9L AS value")
+    table = Table(spark, str(tmp_path), Partitioning("part", "value"))
+    table.replace(stored)
+    table.upsert(batch, ["one", "other"], search_where=F.when(F.col("one") < 250, F.col("one") < 200))
+    assert_same_rows(table.read(), stored.join(batch, ["one", "other"], "left_anti").union(batch))
+
+
+def test_only_redelivered_rows_are_shuffled_whole(spark, shuffles):
+    first = spark.range(ROWS).selectExpr("id", "repeat(md5(string(id)), 10) AS text", "timestamp(1) AS delivered_at")
+    again = first.where("id % 100 = 0").withColumn("delivered_at", F.expr("timestamp(2)"))
+    latest = latest_deliveries(first.union(again), ["id"])
+    assert shuffles(latest)[0][0] < 50 * ROWS
+    assert_same_rows(latest, first.where("id % 100 > 0").union(again))
