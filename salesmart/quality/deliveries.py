@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.days import utc_day, whole_hours
 from salesmart.functions.values import money, total_count, total_money
 from salesmart.operators.joins import union_all
+from salesmart.operators.packed_keys import aggregate_by_keys
 from salesmart.operators.versions import first_per_key
 from salesmart.plans.matching import with_channel, with_product
 from salesmart.plans.sales import RESELLER_FEEDS, SALE_KEY, SALES_FEEDS, SalesFeed, current_sales, sale_versions
@@ -95,10 +96,16 @@ def counted_sales(feeds: Feeds) -> DataFrame:
 def fact_control_totals(fact: DataFrame) -> DataFrame:
     """Rows, distinct keys and revenue of a fact table per agent and month, for comparing two loads."""
     month = F.expr("CAST(bought_date_key div 100 AS int)").alias("bought_month")
-    return fact.groupBy("sales_agent_key", month).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("sales_key").alias("key_count"),
-        total_money(money("total_amount")).alias("revenue"),
+    per_key = aggregate_by_keys(
+        fact.select("sales_key", "sales_agent_key", month, "total_amount"),
+        ["sales_key", "sales_agent_key", "bought_month"],
+        F.count("*").alias("rows"),
+        F.sum(money("total_amount")).alias("revenue"),
+    )
+    return per_key.groupBy("sales_agent_key", "bought_month").agg(
+        total_count("rows").alias("row_count"),
+        F.count("sales_key").alias("key_count"),
+        total_money("revenue").alias("revenue"),
     )
 
 

@@ -13,6 +13,7 @@ from salesmart.customers import linkage
 from salesmart.operators.similarity import join_similar
 from salesmart.operators.versions import latest_deliveries
 from salesmart.plans.core_tables import FACT_SALES
+from salesmart.quality.deliveries import fact_control_totals
 from salesmart.storage.scratch import small_frame
 from salesmart.storage.table import Partitioning, Table
 from salesmart.warehouse import runs
@@ -129,3 +130,9 @@ def test_only_redelivered_rows_are_shuffled_whole(spark, shuffles):
     latest = latest_deliveries(first.union(again), ["id"])
     assert shuffles(latest)[0][0] < 50 * ROWS
     assert_same_rows(latest, first.where("id % 100 > 0").union(again))
+
+
+def test_control_totals_shuffle_no_hex_digits(fact, shuffles):
+    other_texts = fact.withColumn("sales_key", F.upper("sales_key"))
+    assert shuffles(fact_control_totals(fact))[0] < shuffles(fact_control_totals(other_texts))[0]
+    assert tuples(fact_control_totals(fact.union(fact))) == [(None, None, 2 * ROWS, ROWS, 0)]
