@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from salesmart.customers import linkage
 from salesmart.operators.similarity import join_similar
 from salesmart.operators.versions import latest_deliveries
-from salesmart.plans.core_tables import FACT_SALES
+from salesmart.plans.core_tables import DIM_CUSTOMER, FACT_SALES
 from salesmart.quality.deliveries import fact_control_totals
 from salesmart.storage.scratch import small_frame
 from salesmart.storage.table import Partitioning, Table
@@ -136,3 +136,9 @@ def test_control_totals_shuffle_no_hex_digits(fact, shuffles):
     other_texts = fact.withColumn("sales_key", F.upper("sales_key"))
     assert shuffles(fact_control_totals(fact))[0] < shuffles(fact_control_totals(other_texts))[0]
     assert tuples(fact_control_totals(fact.union(fact))) == [(None, None, 2 * ROWS, ROWS, 0)]
+
+
+def test_use_of_a_dimension_shuffles_no_hex_digits(fact, shuffles):
+    other_texts = fact.withColumn("customer_key", F.upper("customer_key"))
+    packed, plain = (shuffles(runs._use_of(DIM_CUSTOMER, rows, rows))[0] for rows in (fact, other_texts))
+    assert packed < plain
