@@ -9,6 +9,7 @@ from salesmart.functions.days import whole_hours
 from salesmart.functions.keys import surrogate_key
 from salesmart.functions.values import total_money
 from salesmart.operators.joins import broadcast_if_small, lookup
+from salesmart.operators.sieve import Sieve
 from salesmart.plans.core_tables import DIM_CUSTOMER, DIM_DATE
 from salesmart.plans.dates import calendar_days, describe_days
 from salesmart.plans.dimensions import DIRECT_AGENT
@@ -34,7 +35,12 @@ def repair_late_members(spark: SparkSession, feed_dir: str, output_dir: str | No
         {"reseller_id": F.col("agent_id"), "customer_id": F.when(is_direct(), F.col("buyer").try_cast("long"))}
     )
     sales = lookup(sales, broadcast_if_small(_known_since(feeds["resellers"], "reseller")), ["reseller_id"])
-    sales = lookup(sales, _known_since(feeds["direct_customers"], "customer"), ["customer_id"])
+    # Resellers' sales have no customer id and walk-in sales share one, so only sales that may be late are looked up.
+    customers = _known_since(feeds["direct_customers"], "customer")
+    first_sales = feeds[DIRECT.source].groupBy("customer_id").agg(F.min("delivered_at").alias("delivered_at"))
+    late_customers = first_sales.join(customers, "customer_id").where(_came_late("customer"))
+    sales = Sieve.of_keys(late_customers, ["customer_id"]).catch(sales, _came_late("product") | _came_late("reseller"))
+    sales = lookup(sales, customers, ["customer_id"])
 
     is_late = _came_late("product") | _came_late("reseller") | _came_late("customer")
     late = with_fact_columns(sales.where(is_late)).select(

@@ -16,7 +16,8 @@ from salesmart.plans.core_tables import DIM_CUSTOMER, FACT_SALES
 from salesmart.quality.deliveries import fact_control_totals
 from salesmart.storage.scratch import small_frame
 from salesmart.storage.table import Partitioning, Table
-from salesmart.warehouse import runs
+from salesmart.warehouse import repairs, runs
+from tests import made_up
 from tests.comparing import assert_same_rows, edit_distance, md5, tuples
 
 ROWS = 20_000
@@ -142,3 +143,19 @@ def test_use_of_a_dimension_shuffles_no_hex_digits(fact, shuffles):
     other_texts = fact.withColumn("customer_key", F.upper("customer_key"))
     packed, plain = (shuffles(runs._use_of(DIM_CUSTOMER, rows, rows))[0] for rows in (fact, other_texts))
     assert packed < plain
+
+
+def test_punctual_sales_are_not_shuffled_by_customer(spark, tmp_path, writes, capsys):
+    rows = made_up.members() | {
+        "direct_customers": [made_up.customer(1), made_up.customer(2, at="2023-03-03")],
+        "direct_sales": [made_up.direct_sale(number, buyer=1 if number else 2) for number in range(500)],
+        "reseller_type1_sales": [made_up.flat_sale(7, number) for number in range(500)],
+    }
+    late = repairs.repair_late_members(spark, made_up.write_feeds(tmp_path, **rows))
+    assert tuples(late, "transaction_id", "dimension_name", "wait_hours") == [(0, "customer", 24)]
+    writes[0].toArrow()
+    writes[0].explain("formatted")
+    plan = capsys.readouterr().out
+    counts = {step: count for count, step in re.findall(r"rowCount=([^,)]+)\)\n.*- Exchange \((\d+)\)", plan)}
+    by_customer = re.findall(r"\((\d+)\) Exchange\n.*\nArguments: hashpartitioning\(xxhash64\(customer_id", plan)
+    assert [float(counts[step]) for step in by_customer if step in counts] == [1]
