@@ -13,12 +13,15 @@ from salesmart.customers import linkage
 from salesmart.operators.similarity import join_similar
 from salesmart.operators.versions import latest_deliveries
 from salesmart.plans.core_tables import DIM_CUSTOMER, FACT_SALES
+from salesmart.plans.sales import current_sales
 from salesmart.quality.deliveries import fact_control_totals
+from salesmart.reports.products import products_bought_next
+from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import small_frame
 from salesmart.storage.table import Partitioning, Table
 from salesmart.warehouse import repairs, runs
 from tests import made_up
-from tests.comparing import assert_same_rows, edit_distance, md5, tuples
+from tests.comparing import assert_matches_sql, assert_same_rows, edit_distance, md5, tuples
 
 ROWS = 20_000
 _UNITS = {"B": 1, "KiB": 2**10, "MiB": 2**20}
@@ -159,3 +162,14 @@ def test_punctual_sales_are_not_shuffled_by_customer(spark, tmp_path, writes, ca
     counts = {step: count for count, step in re.findall(r"rowCount=([^,)]+)\)\n.*- Exchange \((\d+)\)", plan)}
     by_customer = re.findall(r"\((\d+)\) Exchange\n.*\nArguments: hashpartitioning\(xxhash64\(customer_id", plan)
     assert [float(counts[step]) for step in by_customer if step in counts] == [1]
+
+
+def test_tasks_grow_in_number_with_the_feeds_and_the_session_stays_as_it_is(spark, sample_feeds, monkeypatch):
+    monkeypatch.setattr("salesmart.sizing.TASK_BYTES", 64 * 1024)
+    settings = spark.conf.getAll
+    feeds = Feeds(spark, sample_feeds)
+    feeds.spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    per_task = [count for (count,) in tuples(current_sales(feeds).groupBy(F.spark_partition_id()).count(), "count")]
+    assert max(per_task) < sum(per_task) / 6
+    assert_matches_sql(products_bought_next(spark, sample_feeds), sample_feeds, "products_bought_next")
+    assert spark.conf.getAll == settings
