@@ -173,3 +173,8 @@ def test_tasks_grow_in_number_with_the_feeds_and_the_session_stays_as_it_is(spar
     assert max(per_task) < sum(per_task) / 6
     assert_matches_sql(products_bought_next(spark, sample_feeds), sample_feeds, "products_bought_next")
     assert spark.conf.getAll == settings
+
+
+def test_table_sizes_shuffle_no_hex_digits(fact, shuffles):
+    size, count = shuffles(runs._table_size(FACT_SALES, fact))[0]
+    assert size / count < 50
