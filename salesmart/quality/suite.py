@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import union_all
+from salesmart.operators.packed_keys import aggregate_by_keys
 from salesmart.plans.core_tables import DIMENSION_TABLES
 from salesmart.plans.dimensions import DIRECT_AGENT
 from salesmart.sources.feeds import Feeds
@@ -139,14 +140,15 @@ def load_and_check_mart(
     spark: SparkSession, feed_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the warehouse and run all data tests on what it published. `strict` raises if any fails."""
-    warehouse = Warehouse(spark, output_dir)
-    warehouse.load(Feeds(spark, feed_dir))
+    feeds = Feeds(spark, feed_dir)
+    warehouse = Warehouse(feeds.spark, output_dir)
+    warehouse.load(feeds)
     return check_warehouse(warehouse, strict)
 
 
 def _run_together(rows: DataFrame, value_column: str | None, tests: Sequence[DataTest]) -> DataFrame:
     if value_column:
-        rows = rows.dropna(subset=value_column).groupBy(value_column).agg(F.count("*").alias("occurrences"))
+        rows = aggregate_by_keys(rows.dropna(subset=value_column), [value_column], F.count("*").alias("occurrences"))
     results = []
     for test in tests:
         failures = F.count_if(F.expr(test.fails_when))

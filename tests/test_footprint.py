@@ -15,6 +15,7 @@ from salesmart.operators.versions import latest_deliveries
 from salesmart.plans.core_tables import DIM_CUSTOMER, FACT_SALES
 from salesmart.plans.sales import current_sales
 from salesmart.quality.deliveries import fact_control_totals
+from salesmart.quality.suite import FACT_TESTS, run_tests
 from salesmart.reports.products import products_bought_next
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import small_frame
@@ -178,3 +179,8 @@ def test_tasks_grow_in_number_with_the_feeds_and_the_session_stays_as_it_is(spar
 def test_table_sizes_shuffle_no_hex_digits(fact, shuffles):
     size, count = shuffles(runs._table_size(FACT_SALES, fact))[0]
     assert size / count < 50
+
+
+def test_uniqueness_is_tested_without_shuffling_hex_digits(fact, shuffles):
+    size, count = shuffles(run_tests({FACT_SALES.name: fact}, FACT_TESTS))[0]
+    assert size / count < 42
