@@ -44,16 +44,17 @@ class Sieve:
 
     def catch(self, rows: DataFrame, also: Column | None = None) -> DataFrame:
         """The rows that may have one of the keys, and `also` those that meet a condition."""
-        return self._rows_where(rows, self._is_caught() if also is None else self._is_caught() | also)
+        return self.split(rows, also)[0]
 
-    def split(self, rows: DataFrame, among: Column | None = None) -> tuple[DataFrame, DataFrame]:
-        """The rows that may have one of the keys, `among` those that meet a condition, and all other rows."""
+    def split(
+        self, rows: DataFrame, also: Column | None = None, among: Column | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows of `catch`, and all others. Keys are looked for only `among` the rows that meet a condition."""
         is_caught = self._is_caught() if among is None else self._is_caught() & among.eqNullSafe(True)
-        return self._rows_where(rows, is_caught), self._rows_where(rows, ~is_caught)
-
-    def _rows_where(self, rows: DataFrame, condition: Column) -> DataFrame:
-        own_word = self._word(F.xxhash64(*self.keys)) == F.col("_word")
-        return rows.join(F.broadcast(self._words), own_word, "left").where(condition).drop("_word", "_bits")
+        if also is not None:
+            is_caught |= also.eqNullSafe(True)
+        joined = rows.join(F.broadcast(self._words), self._word(F.xxhash64(*self.keys)) == F.col("_word"), "left")
+        return joined.where(is_caught).drop("_word", "_bits"), joined.where(~is_caught).drop("_word", "_bits")
 
     def _is_caught(self) -> Column:
         unset = _bits(F.xxhash64(*self.keys)).bitwiseAND(F.bitwise_not(F.coalesce("_bits", F.lit(0))))

@@ -180,19 +180,29 @@ class Table:
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         search_where: Column | None = None,
+        combined: bool = False,
     ) -> None:
         """Upsert into a table with one row per key, where the stored row has a say too.
 
         `combine` reduces rows to one per key. It gets the batch together with the folders that hold its keys.
+        If the batch is `combined` already, to one row per key, it needs only the rows whose key both may have.
         """
         base = self.version()
         schema = self._schema_for(base, batch)
         if base.folders:
             batch = materialize(batch, "batch")
-        touched = self._folders_holding(base, batch, keys, search_where)
-        merged = combine(self._scan(schema, touched).unionByName(batch))
+        shared = None
+        if combined and base.folders and not is_small(stored_keys := self._stored_keys(base, keys, search_where)):
+            shared = Sieve.of_shared_keys(stored_keys, batch, keys)
+        has_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+        contested, new = shared.split(batch, also=has_null) if shared else (batch, None)
+        touched = self._folders_holding(base, contested, keys, search_where)
+        stored = self._scan(schema, touched)
+        rivals, unaffected = shared.split(stored, also=has_null) if shared else (stored, None)
+        merged = contested if combined and not touched else combine(rivals.unionByName(contested))
         require_columns(schema, merged.schema, f"Merged rows for {self.path}")
-        self._publish(base, schema, self._write(merged), dropped=touched)
+        rows = unaffected.unionByName(self._gather(merged.unionByName(new))) if shared else self._gather(merged)
+        self._publish(base, schema, self._write(rows, clustered=True), dropped=touched)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Data folders that the newest versions don't need, for a retention job run between loads."""

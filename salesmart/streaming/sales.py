@@ -128,7 +128,8 @@ def upsert_live_fact(table: Table, dimension_dir: str, batch: DataFrame) -> None
         F.col("delivered_at").alias("loaded_timestamp"),
     )
     newest = partial(first_per_key, keys=SALE_KEY, order=[F.desc("loaded_timestamp")])
-    table.merge(enriched, SALE_KEY, newest, search_where=within_id_ranges(batch, "transaction_id", "agent_id"))
+    nearby = within_id_ranges(batch, "transaction_id", "agent_id")
+    table.merge(enriched, SALE_KEY, newest, search_where=nearby, combined=True)
 
 
 def add_to_totals(totals: Table, ledger: Table, batch: DataFrame) -> None:

@@ -184,3 +184,16 @@ def test_table_sizes_shuffle_no_hex_digits(fact, shuffles):
 def test_uniqueness_is_tested_without_shuffling_hex_digits(fact, shuffles):
     size, count = shuffles(run_tests({FACT_SALES.name: fact}, FACT_TESTS))[0]
     assert size / count < 42
+
+
+def test_merge_of_a_combined_batch_shuffles_few_stored_rows(spark, tmp_path, writes, shuffles):
+    def greatest(rows):
+        return rows.groupBy("id").agg(F.max("value").alias("value"))
+
+    table = Table(spark, str(tmp_path), Partitioning("part", "value % 3"))
+    stored = spark.range(ROWS).selectExpr("id", "id AS value")
+    batch = spark.range(0, 2 * ROWS, 100).selectExpr("id", "id + id % 3 - 1 AS value")
+    for rows in (stored, batch):
+        table.merge(rows, ["id"], greatest, combined=True)
+    assert_same_rows(table.read(), greatest(stored.union(batch)))
+    assert all(count < ROWS / 10 for _, count in shuffles(writes[-1]))
