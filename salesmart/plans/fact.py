@@ -20,6 +20,9 @@ from salesmart.plans.staging import match_sales, with_staging_columns
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize
 
+# The fact's columns that `sales_key` is a hash of.
+SALES_KEY_IDS = ("transaction_id", "sales_agent_key")
+
 
 def sales_key(agent_key: ColumnOrName = "sales_agent_key") -> Column:
     """The fact's key: a hash of the agent's key, null while it is unlisted, and `transaction_id`."""

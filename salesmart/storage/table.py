@@ -35,6 +35,9 @@ Finding = TypeVar("Finding")
 _WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# If at most this share of a table's rows stays, finding those is cheaper than finding the ones that go.
+FEW_ROWS = 0.25
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -159,17 +162,24 @@ class Table:
         search_where: Column | None = None,
         notes: Mapping | None = None,
         clustered: bool = False,
+        restates: Sequence[str] = (),
     ) -> None:
         """Remove the stored rows whose key occurs in the batch, then add the whole batch.
 
         Keys repeated in the batch stay repeated, and a key with a null matches nothing. The batch is
         computed once. Only folders that lose a row are rewritten, whichever partition the row moves to.
+
+        A batch that is likely to bring most stored keys again names the ids that it `restates`: the keys themselves,
+        or the columns that they are a hash of. If it does bring them, the few other rows leave their folders too.
         """
         base = self.version()
         schema = self._schema_for(base, batch)
         written, touched = self._write(batch, clustered), []
         if written and base.folders:
-            touched, survivors = self._survivors(base, self._scan(schema, written), keys, search_where)
+            arrived = self._scan(schema, written)
+            touched, survivors = base.folders, self._left_out(base, arrived, keys, restates) if restates else None
+            if survivors is None:
+                touched, survivors = self._survivors(base, arrived, keys, search_where)
             if touched:
                 written += self._write(survivors, clustered=True)
         self._publish(base, schema, written, dropped=touched, notes=notes)
@@ -264,6 +274,24 @@ class Table:
     def _gather(self, rows: DataFrame) -> DataFrame:
         return self.partitioning.gather(rows) if self.partitioning else unbundle_copies(rows)
 
+    def _left_out(self, base: Version, batch: DataFrame, keys: Sequence[str], ids: Sequence[str]) -> DataFrame | None:
+        """The stored rows whose key the batch lacks, clustered, or None unless they are few.
+
+        Both sides shuffle their ids once. Nulls among them are equal, as they are inside a hash key.
+        """
+        stored = self._scan(base.schema, base.folders)
+        stored_count = stored.count()
+        if batch.count() < (1 - FEW_ROWS) * stored_count:
+            return None
+        arrived = batch.dropna(subset=list(keys)).select(*ids, F.lit(True).alias("_arrived"))
+        seen = arrived.union(stored.select(*ids, F.lit(False))).groupBy(*ids).agg(F.max("_arrived").alias("_arrived"))
+        missing = materialize(seen.where(~F.col("_arrived")).select(F.struct(*ids).alias("_ids")), "left-out-ids")
+        if missing.count() > FEW_ROWS * stored_count:
+            return None
+        caught = Sieve.of_keys(missing, ["_ids"]).catch(stored.withColumn("_ids", F.struct(*ids)))
+        caught = bundle_copies(materialize(caught, "left-out-rows"), ids)
+        return self._gather(lookup(caught, missing, ["_ids"], "left_semi").drop("_ids"))
+
     def _survivors(
         self, base: Version, batch: DataFrame, keys: Sequence[str], where: Column | None
     ) -> tuple[list[str], DataFrame]:

@@ -26,7 +26,7 @@ from salesmart.plans import dimensions
 from salesmart.plans.core_tables import DeclaredTable
 from salesmart.plans.dates import date_dimension
 from salesmart.plans.erasure import DETAIL_COLUMNS, without_details
-from salesmart.plans.fact import fact_changes, key_staged_rows
+from salesmart.plans.fact import SALES_KEY_IDS, fact_changes, key_staged_rows
 from salesmart.plans.matching import Lookups
 from salesmart.plans.raw import raw_rows
 from salesmart.plans.sales import SALES_FEEDS, SalesFeed
@@ -34,7 +34,7 @@ from salesmart.plans.staging import combine_staged, match_raw_sales, staging_row
 from salesmart.sources.feeds import FEED_COLUMNS, Feeds, has_deliveries
 from salesmart.storage.files import full_path
 from salesmart.storage.scratch import work_folder
-from salesmart.storage.table import Partitioning, Table
+from salesmart.storage.table import FEW_ROWS, Partitioning, Table
 from salesmart.warehouse.catalog import publish_view
 from salesmart.warehouse.gate import publish_checked
 from salesmart.warehouse.partitions import BY_MONTH_OF_DATE, BY_MONTH_OF_DATE_KEY
@@ -193,7 +193,7 @@ class Warehouse:
         """Stage the raw rows delivered after the table's high-water mark, replacing their sales' older rows.
 
         `restage` takes all raw rows instead, and `rebuild` also discards what was staged. For `load_fact`, each
-        version notes the load times of the rows it added, and the last version built afresh.
+        version notes the load times of the rows it added, and the last versions restaged and built afresh.
         """
         table = self.staged(feed)
         stored = table.version()
@@ -211,8 +211,10 @@ class Warehouse:
         if afresh:
             table.replace(staged, notes=notes | {"built_in": stored.number + 1}, clustered=True)
         else:
-            nearby = within_id_ranges(new_rows, *feed.keys)
-            table.upsert(staged, feed.keys, search_where=nearby, notes=notes, clustered=True)
+            nearby, restates = within_id_ranges(new_rows, *feed.keys), feed.keys if restage else ()
+            if restage:
+                notes["restaged_in"] = stored.number + 1
+            table.upsert(staged, feed.keys, search_where=nearby, notes=notes, clustered=True, restates=restates)
         log.info("Staged the deliveries of %s after %s, up to %s", feed.source, mark, delivered_through)
 
     def load_fact(self) -> None:
@@ -221,6 +223,7 @@ class Warehouse:
         The outcome is that of upserting all of staging by `sales_key`, but only keys whose rows can
         have changed are written. The fact table notes the versions it was loaded from, so it catches up
         even if the run that staged those rows was stopped. Rebuilt staging tables rebuild it too.
+        If most rows were restaged, all are written, since finding the others would cost more.
         """
         fact, agent_table = self.core(core.FACT_SALES), self.core(core.DIM_SALES_AGENT)
         versions = {feed.label: self.staged(feed).version() for feed in SALES_FEEDS}
@@ -234,9 +237,12 @@ class Warehouse:
         staged = combine_staged(dict(zip(SALES_FEEDS, tables, strict=True)))
 
         loaded = fact.version().notes
+        # Staging is partitioned like the fact table, so writing all of it needs no shuffle.
+        all_rows = core.FACT_SALES.select_from(key_staged_rows(staged, agents))
         if loaded.get("staging_built_in") != sources["staging_built_in"]:
-            # Staging is partitioned like the fact table, so a rebuild needs no shuffle.
-            fact.replace(core.FACT_SALES.select_from(key_staged_rows(staged, agents)), notes=sources, clustered=True)
+            fact.replace(all_rows, notes=sources, clustered=True)
+        elif self._mostly_restaged_since(loaded["staging_versions"], staged):
+            fact.upsert(all_rows, [core.FACT_SALES.key], notes=sources, clustered=True, restates=SALES_KEY_IDS)
         else:
             is_new = self._staged_since(loaded["staging_versions"])
             agents_before = agent_table.read(loaded["agents_version"])
@@ -261,6 +267,14 @@ class Warehouse:
         staging.replace(rows)
         return staging.read()
 
+    def _mostly_restaged_since(self, versions: dict[str, int], staged: DataFrame) -> bool:
+        """Whether few combined staging rows are as old as those versions. Rows are counted only after a snapshot."""
+        restaged_in = {feed.label: self.staged(feed).version().notes.get("restaged_in", 0) for feed in SALES_FEEDS}
+        if all(number <= versions[label] for label, number in restaged_in.items()):
+            return False
+        new, total = staged.agg(F.count_if(self._staged_since(versions)), F.count("*")).collect()[0]
+        return total - new <= FEW_ROWS * total
+
     def _staged_since(self, versions: dict[str, int]) -> Column:
         """Whether a combined staging row came after the given version of its feed's table."""
         is_new = F.lit(False)

@@ -21,6 +21,7 @@ from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import small_frame
 from salesmart.storage.table import Partitioning, Table
 from salesmart.warehouse import repairs, runs
+from salesmart.warehouse.mart import Warehouse
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, edit_distance, md5, tuples
 
@@ -197,3 +198,40 @@ def test_merge_of_a_combined_batch_shuffles_few_stored_rows(spark, tmp_path, wri
         table.merge(rows, ["id"], greatest, combined=True)
     assert_same_rows(table.read(), greatest(stored.union(batch)))
     assert all(count < ROWS / 10 for _, count in shuffles(writes[-1]))
+
+
+@pytest.fixture
+def stored_results(spark, monkeypatch):
+    """Every DataFrame that is written, to a table or as an intermediate result, in order."""
+    frame = type(spark.range(0))
+    seen, writer = [], frame.write.fget
+
+    def noting(rows):
+        seen.append(rows)
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(noting))
+    return seen
+
+
+def test_a_second_snapshot_shuffles_nothing_by_sales_key(spark, odd_feeds, tmp_path, stored_results, capsys):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for cutoff in (*runs.SNAPSHOT_CUTOFFS, None):
+        warehouse.load(Feeds(spark, odd_feeds, cutoff), snapshot=True)
+    for rows in stored_results:
+        rows.explain()
+    assert not re.findall(r"Exchange hashpartitioning\(.*\bsales_key#", capsys.readouterr().out)
+    assert_matches_sql(warehouse.core(FACT_SALES).read(), odd_feeds, "fact_after_snapshots")
+
+
+@pytest.mark.parametrize("brought", ["id % 20 > 1", "id >= 500", "id < 50"], ids=["most", "mostly new", "few"])
+@pytest.mark.parametrize("keys", [["one", "other"], ["hash"]], ids=["ids", "hash"])
+def test_restating_upsert_keeps_the_rows_that_any_upsert_keeps(spark, tmp_path, keys, brought):
+    rows = spark.range(1200).selectExpr("id", "nullif(id div 2, 7) AS one", "IF(id % 11 = 0, NULL, 1) AS other")
+    rows = rows.withColumn("hash", F.expr("md5(to_json(struct(one, other)))"))
+    stored = rows.where("id < 600").withColumn("value", F.expr("nullif(id % 4, 0)")).drop("id")
+    batch = rows.where(brought).withColumn("value", F.expr("9L")).drop("id")
+    table = Table(spark, str(tmp_path), Partitioning("part", "value"))
+    table.replace(stored)
+    table.upsert(batch, keys, restates=["one", "other"])
+    assert_same_rows(table.read(), batch.unionByName(stored.join(batch, keys, "left_anti")))
