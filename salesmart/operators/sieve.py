@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import is_small, lookup
 from salesmart.storage.scratch import materialize
 
 # A word has 64 bits, of which each of its keys sets three. That catches about one other row in a hundred.
@@ -67,6 +68,14 @@ class Sieve:
         return F.pmod(key_hash, F.lit(self._word_count))
 
 
+def sparse_lookup(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup` for stored rows of which few have a member. They are read twice; the others aren't shuffled."""
+    if is_small(rows):
+        return lookup(rows, members, keys)
+    caught, others = Sieve.of_keys(members, keys).split(rows)
+    return lookup(caught, members, keys).unionByName(others, allowMissingColumns=True)
+
+
 def _bits(key_hash: Column) -> Column:
     """A shift looks only at the lowest six bits of its distance."""
     distances = [F.shiftrightunsigned(key_hash, offset).cast("int") for offset in _BIT_OFFSETS]

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.keys import ERASED_KEY, customer_key
-from salesmart.operators.joins import lookup, union_all
+from salesmart.operators.joins import union_all
+from salesmart.operators.packed_keys import aggregate_by_keys
+from salesmart.operators.sieve import sparse_lookup
 from salesmart.plans.dimensions import CUSTOMER_DETAILS, DIRECT_AGENT
 from salesmart.plans.sales import DIRECT, RESELLER_FEEDS
 
@@ -31,15 +33,17 @@ def inactive_customers(raw: Mapping[str, DataFrame], before: datetime) -> DataFr
 
     Superseded rows count too. `raw_rows_erased` is the number of rows, copies included, that hold the details.
     """
+    # Direct sales are most of the rows, so they are reduced by id before it becomes a hash that doesn't compress.
+    last_sales = raw[DIRECT.source].groupBy("customer_id").agg(F.max("delivered_at").alias("delivered_at"))
+    raw = {**raw, DIRECT.source: last_sales}
     activity = union_all(
         raw[name].select(
             _key_of(raw[name]).alias("customer_key"), "delivered_at", F.lit(name in DETAIL_COLUMNS).alias("has_details")
         )
         for name in ACTIVITY_TABLES
     )
-    customers = activity.groupBy("customer_key").agg(
-        F.max("delivered_at").alias("erased_through"), F.count_if("has_details").alias("raw_rows_erased")
-    )
+    totals = F.max("delivered_at").alias("erased_through"), F.count_if("has_details").alias("raw_rows_erased")
+    customers = aggregate_by_keys(activity, ["customer_key"], *totals)
     return customers.where((F.col("erased_through") < before) & (F.col("raw_rows_erased") > 0))
 
 
@@ -48,7 +52,7 @@ def without_details(rows: DataFrame, name: str, erasures: DataFrame) -> DataFram
 
     A reseller's buyer is known by email alone, so an erased row keeps its customer's key in a further column.
     """
-    matched = lookup(rows.withColumn("customer_key", _key_of(rows)), erasures, ["customer_key"])
+    matched = sparse_lookup(rows.withColumn("customer_key", _key_of(rows)), erasures, ["customer_key"])
     covered = F.coalesce(F.col("delivered_at") <= F.col("erased_through"), F.lit(False))
     details = {column: F.when(~covered, F.col(column)) for column in DETAIL_COLUMNS[name]}
     return matched.withColumns({**details, ERASED_KEY: F.when(covered, F.col("customer_key"))}).drop(*erasures.columns)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from salesmart.concurrency import run_concurrently
 from salesmart.functions.days import utc
-from salesmart.operators.joins import lookup, remove_matching
+from salesmart.operators.joins import remove_matching
+from salesmart.operators.sieve import sparse_lookup
 from salesmart.plans.core_tables import DIM_CUSTOMER
 from salesmart.plans.erasure import ACTIVITY_TABLES, DETAIL_COLUMNS, inactive_customers
 from salesmart.sources.feeds import Feeds
@@ -33,8 +34,9 @@ def erase_inactive_customers(
 
     Returns the customer dimension with `erased` and `raw_rows_erased`. Superseded files are not deleted.
     """
-    warehouse = Warehouse(spark, output_dir)
-    warehouse.load(Feeds(spark, feed_dir))
+    feeds = Feeds(spark, feed_dir)
+    warehouse = Warehouse(feeds.spark, output_dir)
+    warehouse.load(feeds)
     return erase_details(warehouse, utc(inactive_since))
 
 
@@ -56,7 +58,7 @@ def erase_details(warehouse: Warehouse, inactive_since: datetime) -> DataFrame:
         warehouse.publish_names(warehouse.database)
     log.warning("%d superseded folders hold details until they are deleted", len(folders_to_purge(warehouse)))
 
-    members = lookup(warehouse.core(DIM_CUSTOMER).read(), inactive, [DIM_CUSTOMER.key])
+    members = sparse_lookup(warehouse.core(DIM_CUSTOMER).read(), inactive, [DIM_CUSTOMER.key])
     erased_rows = F.col("raw_rows_erased")
     return members.select(
         *DIM_CUSTOMER.columns,

@@ -13,6 +13,7 @@ from salesmart.customers import linkage
 from salesmart.operators.similarity import join_similar
 from salesmart.operators.versions import latest_deliveries
 from salesmart.plans.core_tables import DIM_CUSTOMER, FACT_SALES
+from salesmart.plans.erasure import DETAIL_COLUMNS, without_details
 from salesmart.plans.sales import current_sales
 from salesmart.quality.deliveries import fact_control_totals
 from salesmart.quality.suite import FACT_TESTS, run_tests
@@ -235,3 +236,13 @@ def test_restating_upsert_keeps_the_rows_that_any_upsert_keeps(spark, tmp_path,
     table.replace(stored)
     table.upsert(batch, keys, restates=["one", "other"])
     assert_same_rows(table.read(), batch.unionByName(stored.join(batch, keys, "left_anti")))
+
+
+def test_erasure_shuffles_few_rows_of_other_customers(spark, shuffles):
+    details = [f"md5(string(id)) AS {column}" for column in DETAIL_COLUMNS["direct_customers"]]
+    rows = spark.range(ROWS).selectExpr("id AS customer_id", *details, "timestamp(1) AS delivered_at")
+    erasures = spark.range(0, ROWS, 100).selectExpr("md5('0-' || id) AS customer_key", "timestamp(1) AS erased_through")
+    erased = without_details(rows, "direct_customers", erasures)
+    assert all(count < ROWS / 10 for _, count in shuffles(erased))
+    assert_same_rows(erased.where("email IS NOT NULL").select(*rows.columns), rows.where("customer_id % 100 > 0"))
+    assert erased.where("email IS NULL").count() == ROWS / 100
