@@ -32,9 +32,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return top_per_key(rows, keys, order, 1).drop("rank")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
-    """One row per key from its latest delivery; within it, the smallest in `ties`, nulls last."""
-    return first_per_key(rows, keys, [F.desc("delivered_at"), *map(F.asc_nulls_last, ties)])
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], ties: Sequence[str] = (), few_repeats: bool = False
+) -> DataFrame:
+    """One row per key from its latest delivery; within it, the smallest in `ties`, nulls last.
+
+    `few_repeats` suits wide stored rows whose keys mostly occur once. The result is the same, but the keys of a large
+    table are counted first, and rows that have theirs to themselves go past the shuffle.
+    """
+    order = [F.desc("delivered_at"), *map(F.asc_nulls_last, ties)]
+    if not few_repeats or is_small(rows):
+        return first_per_key(rows, keys, order)
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    has_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+    caught, others = Sieve.of_keys(repeated, keys).split(rows, also=has_null)
+    return others.unionByName(first_per_key(caught, keys, order))
 
 
 def latest_deliveries(rows: DataFrame, keys: Sequence[str], bundled: bool = False) -> DataFrame:

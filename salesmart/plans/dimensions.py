@@ -100,7 +100,7 @@ def agent_dimension(resellers: DataFrame) -> DataFrame:
 
 def customer_dimension(customers: DataFrame, reseller_sales: DataFrame, resellers: DataFrame) -> DataFrame:
     """Direct customers and the resellers' buyers in one table. A person has one row per agent."""
-    direct = latest_per_key(customers, ["customer_id"]).select(
+    direct = latest_per_key(customers, ["customer_id"], few_repeats=True).select(
         surrogate_key(F.lit(DIRECT_AGENT), "customer_id").alias("customer_key"),
         F.col("customer_id").alias("original_customer_id"),
         *[F.col(delivered).alias(detail) for detail, delivered in CUSTOMER_DETAILS.items()],

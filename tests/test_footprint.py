@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from salesmart.customers import linkage
 from salesmart.operators.similarity import join_similar
-from salesmart.operators.versions import latest_deliveries
+from salesmart.operators.versions import latest_deliveries, latest_per_key
 from salesmart.plans.core_tables import DIM_CUSTOMER, FACT_SALES
+from salesmart.plans.dimensions import customer_dimension
 from salesmart.plans.erasure import DETAIL_COLUMNS, without_details
 from salesmart.plans.sales import current_sales
 from salesmart.quality.deliveries import fact_control_totals
@@ -246,3 +247,21 @@ def test_erasure_shuffles_few_rows_of_other_customers(spark, shuffles):
     assert all(count < ROWS / 10 for _, count in shuffles(erased))
     assert_same_rows(erased.where("email IS NOT NULL").select(*rows.columns), rows.where("customer_id % 100 > 0"))
     assert erased.where("email IS NULL").count() == ROWS / 100
+
+
+def test_only_customers_delivered_more_than_once_are_shuffled_whole(spark, empty_feeds, shuffles):
+    feeds = Feeds(spark, empty_feeds)
+    details = [f"md5(string(id)) AS {column}" for column in DETAIL_COLUMNS["direct_customers"]]
+    rows = spark.range(ROWS + 100).selectExpr(f"id % {ROWS} AS customer_id", *details, "timestamp(id) AS delivered_at")
+    customers = customer_dimension(rows, feeds["reseller_type1_sales"], feeds["resellers"])
+    assert shuffles(customers)[0][0] < 50 * ROWS
+    assert tuples(customers, "customer_email") == sorted((md5(str(number)),) for number in range(100, ROWS + 100))
+
+
+@pytest.mark.parametrize("words", [1, 1000], ids=["overfull sieve", "roomy sieve"])
+def test_expecting_few_repeats_changes_no_latest_row(spark, monkeypatch, words):
+    monkeypatch.setattr("salesmart.operators.sieve._MOST_WORDS", words)
+    keys = ["nullif(id % 500, 7) AS one", "IF(id % 5 = 0, NULL, 1) AS other"]
+    rows = spark.range(600).selectExpr(*keys, "id AS value", "timestamp(id % 7 div 4) AS delivered_at")
+    arguments = rows.union(rows.where("value % 9 = 0")), ["one", "other"], ["value"]
+    assert_same_rows(latest_per_key(*arguments, few_repeats=True), latest_per_key(*arguments))
