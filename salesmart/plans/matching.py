@@ -41,8 +41,9 @@ def with_every_match(sales: DataFrame, lookups: Lookups) -> DataFrame:
         "original_product_id AS product_id", "product_name", "geography_key", "product_price AS price"
     )
     channels = lookups.channels.withColumnRenamed("original_channel_id", "channel_id")
-    sales = match_mentions(sales, _mentions(products, "product"), "product")
-    return match_mentions(sales, broadcast_if_small(_mentions(channels, "channel")), "channel")
+    # Channels come first, so that their keys go through the products' shuffle instead of their names.
+    sales = match_mentions(sales, broadcast_if_small(_mentions(channels, "channel")), "channel")
+    return match_mentions(sales, _mentions(products, "product"), "product")
 
 
 def with_first_matches(sales: DataFrame, feeds: Feeds) -> DataFrame:

@@ -51,10 +51,12 @@ def match_sales(versions: DataFrame, lookups: Lookups) -> DataFrame:
 def match_raw_sales(feed: SalesFeed, raw: DataFrame, lookups: Lookups) -> DataFrame:
     """The same from one feed's raw rows, with the `commission_pct` that only resellers have."""
     carried = [column for column in ("loaded_timestamp", ERASED_KEY) if column in raw.columns]
-    matched = match_sales(with_readable_values(conform(feed, raw, *carried)), lookups)
+    versions = with_readable_values(conform(feed, raw, *carried))
     if feed == DIRECT:
+        # Without resellers beside it, the customer id can go through the shuffles as a number. Its hash is the same.
+        matched = match_sales(versions.withColumn("buyer", F.col("buyer").cast("long")), lookups)
         return matched.withColumn("commission_pct", F.lit(None).cast("double"))
-    return match_agents(matched, lookups.agents)
+    return match_agents(match_sales(versions, lookups), lookups.agents)
 
 
 def with_staging_columns(matched: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def with_staging_columns(matched: DataFrame) -> DataFrame:
 
 def staging_rows(feed: SalesFeed, matched: DataFrame) -> DataFrame:
     """Matched sales of one feed in the names and types of that feed's staging table."""
-    staged = with_staging_columns(matched)
+    staged = with_staging_columns(matched.withColumn("feed", F.lit(feed.label)))
     if feed == DIRECT:
         return staged.selectExpr(*_columns_with(_COMMISSION, MONEY))
     columns = _columns_with(_AMOUNTS, MONEY)

@@ -22,7 +22,7 @@ from salesmart.reports.products import products_bought_next
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import small_frame
 from salesmart.storage.table import Partitioning, Table
-from salesmart.warehouse import repairs, runs
+from salesmart.warehouse import layers, repairs, runs
 from salesmart.warehouse.mart import Warehouse
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, edit_distance, md5, tuples
@@ -265,3 +265,12 @@ def test_expecting_few_repeats_changes_no_latest_row(spark, monkeypatch, words):
     rows = spark.range(600).selectExpr(*keys, "id AS value", "timestamp(id % 7 div 4) AS delivered_at")
     arguments = rows.union(rows.where("value % 9 = 0")), ["one", "other"], ["value"]
     assert_same_rows(latest_per_key(*arguments, few_repeats=True), latest_per_key(*arguments))
+
+
+def test_direct_sales_are_staged_without_shuffling_ids_as_text(spark, tmp_path, writes, shuffles, monkeypatch):
+    monkeypatch.setattr("salesmart.operators.joins.SMALL_TABLE_BYTES", 2**20)
+    sales = [made_up.direct_sale(number, buyer=-(2**62) - number) for number in range(500)]
+    feed_dir = made_up.write_feeds(tmp_path, **made_up.members() | {"direct_sales": sales})
+    assert_matches_sql(layers.stage_direct_sales(spark, feed_dir, cutoffs=()), feed_dir, "staged_direct_sales")
+    size, count = shuffles(writes[0])[0]
+    assert size / count < 120
