@@ -19,6 +19,9 @@ from salesmart.functions.columns import ColumnOrName
 from salesmart.operators.versions import top_per_key
 from salesmart.storage.scratch import materialize, small_frame
 
+# A task that looks for the ends of slices sorts all that it reads, at about thirty times its stored size.
+_ROWS_PER_FILE = 125_000
+
 
 class RunningTotals(NamedTuple):
     rows: DataFrame
@@ -58,7 +61,7 @@ def with_preceding(
     """
     key = F.struct(*keys)
     this_row = F.struct(key.alias("key"), F.col(column).alias("value"))
-    sliced = _slice(rows, [*keys, *order]).withColumn("_row", this_row)
+    sliced = _slice(rows, [*keys, *order], _ROWS_PER_FILE).withColumn("_row", this_row)
     places = sliced.select("_slice", "_row", F.struct(*keys, *order).alias("_place"))
     last_rows = top_per_key(places, ["_slice"], [F.desc("_place")], count).select("_slice", "rank", "_row")
     carried, handed_on = [], []
@@ -75,6 +78,7 @@ def with_preceding(
     return sliced.join(F.broadcast(before_slices), "_slice").select(*rows.columns, preceding.alias(name))
 
 
-def _slice(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def _slice(rows: DataFrame, order: Sequence[ColumnOrName], rows_per_file: int | None = None) -> DataFrame:
     """Number the slices. The cuts come from a sample and would differ next time, so the result is stored."""
-    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()), "slices")
+    sliced = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    return materialize(sliced, "slices", rows_per_file)

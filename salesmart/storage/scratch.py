@@ -24,10 +24,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared}/salesmart-{application}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once and read them back: lineage is cut and the planner learns their real size."""
+def materialize(rows: DataFrame, purpose: str, rows_per_file: int | None = None) -> DataFrame:
+    """Compute rows once and read them back: lineage is cut and the planner learns their real size.
+
+    A task reads a bounded number of files, so `rows_per_file` bounds its rows however well they compress.
+    """
     path = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path, compression=COMPRESSION)
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    writer.parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

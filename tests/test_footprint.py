@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.customers import linkage
+from salesmart.operators.ordered import with_previous
 from salesmart.operators.similarity import join_similar
 from salesmart.operators.versions import latest_deliveries, latest_per_key
 from salesmart.plans.core_tables import DIM_CUSTOMER, FACT_SALES
@@ -274,3 +275,12 @@ def test_direct_sales_are_staged_without_shuffling_ids_as_text(spark, tmp_path,
     assert_matches_sql(layers.stage_direct_sales(spark, feed_dir, cutoffs=()), feed_dir, "staged_direct_sales")
     size, count = shuffles(writes[0])[0]
     assert size / count < 120
+
+
+def test_rows_that_compress_well_are_sliced_into_files_of_bounded_rows(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    rows = spark.range(15 * ROWS).selectExpr("0 AS key", "id")
+    lagged = with_previous(rows, ["key"], ["id"], "id", "previous")
+    per_file = spark.read.parquet(*lagged.inputFiles()).groupBy("_metadata.file_path").count()
+    assert max(count for (count,) in tuples(per_file, "count")) < 7 * ROWS
+    assert tuples(lagged.where("previous IS DISTINCT FROM id - 1")) == [(0, 0, None)]
