@@ -96,15 +96,16 @@ def sale_versions(feeds: Feeds, sources: Sequence[SalesFeed] = SALES_FEEDS) -> D
     return with_readable_values(delivered_sales(feeds, sources))
 
 
-def current_sales(feeds: Feeds, sources: Sequence[SalesFeed] = SALES_FEEDS) -> DataFrame:
+def current_sales(feeds: Feeds, sources: Sequence[SalesFeed] = SALES_FEEDS, whole_rows: bool = False) -> DataFrame:
     """Each sale once, in its latest version.
 
     This takes one shuffle, of only the columns that the caller goes on to use. Copies don't reach it.
+    For a caller that uses `whole_rows`, the keys are shuffled instead, and only the sales that came more than once.
     If the session names a folder of stored sales, only the deliveries that came after those are ranked.
     """
     if folder := feeds.spark.conf.get(STORED_SALES_SETTING, None):
         return union_all(stored_sales(feeds, feed, folder).current() for feed in sources)
-    return latest_per_key(sale_versions(feeds, sources), SALE_KEY)
+    return latest_per_key(sale_versions(feeds, sources), SALE_KEY, few_repeats=whole_rows)
 
 
 def stored_sales(feeds: Feeds, feed: SalesFeed, folder: str) -> StoredSales:

@@ -10,7 +10,7 @@ from salesmart.functions.values import names_where
 from salesmart.plans.core_tables import FACT_SALES
 from salesmart.plans.fact import with_fact_columns
 from salesmart.plans.matching import with_first_matches
-from salesmart.plans.sales import DIRECT, RESELLER_FEEDS, SALE, current_sales, is_direct
+from salesmart.plans.sales import DIRECT, RESELLER_FEEDS, SALE, current_sales, is_direct, with_readable_values
 from salesmart.quality.suite import FACT_TESTS, require_passed, run_tests
 from salesmart.sources.feeds import Feeds
 from salesmart.storage.scratch import materialize
@@ -18,6 +18,7 @@ from salesmart.storage.table import output_table, publish
 from salesmart.warehouse.partitions import BY_MONTH_OF_DATE, BY_MONTH_OF_DATE_KEY
 
 _AS_DELIVERED = ("buyer", "product", "channel", "delivered_qty", "delivered_amount", "date_text", "delivered_at")
+_FEED_NAMES = {"delivered_qty": "qty", "delivered_amount": "amount"}
 _LOOKED_UP = ("product_id", "price", "geography_key", "channel_key", "sales_agent_key", "commission_pct")
 
 
@@ -44,8 +45,11 @@ def judge_sales(feeds: Feeds) -> DataFrame:
     """The current sales with their lookups and `reasons`: the rules each breaks, or empty text."""
     # A reseller that uses one id in both formats gives two sales the same fact key.
     same_id = Window.partitionBy("transaction_id", "agent_id")
-    resold = current_sales(feeds, RESELLER_FEEDS).withColumn("in_both_feeds", F.count("*").over(same_id) > 1)
-    sales = with_first_matches(current_sales(feeds, [DIRECT]).unionByName(resold, allowMissingColumns=True), feeds)
+    direct, resold = (current_sales(feeds, sources, whole_rows=True) for sources in ([DIRECT], RESELLER_FEEDS))
+    resold = resold.withColumn("in_both_feeds", F.count("*").over(same_id) > 1)
+    # Values go through the lookups' shuffle once, as delivered, and are read after it.
+    delivered = direct.unionByName(resold, allowMissingColumns=True).drop("bought_date", "qty", "amount")
+    sales = with_readable_values(with_first_matches(delivered, feeds).withColumnsRenamed(_FEED_NAMES))
     one_product = F.col("product_matches").eqNullSafe(1)
     broken = {
         "date": F.col("bought_date").isNull() | ~in_calendar("bought_date"),
@@ -62,7 +66,7 @@ def judge_sales(feeds: Feeds) -> DataFrame:
 
 def _hold_back(judged: DataFrame, output_dir: str | None) -> DataFrame:
     held = judged.where("reasons != ''").select(*SALE, "reasons", *_AS_DELIVERED)
-    held = held.withColumnsRenamed({"delivered_qty": "qty", "delivered_amount": "amount"})
+    held = held.withColumnsRenamed(_FEED_NAMES)
     return publish(held, output_dir, "sales_quarantine")
 
 

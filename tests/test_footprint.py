@@ -18,6 +18,7 @@ from salesmart.plans.dimensions import customer_dimension
 from salesmart.plans.erasure import DETAIL_COLUMNS, without_details
 from salesmart.plans.sales import current_sales
 from salesmart.quality.deliveries import fact_control_totals
+from salesmart.quality.quarantine import judge_sales
 from salesmart.quality.suite import FACT_TESTS, run_tests
 from salesmart.reports.products import products_bought_next
 from salesmart.sources.feeds import Feeds
@@ -284,3 +285,10 @@ def test_rows_that_compress_well_are_sliced_into_files_of_bounded_rows(spark, co
     per_file = spark.read.parquet(*lagged.inputFiles()).groupBy("_metadata.file_path").count()
     assert max(count for (count,) in tuples(per_file, "count")) < 7 * ROWS
     assert tuples(lagged.where("previous IS DISTINCT FROM id - 1")) == [(0, 0, None)]
+
+
+def test_judging_shuffles_sales_that_came_once_only_for_the_four_lookups(spark, tmp_path, shuffles):
+    sales = [made_up.direct_sale(number) for number in [*range(500), 7, 8]]
+    judged = judge_sales(Feeds(spark, made_up.write_feeds(tmp_path, **made_up.members() | {"direct_sales": sales})))
+    assert [count for _, count in shuffles(judged) if count > 100] == [500] * 4
+    assert tuples(judged, "transaction_id") == [(number,) for number in range(500)]
