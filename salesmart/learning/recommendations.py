@@ -77,13 +77,14 @@ def _rules(owned: DataFrame, min_confidence: float) -> DataFrame:
     """Each `item` and `related` item whose `confidence`, their share of the item's pairs, is high enough.
 
     An item's shares add up to less than 1, so it has fewer than 1 / `min_confidence` rules.
+    A pair is counted once and only then given to both its items, which halves what a task holds.
     """
     pairs = (
         with_preceding(owned, ["customer_id"], ["first_bought", "item"], "item", "earlier", _REACH)
         .select("item", F.explode("earlier").alias("related"))
-        .selectExpr("stack(2, item, related, related, item) AS (item, related)")
-        .groupBy("item", "related")
+        .groupBy(F.least("item", "related").alias("one"), F.greatest("item", "related").alias("other"))
         .count()
+        .selectExpr("stack(2, one, other, other, one) AS (item, related)", "count")
     )
     totals = pairs.groupBy("item").agg(F.sum("count").alias("total"))
     rules = lookup(pairs, totals, ["item"], "inner").selectExpr(

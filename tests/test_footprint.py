@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.customers import linkage
+from salesmart.learning import recommendations
 from salesmart.operators.ordered import with_previous
 from salesmart.operators.similarity import join_similar
 from salesmart.operators.versions import latest_deliveries, latest_per_key
@@ -292,3 +293,10 @@ def test_judging_shuffles_sales_that_came_once_only_for_the_four_lookups(spark,
     judged = judge_sales(Feeds(spark, made_up.write_feeds(tmp_path, **made_up.members() | {"direct_sales": sales})))
     assert [count for _, count in shuffles(judged) if count > 100] == [500] * 4
     assert tuples(judged, "transaction_id") == [(number,) for number in range(500)]
+
+
+def test_a_pair_of_products_is_counted_once_for_both_its_rules(spark, shuffles):
+    owned = spark.range(ROWS).selectExpr("id div 2 AS customer_id", "id AS item", "DATE '2023-01-01' AS first_bought")
+    rules = recommendations._rules(owned, 0.015)
+    assert ROWS / 2 in [count for _, count in shuffles(rules)]
+    assert tuples(rules) == [(item, item ^ 1, 1_000_000 // 21) for item in range(ROWS)]
