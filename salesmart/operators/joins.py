@@ -21,7 +21,7 @@ def lookup(
     Members are broadcast if they are measured to be small. Otherwise both sides are shuffled, and a hot
     key of `rows` is split over many tasks: by adaptive execution if the session can, else by salting.
     """
-    _require_same_types(rows, members, keys)
+    require_same_types(rows, members, keys)
     if session_splits_hot_keys(rows.sparkSession) or rows.isStreaming:
         return _join(rows, members, keys, how, where)
     if is_small(members):
@@ -73,7 +73,7 @@ def _join(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str, wh
     return joined.drop(*renamed.values())
 
 
-def _require_same_types(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> None:
+def require_same_types(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> None:
     """Equal numbers of different types hash differently, and would silently fail to match."""
     for key in keys:
         ours, theirs = (side.schema[key].dataType.simpleString() for side in (rows, members))

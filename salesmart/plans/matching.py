@@ -12,10 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.clustered import clustered_lookup
 from salesmart.operators.joins import broadcast_if_small, lookup
 from salesmart.operators.versions import first_per_key
 from salesmart.plans import dimensions
-from salesmart.plans.sales import is_direct
+from salesmart.plans.sales import DIRECT, SalesFeed, is_direct
 from salesmart.sources.feeds import Feeds
 
 
@@ -37,13 +38,13 @@ class Lookups(NamedTuple):
 
 def with_every_match(sales: DataFrame, lookups: Lookups) -> DataFrame:
     """Add product and channel as the warehouse does: a name that two members share gives two rows."""
-    products = lookups.products.selectExpr(
-        "original_product_id AS product_id", "product_name", "geography_key", "product_price AS price"
-    )
-    channels = lookups.channels.withColumnRenamed("original_channel_id", "channel_id")
-    # Channels come first, so that their keys go through the products' shuffle instead of their names.
-    sales = match_mentions(sales, broadcast_if_small(_mentions(channels, "channel")), "channel")
-    return match_mentions(sales, _mentions(products, "product"), "product")
+    return match_mentions(_with_every_channel(sales, lookups), _every_product_mention(lookups), "product")
+
+
+def with_every_match_clustered(feed: SalesFeed, sales: DataFrame, lookups: Lookups, part: Column) -> DataFrame:
+    """The same for the sales of one feed, laid out to be written into the folders that `part` names."""
+    products = _every_product_mention(lookups).where(F.col("by_id") == (feed == DIRECT)).drop("by_id")
+    return clustered_lookup(_with_every_channel(sales, lookups), products, ["product"], part)
 
 
 def with_first_matches(sales: DataFrame, feeds: Feeds) -> DataFrame:
@@ -96,6 +97,19 @@ def match_mentions(
     return lookup(sales, mentions, [kind], how, same_way if where is None else same_way & where).drop("by_id")
 
 
+def _with_every_channel(sales: DataFrame, lookups: Lookups) -> DataFrame:
+    """Channels come first, so that their keys go through the products' shuffle instead of their names."""
+    channels = lookups.channels.withColumnRenamed("original_channel_id", "channel_id")
+    return match_mentions(sales, broadcast_if_small(_mentions(channels, "channel")), "channel")
+
+
+def _every_product_mention(lookups: Lookups) -> DataFrame:
+    products = lookups.products.selectExpr(
+        "original_product_id AS product_id", "product_name", "geography_key", "product_price AS price"
+    )
+    return _mentions(products, "product")
+
+
 def _mentions(members: DataFrame, kind: str) -> DataFrame:
     return members.selectExpr(f"stack(2, true, CAST({kind}_id AS string), false, {kind}_name) AS (by_id, {kind})", "*")
 

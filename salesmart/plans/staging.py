@@ -18,8 +18,9 @@ from salesmart.operators.copies import unbundle_copies
 from salesmart.operators.joins import union_all
 from salesmart.operators.versions import latest_deliveries
 from salesmart.plans.dimensions import product_key
-from salesmart.plans.matching import Lookups, match_agents, with_every_match
+from salesmart.plans.matching import Lookups, match_agents, with_every_match, with_every_match_clustered
 from salesmart.plans.sales import DIRECT, SALE_KEY, TYPE2, SalesFeed, conform, is_direct, with_readable_values
+from salesmart.warehouse.partitions import BY_MONTH_OF_DATE
 
 COMBINED_COLUMNS = (
     "customer_key",
@@ -49,14 +50,17 @@ def match_sales(versions: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def match_raw_sales(feed: SalesFeed, raw: DataFrame, lookups: Lookups) -> DataFrame:
-    """The same from one feed's raw rows, with the `commission_pct` that only resellers have."""
+    """The same from one feed's raw rows, clustered by month and with the `commission_pct` that only resellers have."""
     carried = [column for column in ("loaded_timestamp", ERASED_KEY) if column in raw.columns]
     versions = with_readable_values(conform(feed, raw, *carried))
     if feed == DIRECT:
         # Without resellers beside it, the customer id can go through the shuffles as a number. Its hash is the same.
-        matched = match_sales(versions.withColumn("buyer", F.col("buyer").cast("long")), lookups)
+        versions = versions.withColumn("buyer", F.col("buyer").cast("long"))
+    latest, month = latest_deliveries(versions, SALE_KEY, bundled=True), F.expr(BY_MONTH_OF_DATE.expression)
+    if feed == DIRECT:
+        matched = with_every_match_clustered(feed, latest, lookups, month)
         return matched.withColumn("commission_pct", F.lit(None).cast("double"))
-    return match_agents(match_sales(versions, lookups), lookups.agents)
+    return with_every_match_clustered(feed, match_agents(latest, lookups.agents), lookups, month)
 
 
 def with_staging_columns(matched: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ from salesmart.storage.scratch import work_folder
 from salesmart.storage.table import FEW_ROWS, Partitioning, Table
 from salesmart.warehouse.catalog import publish_view
 from salesmart.warehouse.gate import publish_checked
-from salesmart.warehouse.partitions import BY_MONTH_OF_DATE, BY_MONTH_OF_DATE_KEY
+from salesmart.warehouse.partitions import BY_MONTH_OF_DATE_KEY
 
 log = logging.getLogger(__name__)
 
@@ -207,7 +207,7 @@ class Warehouse:
             return
 
         notes = {_MARK: _as_text(delivered_through), "load_times": [_as_text(time) for time in load_times]}
-        staged = staging_rows(feed, BY_MONTH_OF_DATE.cluster(match_raw_sales(feed, new_rows, lookups)))
+        staged = staging_rows(feed, match_raw_sales(feed, new_rows, lookups))
         if afresh:
             table.replace(staged, notes=notes | {"built_in": stored.number + 1}, clustered=True)
         else:

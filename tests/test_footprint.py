@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.customers import linkage
 from salesmart.learning import recommendations
+from salesmart.operators.clustered import clustered_lookup
 from salesmart.operators.ordered import with_previous
 from salesmart.operators.similarity import join_similar
 from salesmart.operators.versions import latest_deliveries, latest_per_key
@@ -300,3 +301,38 @@ def test_a_pair_of_products_is_counted_once_for_both_its_rules(spark, shuffles):
     rules = recommendations._rules(owned, 0.015)
     assert ROWS / 2 in [count for _, count in shuffles(rules)]
     assert tuples(rules) == [(item, item ^ 1, 1_000_000 // 21) for item in range(ROWS)]
+
+
+def test_staging_shuffles_sales_once_for_their_product_and_their_month(spark, tmp_path, writes, shuffles):
+    sales = [made_up.direct_sale(number) for number in range(500)]
+    feed_dir = made_up.write_feeds(tmp_path, **made_up.members() | {"direct_sales": sales})
+    assert_matches_sql(layers.stage_all_sales(spark, feed_dir), feed_dir, "staged_sales")
+    # The other shuffle is for the channels, which aren't broadcast here.
+    assert [count for rows in writes for _, count in shuffles(rows) if count > 100] == [500] * 2
+
+
+def test_odd_sales_are_staged_alike_in_bands(spark, odd_feeds, monkeypatch):
+    monkeypatch.setattr("salesmart.operators.clustered._MOST_COPIES", ROWS)
+    monkeypatch.setattr("salesmart.operators.copies.PORTION", 1)
+    assert_matches_sql(layers.stage_all_sales(spark, odd_feeds), odd_feeds, "staged_sales")
+
+
+@pytest.mark.parametrize("member_count, times", [(500, 1), (ROWS // 3, 2)], ids=["in bands", "too many members"])
+def test_clustered_lookup_matches_like_a_join_and_needs_few_files(spark, shuffles, member_count, times):
+    parts = "CASE WHEN id < 5 THEN -1 - id WHEN id % 13 > 0 THEN id % 13 END AS part"
+    rows = spark.range(ROWS).selectExpr("nullif(id % 700, 3) AS key", parts)
+    members = spark.range(member_count).selectExpr("nullif(id div 2, 5) AS key", "id AS member")
+    found = clustered_lookup(rows, members, ["key"], F.col("part"))
+    assert [count for _, count in shuffles(found) if count >= ROWS][times - 1 :] == [ROWS]
+    assert_same_rows(found, rows.join(members, "key", "left"))
+    assert found.select(F.spark_partition_id(), "part").distinct().count() == 18
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_clustered_lookup_spreads_a_hot_key_of_one_partition(spark, configure, monkeypatch, hot_key):
+    configure({"spark.sql.shuffle.partitions": "20"})
+    monkeypatch.setattr("salesmart.operators.clustered.ROWS_PER_TASK", 100)
+    rows = spark.range(ROWS, numPartitions=20).selectExpr(f"IF(id % 10 > 0, {hot_key}, id) AS key", "1 AS part")
+    found = clustered_lookup(rows, spark.range(100).selectExpr("id AS key", "id AS member"), ["key"], F.col("part"))
+    per_task = [count for (count,) in tuples(found.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == ROWS and max(per_task) < ROWS / 4
